@@ -112,12 +112,13 @@ def as_examples(features: DataFrame, targets: Sequence[str], per_target: Mapping
     require_targets(targets)
     columns = {"target_column": "'{target}'", "target": "double({target})", **(per_target or {})}
     cells = ", ".join(sql.format(target=target) for target in targets for sql in columns.values())
-    examples = (
+    if "teamid" in features.columns:
+        features = with_true_indicators(features)
+    return (
         features.fillna(0, [name for name in NUMERIC_INPUTS if name in features.columns])
         .selectExpr("*", f"stack({len(targets)}, {cells}) AS ({', '.join(columns)})")
         .drop(*KNOWN_AFTER_RACE)
     )
-    return with_true_indicators(examples) if "teamid" in features.columns else examples
 
 
 def split_at_race(features: DataFrame, race: Race, targets: Sequence[str]) -> DataFrame:

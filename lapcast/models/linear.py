@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from lapcast.models.examples import input_value
-from lapcast.models.moments import Moments, fold_moments, moments
+from lapcast.models.moments import Moments, moments, moments_by_fold
 from lapcast.runtime import summary_table
 from lapcast.schemas import BIGINT, DOUBLE, STRING, schema_of
 
@@ -100,5 +100,5 @@ class LeastSquares:
         self, folded: DataFrame, rankings: Mapping[int, Sequence[str]], sizes: Sequence[int]
     ) -> list[dict[int, float]]:
         features = sorted({name for ranking in rankings.values() for name in ranking})
-        folds = fold_moments(folded.withColumn("target_column", F.lit("any")), {"any": features})["any"]
+        folds = moments_by_fold(folded, features)
         return [{k: held_out_r_squared(folds, fold, ranked[:k]) for k in sizes} for fold, ranked in rankings.items()]

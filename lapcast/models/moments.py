@@ -1,20 +1,28 @@
 """Means and co-moments of a few dozen columns, which is all that least squares and correlations need.
 
-Spark reduces the rows to one small matrix per target and fold. Every linear fit and every cross-validation score
-is then arithmetic on those matrices, so trying more feature sets costs no further pass over the data.
+Each task multiplies out its own rows in Arrow batches, which is far cheaper than a thousand SQL aggregates, and a
+shuffle merges the tasks' matrices into one per target and fold. Every linear fit and cross-validation score is then
+arithmetic on those matrices, so trying more feature sets costs no further pass over the data.
 """
 
-from collections.abc import Mapping, Sequence
+import sys
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapcast.models.examples import input_value
 
-_GROUP = ["target_column", "fold"]
+# This module's code travels with the tasks, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_ARRAYS = ("mean", "scatter", "low", "high")
+_SUMMARY = "target_column string, fold int, rows bigint, " + ", ".join(f"{name} array<double>" for name in _ARRAYS)
 
 
 @dataclass(frozen=True)
@@ -28,10 +36,16 @@ class Moments:
     low: np.ndarray
     high: np.ndarray
 
+    @classmethod
+    def of(cls, values: np.ndarray, columns: Sequence[str] = ()) -> "Moments":
+        mean = values.mean(axis=0)
+        deviations = values - mean
+        return cls(columns, len(values), mean, deviations.T @ deviations, values.min(axis=0), values.max(axis=0))
+
     @classmethod
     def empty(cls, columns: Sequence[str]) -> "Moments":
-        width = len(columns)
-        return cls(columns, 0, np.zeros(width), np.zeros((width, width)), np.full(width, np.inf), np.full(width, -np.inf))
+        zeros = np.zeros(len(columns))
+        return cls(columns, 0, zeros, np.diag(zeros), zeros, zeros)
 
     def __add__(self, other: "Moments") -> "Moments":
         """The moments of both sets of rows together (the pairwise update of Chan, Golub and LeVeque)."""
@@ -66,44 +80,61 @@ class Moments:
 
 def moments(examples: DataFrame, features: Sequence[str]) -> Moments:
     """The moments of ``target`` and ``features`` over all examples."""
-    pooled = examples.withColumns({"target_column": F.lit("any"), "fold": F.lit(0)})
-    return fold_moments(pooled, {"any": features})["any"].get(0, Moments.empty(["target", *features]))
+    found = moments_by_fold(examples.withColumn("fold", F.lit(0)), features)
+    return found.get(0, Moments.empty(["target", *features]))
 
 
-def fold_moments(examples: DataFrame, features: Mapping[str, Sequence[str]]) -> dict[str, dict[int, Moments]]:
-    """By target and then by fold with any rows, the moments of ``target`` and that target's ``features``."""
-    columns = {target: ["target", *names] for target, names in features.items()}
-    width = max(map(len, columns.values()))
+def moments_by_fold(examples: DataFrame, features: Sequence[str]) -> dict[int, Moments]:
+    """For each ``fold`` that has examples, the moments of ``target`` and ``features``."""
+    return moments_by_target(examples.withColumn("target_column", F.lit("")), {"": features})[""]
 
-    def for_each_column(sql: str) -> str:
-        return f"array({', '.join(sql.format(j=j) for j in range(width))})"
 
+def moments_by_target(examples: DataFrame, features: Mapping[str, Sequence[str]]) -> dict[str, dict[int, Moments]]:
+    """``moments_by_fold`` for several targets in one pass, each with its own ``features``."""
+    columns = {target: ["target", *names] for target, names in features.items()}
     vectors = [
-        F.when(F.col("target_column") == target, F.array(*map(input_value, names), *[F.lit(0.0)] * (width - len(names))))
-        for target, names in columns.items()
+        F.when(F.col("target_column") == target, F.array(*map(input_value, names))) for target, names in columns.items()
     ]
-    rows = examples.select(*_GROUP, F.coalesce(*vectors).alias("x"))
-
-    # Centring first keeps the products small. There is one centre per target and fold, so it can be broadcast.
-    centres = rows.groupBy(*_GROUP).agg(F.expr(for_each_column("avg(x[{j}])") + " AS centre"))
-    matrix_rows = (
-        rows.join(F.broadcast(centres), _GROUP)
-        .selectExpr("*", for_each_column("x[{j}] - centre[{j}]") + " AS deviations")
-        .selectExpr("*", "posexplode(deviations) AS (i, deviation)")
-        .groupBy(*_GROUP, "i")
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr("max(centre[i]) AS mean"),
-            F.expr(for_each_column("sum(deviation * deviations[{j}])") + " AS scatter"),
-            F.expr("min(x[i]) AS low"),
-            F.expr("max(x[i]) AS high"),
-        )
-        .collect()
-    )
+    rows = examples.select("target_column", "fold", F.coalesce(*vectors).alias("x"))
+    per_task = rows.mapInArrow(_summarise_rows, _SUMMARY)
+    merged = per_task.repartition("target_column", "fold").mapInArrow(_merge_summaries, _SUMMARY)
 
     found = {target: {} for target in columns}
-    for (target, fold), group in groupby(sorted(matrix_rows), key=lambda row: row[:2]):
-        used = len(columns[target])
-        counts, mean, scatter, low, high = map(np.array, zip(*(row[3:] for row in list(group)[:used]), strict=True))
-        found[target][fold] = Moments(columns[target], int(counts[0]), mean, scatter[:, :used], low, high)
-    return found
+    for row in merged.collect():
+        found[row.target_column][row.fold] = _from_summary(row, columns[row.target_column])
+    return {target: dict(sorted(folds.items())) for target, folds in found.items()}
+
+
+def _summarise_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parts() -> Iterator[tuple[tuple, Moments]]:
+        for batch in batches:
+            for target in batch["target_column"].unique():
+                of_target = batch.filter(pc.equal(batch["target_column"], target))
+                values = of_target["x"].flatten().to_numpy().reshape(len(of_target), -1)
+                folds = of_target["fold"].to_numpy()
+                for fold in np.unique(folds):
+                    yield (target.as_py(), int(fold)), Moments.of(values[folds == fold])
+
+    return _summaries(parts())
+
+
+def _merge_summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in batch.to_pylist())
+    return _summaries(((row["target_column"], row["fold"]), _from_summary(row)) for row in rows)
+
+
+def _summaries(parts: Iterable[tuple[tuple, Moments]]) -> Iterator[pa.RecordBatch]:
+    """Add up the parts of each target and fold as they stream by, and give one ``_SUMMARY`` row for each."""
+    totals: dict[tuple, Moments] = {}
+    for key, part in parts:
+        totals[key] = totals[key] + part if key in totals else part
+    for (target, fold), total in totals.items():
+        arrays = {name: [getattr(total, name).ravel()] for name in _ARRAYS}
+        yield pa.record_batch(
+            {"target_column": [target], "fold": pa.array([fold], pa.int32()), "rows": [total.count], **arrays}
+        )
+
+
+def _from_summary(row: Mapping, columns: Sequence[str] = ()) -> Moments:
+    mean, scatter, low, high = (np.array(row[name]) for name in _ARRAYS)
+    return Moments(columns, row["rows"], mean, scatter.reshape(len(mean), -1), low, high)

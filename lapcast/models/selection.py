@@ -4,13 +4,14 @@ from collections import defaultdict
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from lapcast.functions.numbers import or_zero, significant_digits
 from lapcast.models.examples import Candidates
 from lapcast.models.linear import LinearModel
 from lapcast.models.moments import moments
+from lapcast.operators.indicators import TRUE_INDICATORS
 from lapcast.runtime import summary_table
 from lapcast.schemas import DOUBLE, INT, STRING, schema_of
 
@@ -21,6 +22,15 @@ TIE_DIGITS = 9
 PERFECT_FIT = 1e-12
 
 _SCORED_ON = ["target_column", "held_out"]
+# What is aggregated of a feature x and the centred target y, and how.
+_FEATURE_SUMS = {
+    "cells": ("sum", "1"),
+    "sum_x": ("sum", "{x}"),
+    "sum_xx": ("sum", "{x} * {x}"),
+    "sum_xy": ("sum", "{x} * y"),
+    "low": ("min", "{x}"),
+    "high": ("max", "{x}"),
+}
 
 
 def f_scores(
@@ -28,37 +38,49 @@ def f_scores(
 ) -> DataFrame:
     """Every candidate's ``f_score`` against each target, once for each ``fold`` of ``examples`` that is held out.
 
-    One pass sums the non-zero cells per feature and fold; zeros add nothing to any sum but the row count. Leaving
-    a fold out then only adds up those sums differently.
+    The sums behind a correlation are taken once per fold; leaving a fold out only adds them up differently. An
+    indicator is summed over the rows where it is true, so the work doesn't grow with the number of indicators.
     """
     if "fold" not in examples.columns:
         examples = examples.withColumn("fold", F.lit(None).cast("int"))
 
-    def in_each_training_set(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("held_out", F.explode(F.lit(list(held_out)))).where("fold IS DISTINCT FROM held_out")
+    def per_training_set(rows: DataFrame, *keys: str) -> GroupedData:
+        sets = rows.withColumn("held_out", F.explode(F.lit(list(held_out)))).where("fold IS DISTINCT FROM held_out")
+        return sets.groupBy(*_SCORED_ON, *keys)
 
     # Both broadcast tables have one row per target, or per target and fold.
     means = examples.groupBy("target_column").agg(F.avg("target").alias("mean"))
     centred = examples.join(F.broadcast(means), "target_column").withColumn("y", F.col("target") - F.col("mean"))
-    target_sums = in_each_training_set(centred).groupBy(*_SCORED_ON).agg(
+    target_sums = per_training_set(centred).agg(
         *_named(n="count(*)", sum_y="sum(y)", sum_yy="sum(y * y)", target_varies="min(target) < max(target)")
     )
 
-    cells = candidates.cells(centred, "target_column", "fold", "y").withColumnRenamed("feature_value", "x")
-    sums = {"cells": "count(*)", "sum_x": "sum(x)", "sum_xx": "sum(x * x)", "sum_xy": "sum(x * y)"}
-    per_fold = cells.groupBy("target_column", "feature", "fold").agg(*_named(**sums, low="min(x)", high="max(x)"))
+    # Candidates without a single cell in a training set are scored too.
     numeric = summary_table(examples.sparkSession, zip(candidates.numeric), schema_of(feature=STRING))
-    all_features = numeric.union(candidates.indicators).withColumn("target_column", F.explode(F.lit(list(targets))))
-    feature_sums = (
-        in_each_training_set(per_fold.unionByName(all_features, allowMissingColumns=True))
-        .groupBy(*_SCORED_ON, "feature")
-        .agg(*_named(**{name: f"sum({name})" for name in sums}, low="min(low)", high="max(high)"))
-    )
+    unseen = numeric.union(candidates.indicators).withColumn("target_column", F.explode(F.lit(list(targets))))
+    per_fold = _feature_sums(centred, candidates.numeric).unionByName(unseen, allowMissingColumns=True)
+    merged = {name: f"{merge}({name})" for name, (merge, _) in _FEATURE_SUMS.items()}
+    feature_sums = per_training_set(per_fold, "feature").agg(*_named(**merged))
     return feature_sums.join(F.broadcast(target_sums), _SCORED_ON, "left").select(
         *_SCORED_ON, "feature", _f_statistic().alias("f_score"), or_zero("n").alias("training_rows")
     )
 
 
+def _feature_sums(centred: DataFrame, numeric: Sequence[str]) -> DataFrame:
+    def sums_of(x: str) -> list[str]:
+        return [f"{aggregate}({term.format(x=x)}) AS {name}" for name, (aggregate, term) in _FEATURE_SUMS.items()]
+
+    side_by_side = ", ".join(f"struct('{name}' AS feature, {', '.join(sums_of(f'double({name})'))})" for name in numeric)
+    of_numbers = centred.groupBy("target_column", "fold").agg(F.expr(f"array({side_by_side}) AS sums"))
+    of_indicators = (
+        centred.withColumn("feature", F.explode(F.array(*TRUE_INDICATORS)))
+        .where(F.col("feature").isNotNull())
+        .groupBy("target_column", "fold", "feature")
+        .agg(*map(F.expr, sums_of("1D")))
+    )
+    return of_numbers.select("target_column", "fold", F.inline("sums")).unionByName(of_indicators)
+
+
 def _named(**aggregates: str) -> list[Column]:
     return [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
 

@@ -26,7 +26,7 @@ from lapcast.models.examples import (
 )
 from lapcast.models.linear import LeastSquares, held_out_r_squared
 from lapcast.models.metrics import mean_absolute_error, r_squared
-from lapcast.models.moments import fold_moments
+from lapcast.models.moments import moments_by_target
 from lapcast.models.selection import NO_FOLD, rank_features
 from lapcast.models.trees import GRADIENT_BOOSTING, RANDOM_FOREST
 from lapcast.runtime import checkpoint, concurrently, summary_table
@@ -217,7 +217,7 @@ def compare_targets(features: DataFrame, race: Race, targets: Sequence[str], k:
             _mean_score([held_out_r_squared(folds, fold, [BASELINE_INPUT]) for fold in folds]),
             _mean_score([held_out_r_squared(folds, fold, rankings[target][fold]) for fold in folds]),
         )
-        for target, folds in fold_moments(folded, needed).items()
+        for target, folds in moments_by_target(folded, needed).items()
     ]
     schema = schema_of(target_column=STRING, training_rows=BIGINT, base_r2=DOUBLE, k_best_r2=DOUBLE)
     return summary_table(features.sparkSession, rows, schema)

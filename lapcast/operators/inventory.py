@@ -36,7 +36,7 @@ def is_complete(has_laps: Column, has_results: Column) -> Column:
 
 def session_folder(prefix: str = RAW_PREFIX) -> Column:
     """The folder of the row's session, ending in a slash."""
-    return F.format_string("%s%d/%s/%s/", F.lit(prefix), "seasonyear", slug("eventname"), slug("session"))
+    return F.concat(F.lit(prefix), F.concat_ws("/", "seasonyear", slug("eventname"), slug("session")), F.lit("/"))
 
 
 def _kind(endings: Mapping[str, str]) -> Column:
@@ -84,7 +84,8 @@ def _with_slugs(sessions: DataFrame) -> DataFrame:
 
 def storage_paths(sessions: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
     """Each session's lap file, and how many sessions would write to that same file."""
-    lap_path = F.concat(session_folder(prefix), F.concat_ws("_", *_FOLDER_KEY), F.lit(ENDINGS["laps"]))
+    folder, stem = F.concat_ws("/", *_FOLDER_KEY), F.concat_ws("_", *_FOLDER_KEY)
+    lap_path = F.concat(F.lit(prefix), folder, F.lit("/"), stem, F.lit(ENDINGS["laps"]))
     paths = _with_slugs(sessions).withColumn("lap_path", lap_path)
     return lookup(paths, paths.groupBy("lap_path").agg(F.count("*").alias("sessions_sharing")), ["lap_path"])
 

@@ -58,7 +58,7 @@ def stint_pace(laps: DataFrame) -> DataFrame:
     race_laps = _race_laps(laps).select(*ENTRANT_KEY, "lapnumber", "laptime", "pitouttime", "pitintime")
     exits = F.col("pitouttime").isNotNull().cast("int")
     in_order = (
-        Groups.of(race_laps.distinct(), ENTRANT_KEY, sized_by=race_laps)
+        Groups.of_distinct(race_laps, ENTRANT_KEY)
         .preceding(
             ["lapnumber"],
             earlier_exits=Running.sum(exits),
@@ -97,7 +97,7 @@ def race_running_order(laps: DataFrame) -> DataFrame:
         .selectExpr(*ENTRANT_KEY, "lapnumber", "unix_micros(lapstartdate) + laptime DIV 1000 AS ended")
     )
     ranked = (
-        Groups.of(crossings.distinct(), [*EVENT_KEY, "lapnumber"], sized_by=crossings)
+        Groups.of_distinct(crossings, [*EVENT_KEY, "lapnumber"])
         .rank("position", ["ended"])
         .overall(leader_ended=F.min("ended"))
         .rows()

@@ -24,6 +24,7 @@ from lapcast.schemas import (
 MAX_MISSING_PERCENT = 90
 LATE_AFTER_HOURS = 24
 SECTOR_TOLERANCE_NANOS = 1_000_000
+LAPS_PER_BITMAP = 60
 # Theta sketches of 2^14 hashes are exact up to that many values and have a standard error of 0.8% beyond.
 SKETCH_BITS = 14
 
@@ -34,7 +35,11 @@ def landed_late() -> Column:
 
 
 def lap_quality_audit(laps: DataFrame) -> DataFrame:
-    """Per session, its rows, how many of them are repeats, and how many distinct laps have each defect."""
+    """Per session, its rows, how many of them are repeats, and how many distinct laps have each defect.
+
+    A driver's consecutive laps are bits of one bigint. Repeats set the same bit and a gap is a bit without its
+    neighbour, so laps are merged before the shuffle and need neither a ``distinct`` nor a sort.
+    """
     sector_sum = sum(F.col(sector).cast("double") for sector in SECTOR_TIMES)
     defects = {
         "no_driver": F.col("driver").isNull(),
@@ -42,25 +47,26 @@ def lap_quality_audit(laps: DataFrame) -> DataFrame:
         "bad_speed": F.expr(" OR ".join(f"isnan({speed}) OR {speed} <= 0" for speed in SPEEDS)),
         "sector_mismatch": F.abs(sector_sum - F.col("laptime")) > SECTOR_TOLERANCE_NANOS,
         "late": landed_late(),
+        "after_gap": F.expr("driver IS NOT NULL AND lapnumber > 1"),
     }
-    # Every row also reports to the next lap number, so the aggregation that merges repeats finds the gaps too.
-    per_lap = (
+    # Laps take bits 1 and up. The last lap of one bitmap also sets bit 0 of the next, as its first lap's neighbour.
+    own_bit = f"int(pmod(lapnumber, {LAPS_PER_BITMAP})) + 1"
+    bits = f"IF({own_bit} = {LAPS_PER_BITMAP}, array({LAPS_PER_BITMAP}, 0), array({own_bit}))"
+    bitmaps = (
         laps.select(*LAP_KEY, *(defect.alias(name) for name, defect in defects.items()))
-        .withColumn("step", F.explode(F.array(F.lit(0), F.lit(1))))
-        .withColumn("lapnumber", F.col("lapnumber") + F.col("step"))
-        .groupBy(*LAP_KEY)
+        .selectExpr("*", f"explode({bits}) AS bit")
+        .groupBy(*SESSION_KEY, "driver", F.expr("lapnumber - bit"))
         .agg(
-            F.expr("count_if(step = 0) AS copies"),
-            F.expr("bool_or(step = 1) AS follows_a_lap"),
-            *(F.expr(f"bool_or(step = 0 AND {name}) AS {name}") for name in defects),
+            F.expr("count_if(bit > 0) AS lap_rows"),
+            F.expr("bit_or(1L << bit) AS driven"),
+            *(F.expr(f"bit_or(IF(bit > 0 AND {name}, 1L << bit, 0L)) AS {name}") for name in defects),
         )
-        .where("copies > 0")
+        .withColumn("after_gap", F.expr("after_gap & ~(driven << 1)"))
     )
-    return per_lap.groupBy(*SESSION_KEY).agg(
-        F.sum("copies").alias("lap_rows"),
-        F.sum(F.col("copies") - 1).alias("repeated_rows"),
-        *(F.count_if(name).alias(name) for name in defects),
-        F.expr("count_if(driver IS NOT NULL AND lapnumber > 1 AND NOT follows_a_lap) AS after_gap"),
+    return bitmaps.groupBy(*SESSION_KEY).agg(
+        F.sum("lap_rows").alias("lap_rows"),
+        F.expr("sum(lap_rows - bit_count(driven >> 1)) AS repeated_rows"),
+        *(F.sum(F.bit_count(name)).alias(name) for name in defects),
     )
 
 

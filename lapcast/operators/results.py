@@ -37,7 +37,7 @@ def classify(results: DataFrame) -> DataFrame:
     rows = landed.select(*SESSION_KEY, "driver", "result_order", "teamid", *SEGMENTS, "time", "status", "points")
     time = F.col("time").cast("double")
     return (
-        Groups.of(without_nan(rows, ["points"]).distinct(), SESSION_KEY, sized_by=landed)
+        Groups.of_distinct(without_nan(rows, ["points"]), SESSION_KEY)
         .preceding(["result_order", "driver"], cars_ahead=Running.count(), time_ahead=Running.sum(time))
         .rows()
         .withColumns({"place": (or_zero("cars_ahead") + 1).cast("int"), "elapsed": or_zero("time_ahead") + time})

@@ -23,6 +23,9 @@ MAX_GROUP_ROWS = "spark.lapcast.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 500_000
 # Up to this many oversized groups are singled out by a filter. With more, every group is sliced.
 MAX_NAMED_GROUPS = 64
+# Session setting: the largest table that ``join_side`` sends to every executor.
+MAX_BROADCAST_BYTES = "spark.lapcast.maxBroadcastBytes"
+DEFAULT_MAX_BROADCAST_BYTES = 32 * 2**20
 
 Order = Sequence[Column | str]
 
@@ -38,6 +41,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def join_side(table: DataFrame) -> DataFrame:
+    """Checkpoint and measure a flat ``table`` that will be joined to laps, and have it broadcast if it is small.
+
+    Left to itself, Spark would shuffle the laps before finding that out. A larger table takes the shuffled join.
+    """
+    table = checkpoint(table)
+    text_bytes = [f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"]
+    size = table.selectExpr(f"sum({' + '.join([f'{8 * len(table.columns)}L', *text_bytes])})").first()[0] or 0
+    limit = int(table.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES)))
+    return F.broadcast(table) if size <= limit else table
+
+
 class Running(NamedTuple):
     """An aggregate of ``value`` whose results over two stretches of rows can be merged."""
 
@@ -76,15 +91,14 @@ class Groups:
 
         ``sized_by`` spares computing ``rows`` twice: any cheaper table with at least as many rows per key will do.
         """
-        limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
-        sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count()
-        hot = sizes.where(F.col("count") > limit).take(MAX_NAMED_GROUPS + 1)
-        if not hot:
-            return cls(keys, rows, None)
-        if len(hot) > MAX_NAMED_GROUPS:
-            return cls(keys, None, checkpoint(rows))
-        is_hot = reduce(or_, (reduce(and_, (F.col(key).eqNullSafe(group[key]) for key in keys)) for group in hot))
-        return cls(keys, rows.where(~is_hot), checkpoint(rows.where(is_hot)))
+        ordinary, oversized = _split_by_size(rows, keys, rows if sized_by is None else sized_by)
+        return cls(keys, ordinary, oversized)._each(lambda part: part, checkpoint)
+
+    @classmethod
+    def of_distinct(cls, rows: DataFrame, keys: Sequence[str]) -> "Groups":
+        """Like ``of``, with repeated rows counting once. Ordinary groups lose theirs in the window's own shuffle."""
+        groups = cls(keys, *_split_by_size(rows, keys, rows))
+        return groups._each(lambda part: part.repartition(*keys).distinct(), lambda part: checkpoint(part.distinct()))
 
     @classmethod
     def few(cls, rows: DataFrame, keys: Sequence[str] = ()) -> "Groups":
@@ -156,6 +170,20 @@ def rows_before(keys: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _split_by_size(
+    rows: DataFrame, keys: Sequence[str], sized_by: DataFrame
+) -> tuple[DataFrame | None, DataFrame | None]:
+    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
+    sizes = sized_by.groupBy(*keys).count()
+    hot = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).take(MAX_NAMED_GROUPS + 1)
+    if not hot:
+        return rows, None
+    if len(hot) > MAX_NAMED_GROUPS:
+        return None, rows
+    is_hot = reduce(or_, (reduce(and_, (F.col(key).eqNullSafe(group[key]) for key in keys)) for group in hot))
+    return rows.where(~is_hot), rows.where(is_hot)
+
+
 def _preceding(rows: DataFrame, keys: Sequence[str], order: Order, columns: dict[str, Running]) -> DataFrame:
     before = rows_before(keys, order)
     return rows.withColumns({name: column.aggregate(column.value).over(before) for name, column in columns.items()})

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lapcast.functions.numbers import or_zero
 from lapcast.operators.inventory import is_complete, newest_season, open_sessions, session_completeness
 from lapcast.operators.schedule import scheduled_sessions, unpivot_calendar, with_schedule_order
+from lapcast.operators.skew import join_side
 from lapcast.runtime import checkpoint, summary_table
 from lapcast.schemas import CLASSIFIED_SESSIONS, LAKE_FILES, RACE, SESSION_KEY
 from lapcast.sources.lake import Lake
@@ -132,8 +133,8 @@ class Ingest:
             wanted = checkpoint(wanted.join(_row_counts(table, "rows_stored"), SESSION_KEY, "left"))
             stored, wanted = wanted.where("rows_stored IS NOT NULL"), wanted.where("rows_stored IS NULL")
             if refetch and not stored.isEmpty():
-                table.upsert(rows.join(stored, SESSION_KEY, "left_semi"))
-        table.append(rows.join(wanted, SESSION_KEY, "left_semi"))
+                table.upsert(rows.join(join_side(stored), SESSION_KEY, "left_semi"))
+        table.append(rows.join(join_side(wanted), SESSION_KEY, "left_semi"))
 
     def _report(self, sessions: DataFrame, rejected: DataFrame) -> DataFrame:
         per_kind = [

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from lapcast.functions.times import instant
 from lapcast.operators.features import assemble_features, build_features
 from lapcast.operators.pace import weekend_pace
-from lapcast.operators.skew import lookup
+from lapcast.operators.skew import join_side
 from lapcast.runtime import checkpoint
-from lapcast.schemas import ENTRANT_KEY
+from lapcast.schemas import ENTRANT_KEY, EVENT_KEY
 from lapcast.sources.lake import Lake
 from lapcast.sources.table import Table
 
@@ -30,21 +30,21 @@ def update_features(
 ) -> None:
     """Bring a feature table that knows the rows landed before ``since`` up to date with all ``laps`` and ``results``.
 
-    Laps are aggregated again only for entrants who have new ones. A new result moves the places behind it and the
+    Laps are aggregated again only for events that have new ones. A new result moves the places behind it and the
     form of later rounds, so those columns are derived again for its whole season, from the far smaller results.
     Only rows that changed are written. After a change to the calendar, rebuild instead.
     """
     arrived = F.col("landed_at") >= instant(since)
-    drove = checkpoint(laps.where(arrived).select(*ENTRANT_KEY).distinct())
-    touched = drove.select("seasonyear").union(results.where(arrived).select("seasonyear")).distinct()
+    events = join_side(laps.where(arrived).select(*EVENT_KEY).distinct())
+    touched = events.select("seasonyear").union(results.where(arrived).select("seasonyear")).distinct()
     seasons = [row.seasonyear for row in touched.collect()]
     if not seasons:
         return
 
     in_scope = F.col("seasonyear").isin(seasons)
     stored = features.read(seasons)
-    new_pace = weekend_pace(lookup(laps.where(in_scope), drove, ENTRANT_KEY, "left_semi"))
-    pace = new_pace.unionByName(stored.selectExpr(*new_pace.columns).join(drove, ENTRANT_KEY, "left_anti"))
+    new_pace = weekend_pace(laps.where(in_scope).join(events, EVENT_KEY, "left_semi"))
+    pace = new_pace.unionByName(stored.selectExpr(*new_pace.columns).join(events, EVENT_KEY, "left_anti"))
     current = assemble_features(pace, results.where(in_scope), schedule.where(in_scope), as_of)
     changed = checkpoint(with_change(current, stored, tolerance=0).where("change != 'unchanged'").drop("change"))
     if not changed.isEmpty():

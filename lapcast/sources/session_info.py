@@ -6,21 +6,22 @@ rewrite numbers and hide repeated keys, so each payload is walked in Python, in
 
 import json
 import re
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapcast.functions.names import column_name
+from lapcast.functions.names import NOT_IN_COLUMN_NAME, WHITE_SPACE
 from lapcast.schemas import SESSION_KEY
 
 
-def _leaves(payload: str) -> Column:
-    """An array of the ``path`` and ``value`` of every leaf; null unless the payload is a JSON object.
+def _flattened(payload: str) -> Column:
+    """A struct of the payload's ``leaves`` by column name, or else of the ``problem`` with it.
 
     The helpers are nested so that they travel with the task, and executors don't need this package installed.
     """
-    leaves_type = pa.list_(pa.struct([("path", pa.string()), ("value", pa.string())]))
+    outcome = pa.struct([("leaves", pa.map_(pa.string(), pa.string())), ("problem", pa.string())])
     lone_surrogate = re.compile(r"[\ud800-\udfff]")
 
     def refuse(constant: str):
@@ -33,50 +34,50 @@ def _leaves(payload: str) -> Column:
             return "[" + ",".join(map(compact, value)) + "]"
         return value.decode() if isinstance(value, bytes) else json.dumps(value, ensure_ascii=False)
 
-    def storable(text: str) -> str:
-        return lone_surrogate.sub("\N{REPLACEMENT CHARACTER}", text)
-
-    def flatten(record: tuple) -> list[tuple[str, str | None]]:
-        found, unvisited = [], list(reversed(record))
-        while unvisited:
-            path, value = unvisited.pop()
-            if isinstance(value, tuple):
-                unvisited.extend((f"{path}.{key}", item) for key, item in reversed(value))
-            else:
-                text = value if value is None or isinstance(value, str) else compact(value)
-                found.append((storable(path), text and storable(text)))
-        return found
-
-    @F.arrow_udf("array<struct<path: string, value: string>>")
-    def walk(payloads: pa.Array) -> pa.Array:
+    def as_text(value) -> str:
+        text = value if isinstance(value, str) else compact(value)
+        return text if text.isascii() else lone_surrogate.sub("\N{REPLACEMENT CHARACTER}", text)
+
+    @F.arrow_udf("leaves map<string, string>, problem string")
+    def flatten_all(payloads: pa.Array) -> pa.Array:
         # Objects are read as tuples of pairs and numbers as bytes, so repeated keys and digits stay as written.
         decoder = json.JSONDecoder(
             object_pairs_hook=tuple, parse_int=str.encode, parse_float=str.encode, parse_constant=refuse
         )
 
-        def leaves(text: str | None):
+        @lru_cache(maxsize=4096)
+        def name_of(path: str) -> str:
+            return re.sub(NOT_IN_COLUMN_NAME, "", re.sub(WHITE_SPACE, "_", path)).lower()
+
+        def flatten(text: str) -> dict:
+            record = decoder.decode(text)
+            if not isinstance(record, tuple):
+                raise ValueError("Not an object")
+            leaves, unvisited = [], list(reversed(record))
+            while unvisited:
+                path, value = unvisited.pop()
+                if isinstance(value, tuple):
+                    unvisited.extend((f"{path}.{key}", item) for key, item in reversed(value))
+                else:
+                    leaves.append((name_of(path), None if value is None else as_text(value)))
+            return {"leaves": leaves} if len(dict(leaves)) == len(leaves) else {"problem": "colliding_names"}
+
+        def attempt(text: str) -> dict:
             try:
-                record = decoder.decode(text or "")
-                return flatten(record) if isinstance(record, tuple) else None
+                return flatten(text)
             except (ValueError, RecursionError):
-                return None
+                return {"problem": "not_a_json_object"}
 
-        return pa.array([leaves(text) for text in payloads.to_pylist()], leaves_type)
+        return pa.array([attempt(text) for text in payloads.to_pylist()], outcome)
 
-    return walk(payload)
+    # Marked so that Spark doesn't parse every payload a second time for a filter on the outcome.
+    return flatten_all.asNondeterministic()(payload)
 
 
 def parse_session_info(session_info: DataFrame) -> DataFrame:
     """One row per session with a payload: a map of its ``leaves`` by column name, or else the ``problem`` with it."""
     payloads = session_info.where(F.col("payload").isNotNull()).select(*SESSION_KEY, "payload").distinct()
-    collide = F.array_size(F.array_distinct("names")) < F.array_size("names")
-    return (
-        payloads.select(*SESSION_KEY, _leaves("payload").alias("found"))
-        .withColumn("names", F.transform("found.path", column_name))
-        .withColumn("problem", F.when(F.col("found").isNull(), "not_a_json_object").when(collide, "colliding_names"))
-        .withColumn("leaves", F.when(F.col("problem").isNull(), F.map_from_arrays("names", "found.value")))
-        .select(*SESSION_KEY, "leaves", "problem")
-    )
+    return payloads.withColumn("record", _flattened("payload")).select(*SESSION_KEY, "record.*")
 
 
 def session_leaves(records: DataFrame) -> DataFrame:

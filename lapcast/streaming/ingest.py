@@ -6,27 +6,25 @@ from pyspark.sql import functions as F
 from lapcast.functions.times import seconds_between
 from lapcast.operators.inventory import first_arrivals, is_complete, results_are_due, session_folder
 from lapcast.operators.schedule import is_testing, scheduled_sessions
-from lapcast.operators.skew import lookup
+from lapcast.operators.skew import join_side, lookup
 from lapcast.runtime import checkpoint
 from lapcast.schemas import LAP_KEY, SESSION_KEY
 from lapcast.sources.lake import Lake
 from lapcast.sources.lap_exports import export_versions, laps_of, newest_versions
-from lapcast.streaming.job import StreamJob, stored_near
+from lapcast.streaming.job import StreamJob, stored_at_same_times
 from lapcast.streaming.tables import LiveTables
 
 
 def ingest_laps(laps: DataFrame, schedule: DataFrame, lake: Lake) -> StreamJob:
     """Append each lap once: to the lake if its session is scheduled and no test, otherwise to the quarantine."""
-    raced = scheduled_sessions(schedule).where(~is_testing())
-    raced = checkpoint(raced.select(*SESSION_KEY, F.lit(True).alias("raced")))
+    raced = join_side(scheduled_sessions(schedule).where(~is_testing()).select(*SESSION_KEY))
 
     def store(batch: DataFrame) -> None:
         # A lap sent again keeps the time at which it first landed, so only laps of those times need checking.
-        accepted, quarantined = stored_near(batch, "landed_at", lake.laps, lake.quarantined_laps)
-        new = lookup(batch.distinct(), accepted.union(quarantined).select(*LAP_KEY), LAP_KEY, "left_anti")
-        routed = checkpoint(lookup(new, raced, SESSION_KEY))
-        lake.laps.append(routed.where("raced").drop("raced"))
-        lake.quarantined_laps.append(routed.where("raced IS NULL").drop("raced"))
+        stored = stored_at_same_times(batch, "landed_at", lake.laps, lake.quarantined_laps)
+        new = lookup(batch, join_side(stored.select(*LAP_KEY)), LAP_KEY, "left_anti")
+        lake.laps.append(new.join(raced, SESSION_KEY, "left_semi").distinct())
+        lake.quarantined_laps.append(new.join(raced, SESSION_KEY, "left_anti").distinct())
 
     return StreamJob(laps, store)
 

@@ -2,11 +2,14 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lapcast.operators.skew import join_side
+from lapcast.schemas import SESSION_KEY
 from lapcast.sources.table import Table
 
 
@@ -39,9 +42,15 @@ def seasons_of(batch: DataFrame) -> list[int]:
     return batch.agg(F.collect_set("seasonyear")).first()[0]
 
 
-def stored_near(batch: DataFrame, time_column: str, *tables: Table) -> list[DataFrame]:
-    """Of each table, the rows in the batch's seasons and its range of ``time_column``; Parquet skips the others."""
+def stored_at_same_times(batch: DataFrame, time_column: str, *tables: Table) -> DataFrame:
+    """The rows of ``tables`` that share their session and ``time_column`` with a row of the batch.
+
+    Only the batch's seasons are listed, and Parquet skips the row groups outside its range of times.
+    """
+    key = [*SESSION_KEY, time_column]
+    moments = join_side(batch.select(*key).distinct())
     micros = F.unix_micros(time_column)
-    seasons, first, last = batch.agg(F.collect_set("seasonyear"), F.min(micros), F.max(micros)).first()
-    in_range = F.col(time_column).between(*(F.timestamp_micros(F.lit(bound)) for bound in (first, last)))
-    return [table.read(seasons).where(in_range) for table in tables]
+    seasons, first, last = moments.agg(F.collect_set("seasonyear"), F.min(micros), F.max(micros)).first()
+    in_range = F.col(time_column).between(*(F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in (first, last)))
+    stored = reduce(DataFrame.union, [table.read(seasons) for table in tables])
+    return stored.where(in_range).join(moments, key, "left_semi")
