@@ -1,3 +1,10 @@
 """Motor-racing timing analytics on Spark: ingest sessions, build features and forecast races."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run inside tasks travel with them, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

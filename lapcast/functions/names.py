@@ -30,7 +30,7 @@ def column_name(source_name: Column | str) -> Column:
 
 def stored_name(source_name: str) -> str:
     """``column_name`` for a name found in a schema."""
-    return re.sub(NOT_IN_COLUMN_NAME, "", "_".join(re.split(WHITE_SPACE, source_name))).lower()
+    return re.sub(NOT_IN_COLUMN_NAME, "", re.sub(WHITE_SPACE, "_", source_name)).lower()
 
 
 def display_name(folder: Column | str) -> Column:

@@ -1,11 +1,12 @@
 """The chance of finishing a race, by logistic regression on grid slot and form."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapcast.operators.standings import DRIVER_FORM, TEAM_FORM
+from lapcast.runtime import checkpoint
 
 # Fields range from a handful of cars to thousands, so positions and totals enter on a log scale. An unknown grid
 # slot is 0 in an example and would pass for the best one without a term of its own.
@@ -23,10 +24,12 @@ RIDGE_PENALTY = 1e-3
 def with_finish_probability(examples: DataFrame) -> DataFrame:
     """Fit on the examples whose ``role`` is ``fit`` and whose ``target`` is 1 or 0, and score all examples."""
     assembled = examples.withColumn("features", array_to_vector(F.expr(f"array({', '.join(_TERMS)})")))
-    training = assembled.where(F.col("role") == "fit")
+    training = checkpoint(assembled.where(F.col("role") == "fit").select("target", "features"))
     share = training.agg(F.avg("target")).first()[0]
     if share in (None, 0, 1):
         return examples.withColumn("finish_probability", F.lit(0.5 if share is None else share))
-    model = LogisticRegression(labelCol="target", regParam=RIDGE_PENALTY, tol=1e-9).fit(training)
-    scored = model.transform(assembled)
-    return scored.select(*examples.columns, vector_to_array(F.col("probability"))[1].alias("finish_probability"))
+    # Reweighted least squares converges in a handful of passes, where gradient steps take dozens.
+    logistic = GeneralizedLinearRegression(
+        family="binomial", regParam=RIDGE_PENALTY, tol=1e-4, labelCol="target", predictionCol="finish_probability"
+    )
+    return logistic.fit(training).transform(assembled).drop("features")

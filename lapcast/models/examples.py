@@ -1,6 +1,7 @@
 """From feature rows to examples: pick the race to predict, split history at it and keep outcomes out of the inputs.
 
 An example is a feature row with missing inputs as 0 and a single outcome: ``target``, named by ``target_column``.
+Examples may be cut into numbered blocks by a column ``block``; a fold or a training set is then a set of blocks.
 """
 
 from collections.abc import Mapping, Sequence
@@ -38,28 +39,29 @@ RACE_PACE = "race_laptime_s_mean"
 BASELINE_INPUT = "qtime_s"
 
 SEED = 42
-HOLDOUT_PERCENT = 20
+HOLDOUT_SHARE = 0.2
 FOLDS = 5
 
+Blocks = frozenset[int]
+
 
 @dataclass(frozen=True)
 class Race:
-    """What is to be predicted: one event or, without a name, every event of ``eventdate``."""
+    """The race to be predicted."""
 
-    eventdate: datetime | None
+    eventdate: datetime | None = None
     seasonyear: int | None = None
     eventname: str | None = None
 
     def is_predicted(self) -> Column:
-        if self.eventname is None:
-            return F.col("eventdate") == self._date()
         return (F.col("seasonyear") == self.seasonyear) & (F.col("eventname") == self.eventname)
 
-    def is_history(self) -> Column:
-        return (F.col("eventdate") <= self._date()) & ~self.is_predicted()
+    def is_known(self) -> Column:
+        """Whether the row is dated on or before the race's day."""
+        return F.col("eventdate") <= F.lit(self.eventdate and self.eventdate.isoformat()).cast("timestamp_ntz")
 
-    def _date(self) -> Column:
-        return F.lit(self.eventdate and self.eventdate.isoformat()).cast("timestamp_ntz")
+    def is_history(self) -> Column:
+        return self.is_known() & ~self.is_predicted()
 
 
 def find_race(features: DataFrame, name: str | None = None, season: int | None = None) -> Race:
@@ -73,7 +75,7 @@ def find_race(features: DataFrame, name: str | None = None, season: int | None =
     latest = races.select("eventdate", *EVENT_KEY).orderBy(*map(F.desc, ["eventdate", *EVENT_KEY])).first()
     if latest is None and name and season:
         raise ValueError(f"The feature table has no race {name!r} in {season}")
-    return Race(*latest) if latest else Race(None)
+    return Race(*latest) if latest else Race()
 
 
 def resolve_requests(requests: DataFrame, features: DataFrame) -> DataFrame:
@@ -131,9 +133,13 @@ def training_examples(features: DataFrame, race: Race, targets: Sequence[str]) -
     return as_examples(features.where(race.is_history()), targets).where(F.col("target").isNotNull())
 
 
-def is_holdout(seed: int = SEED, percent: int = HOLDOUT_PERCENT) -> Column:
-    """Marks a pseudo-random share of entrants. It hashes only the key, so no layout or value can change it."""
-    return F.pmod(F.xxhash64(F.lit(seed), *ENTRANT_KEY), 100) < percent
+def random_draw(stream: int = 0, seed: int = SEED) -> Column:
+    """A uniform number in [0, 1) for the row's entrant. It hashes only the key, so no layout or value changes it."""
+    return F.expr(f"(xxhash64({seed}, {stream}, {', '.join(ENTRANT_KEY)}) >>> 11) / {2**53}D")
+
+
+def is_holdout(share: float = HOLDOUT_SHARE, seed: int = SEED) -> Column:
+    return random_draw(seed=seed) < share
 
 
 def with_holdout(split: DataFrame) -> DataFrame:
@@ -142,26 +148,35 @@ def with_holdout(split: DataFrame) -> DataFrame:
     return split.withColumn("role", role)
 
 
-def folded_examples(features: DataFrame, race: Race, targets: Sequence[str], folds: int = FOLDS) -> DataFrame:
-    """The training examples with their ``row_order`` by date and their ``fold``, from 1.
+def numbered_examples(features: DataFrame, targets: Sequence[str]) -> DataFrame:
+    """The examples with a known outcome, each target's numbered from 1 by date as ``row_order``.
 
-    Folds are consecutive blocks, of which the first are a row longer where rows are left over. Every target is
-    numbered in the same sort, before the rows are multiplied.
+    All targets are numbered in one sort, before the rows are multiplied.
     """
-    history = features.where(race.is_history())
+    require_targets(targets)
     known_before = {f"before_{target}": Running.sum(F.col(target).isNotNull().cast("int")) for target in targets}
-    numbered = Groups.few(history).preceding(["eventdate", *ENTRANT_KEY], **known_before).rows()
-    totals = history.agg(*(F.count(target).alias(f"all_{target}") for target in targets)).first().asDict()
-    counted = numbered.withColumns({name: F.lit(total).cast("bigint") for name, total in totals.items()})
+    numbered = checkpoint(Groups.few(features).preceding(["eventdate", *ENTRANT_KEY], **known_before).rows())
+    examples = as_examples(numbered, targets, {"row_order": "coalesce(before_{target}, 0) + 1"})
+    return examples.where(F.col("target").isNotNull()).drop(*known_before)
 
-    size, spare, index = f"(total DIV {folds})", f"(total % {folds})", "(row_order - 1)"
-    block = f"IF({index} < {spare} * ({size} + 1), {index} DIV ({size} + 1), ({index} - {spare}) DIV {size})"
-    return (
-        as_examples(counted, targets, {"row_order": "coalesce(before_{target}, 0) + 1", "total": "all_{target}"})
-        .where(F.col("target").isNotNull())
-        .withColumn("fold", F.expr(f"int({block} + 1)"))
-        .drop("total", *known_before, *totals)
-    )
+
+def fold_borders(rows: int, folds: int = FOLDS) -> list[int]:
+    """How many of ``rows`` come before each fold and after the last. The first folds take the rows left over."""
+    size, spare = divmod(rows, folds)
+    return [fold * size + min(fold, spare) for fold in range(folds + 1)]
+
+
+def folded_examples(features: DataFrame, race: Race, targets: Sequence[str], folds: int = FOLDS) -> DataFrame:
+    """The ``numbered_examples`` of the race's history in consecutive folds, which are the blocks 1 to ``folds``."""
+    history = features.where(race.is_history())
+    examples = numbered_examples(history, targets)
+    totals = history.agg(*map(F.count, targets)).first()
+    cases = [
+        f"WHEN target_column = '{target}' AND row_order <= {border} THEN {fold}"
+        for target, total in zip(targets, totals, strict=True)
+        for fold, border in enumerate(fold_borders(total, folds)[1:], 1)
+    ]
+    return examples.withColumn("block", F.expr(f"CASE {' '.join(cases)} END"))
 
 
 def input_value(feature: str) -> Column:
@@ -169,6 +184,10 @@ def input_value(feature: str) -> Column:
     return indicator(feature).cast("double") if indicator_source(feature) else F.expr(f"coalesce({feature}, 0D)")
 
 
+def input_array(features: Sequence[str]) -> Column:
+    return F.array(*map(input_value, features))
+
+
 @dataclass(frozen=True)
 class Candidates:
     """The features that a model may choose from: the ``numeric`` inputs in table order, then all indicators."""
@@ -177,9 +196,9 @@ class Candidates:
     indicators: DataFrame
 
     @classmethod
-    def of(cls, features: DataFrame, race: Race) -> "Candidates":
-        """Numeric inputs are left out if they are too sparse on the rows up to and including the race."""
-        known = features.where(race.is_history() | race.is_predicted()).selectExpr(*NUMERIC_INPUTS)
+    def of(cls, features: DataFrame, race: Race | None = None) -> "Candidates":
+        """Numeric inputs are left out if they are too sparse, on the rows up to the day of ``race`` or on all."""
+        known = (features if race is None else features.where(race.is_known())).selectExpr(*NUMERIC_INPUTS)
         indicators = indicator_usage(features).select(F.col("indicator").alias("feature"))
         return cls(dense_columns(known, always_keep=[BASELINE_INPUT]), indicators)
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from lapcast.models.examples import input_value
-from lapcast.models.moments import Moments, moments, moments_by_fold
+from lapcast.models.learner import Trial, features_of
+from lapcast.models.moments import BlockMoments, Moments, block_moments
 from lapcast.runtime import summary_table
 from lapcast.schemas import BIGINT, DOUBLE, STRING, schema_of
 
@@ -62,15 +63,12 @@ class LinearModel:
     def predict(self, examples: DataFrame) -> DataFrame:
         return examples.withColumn("predicted", self.value())
 
-    def r_squared(self, scored: Moments) -> float | None:
-        """R² on the rows that ``scored`` summarises, around their own mean; ``None`` if their target is constant."""
-        if self.intercept is None or not scored.varies("target"):
-            return None
+    def squared_error(self, scored: Moments) -> float:
+        """The sum of squared errors on the rows that ``scored`` summarises."""
         used = scored.positions(["target", *self.features])
         residual = np.array([1.0, *(-weight for weight in self.coefficients)])
         bias = residual @ scored.mean[used] - self.intercept
-        squared_error = max(residual @ scored.scatter[np.ix_(used, used)] @ residual, 0) + scored.count * bias**2
-        return float(1 - squared_error / scored.scatter[used[0], used[0]])
+        return float(max(residual @ scored.scatter[np.ix_(used, used)] @ residual, 0) + scored.count * bias**2)
 
 
 def _shortest_solution(scatter: np.ndarray, with_target: np.ndarray) -> np.ndarray:
@@ -84,21 +82,19 @@ def _shortest_solution(scatter: np.ndarray, with_target: np.ndarray) -> np.ndarr
     return solution - undetermined @ (undetermined.T @ solution)
 
 
-def held_out_r_squared(folds: Mapping[int, Moments], fold: int, features: Sequence[str]) -> float | None:
-    """R² on one fold of the fit on all the others."""
-    others = sum((part for other, part in folds.items() if other != fold), Moments.empty(folds[fold].columns))
-    return LinearModel.solve(others, features).r_squared(folds[fold])
+def trial_errors(moments: BlockMoments, trial: Trial) -> np.ndarray:
+    """The squared errors of one trial's least-squares fits, with a row per size and a column per scored set."""
+    training, scored = moments.over(trial.fitted_on), [moments.over(blocks) for blocks in trial.scored_on]
+    fits = [LinearModel.solve(training, trial.features[:k]) for k in trial.sizes]
+    return np.array([[fit.squared_error(rows) for rows in scored] for fit in fits])
 
 
 class LeastSquares:
-    """The learner of ``LinearModel``."""
+    """The learner of ``LinearModel``. Any number of trials takes one pass."""
 
     def fit(self, examples: DataFrame, features: Sequence[str]) -> LinearModel:
-        return LinearModel.solve(moments(examples, features), features)
-
-    def cross_validate(
-        self, folded: DataFrame, rankings: Mapping[int, Sequence[str]], sizes: Sequence[int]
-    ) -> list[dict[int, float]]:
-        features = sorted({name for ranking in rankings.values() for name in ranking})
-        folds = moments_by_fold(folded, features)
-        return [{k: held_out_r_squared(folds, fold, ranked[:k]) for k in sizes} for fold, ranked in rankings.items()]
+        return LinearModel.solve(block_moments(examples, features).over(), features)
+
+    def squared_errors(self, examples: DataFrame, trials: Sequence[Trial]) -> list[np.ndarray]:
+        moments = block_moments(examples, features_of(trials))
+        return [trial_errors(moments, trial) for trial in trials]

@@ -1,28 +1,20 @@
-"""Means and co-moments of a few dozen columns, which is all that least squares and correlations need.
+"""Means and co-moments of a few dozen columns, which is all that correlations and least squares need.
 
-Each task multiplies out its own rows in Arrow batches, which is far cheaper than a thousand SQL aggregates, and a
-shuffle merges the tasks' matrices into one per target and fold. Every linear fit and cross-validation score is then
-arithmetic on those matrices, so trying more feature sets costs no further pass over the data.
+One pass reduces the examples to a small matrix per target and block. Every linear fit and every cross-validation
+score is then arithmetic on those matrices, so trying more feature sets or folds costs no further pass.
 """
 
-import sys
+import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapcast.models.examples import input_value
-
-# This module's code travels with the tasks, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_ARRAYS = ("mean", "scatter", "low", "high")
-_SUMMARY = "target_column string, fold int, rows bigint, " + ", ".join(f"{name} array<double>" for name in _ARRAYS)
+from lapcast.models.examples import input_array
+from lapcast.models.summaries import matrix, summarise
 
 
 @dataclass(frozen=True)
@@ -32,35 +24,35 @@ class Moments:
     columns: Sequence[str]
     count: int
     mean: np.ndarray
-    scatter: np.ndarray
     low: np.ndarray
     high: np.ndarray
+    scatter: np.ndarray
 
     @classmethod
     def of(cls, values: np.ndarray, columns: Sequence[str] = ()) -> "Moments":
         mean = values.mean(axis=0)
         deviations = values - mean
-        return cls(columns, len(values), mean, deviations.T @ deviations, values.min(axis=0), values.max(axis=0))
+        return cls(columns, len(values), mean, values.min(axis=0), values.max(axis=0), deviations.T @ deviations)
 
     @classmethod
-    def empty(cls, columns: Sequence[str]) -> "Moments":
-        zeros = np.zeros(len(columns))
-        return cls(columns, 0, zeros, np.diag(zeros), zeros, zeros)
-
-    def __add__(self, other: "Moments") -> "Moments":
-        """The moments of both sets of rows together (the pairwise update of Chan, Golub and LeVeque)."""
-        if not self.count or not other.count:
-            return self if self.count else other
-        count = self.count + other.count
-        shift = other.mean - self.mean
-        return Moments(
-            self.columns,
-            count,
-            self.mean + shift * (other.count / count),
-            self.scatter + other.scatter + np.outer(shift, shift) * (self.count * other.count / count),
-            np.minimum(self.low, other.low),
-            np.maximum(self.high, other.high),
-        )
+    def pooled(cls, parts: Sequence["Moments"], columns: Sequence[str] = ()) -> "Moments":
+        """The moments of all the parts' rows together: the scatter within the parts plus that between their means."""
+        if not parts:
+            zeros = np.zeros(len(columns))
+            return cls(columns, 0, zeros, zeros, zeros, np.diag(zeros))
+        counts, means = np.array([part.count for part in parts]), np.array([part.mean for part in parts])
+        mean = np.average(means, axis=0, weights=counts)
+        scatter = sum(part.scatter for part in parts) + ((means - mean).T * counts) @ (means - mean)
+        low, high = np.min([part.low for part in parts], axis=0), np.max([part.high for part in parts], axis=0)
+        return cls(columns, int(counts.sum()), mean, low, high, scatter)
+
+    @classmethod
+    def unpacked(cls, packed: np.ndarray, columns: Sequence[str] = ()) -> "Moments":
+        table = packed[1:].reshape(-1, math.isqrt(len(packed)) - 1)
+        return cls(columns, int(packed[0]), *table[:3], table[3:])
+
+    def packed(self) -> np.ndarray:
+        return np.concatenate([[self.count], self.mean, self.low, self.high, self.scatter.ravel()])
 
     def positions(self, columns: Sequence[str]) -> list[int]:
         return [self.columns.index(column) for column in columns]
@@ -75,66 +67,52 @@ class Moments:
         if not (self.varies(first) and self.varies(second)):
             return None
         i, j = self.positions([first, second])
-        return float(np.clip(self.scatter[i, j] / np.sqrt(self.scatter[i, i] * self.scatter[j, j]), -1, 1))
+        return max(-1.0, min(1.0, float(self.scatter[i, j]) / math.sqrt(self.scatter[i, i] * self.scatter[j, j])))
 
+    def r_squared(self, squared_error: float) -> float | None:
+        """The R² of predictions that leave ``squared_error`` on these rows; ``None`` if ``target`` is constant."""
+        index = self.columns.index("target")
+        return float(1 - squared_error / self.scatter[index, index]) if self.varies("target") else None
 
-def moments(examples: DataFrame, features: Sequence[str]) -> Moments:
-    """The moments of ``target`` and ``features`` over all examples."""
-    found = moments_by_fold(examples.withColumn("fold", F.lit(0)), features)
-    return found.get(0, Moments.empty(["target", *features]))
 
+@dataclass(frozen=True)
+class BlockMoments:
+    """The moments of each block that has examples."""
 
-def moments_by_fold(examples: DataFrame, features: Sequence[str]) -> dict[int, Moments]:
-    """For each ``fold`` that has examples, the moments of ``target`` and ``features``."""
+    columns: Sequence[str]
+    blocks: Mapping[int, Moments]
+
+    def over(self, blocks: Iterable[int] | None = None) -> Moments:
+        """Of some blocks together, or of all."""
+        chosen = self.blocks.keys() if blocks is None else self.blocks.keys() & blocks
+        return Moments.pooled([self.blocks[block] for block in sorted(chosen)], self.columns)
+
+
+def block_moments(examples: DataFrame, features: Sequence[str]) -> BlockMoments:
+    """The moments of ``target`` and ``features``. Examples without a ``block`` column are all in block 0."""
     return moments_by_target(examples.withColumn("target_column", F.lit("")), {"": features})[""]
 
 
-def moments_by_target(examples: DataFrame, features: Mapping[str, Sequence[str]]) -> dict[str, dict[int, Moments]]:
-    """``moments_by_fold`` for several targets in one pass, each with its own ``features``."""
+def moments_by_target(examples: DataFrame, features: Mapping[str, Sequence[str]]) -> dict[str, BlockMoments]:
+    """``block_moments`` for several targets in one pass, each with its own ``features``."""
+    targets = list(features)
     columns = {target: ["target", *names] for target, names in features.items()}
-    vectors = [
-        F.when(F.col("target_column") == target, F.array(*map(input_value, names))) for target, names in columns.items()
-    ]
-    rows = examples.select("target_column", "fold", F.coalesce(*vectors).alias("x"))
-    per_task = rows.mapInArrow(_summarise_rows, _SUMMARY)
-    merged = per_task.repartition("target_column", "fold").mapInArrow(_merge_summaries, _SUMMARY)
-
-    found = {target: {} for target in columns}
-    for row in merged.collect():
-        found[row.target_column][row.fold] = _from_summary(row, columns[row.target_column])
-    return {target: dict(sorted(folds.items())) for target, folds in found.items()}
-
-
-def _summarise_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def parts() -> Iterator[tuple[tuple, Moments]]:
-        for batch in batches:
-            for target in batch["target_column"].unique():
-                of_target = batch.filter(pc.equal(batch["target_column"], target))
-                values = of_target["x"].flatten().to_numpy().reshape(len(of_target), -1)
-                folds = of_target["fold"].to_numpy()
-                for fold in np.unique(folds):
-                    yield (target.as_py(), int(fold)), Moments.of(values[folds == fold])
-
-    return _summaries(parts())
-
-
-def _merge_summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in batch.to_pylist())
-    return _summaries(((row["target_column"], row["fold"]), _from_summary(row)) for row in rows)
-
-
-def _summaries(parts: Iterable[tuple[tuple, Moments]]) -> Iterator[pa.RecordBatch]:
-    """Add up the parts of each target and fold as they stream by, and give one ``_SUMMARY`` row for each."""
-    totals: dict[tuple, Moments] = {}
-    for key, part in parts:
-        totals[key] = totals[key] + part if key in totals else part
-    for (target, fold), total in totals.items():
-        arrays = {name: [getattr(total, name).ravel()] for name in _ARRAYS}
-        yield pa.record_batch(
-            {"target_column": [target], "fold": pa.array([fold], pa.int32()), "rows": [total.count], **arrays}
-        )
-
-
-def _from_summary(row: Mapping, columns: Sequence[str] = ()) -> Moments:
-    mean, scatter, low, high = (np.array(row[name]) for name in _ARRAYS)
-    return Moments(columns, row["rows"], mean, scatter.reshape(len(mean), -1), low, high)
+    vector = F.coalesce(*(F.when(F.col("target_column") == name, input_array(columns[name])) for name in targets))
+    block = F.col("block") if "block" in examples.columns else F.lit(0)
+    key = block * len(targets) + F.array_position(F.lit(targets), F.col("target_column")) - 1
+
+    blocks = {target: {} for target in targets}
+    for found, packed in summarise(examples.select(key.alias("key"), vector.alias("x")), _of_batch, _merge).items():
+        target = targets[found % len(targets)]
+        blocks[target][found // len(targets)] = Moments.unpacked(packed, columns[target])
+    return {target: BlockMoments(columns[target], blocks[target]) for target in targets}
+
+
+def _of_batch(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    keys = batch["key"].to_numpy()
+    for key in np.unique(keys):
+        yield key, Moments.of(matrix(batch["x"].take(np.flatnonzero(keys == key)))).packed()
+
+
+def _merge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return Moments.pooled([Moments.unpacked(left), Moments.unpacked(right)]).packed()

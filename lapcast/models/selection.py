@@ -3,122 +3,110 @@
 from collections import defaultdict
 from collections.abc import Sequence
 from itertools import combinations
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from lapcast.functions.numbers import or_zero, significant_digits
-from lapcast.models.examples import Candidates
+from lapcast.functions.numbers import significant_digits
+from lapcast.models.examples import Blocks, Candidates
 from lapcast.models.linear import LinearModel
-from lapcast.models.moments import moments
+from lapcast.models.moments import block_moments, moments_by_target
 from lapcast.operators.indicators import TRUE_INDICATORS
 from lapcast.runtime import summary_table
-from lapcast.schemas import DOUBLE, INT, STRING, schema_of
+from lapcast.schemas import BIGINT, DOUBLE, INT, STRING, schema_of
 
-# The ``held_out`` value of scores taken over all folds.
-NO_FOLD = 0
 TIE_DIGITS = 9
 # A correlation whose square is this close to 1 is perfect but for rounding.
-PERFECT_FIT = 1e-12
-
-_SCORED_ON = ["target_column", "held_out"]
-# What is aggregated of a feature x and the centred target y, and how.
-_FEATURE_SUMS = {
-    "cells": ("sum", "1"),
-    "sum_x": ("sum", "{x}"),
-    "sum_xx": ("sum", "{x} * {x}"),
-    "sum_xy": ("sum", "{x} * y"),
-    "low": ("min", "{x}"),
-    "high": ("max", "{x}"),
-}
-
-
-def f_scores(
-    examples: DataFrame, candidates: Candidates, targets: Sequence[str], held_out: Sequence[int] = (NO_FOLD,)
-) -> DataFrame:
-    """Every candidate's ``f_score`` against each target, once for each ``fold`` of ``examples`` that is held out.
+PERFECT_FIT = 1e-13
 
-    The sums behind a correlation are taken once per fold; leaving a fold out only adds them up differently. An
-    indicator is summed over the rows where it is true, so the work doesn't grow with the number of indicators.
-    """
-    if "fold" not in examples.columns:
-        examples = examples.withColumn("fold", F.lit(None).cast("int"))
-
-    def per_training_set(rows: DataFrame, *keys: str) -> GroupedData:
-        sets = rows.withColumn("held_out", F.explode(F.lit(list(held_out)))).where("fold IS DISTINCT FROM held_out")
-        return sets.groupBy(*_SCORED_ON, *keys)
-
-    # Both broadcast tables have one row per target, or per target and fold.
-    means = examples.groupBy("target_column").agg(F.avg("target").alias("mean"))
-    centred = examples.join(F.broadcast(means), "target_column").withColumn("y", F.col("target") - F.col("mean"))
-    target_sums = per_training_set(centred).agg(
-        *_named(n="count(*)", sum_y="sum(y)", sum_yy="sum(y * y)", target_varies="min(target) < max(target)")
-    )
-
-    # Candidates without a single cell in a training set are scored too.
-    numeric = summary_table(examples.sparkSession, zip(candidates.numeric), schema_of(feature=STRING))
-    unseen = numeric.union(candidates.indicators).withColumn("target_column", F.explode(F.lit(list(targets))))
-    per_fold = _feature_sums(centred, candidates.numeric).unionByName(unseen, allowMissingColumns=True)
-    merged = {name: f"{merge}({name})" for name, (merge, _) in _FEATURE_SUMS.items()}
-    feature_sums = per_training_set(per_fold, "feature").agg(*_named(**merged))
-    return feature_sums.join(F.broadcast(target_sums), _SCORED_ON, "left").select(
-        *_SCORED_ON, "feature", _f_statistic().alias("f_score"), or_zero("n").alias("training_rows")
-    )
-
-
-def _feature_sums(centred: DataFrame, numeric: Sequence[str]) -> DataFrame:
-    def sums_of(x: str) -> list[str]:
-        return [f"{aggregate}({term.format(x=x)}) AS {name}" for name, (aggregate, term) in _FEATURE_SUMS.items()]
-
-    side_by_side = ", ".join(f"struct('{name}' AS feature, {', '.join(sums_of(f'double({name})'))})" for name in numeric)
-    of_numbers = centred.groupBy("target_column", "fold").agg(F.expr(f"array({side_by_side}) AS sums"))
-    of_indicators = (
-        centred.withColumn("feature", F.explode(F.array(*TRUE_INDICATORS)))
-        .where(F.col("feature").isNotNull())
-        .groupBy("target_column", "fold", "feature")
-        .agg(*map(F.expr, sums_of("1D")))
-    )
-    return of_numbers.select("target_column", "fold", F.inline("sums")).unionByName(of_indicators)
-
-
-def _named(**aggregates: str) -> list[Column]:
-    return [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
-
-
-def _f_statistic() -> Column:
-    r_squared = F.expr(
-        "try_divide(pow(sum_xy - sum_x * sum_y / n, 2), (sum_xx - sum_x * sum_x / n) * (sum_yy - sum_y * sum_y / n))"
-    )
-    defined = F.expr("n >= 3 AND target_varies AND (cells < n OR low < high)") & (r_squared > 0) & ~F.isnan(r_squared)
-    statistic = F.when(r_squared < 1 - PERFECT_FIT, r_squared / (1 - r_squared) * (F.col("n") - 2))
-    return F.when(defined, statistic.otherwise(float("inf"))).otherwise(0.0)
-
-
-def best_features(scores: DataFrame, candidates: Candidates, k: int) -> DataFrame:
-    """The ``k`` highest ``f_scores`` per target and held-out fold, with a ``score_rank``; the later candidate wins ties.
-
-    Spark keeps only the top ``k`` of each partition ahead of this window, however many indicators there are.
-    """
-    numeric_position = F.nullif(F.array_position(F.lit(candidates.numeric), F.col("feature")), F.lit(0))
-    order = [significant_digits("f_score", TIE_DIGITS).desc(), numeric_position.desc_nulls_first(), F.desc("feature")]
-    ranked = scores.withColumn("score_rank", F.row_number().over(Window.partitionBy(*_SCORED_ON).orderBy(*order)))
-    return ranked.where(F.col("score_rank") <= k)
+_TRAINING_SETS = schema_of(training_set=INT, target_column=STRING, training_rows=BIGINT, mean=DOUBLE, scatter=DOUBLE)
+_NUMERIC_SCORES = schema_of(training_set=INT, feature=STRING, position=INT, r=DOUBLE)
+_MEMBERSHIP = schema_of(target_column=STRING, block=INT, training_sets=ArrayType(INT))
+
+
+class TrainingSet(NamedTuple):
+    """The examples of one target in some ``blocks``, or in all."""
 
+    target: str
+    blocks: Blocks | None = None
+
+
+class FeatureScorer:
+    """Scores the candidates on any number of training sets drawn from the same ``examples``.
+
+    Sums are taken once per block and only added up differently for each set. The numeric inputs, whose number is
+    fixed, are scored from their ``moments``. The indicators grow with the data and stay a table.
+    """
 
-def rank_features(
-    examples: DataFrame, candidates: Candidates, targets: Sequence[str], k: int, held_out: Sequence[int] = (NO_FOLD,)
-) -> dict[str, dict[int, list[str]]]:
-    """The names of the ``best_features``, best first, by target and then by held-out fold."""
-    best = best_features(f_scores(examples, candidates, targets, held_out), candidates, k)
-    rankings = {target: defaultdict(list) for target in targets}
-    for row in sorted(best.collect(), key=lambda row: row.score_rank):
-        rankings[row.target_column][row.held_out].append(row.feature)
-    return {target: dict(by_fold) for target, by_fold in rankings.items()}
+    def __init__(self, examples: DataFrame, candidates: Candidates, targets: Sequence[str]):
+        self.examples = examples if "block" in examples.columns else examples.withColumn("block", F.lit(0))
+        self.candidates = candidates
+        self.moments = moments_by_target(self.examples, dict.fromkeys(targets, candidates.numeric))
+
+    def f_scores(self, sets: Sequence[TrainingSet]) -> DataFrame:
+        """Every candidate's univariate F statistic on each of the ``sets``, whose index is ``training_set``."""
+        targets, numeric = [], []
+        for index, (target, blocks) in enumerate(sets):
+            rows = self.moments[target].over(blocks)
+            targets.append((index, target, rows.count, rows.mean[0], rows.scatter[0, 0] * rows.varies("target")))
+            for position, name in enumerate(self.candidates.numeric):
+                numeric.append((index, name, position, rows.correlation("target", name)))
+
+        spark = self.examples.sparkSession
+        features = summary_table(spark, numeric, _NUMERIC_SCORES).unionByName(self._indicator_sums(sets), True)
+        of_indicator = "try_divide(pow(total - ones * mean, 2) * training_rows, scatter * ones * (training_rows - ones))"
+        statistic = f"""CASE WHEN training_rows < 3 OR r2 IS NULL OR isnan(r2) THEN 0
+            WHEN r2 > 1 - {PERFECT_FIT} THEN double('inf') ELSE r2 / (1 - r2) * (training_rows - 2) END"""
+        return (
+            features.join(F.broadcast(summary_table(spark, targets, _TRAINING_SETS)), "training_set")
+            .selectExpr("*", f"coalesce(r * r, {of_indicator}) AS r2")
+            .selectExpr("training_set", "target_column", "feature", f"{statistic} AS f_score", "training_rows", "position")
+        )
+
+    def best_features(self, sets: Sequence[TrainingSet], k: int) -> DataFrame:
+        """The ``k`` highest ``f_scores`` of each set with their ``score_rank``. The later candidate wins a tie.
+
+        Spark keeps only the top ``k`` of each partition ahead of this window, however many indicators there are.
+        """
+        order = significant_digits("f_score", TIE_DIGITS).desc(), F.desc_nulls_first("position"), F.desc("feature")
+        rank = F.row_number().over(Window.partitionBy("training_set").orderBy(*order))
+        return self.f_scores(sets).withColumn("score_rank", rank).where(F.col("score_rank") <= k)
+
+    def rankings(self, sets: Sequence[TrainingSet], k: int) -> list[list[str]]:
+        """For each set, the names of its ``best_features``, best first."""
+        rankings = [[] for _ in sets]
+        for index, _, name in sorted(self.best_features(sets, k).select("training_set", "score_rank", "feature").collect()):
+            rankings[index].append(name)
+        return rankings
+
+    def _indicator_sums(self, sets: Sequence[TrainingSet]) -> DataFrame:
+        """Per set and indicator, the number of rows where it is true and their total target; null if there are none."""
+        sets_of = defaultdict(list)
+        for index, (target, blocks) in enumerate(sets):
+            for block in self.moments[target].blocks if blocks is None else blocks:
+                sets_of[target, block].append(index)
+        membership = summary_table(self.examples.sparkSession, [(*key, sets_of[key]) for key in sets_of], _MEMBERSHIP)
+        per_block = (
+            self.examples.withColumn("feature", F.explode(F.array(*TRUE_INDICATORS)))
+            .where(F.col("feature").isNotNull())
+            .groupBy("target_column", "block", "feature")
+            .agg(F.count("*").alias("ones"), F.sum("target").alias("total"))
+            .join(F.broadcast(membership), ["target_column", "block"])
+        )
+        in_every_set = self.candidates.indicators.selectExpr("*", f"sequence(0, {len(sets) - 1}) AS training_sets")
+        return (
+            per_block.unionByName(in_every_set, allowMissingColumns=True)
+            .withColumn("training_set", F.explode("training_sets"))
+            .groupBy("training_set", "feature")
+            .agg(F.sum("ones").alias("ones"), F.sum("total").alias("total"))
+        )
 
 
 def feature_correlations(examples: DataFrame, features: Sequence[str]) -> DataFrame:
     """The Pearson correlation of every two of the ``features``, null where one is constant."""
-    summary = moments(examples, features)
+    summary = block_moments(examples, features).over()
     pairs = [(first, second, summary.correlation(first, second)) for first, second in combinations(sorted(features), 2)]
     return summary_table(examples.sparkSession, pairs, schema_of(feature_a=STRING, feature_b=STRING, correlation=DOUBLE))
 
@@ -127,11 +115,12 @@ def forward_selection(
     examples: DataFrame, features: Sequence[str], max_steps: int = 10, min_gain: float = 1e-6, tie: float = 1e-9
 ) -> DataFrame:
     """At each ``step``, the feature that raises a linear model's ``r2`` most; among ties, the later one."""
-    summary = moments(examples, features)
+    summary = block_moments(examples, features).over()
     chosen, steps, reached = [], [], 0.0
     while summary.varies("target") and len(chosen) < min(max_steps, len(features)):
         remaining = [name for name in features if name not in chosen]
-        fits = {name: LinearModel.solve(summary, [*chosen, name]).r_squared(summary) for name in remaining}
+        errors = {name: LinearModel.solve(summary, [*chosen, name]).squared_error(summary) for name in remaining}
+        fits = {name: summary.r_squared(error) for name, error in errors.items()}
         best = max(fits.values())
         winner = next(name for name in reversed(remaining) if fits[name] >= best - tie)
         if fits[winner] - reached < min_gain:

@@ -8,8 +8,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import product
-from statistics import fmean
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,31 +22,18 @@ from lapcast.models.examples import (
     training_examples,
     with_holdout,
 )
-from lapcast.models.linear import LeastSquares, held_out_r_squared
+from lapcast.models.learner import Learner, Model, Trial
+from lapcast.models.linear import LeastSquares, trial_errors
 from lapcast.models.metrics import mean_absolute_error, r_squared
 from lapcast.models.moments import moments_by_target
-from lapcast.models.selection import NO_FOLD, rank_features
+from lapcast.models.search import SizeSearch, best_first, mean_score
+from lapcast.models.selection import FeatureScorer, TrainingSet
 from lapcast.models.trees import GRADIENT_BOOSTING, RANDOM_FOREST
-from lapcast.runtime import checkpoint, concurrently, summary_table
+from lapcast.runtime import concurrently, summary_table
 from lapcast.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, schema_of
 
-
-class Model(Protocol):
-    features: Sequence[str]
-    importances: Sequence[float]
-
-    def predict(self, examples: DataFrame) -> DataFrame:
-        """Add the column ``predicted``."""
-
-
-class Learner(Protocol):
-    def fit(self, examples: DataFrame, features: Sequence[str]) -> Model:
-        """A new model of ``target`` on ``features``."""
-
-    def cross_validate(
-        self, folded: DataFrame, rankings: Mapping[int, Sequence[str]], sizes: Sequence[int]
-    ) -> list[dict[int, float]]:
-        """For each fold in ``rankings``: by k, its R² under a fit on the other folds and its k best features."""
+_FOLDS = [frozenset({fold}) for fold in range(1, FOLDS + 1)]
+_ALL_FOLDS = frozenset().union(*_FOLDS)
 
 
 @dataclass(frozen=True)
@@ -60,6 +45,7 @@ class KBest:
 
 LINEAR = "Linear Regression"
 BASE_FEATURE = "base_feature"
+ALL_FEATURES = "all_features"
 SEARCHED_SIZES = range(5, 31)
 LEARNERS = {"Random Forest": RANDOM_FOREST, "Gradient Boosting": GRADIENT_BOOSTING, LINEAR: LeastSquares()}
 
@@ -68,7 +54,7 @@ FeatureSets = Mapping[str, Sequence[str] | KBest]
 
 def feature_sets(sizes: Sequence[int] = SEARCHED_SIZES) -> FeatureSets:
     """Qualifying time alone, against the best of all candidates."""
-    return {BASE_FEATURE: [BASELINE_INPUT], "all_features": KBest(sizes)}
+    return {BASE_FEATURE: [BASELINE_INPUT], ALL_FEATURES: KBest(sizes)}
 
 
 def variant_name(learner: str, feature_set: str, selected: bool = False) -> str:
@@ -115,34 +101,12 @@ class Leaderboard:
         rows = []
         for variant in self.variants:
             importances = dict(zip(variant.model.features, variant.model.importances, strict=True))
-            ranked = _best_first(importances)[:top_n]
+            ranked = best_first(importances)[:top_n]
             rows += [(variant.name, name, importances[name], rank) for rank, name in enumerate(ranked, 1)]
         schema = schema_of(model_variant=STRING, feature=STRING, importance=DOUBLE, importance_rank=INT)
         return summary_table(self.spark, rows, schema)
 
 
-def _best_first(scores: Mapping) -> list:
-    """The keys by descending score; those without one come last, and ties go to the smaller key."""
-    return sorted(scores, key=lambda key: (scores[key] is None, -(scores[key] or 0), key))
-
-
-def _mean_score(scores: Sequence[float | None]) -> float | None:
-    known = [score for score in scores if score is not None]
-    return fmean(known) if known else None
-
-
-@dataclass(frozen=True)
-class _Search:
-    """The training examples in folds, and for each fold that can be scored the features ranked without it."""
-
-    folded: DataFrame
-    rankings: Mapping[int, Sequence[str]]
-
-    def mean_scores(self, learner: Learner, sizes: Sequence[int]) -> dict[int, float | None]:
-        folds = learner.cross_validate(self.folded, self.rankings, sizes) if self.rankings else []
-        return {k: _mean_score([scores[k] for scores in folds]) for k in sizes}
-
-
 class Study:
     """Models of one target for one race. ``features`` is read many times, so pass a stored or checkpointed table."""
 
@@ -158,7 +122,7 @@ class Study:
     def best_features(self, k: int) -> list[str]:
         """The ``k`` candidates with the highest F score over all training rows, best first."""
         training = training_examples(self.features, self.race, [self.target])
-        return rank_features(training, self.candidates, [self.target], k)[self.target][NO_FOLD]
+        return FeatureScorer(training, self.candidates, [self.target]).rankings([TrainingSet(self.target)], k)[0]
 
     def fit(self, learner: Learner, features: Sequence[str]) -> Model:
         """Fit on the training rows outside the holdout."""
@@ -167,9 +131,9 @@ class Study:
     def tune_k(self, learners: Mapping[str, Learner] = LEARNERS, sizes: Sequence[int] = SEARCHED_SIZES) -> DataFrame:
         """Each learner's cross-validated R² for each number of features, and which number is its best."""
         search = self._search(max(sizes))
-        curves = concurrently(self.spark, lambda learner: search.mean_scores(learner, sizes), learners.values())
+        curves = concurrently(self.spark, lambda learner: search.curves(learner, sizes)[0], learners.values())
         rows = [
-            (name, k, scores[k], k == _best_first(scores)[0])
+            (name, k, scores[k], k == best_first(scores)[0])
             for name, scores in zip(learners, curves, strict=True)
             for k in sizes
         ]
@@ -180,44 +144,51 @@ class Study:
         sets = sets or feature_sets()
         grids = [features.sizes for features in sets.values() if isinstance(features, KBest)]
         most = max(map(max, grids), default=0)
-        ranking = self.best_features(most) if grids else []
         search = self._search(most) if any(len(sizes) > 1 for sizes in grids) else None
+        ranking = search.rankings[0] if search else self.best_features(most) if grids else []
 
         def train(pair: tuple[str, str]) -> Variant:
             name, feature_set = pair
             learner, features = learners[name], sets[feature_set]
             if selected := isinstance(features, KBest):
                 sizes = features.sizes
-                features = ranking[: _best_first(search.mean_scores(learner, sizes))[0] if len(sizes) > 1 else sizes[0]]
+                features = search.best_features(learner, sizes)[0] if len(sizes) > 1 else ranking[: sizes[0]]
             model = self.fit(learner, features)
             holdout = model.predict(self.examples.where(F.col("role") == "holdout"))
             scores = holdout.agg(mean_absolute_error(), r_squared()).first()
             return Variant(variant_name(name, feature_set, selected), feature_set, model, *scores)
 
         variants = {variant.name: variant for variant in concurrently(self.spark, train, product(learners, sets))}
-        order = _best_first({name: variant.r2 for name, variant in variants.items()})
+        order = best_first({name: variant.r2 for name, variant in variants.items()})
         return Leaderboard(self.spark, [variants[name] for name in order])
 
-    def _search(self, most: int) -> _Search:
-        folded = checkpoint(folded_examples(self.features, self.race, [self.target]))
-        spread = folded.groupBy("fold").agg(F.expr("min(target) < max(target) AS varies"))
-        folds = sorted(row.fold for row in spread.collect() if row.varies)
-        return _Search(folded, rank_features(folded, self.candidates, [self.target], most, folds)[self.target] if folds else {})
+    def _search(self, most: int) -> SizeSearch:
+        scorer = FeatureScorer(folded_examples(self.features, self.race, [self.target]), self.candidates, [self.target])
+        return SizeSearch(scorer, self.target, [_FOLDS], most)
 
 
 def compare_targets(features: DataFrame, race: Race, targets: Sequence[str], k: int = 10) -> DataFrame:
     """Per target, the cross-validated R² of a linear model on qualifying time and of one on the ``k`` best features."""
     folded = folded_examples(features, race, targets)
-    rankings = rank_features(folded, Candidates.of(features, race), targets, k, range(1, FOLDS + 1))
-    needed = {target: sorted({BASELINE_INPUT}.union(*by_fold.values())) for target, by_fold in rankings.items()}
+    sets = [TrainingSet(target, _ALL_FOLDS - fold) for target, fold in product(targets, _FOLDS)]
+    best = dict(zip(sets, FeatureScorer(folded, Candidates.of(features, race), targets).rankings(sets, k), strict=True))
+    used = {name: {BASELINE_INPUT}.union(*(best[each] for each in sets if each.target == name)) for name in targets}
+    moments = moments_by_target(folded, {target: sorted(names) for target, names in used.items()})
+
+    def score(training: TrainingSet, inputs: Sequence[str]) -> float | None:
+        blocks, fold = moments[training.target], _ALL_FOLDS - training.blocks
+        if not blocks.over(fold).varies("target"):
+            return None
+        return blocks.over(fold).r_squared(trial_errors(blocks, Trial(inputs, [k], training.blocks, [fold])).item())
+
     rows = [
         (
             target,
-            sum(part.count for part in folds.values()),
-            _mean_score([held_out_r_squared(folds, fold, [BASELINE_INPUT]) for fold in folds]),
-            _mean_score([held_out_r_squared(folds, fold, rankings[target][fold]) for fold in folds]),
+            moments[target].over().count,
+            mean_score(score(training, [BASELINE_INPUT]) for training in sets if training.target == target),
+            mean_score(score(training, best[training]) for training in sets if training.target == target),
         )
-        for target, folds in moments_by_target(folded, needed).items()
+        for target in targets
     ]
     schema = schema_of(target_column=STRING, training_rows=BIGINT, base_r2=DOUBLE, k_best_r2=DOUBLE)
     return summary_table(features.sparkSession, rows, schema)

@@ -2,24 +2,26 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Any
 
+import numpy as np
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from lapcast.models.examples import SEED, input_value
-from lapcast.models.metrics import r_squared
-from lapcast.runtime import checkpoint, concurrently
+from lapcast.models import tree_trials
+from lapcast.models.examples import SEED, input_array
+from lapcast.models.learner import Trial
+from lapcast.models.tree_trials import EnsembleShape
+from lapcast.runtime import checkpoint
 from lapcast.schemas import ENTRANT_KEY
 
-ROWS_PER_TASK = 500_000
-# Small inputs are still spread over a few tasks, as long as each gets this many rows.
-SMALL_TASK_ROWS = 1_000
+ROWS_PER_TASK = 250_000
+# Fewer rows are still spread over a few tasks, as long as each gets enough to be worth starting.
 SMALL_INPUT_TASKS = 8
+MIN_ROWS_PER_TASK = 1_000
 
 
 @dataclass(frozen=True)
@@ -35,89 +37,43 @@ class TreeModel:
         return self.ensemble.featureImportances.toArray().tolist()
 
     def predict(self, examples: DataFrame) -> DataFrame:
-        assembled = examples.withColumn("features", array_to_vector(_inputs(self.features)))
+        assembled = examples.withColumn("features", array_to_vector(input_array(self.features)))
         return self.ensemble.transform(assembled).drop("features")
 
 
 @dataclass(frozen=True)
 class TreeEnsemble:
-    """The learner for an MLlib tree regressor that considers every input at each split.
+    """The learner for an MLlib tree regressor with the given ``params``.
 
-    A search fits many models only to compare them with each other, so it uses the lighter ``search_params``.
+    Trials are fitted only to be compared with each other, so they use the lighter ``trial_shape``.
     """
 
     estimator: type[Estimator]
     params: Mapping[str, Any]
-    search_params: Mapping[str, Any]
-
-    def light(self) -> "TreeEnsemble":
-        """This learner with the search's settings for its final fits too."""
-        return replace(self, params={**self.params, **self.search_params})
+    trial_shape: EnsembleShape
 
     def fit(self, examples: DataFrame, features: Sequence[str]) -> TreeModel:
-        rows = _laid_out(examples, array_to_vector(_inputs(features)).alias("features"))
-        return TreeModel(features, self._estimator("predicted").fit(rows))
-
-    def cross_validate(
-        self, folded: DataFrame, rankings: Mapping[int, Sequence[str]], sizes: Sequence[int]
-    ) -> list[dict[int, float]]:
-        ranked_inputs = [_inputs(ranking).alias(f"inputs_{fold}") for fold, ranking in rankings.items()]
-        rows = _laid_out(folded, "fold", *ranked_inputs, spread=False)
-
-        def score(fold: int) -> dict[int, float]:
-            widths = {k: min(k, len(rankings[fold])) for k in sizes}
-            prepared = rows.select("target", "fold", F.col(f"inputs_{fold}").alias("inputs"))
-            by_width = self.light()._score_prefixes(prepared, fold, set(widths.values()))
-            return {k: by_width[width] for k, width in widths.items()}
-
-        return concurrently(folded.sparkSession, score, rankings)
-
-    def _estimator(self, prediction: str) -> Estimator:
-        return self.estimator(labelCol="target", predictionCol=prediction, featureSubsetStrategy="all", **self.params)
-
-    def _score_prefixes(self, rows: DataFrame, fold: int, widths: set[int]) -> dict[int, float]:
-        """R² on ``fold`` of the fit on the first so many ``inputs``, for each of the ``widths``.
-
-        An ensemble that never splits on the inputs beyond some position is also what any width down to that
-        position would give. Going from wide to narrow, those fits are therefore skipped.
-        """
-        training, scored = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
-        prediction_of, inputs_used = {}, math.inf
-        for width in sorted(widths, reverse=True):
-            if width < inputs_used:
-                prediction = f"predicted_{width}"
-                features = array_to_vector(F.slice("inputs", 1, width))
-                ensemble = self._estimator(prediction).fit(training.withColumn("features", features))
-                scored = ensemble.transform(scored.withColumn("features", features))
-                inputs_used = max(ensemble.featureImportances.toArray().nonzero()[0], default=-1) + 1
-            prediction_of[width] = prediction
-        scores = scored.agg(*(r_squared(predicted=prediction) for prediction in prediction_of.values())).first()
-        return dict(zip(prediction_of, scores, strict=True))
+        count = examples.count()
+        if not count:
+            raise ValueError("There are no rows to fit trees on")
+        # MLlib seeds its samples by partition and position. A layout set by the keys alone makes reruns agree.
+        tasks = max(math.ceil(count / ROWS_PER_TASK), min(count // MIN_ROWS_PER_TASK, SMALL_INPUT_TASKS))
+        rows = examples.select(*ENTRANT_KEY, "target", array_to_vector(input_array(features)).alias("features"))
+        rows = checkpoint(rows.repartition(tasks, *ENTRANT_KEY).sortWithinPartitions(*ENTRANT_KEY).drop(*ENTRANT_KEY))
+        estimator = self.estimator(labelCol="target", predictionCol="predicted", **self.params)
+        return TreeModel(features, estimator.fit(rows))
+
+    def squared_errors(self, examples: DataFrame, trials: Sequence[Trial]) -> list[np.ndarray]:
+        return tree_trials.squared_errors(examples, trials, self.trial_shape)
 
 
 RANDOM_FOREST = TreeEnsemble(
     RandomForestRegressor,
-    params={"numTrees": 100, "maxDepth": 8, "maxBins": 64, "seed": SEED},
-    search_params={"numTrees": 4, "maxDepth": 3, "maxBins": 32},
+    {"numTrees": 100, "maxDepth": 8, "featureSubsetStrategy": "all", "maxBins": 64, "seed": SEED},
+    EnsembleShape(depth=4, samples=5),
 )
 GRADIENT_BOOSTING = TreeEnsemble(
     GBTRegressor,
-    params={"maxIter": 100, "maxDepth": 3, "stepSize": 0.1, "lossType": "squared", "maxBins": 256, "seed": SEED},
-    search_params={"maxIter": 3, "maxBins": 32},
+    {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1, "lossType": "squared", "maxBins": 256, "seed": SEED},
+    EnsembleShape(depth=3, stages=4),
 )
-
-
-def _inputs(features: Sequence[str]) -> Column:
-    return F.array(*map(input_value, features))
-
-
-def _laid_out(examples: DataFrame, *columns: Column | str, spread: bool = True) -> DataFrame:
-    """The ``target`` and ``columns`` in a layout that depends on the keys alone.
-
-    MLlib seeds its samples by partition and position, so this is what makes reruns and retried tasks agree.
-    """
-    count = examples.count()
-    least_tasks = min(count // SMALL_TASK_ROWS, SMALL_INPUT_TASKS) if spread else 1
-    tasks = max(math.ceil(count / ROWS_PER_TASK), least_tasks, 1)
-    rows = examples.select(*ENTRANT_KEY, "target", *columns).repartition(tasks, *ENTRANT_KEY)
-    return checkpoint(rows.sortWithinPartitions(*ENTRANT_KEY).drop(*ENTRANT_KEY))

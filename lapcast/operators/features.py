@@ -104,9 +104,7 @@ def _form_and_outcomes(race: DataFrame, started: DataFrame) -> DataFrame:
     A feature row takes its team from the standings, and its outcome must be for that team. An event outside the
     standings names no team, so of its results only those without one are attached.
     """
-    matched = lookup(race, started, EVENT_KEY).where("roundnumber IS NOT NULL OR teamid IS NULL")
-    matched = checkpoint(matched)
+    matched = checkpoint(lookup(race, started, EVENT_KEY).where("roundnumber IS NOT NULL OR teamid IS NULL"))
     counted = matched.where("roundnumber IS NOT NULL")
-    with_form = standings.with_team_form(standings.with_driver_form(counted), counted)
-    uncounted = matched.where("roundnumber IS NULL")
-    return with_form.unionByName(uncounted, allowMissingColumns=True).withColumn("session", F.lit(RACE))
+    with_form = standings.with_team_form(standings.with_driver_form(matched, counted), counted)
+    return with_form.withColumn("session", F.lit(RACE))

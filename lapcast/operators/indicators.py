@@ -7,7 +7,10 @@ that are true on a row; only ``with_indicator_columns`` spreads them into column
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapcast.functions.names import quoted
 from lapcast.operators.skew import Groups
+from lapcast.runtime import summary_table
+from lapcast.schemas import INT, STRING, schema_of
 
 # The prefix of the indicators made from each column.
 PREFIXES = {"eventname": "event_", "teamid": "team_"}
@@ -59,8 +62,15 @@ def with_indicator_columns(features: DataFrame, max_columns: int = MAX_INDICATOR
     """
     most_used = indicator_usage(features).orderBy(F.desc("true_rows"), "indicator").take(max_columns + 1)
     names = sorted(row.indicator for row in most_used[:max_columns])
-    columns = [indicator(name).alias(name) for name in names]
+    positions = summary_table(features.sparkSession, enumerate(names), schema_of(position=INT, indicator=STRING))
+
+    # A row looks up its two column positions once, so that each of the many columns is one integer comparison.
+    rows = with_true_indicators(features)
+    for source in PREFIXES:
+        own = positions.toDF(f"{source}_position", f"{source}_indicator")
+        rows = rows.join(F.broadcast(own), f"{source}_indicator", "left")
+    columns = {name: f"{indicator_source(name)}_position <=> {position}" for position, name in enumerate(names)}
     if len(most_used) > max_columns:
-        others = [F.when(~F.col(true).isin(names), F.col(true)) for true in TRUE_INDICATORS]
-        columns.append(F.array_compact(F.array(*others)).alias("other_indicators"))
-    return with_true_indicators(features).select(*features.columns, *columns)
+        unplaced = ", ".join(f"IF({source}_position IS NULL, {source}_indicator, NULL)" for source in PREFIXES)
+        columns["other_indicators"] = f"array_compact(array({unplaced}))"
+    return rows.selectExpr(*map(quoted, features.columns), *columns.values()).toDF(*features.columns, *columns)

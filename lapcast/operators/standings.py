@@ -76,11 +76,11 @@ def driver_form(counted: DataFrame) -> DataFrame:
     )
 
 
-def with_driver_form(counted: DataFrame) -> DataFrame:
-    """Add ``DRIVER_FORM`` to each counted result. A result with unknown points has an unknown total."""
+def with_driver_form(race: DataFrame, counted: DataFrame) -> DataFrame:
+    """Add ``DRIVER_FORM`` to the ``race`` results that are among ``counted``. Unknown points give an unknown total."""
     form = driver_form(counted).select(*_DRIVER_ROUND, *DRIVER_FORM)
     known_total = F.when(F.col("points").isNotNull(), F.col(DRIVER_POINTS))
-    return lookup(counted, form, _DRIVER_ROUND).withColumn(DRIVER_POINTS, known_total)
+    return lookup(race, form, _DRIVER_ROUND).withColumn(DRIVER_POINTS, known_total)
 
 
 def with_team_form(rows: DataFrame, counted: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def with_team_form(rows: DataFrame, counted: DataFrame) -> DataFrame:
 
 def driver_standings(counted: DataFrame) -> DataFrame:
     """Each driver's form before each race."""
-    return with_driver_form(counted).select(*ENTRANT_KEY, "roundnumber", "teamid", *DRIVER_FORM)
+    return with_driver_form(counted, counted).select(*ENTRANT_KEY, "roundnumber", "teamid", *DRIVER_FORM)
 
 
 def team_standings(counted: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from lapcast.models.examples import (
     resolve_requests,
     split_at_race,
 )
+from lapcast.models.learner import Learner
 from lapcast.models.linear import LeastSquares
 from lapcast.models.metrics import with_predicted_rank
 from lapcast.models.study import (
@@ -25,7 +26,6 @@ from lapcast.models.study import (
     LINEAR,
     FeatureSets,
     Leaderboard,
-    Learner,
     Study,
     Variant,
     variant_name,

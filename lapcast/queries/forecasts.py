@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from lapcast.models.baseline import QUESTION_KEY, baseline_columns, walk_forward
 from lapcast.models.examples import RACE_PACE, TARGETS, resolve_requests
 from lapcast.models.metrics import accuracy_by_day
-from lapcast.models.study import LEARNERS, feature_sets
-from lapcast.models.trees import TreeEnsemble
 from lapcast.plans import predict
 from lapcast.plans.backtest import replay_model_selection
 from lapcast.plans.ingest import TIMING_KINDS
@@ -17,8 +15,6 @@ from lapcast.runtime import checkpoint
 from lapcast.schemas import ENTRANT_KEY, EVENT_KEY
 
 _FORECAST = [*ENTRANT_KEY, f"predicted_{RACE_PACE}", "predicted_rank"]
-# A season has dozens of race days, so its replay tries fewer feature counts than a single forecast does.
-REPLAYED_SIZES = (5, 15, 30)
 
 
 def run_prediction(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +70,5 @@ def backtest_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backtest_model_selection(spark: SparkSession, folder: str) -> DataFrame:
-    """For each race day of the last season, which of the six variants wins, with light ensembles, and how it fares."""
-    learners = {name: each.light() if isinstance(each, TreeEnsemble) else each for name, each in LEARNERS.items()}
-    features = Snapshot(spark, folder).features()
-    return replay_model_selection(features, max(SEASONS), RACE_PACE, learners, feature_sets(REPLAYED_SIZES))
+    """For each race day of the last season, which of the six variants would have won and how each forecast it."""
+    return replay_model_selection(Snapshot(spark, folder).features(), max(SEASONS), RACE_PACE)

@@ -7,8 +7,10 @@ from lapcast.models import examples, selection, study
 from lapcast.models.baseline import baseline_columns, fit_baselines
 from lapcast.models.classifier import with_finish_probability
 from lapcast.models.examples import BASELINE_INPUT, RACE_PACE, TARGETS, Candidates, Race, find_race
+from lapcast.models.learner import Learner
 from lapcast.models.linear import LeastSquares
-from lapcast.models.study import Learner, Study
+from lapcast.models.selection import FeatureScorer, TrainingSet
+from lapcast.models.study import Study
 from lapcast.models.trees import GRADIENT_BOOSTING, RANDOM_FOREST
 from lapcast.operators.features import NUMERIC_INPUTS
 from lapcast.queries.snapshot import Snapshot
@@ -41,7 +43,7 @@ def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
 def date_ordered_folds(spark: SparkSession, folder: str) -> DataFrame:
     """The training rows in date order, cut into five folds for cross-validation."""
     folded = examples.folded_examples(*_latest(spark, folder, [*ENTRANT_KEY, "eventdate", RACE_PACE]), [RACE_PACE])
-    return folded.select(*ENTRANT_KEY, "row_order", "fold")
+    return folded.selectExpr(*ENTRANT_KEY, "row_order", "block AS fold")
 
 
 def model_inputs(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,20 +54,20 @@ def model_inputs(spark: SparkSession, folder: str) -> DataFrame:
     return cells.select(*ENTRANT_KEY, "feature", "feature_value", "role", in_base)
 
 
+def _scorer(spark: SparkSession, folder: str, targets: list[str]) -> FeatureScorer:
+    features, race = _latest(spark, folder)
+    return FeatureScorer(examples.training_examples(features, race, targets), Candidates.of(features, race), targets)
+
+
 def feature_f_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The univariate F statistic of every candidate feature, indicators included."""
-    features, race = _latest(spark, folder)
-    training = examples.training_examples(features, race, [RACE_PACE])
-    scores = selection.f_scores(training, Candidates.of(features, race), [RACE_PACE])
+    scores = _scorer(spark, folder, [RACE_PACE]).f_scores([TrainingSet(RACE_PACE)])
     return scores.select("feature", "f_score", "training_rows")
 
 
 def select_k_best(spark: SparkSession, folder: str) -> DataFrame:
     """The ten features with the highest F statistic, for each numeric outcome."""
-    features, race = _latest(spark, folder)
-    candidates = Candidates.of(features, race)
-    scores = selection.f_scores(examples.training_examples(features, race, TARGETS), candidates, TARGETS)
-    best = selection.best_features(scores, candidates, K_BEST)
+    best = _scorer(spark, folder, TARGETS).best_features([TrainingSet(target) for target in TARGETS], K_BEST)
     return best.select("target_column", "feature", "f_score", "score_rank")
 
 

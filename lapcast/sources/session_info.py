@@ -6,78 +6,78 @@ rewrite numbers and hide repeated keys, so each payload is walked in Python, in
 
 import json
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
-from lapcast.functions.names import NOT_IN_COLUMN_NAME, WHITE_SPACE
-from lapcast.schemas import SESSION_KEY
+from lapcast.functions.names import stored_name
+from lapcast.schemas import SESSION_KEY, STRING, schema_of
 
+_RECORD = schema_of(leaves=MapType(STRING, STRING), problem=STRING)
+_ARROW_RECORD = pa.struct([("leaves", pa.map_(pa.string(), pa.string())), ("problem", pa.string())])
+_LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
 
-def _flattened(payload: str) -> Column:
-    """A struct of the payload's ``leaves`` by column name, or else of the ``problem`` with it.
 
-    The helpers are nested so that they travel with the task, and executors don't need this package installed.
-    """
-    outcome = pa.struct([("leaves", pa.map_(pa.string(), pa.string())), ("problem", pa.string())])
-    lone_surrogate = re.compile(r"[\ud800-\udfff]")
-
-    def refuse(constant: str):
-        raise ValueError(f"{constant} is not JSON")
-
-    def compact(value) -> str:
-        if isinstance(value, tuple):
-            return "{" + ",".join(f"{compact(key)}:{compact(item)}" for key, item in value) + "}"
-        if isinstance(value, list):
-            return "[" + ",".join(map(compact, value)) + "]"
-        return value.decode() if isinstance(value, bytes) else json.dumps(value, ensure_ascii=False)
-
-    def as_text(value) -> str:
-        text = value if isinstance(value, str) else compact(value)
-        return text if text.isascii() else lone_surrogate.sub("\N{REPLACEMENT CHARACTER}", text)
-
-    @F.arrow_udf("leaves map<string, string>, problem string")
-    def flatten_all(payloads: pa.Array) -> pa.Array:
-        # Objects are read as tuples of pairs and numbers as bytes, so repeated keys and digits stay as written.
-        decoder = json.JSONDecoder(
-            object_pairs_hook=tuple, parse_int=str.encode, parse_float=str.encode, parse_constant=refuse
-        )
-
-        @lru_cache(maxsize=4096)
-        def name_of(path: str) -> str:
-            return re.sub(NOT_IN_COLUMN_NAME, "", re.sub(WHITE_SPACE, "_", path)).lower()
-
-        def flatten(text: str) -> dict:
-            record = decoder.decode(text)
-            if not isinstance(record, tuple):
-                raise ValueError("Not an object")
-            leaves, unvisited = [], list(reversed(record))
-            while unvisited:
-                path, value = unvisited.pop()
-                if isinstance(value, tuple):
-                    unvisited.extend((f"{path}.{key}", item) for key, item in reversed(value))
-                else:
-                    leaves.append((name_of(path), None if value is None else as_text(value)))
-            return {"leaves": leaves} if len(dict(leaves)) == len(leaves) else {"problem": "colliding_names"}
-
-        def attempt(text: str) -> dict:
-            try:
-                return flatten(text)
-            except (ValueError, RecursionError):
-                return {"problem": "not_a_json_object"}
-
-        return pa.array([attempt(text) for text in payloads.to_pylist()], outcome)
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
 
-    # Marked so that Spark doesn't parse every payload a second time for a filter on the outcome.
-    return flatten_all.asNondeterministic()(payload)
+
+def _parse(payload: str) -> tuple:
+    """Objects are read as tuples of pairs and numbers as bytes, so repeated keys and digits stay as written."""
+    record = json.loads(
+        payload, object_pairs_hook=tuple, parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse
+    )
+    if not isinstance(record, tuple):
+        raise ValueError("The payload is not an object")
+    return record
+
+
+def _compact(value: object) -> str:
+    if isinstance(value, tuple):
+        return "{" + ",".join(f"{_compact(key)}:{_compact(item)}" for key, item in value) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_compact, value)) + "]"
+    return value.decode() if isinstance(value, bytes) else json.dumps(value, ensure_ascii=False)
+
+
+def _as_text(value: object) -> str:
+    text = value if isinstance(value, str) else _compact(value)
+    return text if text.isascii() else _LONE_SURROGATE.sub("\N{REPLACEMENT CHARACTER}", text)
+
+
+def _flatten(payload: str, name_of: Callable[[str], str]) -> dict:
+    leaves = []
+    try:
+        unvisited = list(reversed(_parse(payload)))
+        while unvisited:
+            path, value = unvisited.pop()
+            if isinstance(value, tuple):
+                unvisited.extend((f"{path}.{key}", item) for key, item in reversed(value))
+            else:
+                leaves.append((name_of(path), None if value is None else _as_text(value)))
+    except (ValueError, RecursionError):
+        return {"problem": "not_a_json_object"}
+    return {"leaves": leaves} if len(dict(leaves)) == len(leaves) else {"problem": "colliding_names"}
+
+
+def _flatten_batch(payloads: pa.Array) -> pa.Array:
+    name_of = lru_cache(maxsize=4096)(stored_name)
+    return pa.array([_flatten(payload, name_of) for payload in payloads.to_pylist()], _ARROW_RECORD)
 
 
 def parse_session_info(session_info: DataFrame) -> DataFrame:
-    """One row per session with a payload: a map of its ``leaves`` by column name, or else the ``problem`` with it."""
+    """One row per session with a payload: a map of its ``leaves`` by column name, or else the ``problem`` with it.
+
+    A leaf is any value but an object. Its name is the path of keys down to it, and an array stays JSON text.
+    """
     payloads = session_info.where(F.col("payload").isNotNull()).select(*SESSION_KEY, "payload").distinct()
-    return payloads.withColumn("record", _flattened("payload")).select(*SESSION_KEY, "record.*")
+    # Marked so that Spark doesn't parse every payload a second time for a filter on the outcome.
+    flatten = F.arrow_udf(_flatten_batch, _RECORD).asNondeterministic()
+    return payloads.withColumn("record", flatten("payload")).select(*SESSION_KEY, "record.*")
 
 
 def session_leaves(records: DataFrame) -> DataFrame:

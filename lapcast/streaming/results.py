@@ -42,7 +42,7 @@ def track_driver_standings(results: DataFrame, started: DataFrame, live: LiveTab
         places = Groups.of(fields, EVENT_KEY).row_number("finalposition", ["result_order", "driver"]).rows()
         live.race_places.upsert(places)
         affected = checkpoint(counted_results(stored_with(fields, ["seasonyear", "driver"], seasons), started))
-        live.driver_standings.upsert(with_driver_form(affected).select(*DRIVER_STANDINGS.names))
+        live.driver_standings.upsert(with_driver_form(affected, affected).select(*DRIVER_STANDINGS.names))
 
     return StreamJob(race_rows, store)
 
