@@ -1,15 +1,13 @@
 """Forecasts, the runs that record them, and backtests."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lapcast.models.baseline import QUESTION_KEY, baseline_columns, walk_forward
 from lapcast.models.examples import RACE_PACE, TARGETS, resolve_requests
 from lapcast.models.metrics import accuracy_by_day
 from lapcast.plans import predict
 from lapcast.plans.backtest import replay_model_selection
-from lapcast.plans.ingest import TIMING_KINDS
-from lapcast.plans.transform import rebuild_features
+from lapcast.plans.end_to_end import ingest_transform_predict
 from lapcast.queries.snapshot import AS_OF, SEASONS, Snapshot
 from lapcast.runtime import checkpoint
 from lapcast.schemas import ENTRANT_KEY, EVENT_KEY
@@ -29,11 +27,8 @@ def run_prediction(spark: SparkSession, folder: str) -> DataFrame:
 def raw_to_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest, transform and a baseline forecast of the latest race, starting from an empty lake."""
     data = Snapshot(spark, folder)
-    ingest = data.ingest(data.new_lake())
-    ingest.refresh_schedule()
-    ingest.catch_up(TIMING_KINDS)
-    feature_rows = F.lit(rebuild_features(ingest.lake, AS_OF)).cast("bigint").alias("feature_rows")
-    return predict.predict_race_with_baseline(ingest.lake, RACE_PACE).select(*_FORECAST, feature_rows, "training_rows")
+    forecast = ingest_transform_predict(data.ingest(data.new_lake()), RACE_PACE)
+    return forecast.select(*_FORECAST, "feature_rows", "training_rows")
 
 
 def resolve_target_races(spark: SparkSession, folder: str) -> DataFrame:

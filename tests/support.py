@@ -1,17 +1,45 @@
-"""Comparing DataFrames with expected rows and with DuckDB."""
+"""Building small tables, and comparing DataFrames with expected rows and with DuckDB."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from lapcast.runtime import summary_table
 from lapcast.schemas import LANDED_TABLES
 
+NAN = float("nan")
+SECOND = 10**9
+
+
+def arrow_table(schema: StructType, rows: Iterable[dict]) -> pa.Table:
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
+
+
+def frame(spark: SparkSession, schema: StructType, rows: Iterable[dict], **common) -> DataFrame:
+    """A table of ``rows`` that all have the ``common`` values. Columns given by neither are null."""
+    return spark.createDataFrame(arrow_table(schema, (common | row for row in rows)), schema)
+
+
+def table(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> DataFrame:
+    return summary_table(spark, rows, StructType.fromDDL(ddl))
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan after running ``rows``, with the choices of adaptive execution."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
 
 def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], name))
@@ -27,9 +55,9 @@ def run_sql(sql: str, folder: str, filters: dict[str, str] | None = None) -> pa.
         return connection.sql(sql).to_arrow_table()
 
 
-def tuples(table: DataFrame | pa.Table) -> list[tuple]:
-    table = table.toArrow() if isinstance(table, DataFrame) else table
-    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
+    rows = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    return list(zip(*(column.to_pylist() for column in rows.columns), strict=True))
 
 
 def _sort_key(row: Sequence) -> tuple:
