@@ -34,9 +34,13 @@ def with_seconds(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.withColumns(converted)
 
 
+def in_utc(moment: datetime) -> datetime:
+    """``moment`` in UTC; one without a zone is taken to be so already."""
+    return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
 def instant(moment: datetime) -> Column:
-    """A timestamp literal; a ``moment`` without a zone is taken as UTC."""
-    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc))
+    return F.lit(in_utc(moment))
 
 
 def utc_instant(utc_clock: Column) -> Column:

@@ -19,7 +19,7 @@ from lapcast.operators.indicators import (
     indicator_usage,
     with_true_indicators,
 )
-from lapcast.operators.quality import dense_columns
+from lapcast.operators.quality import drop_sparse_columns
 from lapcast.operators.skew import Groups, Running, lookup
 from lapcast.runtime import checkpoint
 from lapcast.schemas import ENTRANT_KEY, EVENT_KEY
@@ -200,7 +200,7 @@ class Candidates:
         """Numeric inputs are left out if they are too sparse, on the rows up to the day of ``race`` or on all."""
         known = (features if race is None else features.where(race.is_known())).selectExpr(*NUMERIC_INPUTS)
         indicators = indicator_usage(features).select(F.col("indicator").alias("feature"))
-        return cls(dense_columns(known, always_keep=[BASELINE_INPUT]), indicators)
+        return cls(drop_sparse_columns(known, always_keep=[BASELINE_INPUT]).table.columns, indicators)
 
     def cells(self, examples: DataFrame, *columns: str) -> DataFrame:
         """The non-zero cells of the feature matrix as ``feature`` and ``feature_value``, beside ``columns``.

@@ -126,8 +126,9 @@ def squared_errors(examples: DataFrame, trials: Sequence[Trial], shape: Ensemble
 def _thresholds(examples: DataFrame, features: Sequence[str]) -> dict[str, np.ndarray]:
     drawn = examples.select(random_draw(-1).alias("draw"), input_array(features).alias("inputs"))
     cells = drawn.orderBy("draw").limit(THRESHOLD_ROWS).select(F.posexplode("inputs"))
-    fractions = ", ".join(f"{step / BINS}D" for step in range(1, BINS))
-    quantiles = cells.groupBy("pos").agg(F.expr(f"percentile(col, array({fractions}))")).collect()
+    ascending = cells.groupBy("pos").agg(F.expr("sort_array(collect_list(col)) AS drawn"))
+    every_step = f"transform(sequence(1, {BINS - 1}), step -> drawn[int(step * size(drawn) / {BINS})])"
+    quantiles = ascending.selectExpr("pos", every_step).collect()
     return {features[position]: np.unique(cuts) for position, cuts in sorted(quantiles)}
 
 

@@ -74,6 +74,6 @@ RANDOM_FOREST = TreeEnsemble(
 )
 GRADIENT_BOOSTING = TreeEnsemble(
     GBTRegressor,
-    {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1, "lossType": "squared", "maxBins": 256, "seed": SEED},
+    {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1, "lossType": "squared", "maxBins": 128, "seed": SEED},
     EnsembleShape(depth=3, stages=4),
 )

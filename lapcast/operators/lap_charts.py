@@ -96,8 +96,9 @@ def race_running_order(laps: DataFrame) -> DataFrame:
         .where("lapstartdate IS NOT NULL AND laptime > 0")
         .selectExpr(*ENTRANT_KEY, "lapnumber", "unix_micros(lapstartdate) + laptime DIV 1000 AS ended")
     )
+    # Spark normalises a double before grouping on it, which would cost another shuffle; as text it needs none.
     ranked = (
-        Groups.of_distinct(crossings, [*EVENT_KEY, "lapnumber"])
+        Groups.of_distinct(crossings.selectExpr("*", "string(lapnumber) AS lap"), [*EVENT_KEY, "lap"])
         .rank("position", ["ended"])
         .overall(leader_ended=F.min("ended"))
         .rows()

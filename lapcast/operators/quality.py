@@ -1,6 +1,7 @@
 """Audits that tell what is missing or suspect in the laps and in the feature table."""
 
 from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,10 @@ from lapcast.functions.names import quoted
 from lapcast.functions.times import SECONDS_PER_HOUR, seconds_between
 from lapcast.operators.pace import QUANTILE_ACCURACY
 from lapcast.operators.skew import lookup
+from lapcast.runtime import summary_table
 from lapcast.schemas import (
+    BIGINT,
+    BOOLEAN,
     ENTRANT_KEY,
     EVENT_KEY,
     FIRST_PRACTICE,
@@ -19,6 +23,8 @@ from lapcast.schemas import (
     SECTOR_TIMES,
     SESSION_KEY,
     SPEEDS,
+    STRING,
+    schema_of,
 )
 
 MAX_MISSING_PERCENT = 90
@@ -28,6 +34,9 @@ LAPS_PER_BITMAP = 60
 # Theta sketches of 2^14 hashes are exact up to that many values and have a standard error of 0.8% beyond.
 SKETCH_BITS = 14
 
+_FLOATING = ("float", "double")
+_COLUMN_FILL = schema_of(column_name=STRING, total_rows=BIGINT, filled_rows=BIGINT, kept=BOOLEAN)
+
 
 def landed_late() -> Column:
     """Whether a lap landed more than ``LATE_AFTER_HOURS`` after it began; null if its start is unknown."""
@@ -106,38 +115,25 @@ def feature_coverage_gaps(laps: DataFrame, results: DataFrame, started: DataFram
     )
 
 
-def column_fill(
-    rows: DataFrame, max_missing_percent: float = MAX_MISSING_PERCENT, always_keep: Collection[str] = ()
-) -> DataFrame:
-    """Per column, how many values are neither null nor NaN, and whether that is enough for it to be ``kept``."""
-    counts = [
-        F.expr(f"count(nanvl({quoted(name)}, NULL))" if kind in ("double", "float") else f"count({quoted(name)})")
-        for name, kind in rows.dtypes
-    ]
-    filled = F.map_from_arrays(F.lit(rows.columns), F.array(*counts))
-    missing_rows = F.col("total_rows") - F.col("filled_rows")
-    filled_enough = missing_rows * 100 <= F.col("total_rows") * max_missing_percent
-    return (
-        rows.agg(F.count("*").alias("total_rows"), filled.alias("filled"))
-        .select("total_rows", F.explode("filled").alias("column_name", "filled_rows"))
-        .select("column_name", "total_rows", "filled_rows")
-        .withColumn("kept", filled_enough | F.col("column_name").isin(list(always_keep)))
-    )
-
+class Pruned(NamedTuple):
+    """A ``table`` without its sparse columns, and a ``report`` of how full each column was and whether it is kept."""
 
-def dense_columns(
-    rows: DataFrame, max_missing_percent: float = MAX_MISSING_PERCENT, always_keep: Collection[str] = ()
-) -> list[str]:
-    """The columns that ``column_fill`` keeps, in table order."""
-    kept = {row.column_name: row.kept for row in column_fill(rows, max_missing_percent, always_keep).collect()}
-    return [name for name in rows.columns if kept[name]]
+    table: DataFrame
+    report: DataFrame
 
 
 def drop_sparse_columns(
     rows: DataFrame, max_missing_percent: float = MAX_MISSING_PERCENT, always_keep: Collection[str] = ()
-) -> DataFrame:
-    """``rows`` without the columns that are more than ``max_missing_percent`` missing."""
-    return rows.select(*map(quoted, dense_columns(rows, max_missing_percent, always_keep)))
+) -> Pruned:
+    """Drop the columns in which more than ``max_missing_percent`` of the values are null or NaN."""
+    values = [f"nanvl({quoted(name)}, NULL)" if kind in _FLOATING else quoted(name) for name, kind in rows.dtypes]
+    total, *counts = rows.selectExpr("count(*)", *(f"count({value})" for value in values)).first()
+    report = [
+        (name, total, filled, (total - filled) * 100 <= total * max_missing_percent or name in always_keep)
+        for name, filled in zip(rows.columns, counts, strict=True)
+    ]
+    dropped = [name for name, _, _, kept in report if not kept]
+    return Pruned(rows.drop(*dropped), summary_table(rows.sparkSession, report, _COLUMN_FILL))
 
 
 def feature_profile(features: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -6,7 +6,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapcast.functions.names import normalize_columns
 from lapcast.functions.times import instant, utc_instant
 from lapcast.operators.skew import Groups
 from lapcast.schemas import CALENDAR_SLOTS, EVENT_DETAILS, EVENT_KEY, RACE, SESSION_KEY
@@ -25,11 +24,11 @@ def is_testing() -> Column:
 def unpivot_calendar(calendar: DataFrame, seasons: Sequence[int]) -> DataFrame:
     """One row per event of ``seasons`` and used slot. Slots without a name or time stay, to be seen and repaired."""
     wanted = F.col("seasonyear").isin(list(seasons)) & ~F.col("eventname").eqNullSafe(PRE_SEASON_TEST)
-    events = normalize_columns(calendar).where(wanted)
     slots = ", ".join(f"{n}, session{n}, session{n}date, session{n}dateutc" for n in CALENDAR_SLOTS)
     stacked = f"stack({len(CALENDAR_SLOTS)}, {slots}) AS (slot, session, sessiondate, sessiondateutc)"
     return (
-        events.selectExpr(*EVENT_KEY, *EVENT_DETAILS.names, stacked)
+        calendar.where(wanted)
+        .selectExpr(*EVENT_KEY, *EVENT_DETAILS.names, stacked)
         .where(~F.col("session").eqNullSafe(UNUSED_SLOT))
         .withColumn("sessiondateutc", utc_instant(F.col("sessiondateutc")))
         .distinct()

@@ -21,6 +21,8 @@ from lapcast.runtime import checkpoint
 # Session setting: the most rows of one group that a single task is asked to sort.
 MAX_GROUP_ROWS = "spark.lapcast.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 500_000
+# Group sizes are estimated, to about 3% at that limit. The estimate picks the method and never affects a result.
+PROBES_PER_FULL_GROUP = 1000
 # Up to this many oversized groups are singled out by a filter. With more, every group is sliced.
 MAX_NAMED_GROUPS = 64
 # Session setting: the largest table that ``join_side`` sends to every executor.
@@ -87,7 +89,7 @@ class Groups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None) -> "Groups":
-        """Count the groups and set the oversized ones apart.
+        """Measure the groups and set the oversized ones apart.
 
         ``sized_by`` spares computing ``rows`` twice: any cheaper table with at least as many rows per key will do.
         """
@@ -174,8 +176,9 @@ def _split_by_size(
     rows: DataFrame, keys: Sequence[str], sized_by: DataFrame
 ) -> tuple[DataFrame | None, DataFrame | None]:
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
-    sizes = sized_by.groupBy(*keys).count()
-    hot = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).take(MAX_NAMED_GROUPS + 1)
+    share = min(PROBES_PER_FULL_GROUP / limit, 1.0)
+    sizes = sized_by.select(*keys).sample(share, seed=0).groupBy(*keys).count()
+    hot = sizes.where(F.col("count") > limit * share).orderBy(F.desc("count")).take(MAX_NAMED_GROUPS + 1)
     if not hot:
         return rows, None
     if len(hot) > MAX_NAMED_GROUPS:

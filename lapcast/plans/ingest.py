@@ -82,7 +82,7 @@ class Ingest:
 
     def refresh_schedule(self) -> DataFrame:
         """Replace the stored schedule with that of the landed calendar, and return it."""
-        schedule = unpivot_calendar(self.landing.read("event_calendar"), self.seasons)
+        schedule = unpivot_calendar(self.landing.read_respelt("event_calendar"), self.seasons)
         self.lake.schedule.replace(with_schedule_order(schedule))
         return self.lake.schedule.read()
 

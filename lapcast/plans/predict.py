@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping
 from datetime import datetime, timezone
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapcast.functions.times import instant, run_stamp
+from lapcast.functions.times import in_utc, run_stamp
 from lapcast.models.baseline import QUESTION_KEY, answer_questions, baseline_columns
 from lapcast.models.examples import (
     BASELINE_INPUT,
@@ -30,7 +32,6 @@ from lapcast.models.study import (
     Variant,
     variant_name,
 )
-from lapcast.schemas import ENTRANT_KEY
 from lapcast.sources.lake import PREDICTIONS, RUN_KEY, Lake
 
 BASELINE_VARIANT = variant_name(LINEAR, BASE_FEATURE)
@@ -100,6 +101,16 @@ def store_runs(lake: Lake, predictions: DataFrame, top_features: DataFrame, meta
     lake.run_metadata.upsert(metadata.withColumn("race", F.concat_ws(" ", "eventname", "seasonyear")))
 
 
+def find_run(lake: Lake, season: int, race_name: str, target: str, stamp: str) -> DataFrame:
+    """The predictions of one stored run, each beside the run's metadata."""
+    key = zip(RUN_KEY, (season, race_name, target, stamp), strict=True)
+    is_run = reduce(and_, (F.col(name) == value for name, value in key))
+    # A run has a single metadata row.
+    metadata = F.broadcast(lake.run_metadata.read([season]).where(is_run))
+    predictions = lake.predictions.read([season]).where(is_run).withColumnRenamed("predicted", f"predicted_{target}")
+    return predictions.join(metadata, RUN_KEY)
+
+
 def run_history(lake: Lake) -> DataFrame:
     """One row per stored run: its metadata, the winning model's top feature, its size and the driver ranked first."""
     top = lake.top_features.read().where(F.col("importance_rank") == 1)
@@ -122,26 +133,16 @@ def _features_and_race(lake: Lake, target: str, name: str | None, season: int |
 def _store_forecast(
     lake: Lake, race: Race, target: str, examples: DataFrame, board: Leaderboard, top_n: int, run_at: datetime | None
 ) -> DataFrame:
-    run: dict[str, Column] = {
-        "seasonyear": F.lit(race.seasonyear),
-        "eventname": F.lit(race.eventname),
-        "target_column": F.lit(target),
-        "run_timestamp": run_stamp(instant(run_at or datetime.now(timezone.utc))),
-    }
+    stamp = in_utc(run_at or datetime.now(timezone.utc)).strftime("%Y%m%d_%H%M%S")
+    run = race.seasonyear, race.eventname, target, stamp
     facts = {
         "best_model": F.lit(board.best.name),
         "best_model_r2": F.lit(board.best.r2).cast("double"),
         "base_model_r2": F.lit(board.base_r2).cast("double"),
     }
-    predictions = with_predicted_rank(board.best.model.predict(examples.where(F.col("role") == "predict")))
-    metadata = examples.agg(F.count_if(F.col("role") != "predict").alias("training_rows")).withColumns(facts)
-    store_runs(lake, *(part.withColumns(run) for part in (predictions, board.top_features(top_n), metadata)))
-
-    stored_predictions, stored_metadata = lake.predictions.read(), lake.run_metadata.read()
-    for name, value in run.items():
-        stored_predictions = stored_predictions.where(F.col(name) == value)
-        stored_metadata = stored_metadata.where(F.col(name) == value)
-    details = [name for name in stored_metadata.columns if name not in ENTRANT_KEY]
-    return stored_predictions.join(F.broadcast(stored_metadata), RUN_KEY).select(
-        *ENTRANT_KEY, F.col("predicted").alias(f"predicted_{target}"), "predicted_rank", *details
-    )
+    entrants = examples.where(race.is_predicted())
+    predictions = with_predicted_rank(board.best.model.predict(entrants), sized_by=entrants)
+    metadata = examples.agg(F.count_if(race.is_history()).alias("training_rows")).withColumns(facts)
+    labels = {name: F.lit(value) for name, value in zip(RUN_KEY, run, strict=True)}
+    store_runs(lake, *(part.withColumns(labels) for part in (predictions, board.top_features(top_n), metadata)))
+    return find_run(lake, *run)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lapcast.functions.times import instant
 from lapcast.operators.features import assemble_features, build_features
 from lapcast.operators.pace import weekend_pace
-from lapcast.operators.skew import join_side
+from lapcast.operators.skew import join_side, lookup
 from lapcast.runtime import checkpoint
 from lapcast.schemas import ENTRANT_KEY, EVENT_KEY
 from lapcast.sources.lake import Lake
@@ -43,8 +43,8 @@ def update_features(
 
     in_scope = F.col("seasonyear").isin(seasons)
     stored = features.read(seasons)
-    new_pace = weekend_pace(laps.where(in_scope).join(events, EVENT_KEY, "left_semi"))
-    pace = new_pace.unionByName(stored.selectExpr(*new_pace.columns).join(events, EVENT_KEY, "left_anti"))
+    new_pace = weekend_pace(lookup(laps.where(in_scope), events, EVENT_KEY, "left_semi"))
+    pace = new_pace.unionByName(lookup(stored.selectExpr(*new_pace.columns), events, EVENT_KEY, "left_anti"))
     current = assemble_features(pace, results.where(in_scope), schedule.where(in_scope), as_of)
     changed = checkpoint(with_change(current, stored, tolerance=0).where("change != 'unchanged'").drop("change"))
     if not changed.isEmpty():

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lapcast.functions.times import seconds_between
 from lapcast.operators.inventory import first_arrivals, is_complete, results_are_due, session_folder
 from lapcast.operators.schedule import is_testing, scheduled_sessions
-from lapcast.operators.skew import join_side, lookup
+from lapcast.operators.skew import Groups, join_side, lookup
 from lapcast.runtime import checkpoint
 from lapcast.schemas import LAP_KEY, SESSION_KEY
 from lapcast.sources.lake import Lake
@@ -22,9 +22,10 @@ def ingest_laps(laps: DataFrame, schedule: DataFrame, lake: Lake) -> StreamJob:
     def store(batch: DataFrame) -> None:
         # A lap sent again keeps the time at which it first landed, so only laps of those times need checking.
         stored = stored_at_same_times(batch, "landed_at", lake.laps, lake.quarantined_laps)
-        new = lookup(batch, join_side(stored.select(*LAP_KEY)), LAP_KEY, "left_anti")
-        lake.laps.append(new.join(raced, SESSION_KEY, "left_semi").distinct())
-        lake.quarantined_laps.append(new.join(raced, SESSION_KEY, "left_anti").distinct())
+        arrived = Groups.of_distinct(batch, [*SESSION_KEY, "driver"]).rows()
+        new = lookup(arrived, join_side(stored.select(*LAP_KEY)), LAP_KEY, "left_anti")
+        lake.laps.append(lookup(new, raced, SESSION_KEY, "left_semi"))
+        lake.quarantined_laps.append(lookup(new, raced, SESSION_KEY, "left_anti"))
 
     return StreamJob(laps, store)
 

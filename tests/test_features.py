@@ -68,8 +68,8 @@ def test_indicators_beyond_the_column_limit_are_kept_by_name(spark):
 
 def test_a_column_exactly_at_the_threshold_is_kept(spark):
     rows = table(spark, "`one.value` string, none double, full int", [("", NAN, 0)] + [(None, None, 0)] * 9)
-    assert quality.drop_sparse_columns(rows).columns == ["one.value", "full"]
-    assert quality.drop_sparse_columns(rows, max_missing_percent=89, always_keep=["none"]).columns == ["none", "full"]
+    assert quality.drop_sparse_columns(rows).table.columns == ["one.value", "full"]
+    assert quality.drop_sparse_columns(rows, 89, always_keep=["none"]).table.columns == ["none", "full"]
 
 
 def test_the_profile_agrees_with_the_values(planted):

@@ -109,6 +109,16 @@ def test_refreshing_the_schedule_drops_seasons_no_longer_wanted(ingest):
     assert_rows(narrowed.select("session", "schedule_order"), [("Practice 1", 1), ("Race", 2)])
 
 
+def test_calendar_columns_may_be_spelt_differently_but_must_not_collide(ingest):
+    path = ingest.landing.path("event_calendar")
+    calendar = pq.read_table(path)
+    pq.write_table(calendar.rename_columns({"eventname": "Event.Name", "seasonyear": "SeasonYear"}), path)
+    assert ingest.refresh_schedule().where("eventname = 'Old'").count() == 2
+    pq.write_table(calendar.rename_columns({"country": "Event-Name"}), path)
+    with pytest.raises(ValueError, match="eventname"):
+        ingest.refresh_schedule()
+
+
 def test_laps_are_stored_whole(messy, lake):
     ingest = messy.ingest(lake)
     ingest.refresh_schedule()
