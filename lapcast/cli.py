@@ -15,6 +15,7 @@ from lapcast.queries import features, forecasts, lake, standings, timing, traini
 from lapcast.runtime import build_session
 from lapcast.sources.lake import Lake
 from lapcast.sources.landing import Landing
+from lapcast.streaming.catalog import STREAMS, Streams
 
 Arguments = argparse.Namespace
 
@@ -26,7 +27,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 _OPTIONS = {
-    "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"},
+    "stream": {"choices": list(STREAMS), "metavar": "STREAM", "help": "one of: %(choices)s"},
     "--landing": {"required": True, "help": "folder of the landed tables"},
     "--lake": {"required": True, "help": "root folder of the lake"},
     "--seasons": {"required": True, "type": int, "nargs": "+", "help": "the years to ingest"},
@@ -38,6 +40,7 @@ _OPTIONS = {
     "--race": {"help": "event name; with --season, the race to predict (default: the latest)"},
     "--season": {"type": int, "help": "the year of --race"},
     "--baseline": {"action": "store_true", "help": "use the line on qualifying time instead of comparing models"},
+    "--every": {"help": "keep running with a batch at this interval, such as '1 minute' (default: catch up and stop)"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
 }
 
@@ -104,22 +107,33 @@ def _runs(spark: SparkSession, args: Arguments) -> DataFrame:
     return predict.run_history(Lake(spark, args.lake)).orderBy("run_timestamp", ascending=False)
 
 
+def _stream(spark: SparkSession, args: Arguments) -> None:
+    """Run a streaming job on a landed table that is a folder of arriving files."""
+    streams = Streams(Landing(spark, args.landing), Lake(spark, args.lake), _as_of(args))
+    job, progress = STREAMS[args.stream](streams), streams.progress_folder(args.stream)
+    if args.every:
+        job.start(progress, args.every).awaitTermination()
+    else:
+        job.catch_up(progress)
+
+
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query."""
-    return QUERIES[args.name](spark, args.landing)
+    return QUERIES[args.query](spark, args.landing)
 
 
-_INGEST_OPTIONS = ["--landing", "--lake", "--seasons", "--as-of"]
+_INGEST_OPTIONS = ["--landing", "--lake", "--seasons", "--as-of", "--output"]
 _COMMANDS = {
     "ingest": (_ingest, [*_INGEST_OPTIONS, "--skip-listed"]),
     "backfill": (_backfill, [*_INGEST_OPTIONS, "--skip-listed"]),
-    "replace-sessions": (_replace_sessions, ["--landing", "--lake"]),
-    "import-files": (_import_files, ["--root", "--lake"]),
-    "transform": (_transform, ["--lake", "--as-of", "--since"]),
-    "predict": (_predict, ["--lake", "--target", "--race", "--season", "--baseline"]),
+    "replace-sessions": (_replace_sessions, ["--landing", "--lake", "--output"]),
+    "import-files": (_import_files, ["--root", "--lake", "--output"]),
+    "transform": (_transform, ["--lake", "--as-of", "--since", "--output"]),
+    "predict": (_predict, ["--lake", "--target", "--race", "--season", "--baseline", "--output"]),
     "run-all": (_run_all, [*_INGEST_OPTIONS, "--target"]),
-    "runs": (_runs, ["--lake"]),
-    "query": (_query, ["name", "--landing"]),
+    "runs": (_runs, ["--lake", "--output"]),
+    "stream": (_stream, ["stream", "--landing", "--lake", "--as-of", "--every"]),
+    "query": (_query, ["query", "--landing", "--output"]),
 }
 
 
@@ -129,11 +143,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for option in (*options, "--output"):
+        for option in options:
             command.add_argument(option, **_OPTIONS[option])
     args = parser.parse_args(argv)
 
     result = args.run(build_session(), args)
+    if result is None:
+        return
     if args.output:
         result.write.parquet(args.output)
     else:

@@ -30,16 +30,14 @@ def with_predicted_rank(
 
 def accuracy_by_day(forecasts: DataFrame) -> DataFrame:
     """Per ``eventdate``: the error of ``predicted`` against ``actual``, and in how many races it named the fastest."""
+    scored = forecasts.dropna(subset=["actual", "predicted"])
+    errors = scored.groupBy("eventdate").agg(
+        F.count("*").alias("scored_rows"), mean_absolute_error("actual").alias("mae"), r_squared("actual").alias("r2")
+    )
     races = (
-        forecasts.where("actual IS NOT NULL AND predicted IS NOT NULL")
-        .groupBy("eventdate", *EVENT_KEY)
+        scored.groupBy("eventdate", *EVENT_KEY)
         .agg(F.expr("min(struct(predicted, driver)).driver = min(struct(actual, driver)).driver AS hit"))
         .groupBy("eventdate")
         .agg(F.count("*").alias("races"), F.count_if("hit").alias("fastest_hits"))
     )
-    errors = (
-        forecasts.where("actual IS NOT NULL AND predicted IS NOT NULL")
-        .groupBy("eventdate")
-        .agg(F.count("*").alias("scored_rows"), mean_absolute_error("actual").alias("mae"), r_squared("actual").alias("r2"))
-    )
     return errors.join(races, "eventdate").select("eventdate", "scored_rows", "races", "mae", "r2", "fastest_hits")

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Sequence
 from itertools import combinations
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -21,9 +22,20 @@ TIE_DIGITS = 9
 # A correlation whose square is this close to 1 is perfect but for rounding.
 PERFECT_FIT = 1e-13
 
-_TRAINING_SETS = schema_of(training_set=INT, target_column=STRING, training_rows=BIGINT, mean=DOUBLE, scatter=DOUBLE)
+# The squared correlation of a target with an indicator that is true on ``ones`` of n rows, whose targets sum to
+# ``total``; and the F statistic of a squared correlation.
+_INDICATOR_R2 = "try_divide(pow(total - ones * mean, 2) * n, scatter * ones * (n - ones))"
+_F_STATISTIC = f"""CASE
+    WHEN n < 3 OR r2 IS NULL OR isnan(r2) THEN 0
+    WHEN r2 > 1 - {PERFECT_FIT} THEN double('inf')
+    ELSE r2 / (1 - r2) * (n - 2)
+END"""
+
+_TRAINING_SETS = schema_of(training_set=INT, target_column=STRING, n=BIGINT, mean=DOUBLE, scatter=DOUBLE)
 _NUMERIC_SCORES = schema_of(training_set=INT, feature=STRING, position=INT, r=DOUBLE)
 _MEMBERSHIP = schema_of(target_column=STRING, block=INT, training_sets=ArrayType(INT))
+_CORRELATIONS = schema_of(feature_a=STRING, feature_b=STRING, correlation=DOUBLE)
+_STEPS = schema_of(step=INT, feature=STRING, r2=DOUBLE)
 
 
 class TrainingSet(NamedTuple):
@@ -55,14 +67,13 @@ class FeatureScorer:
                 numeric.append((index, name, position, rows.correlation("target", name)))
 
         spark = self.examples.sparkSession
-        features = summary_table(spark, numeric, _NUMERIC_SCORES).unionByName(self._indicator_sums(sets), True)
-        of_indicator = "try_divide(pow(total - ones * mean, 2) * training_rows, scatter * ones * (training_rows - ones))"
-        statistic = f"""CASE WHEN training_rows < 3 OR r2 IS NULL OR isnan(r2) THEN 0
-            WHEN r2 > 1 - {PERFECT_FIT} THEN double('inf') ELSE r2 / (1 - r2) * (training_rows - 2) END"""
+        features = summary_table(spark, numeric, _NUMERIC_SCORES)
         return (
-            features.join(F.broadcast(summary_table(spark, targets, _TRAINING_SETS)), "training_set")
-            .selectExpr("*", f"coalesce(r * r, {of_indicator}) AS r2")
-            .selectExpr("training_set", "target_column", "feature", f"{statistic} AS f_score", "training_rows", "position")
+            features.unionByName(self._indicator_sums(sets), allowMissingColumns=True)
+            .join(F.broadcast(summary_table(spark, targets, _TRAINING_SETS)), "training_set")
+            .withColumn("r2", F.expr(f"coalesce(r * r, {_INDICATOR_R2})"))
+            .withColumn("f_score", F.expr(_F_STATISTIC))
+            .selectExpr("training_set", "target_column", "feature", "f_score", "n AS training_rows", "position")
         )
 
     def best_features(self, sets: Sequence[TrainingSet], k: int) -> DataFrame:
@@ -77,8 +88,8 @@ class FeatureScorer:
     def rankings(self, sets: Sequence[TrainingSet], k: int) -> list[list[str]]:
         """For each set, the names of its ``best_features``, best first."""
         rankings = [[] for _ in sets]
-        for index, _, name in sorted(self.best_features(sets, k).select("training_set", "score_rank", "feature").collect()):
-            rankings[index].append(name)
+        for best in sorted(self.best_features(sets, k).collect(), key=attrgetter("score_rank")):
+            rankings[best.training_set].append(best.feature)
         return rankings
 
     def _indicator_sums(self, sets: Sequence[TrainingSet]) -> DataFrame:
@@ -108,7 +119,7 @@ def feature_correlations(examples: DataFrame, features: Sequence[str]) -> DataFr
     """The Pearson correlation of every two of the ``features``, null where one is constant."""
     summary = block_moments(examples, features).over()
     pairs = [(first, second, summary.correlation(first, second)) for first, second in combinations(sorted(features), 2)]
-    return summary_table(examples.sparkSession, pairs, schema_of(feature_a=STRING, feature_b=STRING, correlation=DOUBLE))
+    return summary_table(examples.sparkSession, pairs, _CORRELATIONS)
 
 
 def forward_selection(
@@ -128,4 +139,4 @@ def forward_selection(
         chosen.append(winner)
         reached = fits[winner]
         steps.append((len(chosen), winner, reached))
-    return summary_table(examples.sparkSession, steps, schema_of(step=INT, feature=STRING, r2=DOUBLE))
+    return summary_table(examples.sparkSession, steps, _STEPS)

@@ -110,7 +110,8 @@ def squared_errors(examples: DataFrame, trials: Sequence[Trial], shape: Ensemble
     rows = checkpoint(examples.select("block", "target", input_array(features).alias("inputs"), draws.alias("draws")))
     layout = _Layout(trials, _thresholds(examples, features))
 
-    chains = [_Chain(i, sample, tuple(trial.sizes)) for i, trial in enumerate(trials) for sample in range(shape.samples)]
+    samples = range(shape.samples)
+    chains = [_Chain(index, sample, tuple(trial.sizes)) for index, trial in enumerate(trials) for sample in samples]
     widest = max(len(trial.features) for trial in trials)
     for stage in range(shape.stages):
         for level in range(shape.depth):

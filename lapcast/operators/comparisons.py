@@ -72,12 +72,13 @@ def driver_pace_ratings(qualifying: DataFrame, sweeps: int = 10) -> DataFrame:
     Log times are split into an event level and a driver rating by re-estimating each from the other ``sweeps`` times.
     """
     times = checkpoint(qualifying.where("qtime_s > 0").select(*ENTRANT_KEY, F.ln("qtime_s").alias("log_time")))
-    ratings = times.groupBy("driver").agg(F.count("*").alias("events"), F.lit(0.0).alias("rating"))
+    events = F.count("*").alias("events")
+    ratings = times.groupBy("driver").agg(events, F.lit(0.0).alias("rating"))
     for sweep in range(1, sweeps + 1):
         rated = lookup(times, ratings, ["driver"])
         levels = rated.groupBy(*EVENT_KEY).agg(F.expr("avg(log_time - rating) AS level"))
         levelled = lookup(times, levels, EVENT_KEY)
-        ratings = levelled.groupBy("driver").agg(F.expr("count(*) AS events"), F.expr("avg(log_time - level) AS rating"))
+        ratings = levelled.groupBy("driver").agg(events, F.expr("avg(log_time - level) AS rating"))
         if sweep % SWEEPS_PER_CHECKPOINT == 0 and sweep < sweeps:
             ratings = checkpoint(ratings)
     return ratings.select("driver", "events", F.exp("rating").alias("pace_factor"))

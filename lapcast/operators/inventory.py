@@ -124,12 +124,13 @@ def due_sessions(sessions: DataFrame, as_of: datetime) -> DataFrame:
 
 def open_sessions(completeness: DataFrame, as_of: datetime) -> DataFrame:
     """The due sessions of ``session_completeness`` that lack something, and what they lack."""
-    return due_sessions(completeness.where("NOT all_files_exist"), as_of).select(
+    needs = due_sessions(completeness, as_of).select(
         *SESSION_KEY,
         "sessiondateutc",
         (~F.col("lap_file_exist")).alias("needs_laps"),
         (results_are_due() & ~F.col("session_results_exist")).alias("needs_results"),
     )
+    return needs.where("needs_laps OR needs_results")
 
 
 def newest_season(sessions: DataFrame) -> DataFrame:

@@ -44,13 +44,14 @@ class Ingest:
     listing: DataFrame | None = None
 
     def run(self) -> DataFrame:
-        """Refresh the schedule and store the pending sessions; report rows and status per session and kind."""
+        """Refresh the schedule and fetch the open sessions of the newest season that has any.
+
+        Returns one row per session and kind with its ``rows_stored`` and a ``status``: stored, empty or failed.
+        """
         self.refresh_schedule()
         pending = newest_season(self.open_sessions())
-        records = self._session_records(pending)
-        self._store("session_info", records, pending, refetch=True)
-        self.store(pending, TIMING_KINDS)
-        return self._report(pending, rejected_payloads(records))
+        self.store(pending)
+        return self._report(pending)
 
     def catch_up(self, kinds: Collection[str] = ALL_KINDS) -> DataFrame:
         """Store whatever of ``kinds`` the open sessions of all seasons lack. Returns the sessions that were open."""
@@ -59,12 +60,12 @@ class Ingest:
         return sessions
 
     def backfill(self, kinds: Collection[str] = ALL_KINDS) -> DataFrame:
-        """One pass per season with open sessions, newest first; report what each pass stored and left open.
+        """One pass per season with open sessions, newest first. Returns what each pass stored and left open.
 
         Each season is tried once, so sessions for which no data will ever land can't hold up older seasons.
         """
         sessions = checkpoint(self.open_sessions())
-        seasons = sorted((row.seasonyear for row in sessions.select("seasonyear").distinct().collect()), reverse=True)
+        seasons = sorted(sessions.agg(F.collect_set("seasonyear")).first()[0], reverse=True)
         for season in seasons:
             self.store(sessions.where(F.col("seasonyear") == season), kinds)
 
@@ -90,66 +91,51 @@ class Ingest:
         """The due sessions of the stored schedule that the listing and the lake together leave incomplete."""
         sessions = scheduled_sessions(self.lake.schedule.read(required=True))
         listing = summary_table(self.lake.spark, [], LAKE_FILES) if self.listing is None else self.listing
-        has_laps = F.col("lap_file_exist") | (F.col("lap_rows") > 0)
-        has_results = F.col("session_results_exist") | (F.col("result_rows") > 0)
-        completeness = self.with_stored_rows(session_completeness(sessions, listing)).withColumns(
-            {
-                "lap_file_exist": has_laps,
-                "session_results_exist": has_results,
-                "all_files_exist": is_complete(has_laps, has_results),
-            }
-        )
-        return open_sessions(completeness, self.as_of)
+        either = {
+            "lap_file_exist": F.expr("lap_file_exist OR lap_rows > 0"),
+            "session_results_exist": F.expr("session_results_exist OR result_rows > 0"),
+        }
+        listed_and_stored = self.with_stored_rows(session_completeness(sessions, listing))
+        return open_sessions(listed_and_stored.withColumns(either), self.as_of)
 
     def with_stored_rows(self, sessions: DataFrame) -> DataFrame:
         """Add each session's ``lap_rows`` and ``result_rows`` in the lake, and whether they make it ``complete``."""
         for name, table in (("lap_rows", self.lake.laps), ("result_rows", self.lake.results)):
-            sessions = sessions.join(_row_counts(table, name), SESSION_KEY, "left").fillna(0, [name])
+            sessions = _with_row_count(sessions, table).withColumnRenamed("rows_stored", name)
         return sessions.withColumn("complete", is_complete(F.col("lap_rows") > 0, F.col("result_rows") > 0))
 
     def store(self, sessions: DataFrame, kinds: Collection[str] = ALL_KINDS, refetch: bool = True) -> None:
         """Store the landed ``kinds`` of ``sessions``. What the lake has of them is replaced only if ``refetch``."""
-        landed = {
-            "session_info": lambda: self._session_records(sessions),
-            "laps": lambda: self.landing.read("laps"),
-            "results": lambda: self.landing.read("session_results"),
-        }
         for kind in sorted(kinds, key=ALL_KINDS.index):
-            self._store(kind, landed[kind](), sessions, refetch)
+            table = self._table(kind)
+            wanted = join_side(_with_row_count(_due(kind, sessions), table))
+            # New sessions are appended, which keeps the set of replaced keys that readers must look up small.
+            known, new = wanted.where("rows_stored > 0"), wanted.where("rows_stored = 0")
+            if refetch and table.exists() and not known.isEmpty():
+                table.upsert(self._landed(kind, known))
+            table.append(self._landed(kind, new))
 
     def _table(self, kind: str) -> Table:
         return {"session_info": self.lake.session_info, "laps": self.lake.laps, "results": self.lake.results}[kind]
 
+    def _landed(self, kind: str, sessions: DataFrame) -> DataFrame:
+        if kind == "session_info":
+            return self._session_records(sessions).where(F.array_size(F.map_keys("leaves")) > 0).drop("problem")
+        landed = self.landing.read({"laps": "laps", "results": "session_results"}[kind])
+        return landed.join(sessions, SESSION_KEY, "left_semi")
+
     def _session_records(self, sessions: DataFrame) -> DataFrame:
-        payloads = self.landing.read("session_info").join(_due("session_info", sessions), SESSION_KEY, "left_semi")
-        return checkpoint(parse_session_info(payloads))
+        return parse_session_info(self.landing.read("session_info").join(sessions, SESSION_KEY, "left_semi"))
 
-    def _store(self, kind: str, rows: DataFrame, sessions: DataFrame, refetch: bool) -> None:
-        table, wanted = self._table(kind), _due(kind, sessions)
-        if kind == "session_info":
-            rows = rows.where(F.size("leaves") > 0).drop("problem")
-        if table.exists():
-            # New sessions are appended, which keeps the set of replaced keys that readers must look up small.
-            wanted = checkpoint(wanted.join(_row_counts(table, "rows_stored"), SESSION_KEY, "left"))
-            stored, wanted = wanted.where("rows_stored IS NOT NULL"), wanted.where("rows_stored IS NULL")
-            if refetch and not stored.isEmpty():
-                table.upsert(rows.join(join_side(stored), SESSION_KEY, "left_semi"))
-        table.append(rows.join(join_side(wanted), SESSION_KEY, "left_semi"))
-
-    def _report(self, sessions: DataFrame, rejected: DataFrame) -> DataFrame:
-        per_kind = [
-            _due(kind, sessions)
-            .withColumn("kind", F.lit(kind))
-            .join(_row_counts(self._table(kind), "rows_stored"), SESSION_KEY, "left")
-            for kind in ALL_KINDS
-        ]
-        status = F.when(F.col("rows_stored") > 0, "stored").when(F.col("problem").isNotNull(), "failed")
-        return (
-            reduce(DataFrame.unionByName, per_kind)
-            .join(rejected.withColumn("kind", F.lit("session_info")), [*SESSION_KEY, "kind"], "left")
-            .withColumns({"rows_stored": or_zero("rows_stored"), "status": status.otherwise("empty")})
-            .drop("problem")
-        )
+    def _report(self, sessions: DataFrame) -> DataFrame:
+        counts = {kind: _with_row_count(_due(kind, sessions), self._table(kind)) for kind in ALL_KINDS}
+        unstored = self._session_records(counts["session_info"].where("rows_stored = 0"))
+        counts["session_info"] = counts["session_info"].join(rejected_payloads(unstored), SESSION_KEY, "left")
+
+        per_kind = [rows.withColumn("kind", F.lit(kind)) for kind, rows in counts.items()]
+        outcomes = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), per_kind)
+        status = "CASE WHEN rows_stored > 0 THEN 'stored' WHEN problem IS NOT NULL THEN 'failed' ELSE 'empty' END"
+        return outcomes.selectExpr(*SESSION_KEY, "kind", "rows_stored", f"{status} AS status")
 
 
 def _due(kind: str, sessions: DataFrame) -> DataFrame:
@@ -157,5 +143,6 @@ def _due(kind: str, sessions: DataFrame) -> DataFrame:
     return (sessions if names is None else sessions.where(F.col("session").isin(names))).select(*SESSION_KEY)
 
 
-def _row_counts(table: Table, name: str) -> DataFrame:
-    return table.read().groupBy(*SESSION_KEY).agg(F.count("*").alias(name))
+def _with_row_count(sessions: DataFrame, table: Table) -> DataFrame:
+    counts = table.read().groupBy(*SESSION_KEY).agg(F.count("*").alias("rows_stored"))
+    return sessions.join(counts, SESSION_KEY, "left").withColumn("rows_stored", or_zero("rows_stored"))

@@ -1,6 +1,9 @@
 -- uses: weekend_bounds
 WITH driven AS (
-    SELECT seasonyear, eventname, driver, list(DISTINCT session) AS drove FROM laps WHERE driver IS NOT NULL GROUP BY ALL
+    SELECT seasonyear, eventname, driver, list(DISTINCT session) AS drove
+    FROM laps
+    WHERE driver IS NOT NULL
+    GROUP BY ALL
 ), classified AS (
     SELECT seasonyear, eventname, abbreviation AS driver, list(session) AS placed FROM session_results GROUP BY ALL
 )

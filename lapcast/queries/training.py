@@ -49,7 +49,8 @@ def date_ordered_folds(spark: SparkSession, folder: str) -> DataFrame:
 def model_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """The feature matrix as its non-zero cells, marking those of the baseline's input."""
     features, race = _latest(spark, folder)
-    cells = Candidates.of(features, race).cells(examples.split_at_race(features, race, [RACE_PACE]), *ENTRANT_KEY, "role")
+    split = examples.split_at_race(features, race, [RACE_PACE])
+    cells = Candidates.of(features, race).cells(split, *ENTRANT_KEY, "role")
     in_base = (F.col("feature") == BASELINE_INPUT).alias("in_base")
     return cells.select(*ENTRANT_KEY, "feature", "feature_value", "role", in_base)
 

@@ -16,7 +16,7 @@ def dense_matrix(features: DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
     """The feature rows in date order, and beside them one column per candidate."""
     rows = features.toPandas().sort_values(["eventdate", *ENTRANT_KEY]).set_index(ENTRANT_KEY, drop=False)
     numeric = [name for name in NUMERIC_INPUTS if rows[name].count() * 10 >= len(rows)]
-    levels = [pd.get_dummies(rows[column].str.lower(), prefix) for column, prefix in (("eventname", "event"), ("teamid", "team"))]
+    levels = pd.get_dummies(rows.eventname.str.lower(), "event"), pd.get_dummies(rows.teamid.str.lower(), "team")
     return rows, pd.concat([rows[numeric].fillna(0), *levels], axis=1).astype(float)
 
 

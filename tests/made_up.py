@@ -76,7 +76,8 @@ class _Championship:
     def add_event(self, season: int, name: str, number: int | None, start: tuple, oddities: dict) -> None:
         race_start = datetime(season, *start, 30 * bool(start[-1]))
         event = {"seasonyear": season, "eventname": name}
-        listing = {**event, "roundnumber": number, "eventformat": "conventional", "eventdate": datetime(season, *start[:2])}
+        race_day = datetime(season, *start[:2])
+        listing = {**event, "roundnumber": number, "eventformat": "conventional", "eventdate": race_day}
         pace = self.random.uniform(70, 110)
         for slot, session in enumerate(oddities.get("sessions", WEEKEND), 1):
             begins = race_start - timedelta(hours=12 * (5 - slot))
@@ -97,17 +98,17 @@ class _Championship:
     def add_laps(self, key: dict, begins: datetime, pace: float, laps: int) -> None:
         for driver in self.usually(self.random.sample([*DRIVERS, None], 8), []):
             for number in (number for number in range(1, laps + 1) if self.usually(True, False)):
-                time = round(pace + self.random.randint(0, 6) / 2, 1) * SECOND // 3 * 3
+                third = int((pace + self.random.randint(0, 6) / 2) * SECOND) // 3
                 started = begins + timedelta(seconds=100 * number)
                 lap = {
                     "driver": driver,
                     "lapnumber": number,
-                    "laptime": self.usually(int(time), None, 0, -SECOND),
+                    "laptime": self.usually(3 * third, None, 0, -SECOND),
                     "pitouttime": self.usually(None, (100 * number + 20) * SECOND),
                     "pitintime": self.random.choice([None, None, (100 * number + 95) * SECOND]),
                     "lapstartdate": self.usually(started, None),
                     "landed_at": self.usually(begins + timedelta(hours=5), *(started + timedelta(d) for d in (1, 200))),
-                    **{sector: self.usually(int(time) // 3, None, 0, int(time) // 3 + 10**6) for sector in SECTOR_TIMES},
+                    **{sector: self.usually(third, None, 0, third + 10**6) for sector in SECTOR_TIMES},
                     **{speed: self.usually(self.random.randint(250, 330), None, NAN, 0) for speed in SPEEDS},
                 }
                 self.add("laps", key | lap)
@@ -135,12 +136,13 @@ class _Championship:
 
         season, event, session = (re.sub(r"\W", "", re.sub(r"\s+", "_", str(part))).lower() for part in key.values())
         folder = f"raw/{season}/{event}/{session}/"
-        odd_folders = folder + "retry/", folder.upper(), f"raw/{season}/{event.upper()}/{session}/", "raw/23/x/y/", "raw/"
+        shouted = f"raw/{season}/{event.upper()}/{session}/"
+        odd_folders = folder + "retry/", folder.upper(), shouted, "raw/23/x/y/", "raw/"
         for ending in ["_laps.parquet", "_laps.parquet", "_results.parquet", "_session_info.parquet", ".tmp"]:
             if self.random.random() < 0.5:
                 path = f"{self.usually(folder, *odd_folders)}{len(self.tables['lake_files'])}{ending}"
-                written = {"size_bytes": self.usually(900, 0), "modified_at": begins + timedelta(self.usually(1, -1, 9))}
-                self.tables["lake_files"].append({"path": path, **written})
+                size, written = self.usually(900, 0), begins + timedelta(self.usually(1, -1, 9))
+                self.tables["lake_files"].append({"path": path, "size_bytes": size, "modified_at": written})
 
 
 def write_messy_championship(folder: Path, seed: int = 7) -> None:

@@ -1,6 +1,10 @@
+import shutil
+from pathlib import Path
+
 import pytest
 
 from lapcast.cli import main
+from lapcast.streaming.tables import LiveTables
 from tests.support import data_folder
 
 
@@ -15,6 +19,18 @@ def test_the_stages_run_one_after_another_from_the_command_line(spark, lake, tmp
     assert "Linear Regression (Raw) - base_feature" in capsys.readouterr().out
 
 
+def test_a_stream_takes_up_only_new_files_when_run_again(spark, lake, tmp_path):
+    inbox = tmp_path / "session_results.parquet"
+    inbox.mkdir()
+    shutil.copy(f"{data_folder('sf0.001')}/session_results.parquet", inbox)
+    for _ in range(2):
+        main(["stream", "paired_results", "--landing", str(tmp_path), "--lake", lake.root])
+
+    pairs = LiveTables(spark, lake.root).paired_results
+    assert pairs.read().count() > 0
+    assert len(list(Path(pairs.path).glob("load=*"))) == 1
+
+
 @pytest.mark.usefixtures("spark")
 def test_queries_run_by_name(capsys):
     main(["query", "weekend_bounds", "--landing", data_folder("sf0.001")])

@@ -37,8 +37,8 @@ def test_an_update_equals_a_rebuild_and_writes_only_what_changed(messy, lake):
 
 def test_the_update_report_tells_how_each_row_changed(spark, messy):
     def watched(filters: dict[str, str]) -> dict[tuple, tuple]:
-        rows = run_sql(statement("build_features"), messy.folder, filters).select([*ENTRANT_KEY, *queries.WATCHED_COLUMNS])
-        return {row[:3]: row[3:] for row in tuples(rows)}
+        rows = run_sql(statement("build_features"), messy.folder, filters)
+        return {row[:3]: row[3:] for row in tuples(rows.select([*ENTRANT_KEY, *queries.WATCHED_COLUMNS]))}
 
     old = watched(dict.fromkeys(["laps", "session_results"], f"landed_at < '{queries.LAST_BUILT}'"))
     expected = [

@@ -35,9 +35,8 @@ def test_colliding_column_names_are_rejected(spark):
 
 def test_only_durations_become_seconds(spark):
     rows = [(-SECOND // 2, timedelta(days=1, microseconds=5), "soft"), (None, None, None)]
-    converted = times.with_seconds(
-        table(spark, "nanos bigint, span interval day to second, tyre string", rows), ["nanos", "span", "tyre", "absent"]
-    )
+    laps = table(spark, "nanos bigint, span interval day to second, tyre string", rows)
+    converted = times.with_seconds(laps, ["nanos", "span", "tyre", "absent"])
     assert converted.columns == ["nanos", "span", "tyre", "nanos_s", "span_s"]
     assert_rows(converted.select("nanos_s", "span_s"), [(-0.5, 86400.000005), (None, None)], tolerance=1e-15)
 

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -82,14 +83,14 @@ def test_runs_work_through_the_open_sessions_and_leave_complete_ones_alone(inges
 def test_a_complete_lake_gives_no_work(spark, ingest):
     folders = [f"raw/{event}/{session}" for event in ("2022/old", "2023/vale") for session in ("practice_1", "race")]
     paths = [{"path": f"{folder}/x_{kind}.parquet"} for folder in folders for kind in ("laps", "results")]
-    listed = Ingest(ingest.landing, ingest.lake, ingest.seasons, AS_OF, frame(spark, LAKE_FILES, paths, modified_at=AS_OF))
+    listed = replace(ingest, listing=frame(spark, LAKE_FILES, paths, modified_at=AS_OF))
     assert report(listed) == set()
     assert listed.backfill().isEmpty()
     assert listed.lake.laps.read().isEmpty()
 
 
 def test_a_stopped_run_ends_in_the_same_lake(spark, ingest, tmp_path):
-    whole = Ingest(ingest.landing, Lake(spark, str(tmp_path / "whole")), ingest.seasons, AS_OF)
+    whole = replace(ingest, lake=Lake(spark, str(tmp_path / "whole")))
     whole.refresh_schedule()
     whole.catch_up()
 
@@ -105,7 +106,7 @@ def test_a_stopped_run_ends_in_the_same_lake(spark, ingest, tmp_path):
 
 def test_refreshing_the_schedule_drops_seasons_no_longer_wanted(ingest):
     assert ingest.refresh_schedule().count() == 10
-    narrowed = Ingest(ingest.landing, ingest.lake, [2022], AS_OF).refresh_schedule()
+    narrowed = replace(ingest, seasons=[2022]).refresh_schedule()
     assert_rows(narrowed.select("session", "schedule_order"), [("Practice 1", 1), ("Race", 2)])
 
 

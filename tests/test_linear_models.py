@@ -47,7 +47,7 @@ def test_a_named_race_must_exist_and_sees_neither_outcomes_nor_the_future(plante
 
 
 def test_the_holdout_is_a_fifth_of_every_group_whatever_the_layout(spark):
-    entrants = spark.range(20_000).selectExpr("int(2022 + id % 3) seasonyear", "string(id % 4) eventname", "string(id) driver")
+    entrants = spark.range(20_000).selectExpr("int(2022 + id % 3)", "string(id % 4)", "string(id)").toDF(*ENTRANT_KEY)
     held_out = entrants.where(examples.is_holdout())
     for _, _, count in tuples(held_out.groupBy("seasonyear", "eventname").count()):
         assert abs(count - 20_000 / 12 / 5) <= 2 * (20_000 / 12) ** 0.5
@@ -71,7 +71,7 @@ def test_f_scores_of_a_worked_example(spark):
     features = frame(spark, FEATURES, [*rows, {"eventname": "Unraced"}], eventname="Vale")
     training = examples.as_examples(features, ["points"]).dropna(subset=["target"])
     scorer = FeatureScorer(training, Candidates.of(features), ["points"])
-    best_first = {"qtime_s": np.inf, "q1_s": 4.5, "q2_s": 0.189873, "event_vale": 0.0, "event_unraced": 0.0, "q3_s": 0.0}
+    best_first = {"qtime_s": np.inf, "q1_s": 4.5, "q2_s": 0.189873, "event_vale": 0, "event_unraced": 0, "q3_s": 0}
     assert_rows(scorer.f_scores([TrainingSet("points")]).select("feature", "f_score"), best_first.items(), 1e-5)
     assert scorer.rankings([TrainingSet("points")], 10) == [list(best_first)]
 
@@ -117,10 +117,14 @@ def test_targets_are_compared_each_on_its_own_folds(planted, dense):
 def test_forward_selection_adds_the_most_useful_feature_and_never_a_copy(study, dense):
     rows, x, _ = dense
     y = rows[RACE_PACE].dropna()
+
+    def fit(names: list[str]) -> float:
+        inputs = x.loc[y.index, names]
+        return brute_force.r_squared(y, brute_force.least_squares(inputs, y)(inputs))
+
     chosen, expected = [], []
     for step in range(1, 5):
-        options = {name: x.loc[y.index, [*chosen, name]] for name in study.candidates.numeric if name not in chosen}
-        fits = {name: brute_force.r_squared(y, brute_force.least_squares(each, y)(each)) for name, each in options.items()}
+        fits = {name: fit([*chosen, name]) for name in study.candidates.numeric if name not in chosen}
         chosen.append(max(reversed(fits), key=lambda name: round(fits[name], 10)))
         expected.append((step, chosen[-1], fits[chosen[-1]]))
     assert chosen[:2] == ["qtime_s", "p1_speedst_max"]
@@ -142,8 +146,8 @@ def test_a_walk_forward_forecast_is_blind_to_its_own_race_and_later_ones(spark):
     features = table(spark, f"eventname string, day int, qtime_s double, {RACE_PACE} double", races).selectExpr(
         "*", "2023 AS seasonyear", "string(qtime_s) AS driver", "make_timestamp_ntz(2023, 1, day, 0, 0, 0) AS eventdate"
     )
-    forecasts = walk_forward(features, RACE_PACE).where("eventname < 'C'").select("eventname", "training_rows", "predicted")
-    assert_rows(forecasts, [("A", 0, None), ("A", 0, None), ("B", 3, 7.0)], tolerance=0)
+    forecasts = walk_forward(features, RACE_PACE).select("eventname", "training_rows", "predicted")
+    assert_rows(forecasts.where("eventname < 'C'"), [("A", 0, None), ("A", 0, None), ("B", 3, 7.0)], tolerance=0)
 
 
 def test_the_replay_equals_searching_and_fitting_day_by_day(planted, dense):

@@ -46,7 +46,8 @@ def test_the_best_variant_forecasts_the_race_and_the_run_is_stored(planted, lake
 
 def test_runs_are_kept_apart_by_target_and_stamp_and_a_repeated_one_counts_once(planted, lake):
     lake.features.replace(planted)
-    for target, run_at in [("points", RUN_AT), ("points", RUN_AT), ("finished", RUN_AT), ("points", datetime(2025, 1, 1))]:
+    runs = [("points", RUN_AT), ("points", RUN_AT), ("finished", RUN_AT), ("points", datetime(2025, 1, 1))]
+    for target, run_at in runs:
         assert predict_race_with_baseline(lake, target, run_at=run_at).count() == 16
     assert_rows(
         run_history(lake).select("target_column", "run_timestamp", "top_feature", "prediction_rows"),
@@ -72,8 +73,9 @@ def test_bad_requests_and_failed_fits_store_nothing(planted, lake):
 
 
 def test_raw_to_forecast_uses_the_ingested_sessions_alone(spark, messy, tmp_path):
+    only_due = "SEMI JOIN due_sessions USING (seasonyear, eventname, session)"
     for name in LANDED_TABLES:
-        ingested = "SEMI JOIN due_sessions USING (seasonyear, eventname, session)" * (name in ("laps", "session_results"))
+        ingested = only_due if name in ("laps", "session_results") else ""
         rows = run_sql(standalone(f"-- uses: due_sessions\nFROM {name} {ingested}"), messy.folder)
         pq.write_table(rows, tmp_path / f"{name}.parquet")
     split = run_sql(statement("split_train_predict"), str(tmp_path)).to_pandas()

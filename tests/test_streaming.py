@@ -29,7 +29,8 @@ def deliver(spark, messy, tmp_path):
     """Feed a job a shuffled table in two files. The second batch fails once, after its rows have been stored."""
 
     def run(name: str, job_for: Callable[[DataFrame], StreamJob]) -> None:
-        rows, inbox, progress = pq.read_table(messy.path(name)), tmp_path / f"{name}.parquet", str(tmp_path / "progress")
+        rows = pq.read_table(messy.path(name))
+        inbox, progress = tmp_path / f"{name}.parquet", str(tmp_path / "progress")
         inbox.mkdir()
         job = job_for(Landing(spark, str(tmp_path)).stream(name))
 
@@ -55,11 +56,13 @@ def expected(messy):
 
 def test_every_lap_is_stored_once_in_the_lake_or_the_quarantine(deliver, expected, messy, lake):
     deliver("laps", lambda laps: ingest.ingest_laps(laps, messy.schedule(), lake))
-    stored, landed = lake.laps.read().union(lake.quarantined_laps.read()).select(*LAPS.names), messy.read("laps").distinct()
+    stored = lake.laps.read().union(lake.quarantined_laps.read()).select(*LAPS.names)
+    landed = messy.read("laps").distinct()
     assert stored.count() == landed.count()
     assert stored.exceptAll(landed).isEmpty()
     raced = """-- uses: scheduled_sessions
-        SELECT seasonyear, eventname, session FROM scheduled_sessions SEMI JOIN laps USING (seasonyear, eventname, session)
+        SELECT seasonyear, eventname, session
+        FROM scheduled_sessions SEMI JOIN laps USING (seasonyear, eventname, session)
         WHERE eventformat IS DISTINCT FROM 'testing'"""
     accepted = ingest.lap_destinations(lake).where("destination = 'lake'")
     assert_rows(accepted.select("seasonyear", "eventname", "session"), expected(raced))
@@ -68,7 +71,9 @@ def test_every_lap_is_stored_once_in_the_lake_or_the_quarantine(deliver, expecte
 def test_an_older_export_never_overwrites_a_newer_one(deliver, expected, live):
     deliver("lap_exports", lambda exports: ingest.keep_newest_exports(exports, live))
     columns = ", ".join(live.exported_laps.schema.names)
-    assert_rows(live.exported_laps.read(), expected(f"-- uses: newest_exported_laps\nFROM newest_exported_laps SELECT {columns}"))
+    newest = f"""-- uses: newest_exported_laps
+        SELECT {columns} FROM newest_exported_laps"""
+    assert_rows(live.exported_laps.read(), expected(newest))
 
 
 def test_sessions_are_complete_from_their_earliest_files(deliver, expected, messy, live):
@@ -110,7 +115,8 @@ def test_results_pair_up_within_seven_days_in_either_order(deliver, expected, li
     deliver("session_results", lambda rows: results.pair_qualifying_with_race(rows, live))
     pairs = """
         SELECT DISTINCT seasonyear, eventname, abbreviation, coalesce(q.q3, q.q2, q.q1) / 1e9, r.teamid,
-            coalesce(r.status = 'Finished', false), if(isnan(r.points), NULL, r.points), greatest(q.landed_at, r.landed_at)
+            coalesce(r.status = 'Finished', false), if(isnan(r.points), NULL, r.points),
+            greatest(q.landed_at, r.landed_at)
         FROM session_results AS q JOIN session_results AS r USING (seasonyear, eventname, abbreviation)
         WHERE q.session = 'Qualifying' AND r.session = 'Race' AND abs(epoch(q.landed_at - r.landed_at)) <= 168 * 3600"""
     assert_rows(live.paired_results.read(), expected(pairs))

@@ -53,7 +53,8 @@ def test_failed_and_unfinished_writes_are_never_seen(spark, stored):
     stored.append(rows)
     with pytest.raises(PySparkException):
         stored.replace(rows.repartition(2).withColumn("value", F.raise_error("name").cast("int")))
-    unmarked = rows.withColumn("value", F.lit(5)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked = rows.withColumn("value", F.lit(5)).write
+    unmarked.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     unmarked.parquet(f"{stored.path}/load=00000007-upsert", partitionBy="seasonyear")
     assert_rows(stored.read(), rows)
 

@@ -17,8 +17,9 @@ def exports(spark):
 
 
 def test_laps_are_found_by_column_name(exports):
+    laps = lap_exports.read_lap_exports(exports)
     assert_rows(
-        lap_exports.read_lap_exports(exports).select("export_id", "line_number", "driver", "lapnumber", "laptime", "speedst"),
+        laps.select("export_id", "line_number", "driver", "lapnumber", "laptime", "speedst"),
         [
             (0, 2, "AAA", 1.0, 90_000_000_000, 301.5),
             (0, 3, "AAA", 1.0, 90_000_000_000, 301.5),
@@ -65,8 +66,9 @@ def test_header_fields_collide_on_their_stored_names(spark):
 def test_records_are_flattened_as_written(spark):
     deep = '{"k":' * 300 + "1" + "}" * 300
     outcomes = {
-        '{"A": {"Length (m)": 1.50, "B": {"c": 1e3, "d": {}}}, "e": -0}': {"alength_m": "1.50", "abc": "1e3", "e": "-0"},
-        '{"a": [ "x y", {"b" : null}, 2.0 ], "b": true, "c": null}': {"a": '["x y",{"b":null},2.0]', "b": "true", "c": None},
+        '{"A": {"Length (m)": 1.50, "B": {"c": 1e3, "d": {}}}}': {"alength_m": "1.50", "abc": "1e3"},
+        '{"a": [ "x y", {"b" : null}, 2.0 ]}': {"a": '["x y",{"b":null},2.0]'},
+        '{"a": -0, "b": true, "c": null}': {"a": "-0", "b": "true", "c": None},
         json.dumps({"text": 'São "Vale"\n', "inner": '{"a": 1}'}): {"text": 'São "Vale"\n', "inner": '{"a": 1}'},
         json.dumps({"half": chr(0xD800)}): {"half": "\N{REPLACEMENT CHARACTER}"},
         deep: {"k" * 300: "1"},

@@ -44,7 +44,12 @@ def test_race_time_adds_up_down_the_order(spark):
     race = race_results(classify(frame(spark, SESSION_RESULTS, results, **EVENT, session="Race", points=NAN)))
     assert_rows(
         race.select("driver", "finalposition", "race_time_s", "finished", "points"),
-        [("A", 1, 5400, True, None), ("B", 2, 5405, False, None), ("C", 3, None, False, None), ("D", 4, 5417, False, None)],
+        [
+            ("A", 1, 5400, True, None),
+            ("B", 2, 5405, False, None),
+            ("C", 3, None, False, None),
+            ("D", 4, 5417, False, None),
+        ],
     )
 
 
@@ -88,7 +93,11 @@ def test_a_start_from_the_pits_is_not_a_stop(spark):
     stints = lap_charts.stint_pace(frame(spark, LAPS, laps, **EVENT, session="Race", driver="A"))
     assert_rows(
         stints.drop("seasonyear", "eventname", "driver"),
-        [(1, 1.0, 5.0, 5, None, 3, 91.0, 1.0), (2, 6.0, 7.0, 2, 22.0, 0, None, None), (3, 9.0, 9.0, 1, None, 0, None, None)],
+        [
+            (1, 1.0, 5.0, 5, None, 3, 91.0, 1.0),
+            (2, 6.0, 7.0, 2, 22.0, 0, None, None),
+            (3, 9.0, 9.0, 1, None, 0, None, None),
+        ],
     )
 
 
@@ -102,7 +111,8 @@ def test_gaps_are_found_across_bitmap_borders_and_between_odd_lap_numbers(spark)
 def test_pace_ratings_ignore_how_long_a_track_is(spark):
     def ratings(scale: float):
         times = [("X", "A", 80.0), ("X", "B", 82.0), ("Y", "B", 60 * scale), ("Y", "C", 63 * scale), ("Y", "D", 0.0)]
-        qualifying = table(spark, "eventname string, driver string, qtime_s double", times).selectExpr("*", "1 seasonyear")
+        qualifying = table(spark, "eventname string, driver string, qtime_s double", times)
+        qualifying = qualifying.selectExpr("*", "2023 AS seasonyear")
         return tuples(comparisons.driver_pace_ratings(qualifying, sweeps=3).orderBy("pace_factor"))
 
     short, long = ratings(1), ratings(7)
@@ -112,7 +122,8 @@ def test_pace_ratings_ignore_how_long_a_track_is(spark):
 
 def test_lap_time_quantiles_are_lap_times_of_about_the_right_rank(spark):
     folder = data_folder("sf0.01")
-    sql = "SELECT seasonyear, eventname, session, list_sort(list(laptime / 1e9)) FROM laps WHERE laptime > 0 GROUP BY ALL"
+    sql = """SELECT seasonyear, eventname, session, list_sort(list(laptime / 1e9))
+        FROM laps WHERE laptime > 0 GROUP BY ALL"""
     sessions = {row[:3]: row[3] for row in tuples(run_sql(sql, folder))}
     found = {row[:3]: row[3:] for row in tuples(timing.lap_time_quantiles(spark, folder))}
     assert found.keys() == sessions.keys()
