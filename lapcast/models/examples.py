@@ -43,6 +43,7 @@ HOLDOUT_SHARE = 0.2
 FOLDS = 5
 
 Blocks = frozenset[int]
+FOLD_BLOCKS = [frozenset({fold}) for fold in range(1, FOLDS + 1)]
 
 
 @dataclass(frozen=True)
@@ -166,15 +167,15 @@ def fold_borders(rows: int, folds: int = FOLDS) -> list[int]:
     return [fold * size + min(fold, spare) for fold in range(folds + 1)]
 
 
-def folded_examples(features: DataFrame, race: Race, targets: Sequence[str], folds: int = FOLDS) -> DataFrame:
-    """The ``numbered_examples`` of the race's history in consecutive folds, which are the blocks 1 to ``folds``."""
+def folded_examples(features: DataFrame, race: Race, targets: Sequence[str]) -> DataFrame:
+    """The ``numbered_examples`` of the race's history, each target's cut into the consecutive ``FOLD_BLOCKS``."""
     history = features.where(race.is_history())
     examples = numbered_examples(history, targets)
     totals = history.agg(*map(F.count, targets)).first()
     cases = [
         f"WHEN target_column = '{target}' AND row_order <= {border} THEN {fold}"
         for target, total in zip(targets, totals, strict=True)
-        for fold, border in enumerate(fold_borders(total, folds)[1:], 1)
+        for fold, border in enumerate(fold_borders(total)[1:], 1)
     ]
     return examples.withColumn("block", F.expr(f"CASE {' '.join(cases)} END"))
 

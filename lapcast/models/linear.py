@@ -70,6 +70,10 @@ class LinearModel:
         bias = residual @ scored.mean[used] - self.intercept
         return float(max(residual @ scored.scatter[np.ix_(used, used)] @ residual, 0) + scored.count * bias**2)
 
+    def r_squared(self, scored: Moments) -> float | None:
+        """R² on the rows that ``scored`` summarises; ``None`` without a fit or if their target is constant."""
+        return None if self.intercept is None else scored.r_squared(self.squared_error(scored))
+
 
 def _shortest_solution(scatter: np.ndarray, with_target: np.ndarray) -> np.ndarray:
     # Rank is judged on correlations, so that a 0/1 indicator beside a speed isn't mistaken for noise.

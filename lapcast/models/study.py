@@ -4,7 +4,7 @@ Features are chosen on all training rows, the holdout among them, and the holdou
 therefore a little optimistic; ``lapcast.plans.backtest`` measures forecasts of races that no step has seen.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import product
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lapcast.models.examples import (
     BASELINE_INPUT,
-    FOLDS,
+    FOLD_BLOCKS,
     Candidates,
     Race,
     folded_examples,
@@ -22,18 +22,21 @@ from lapcast.models.examples import (
     training_examples,
     with_holdout,
 )
-from lapcast.models.learner import Learner, Model, Trial
-from lapcast.models.linear import LeastSquares, trial_errors
+from lapcast.models.learner import Learner, Model
+from lapcast.models.linear import LeastSquares
 from lapcast.models.metrics import mean_absolute_error, r_squared
-from lapcast.models.moments import moments_by_target
-from lapcast.models.search import SizeSearch, best_first, mean_score
+from lapcast.models.search import SizeSearch, best_first
 from lapcast.models.selection import FeatureScorer, TrainingSet
 from lapcast.models.trees import GRADIENT_BOOSTING, RANDOM_FOREST
 from lapcast.runtime import concurrently, summary_table
-from lapcast.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, schema_of
+from lapcast.schemas import BOOLEAN, DOUBLE, INT, STRING, schema_of
 
-_FOLDS = [frozenset({fold}) for fold in range(1, FOLDS + 1)]
-_ALL_FOLDS = frozenset().union(*_FOLDS)
+# The models and feature sets that are compared, under the names that stored runs know them by.
+LINEAR = "Linear Regression"
+BASE_FEATURE = "base_feature"
+ALL_FEATURES = "all_features"
+SEARCHED_SIZES = range(5, 31)
+LEARNERS = {"Random Forest": RANDOM_FOREST, "Gradient Boosting": GRADIENT_BOOSTING, LINEAR: LeastSquares()}
 
 
 @dataclass(frozen=True)
@@ -43,12 +46,6 @@ class KBest:
     sizes: Sequence[int]
 
 
-LINEAR = "Linear Regression"
-BASE_FEATURE = "base_feature"
-ALL_FEATURES = "all_features"
-SEARCHED_SIZES = range(5, 31)
-LEARNERS = {"Random Forest": RANDOM_FOREST, "Gradient Boosting": GRADIENT_BOOSTING, LINEAR: LeastSquares()}
-
 FeatureSets = Mapping[str, Sequence[str] | KBest]
 
 
@@ -142,18 +139,13 @@ class Study:
     def compare(self, learners: Mapping[str, Learner] = LEARNERS, sets: FeatureSets | None = None) -> Leaderboard:
         """Fit every learner on every feature set, side by side. A failed fit fails the comparison."""
         sets = sets or feature_sets()
-        grids = [features.sizes for features in sets.values() if isinstance(features, KBest)]
-        most = max(map(max, grids), default=0)
-        search = self._search(most) if any(len(sizes) > 1 for sizes in grids) else None
-        ranking = search.rankings[0] if search else self.best_features(most) if grids else []
+        choose = self._chooser([features for features in sets.values() if isinstance(features, KBest)])
 
         def train(pair: tuple[str, str]) -> Variant:
             name, feature_set = pair
             learner, features = learners[name], sets[feature_set]
-            if selected := isinstance(features, KBest):
-                sizes = features.sizes
-                features = search.best_features(learner, sizes)[0] if len(sizes) > 1 else ranking[: sizes[0]]
-            model = self.fit(learner, features)
+            selected = isinstance(features, KBest)
+            model = self.fit(learner, choose(learner, features.sizes) if selected else features)
             holdout = model.predict(self.examples.where(F.col("role") == "holdout"))
             scores = holdout.agg(mean_absolute_error(), r_squared()).first()
             return Variant(variant_name(name, feature_set, selected), feature_set, model, *scores)
@@ -162,33 +154,15 @@ class Study:
         order = best_first({name: variant.r2 for name, variant in variants.items()})
         return Leaderboard(self.spark, [variants[name] for name in order])
 
+    def _chooser(self, k_best: Sequence[KBest]) -> Callable[[Learner, Sequence[int]], list[str]]:
+        """Rank the features once for all variants, and return how each then gets its own. One size needs no folds."""
+        most = max((max(features.sizes) for features in k_best), default=0)
+        if any(len(features.sizes) > 1 for features in k_best):
+            search = self._search(most)
+            return lambda learner, sizes: search.best_features(learner, sizes)[0]
+        ranking = self.best_features(most) if k_best else []
+        return lambda _, sizes: ranking[: sizes[0]]
+
     def _search(self, most: int) -> SizeSearch:
         scorer = FeatureScorer(folded_examples(self.features, self.race, [self.target]), self.candidates, [self.target])
-        return SizeSearch(scorer, self.target, [_FOLDS], most)
-
-
-def compare_targets(features: DataFrame, race: Race, targets: Sequence[str], k: int = 10) -> DataFrame:
-    """Per target, the cross-validated R² of a linear model on qualifying time and of one on the ``k`` best features."""
-    folded = folded_examples(features, race, targets)
-    sets = [TrainingSet(target, _ALL_FOLDS - fold) for target, fold in product(targets, _FOLDS)]
-    best = dict(zip(sets, FeatureScorer(folded, Candidates.of(features, race), targets).rankings(sets, k), strict=True))
-    used = {name: {BASELINE_INPUT}.union(*(best[each] for each in sets if each.target == name)) for name in targets}
-    moments = moments_by_target(folded, {target: sorted(names) for target, names in used.items()})
-
-    def score(training: TrainingSet, inputs: Sequence[str]) -> float | None:
-        blocks, fold = moments[training.target], _ALL_FOLDS - training.blocks
-        if not blocks.over(fold).varies("target"):
-            return None
-        return blocks.over(fold).r_squared(trial_errors(blocks, Trial(inputs, [k], training.blocks, [fold])).item())
-
-    rows = [
-        (
-            target,
-            moments[target].over().count,
-            mean_score(score(training, [BASELINE_INPUT]) for training in sets if training.target == target),
-            mean_score(score(training, best[training]) for training in sets if training.target == target),
-        )
-        for target in targets
-    ]
-    schema = schema_of(target_column=STRING, training_rows=BIGINT, base_r2=DOUBLE, k_best_r2=DOUBLE)
-    return summary_table(features.sparkSession, rows, schema)
+        return SizeSearch(scorer, self.target, [FOLD_BLOCKS], most)

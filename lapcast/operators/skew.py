@@ -9,7 +9,7 @@ Both ways give the same result.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_, or_
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -24,7 +24,7 @@ DEFAULT_MAX_GROUP_ROWS = 500_000
 # Group sizes are estimated, to about 3% at that limit. The estimate picks the method and never affects a result.
 PROBES_PER_FULL_GROUP = 1000
 # Up to this many oversized groups are singled out by a filter. With more, every group is sliced.
-MAX_NAMED_GROUPS = 64
+MAX_NAMED_GROUPS = 256
 # Session setting: the largest table that ``join_side`` sends to every executor.
 MAX_BROADCAST_BYTES = "spark.lapcast.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 32 * 2**20
@@ -49,8 +49,8 @@ def join_side(table: DataFrame) -> DataFrame:
     Left to itself, Spark would shuffle the laps before finding that out. A larger table takes the shuffled join.
     """
     table = checkpoint(table)
-    text_bytes = [f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"]
-    size = table.selectExpr(f"sum({' + '.join([f'{8 * len(table.columns)}L', *text_bytes])})").first()[0] or 0
+    widths = [f"8 + coalesce(octet_length({name}), 0)" if kind == "string" else "8" for name, kind in table.dtypes]
+    size = table.selectExpr(f"sum({' + '.join(widths)})").first()[0] or 0
     limit = int(table.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES)))
     return F.broadcast(table) if size <= limit else table
 
@@ -178,13 +178,22 @@ def _split_by_size(
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
     share = min(PROBES_PER_FULL_GROUP / limit, 1.0)
     sizes = sized_by.select(*keys).sample(share, seed=0).groupBy(*keys).count()
-    hot = sizes.where(F.col("count") > limit * share).orderBy(F.desc("count")).take(MAX_NAMED_GROUPS + 1)
+    largest = sizes.where(F.col("count") > limit * share).orderBy(F.desc("count")).limit(MAX_NAMED_GROUPS + 1)
+    # Keys come back as text, because Python would attach its own time zone to a zoneless time.
+    hot = largest.selectExpr(*(f"string({key}) AS {key}" for key in keys)).collect()
     if not hot:
         return rows, None
     if len(hot) > MAX_NAMED_GROUPS:
         return None, rows
-    is_hot = reduce(or_, (reduce(and_, (F.col(key).eqNullSafe(group[key]) for key in keys)) for group in hot))
-    return rows.where(~is_hot), rows.where(is_hot)
+
+    def among_hot(key: str) -> Column:
+        values = {group[key] for group in hot}
+        listed = F.col(key).isin([F.lit(text).cast(rows.schema[key].dataType) for text in sorted(values - {None})])
+        return listed | F.col(key).isNull() if None in values else listed
+
+    # One list per key column reaches the scan. It may take in a few ordinary groups too, which does no harm.
+    is_hot = reduce(and_, map(among_hot, keys))
+    return rows.where(~is_hot.eqNullSafe(True)), rows.where(is_hot)
 
 
 def _preceding(rows: DataFrame, keys: Sequence[str], order: Order, columns: dict[str, Running]) -> DataFrame:

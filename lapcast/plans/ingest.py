@@ -20,7 +20,7 @@ from lapcast.runtime import checkpoint, summary_table
 from lapcast.schemas import CLASSIFIED_SESSIONS, LAKE_FILES, RACE, SESSION_KEY
 from lapcast.sources.lake import Lake
 from lapcast.sources.landing import Landing
-from lapcast.sources.session_info import parse_session_info, rejected_payloads
+from lapcast.sources.session_info import flat_records, parse_session_info, rejected_payloads
 from lapcast.sources.table import Table
 
 # What is stored, in order, and for which sessions (None for all). Session info goes first because it doesn't count
@@ -120,7 +120,7 @@ class Ingest:
 
     def _landed(self, kind: str, sessions: DataFrame) -> DataFrame:
         if kind == "session_info":
-            return self._session_records(sessions).where(F.array_size(F.map_keys("leaves")) > 0).drop("problem")
+            return flat_records(self._session_records(sessions))
         landed = self.landing.read({"laps": "laps", "results": "session_results"}[kind])
         return landed.join(sessions, SESSION_KEY, "left_semi")
 

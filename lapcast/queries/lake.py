@@ -8,6 +8,7 @@ from lapcast.operators.schedule import scheduled_sessions
 from lapcast.plans import corrections
 from lapcast.plans.ingest import TIMING_KINDS
 from lapcast.queries.snapshot import AS_OF, Snapshot
+from lapcast.runtime import checkpoint
 from lapcast.schemas import RACE, SESSION_KEY
 from lapcast.sources import lap_exports, session_info
 from lapcast.sources.lake import Lake
@@ -96,10 +97,18 @@ def lap_export_problems(spark: SparkSession, folder: str) -> DataFrame:
     return lap_exports.export_problems(Snapshot(spark, folder).read("lap_exports"))
 
 
+def _race_records(spark: SparkSession, folder: str) -> DataFrame:
+    return session_info.parse_session_info(Snapshot(spark, folder).read("session_info").where(F.col("session") == RACE))
+
+
 def flatten_session_info(spark: SparkSession, folder: str) -> DataFrame:
     """Every leaf of every race's nested session record, under a flat column name."""
-    races = Snapshot(spark, folder).read("session_info").where(F.col("session") == RACE)
-    return session_info.session_leaves(session_info.parse_session_info(races))
+    return session_info.session_leaves(_race_records(spark, folder))
+
+
+def session_info_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """Every race's session record as one row, with a column per leaf."""
+    return session_info.with_leaf_columns(checkpoint(_race_records(spark, folder)))
 
 
 def rejected_session_info(spark: SparkSession, folder: str) -> DataFrame:

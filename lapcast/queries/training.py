@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapcast.models import examples, selection, study
+from lapcast.models import examples, selection, study, targets
 from lapcast.models.baseline import baseline_columns, fit_baselines
 from lapcast.models.classifier import with_finish_probability
 from lapcast.models.examples import BASELINE_INPUT, RACE_PACE, TARGETS, Candidates, Race, find_race
@@ -28,6 +28,17 @@ def _pace_study(spark: SparkSession, folder: str) -> Study:
     return Study(*_latest(spark, folder), RACE_PACE)
 
 
+def _scorer(spark: SparkSession, folder: str, outcomes: list[str]) -> FeatureScorer:
+    features, race = _latest(spark, folder)
+    return FeatureScorer(examples.training_examples(features, race, outcomes), Candidates.of(features, race), outcomes)
+
+
+def _fit_on_k_best(spark: SparkSession, folder: str, learner: Learner) -> DataFrame:
+    pace = _pace_study(spark, folder)
+    model = pace.fit(learner, pace.best_features(K_BEST))
+    return model.predict(pace.examples).selectExpr(*ENTRANT_KEY, "role", "target AS actual", "predicted")
+
+
 def split_train_predict(spark: SparkSession, folder: str) -> DataFrame:
     """The rows to train on and the rows to predict, with the baseline's input and the target."""
     split = examples.split_at_race(*_latest(spark, folder, baseline_columns([RACE_PACE])), [RACE_PACE])
@@ -55,11 +66,6 @@ def model_inputs(spark: SparkSession, folder: str) -> DataFrame:
     return cells.select(*ENTRANT_KEY, "feature", "feature_value", "role", in_base)
 
 
-def _scorer(spark: SparkSession, folder: str, targets: list[str]) -> FeatureScorer:
-    features, race = _latest(spark, folder)
-    return FeatureScorer(examples.training_examples(features, race, targets), Candidates.of(features, race), targets)
-
-
 def feature_f_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The univariate F statistic of every candidate feature, indicators included."""
     scores = _scorer(spark, folder, [RACE_PACE]).f_scores([TrainingSet(RACE_PACE)])
@@ -91,12 +97,6 @@ def fit_linear_baseline(spark: SparkSession, folder: str) -> DataFrame:
     return fit_baselines(examples.training_examples(features, race, TARGETS), TARGETS)
 
 
-def _fit_on_k_best(spark: SparkSession, folder: str, learner: Learner) -> DataFrame:
-    pace = _pace_study(spark, folder)
-    model = pace.fit(learner, pace.best_features(K_BEST))
-    return model.predict(pace.examples).selectExpr(*ENTRANT_KEY, "role", "target AS actual", "predicted")
-
-
 def fit_linear_k_best(spark: SparkSession, folder: str) -> DataFrame:
     """What least squares on the ten best features predicts for the fitted rows, the holdout and the race."""
     return _fit_on_k_best(spark, folder, LeastSquares())
@@ -129,7 +129,7 @@ def top_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_targets(spark: SparkSession, folder: str) -> DataFrame:
     """For each numeric outcome, whether ten selected features cross-validate better than qualifying time."""
-    return study.compare_targets(*_latest(spark, folder), TARGETS, K_BEST)
+    return targets.compare_targets(*_latest(spark, folder), TARGETS, K_BEST)
 
 
 def classify_finish(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.sql.types import MapType
 from lapcast.functions.names import stored_name
 from lapcast.schemas import SESSION_KEY, STRING, schema_of
 
+MAX_LEAF_COLUMNS = 1000
+
 _RECORD = schema_of(leaves=MapType(STRING, STRING), problem=STRING)
 _ARROW_RECORD = pa.struct([("leaves", pa.map_(pa.string(), pa.string())), ("problem", pa.string())])
 _LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
@@ -80,11 +82,29 @@ def parse_session_info(session_info: DataFrame) -> DataFrame:
     return payloads.withColumn("record", flatten("payload")).select(*SESSION_KEY, "record.*")
 
 
+def flat_records(records: DataFrame) -> DataFrame:
+    """The session and ``leaves`` of the records that have any."""
+    return records.where(F.size("leaves") > 0).select(*SESSION_KEY, "leaves")
+
+
 def session_leaves(records: DataFrame) -> DataFrame:
     """One row per session and leaf of parsed or stored records."""
     return records.select(*SESSION_KEY, F.explode("leaves").alias("column_name", "leaf_value"))
 
 
+def with_leaf_columns(records: DataFrame, max_columns: int = MAX_LEAF_COLUMNS) -> DataFrame:
+    """One row per record that has leaves, with a column per leaf name. ``records`` is read twice.
+
+    The ``max_columns`` most common names get a column. Any others, and names that can't be a further column of the
+    table, stay in the map ``other_leaves``.
+    """
+    unusable = ["", *SESSION_KEY, "other_leaves"]
+    counts = session_leaves(records).where(~F.col("column_name").isin(unusable)).groupBy("column_name").count()
+    names = sorted(row.column_name for row in counts.orderBy(F.desc("count"), "column_name").take(max_columns))
+    others = F.map_filter("leaves", lambda name, _: ~name.isin(names)).alias("other_leaves")
+    return flat_records(records).select(*SESSION_KEY, *(F.col("leaves")[name].alias(name) for name in names), others)
+
+
 def rejected_payloads(records: DataFrame) -> DataFrame:
     """The sessions whose payload ``parse_session_info`` could not flatten, and why."""
     return records.where(F.col("problem").isNotNull()).select(*SESSION_KEY, "problem")

@@ -11,7 +11,8 @@ from lapcast.models.examples import RACE_PACE, Candidates, find_race
 from lapcast.models.linear import LeastSquares, LinearModel
 from lapcast.models.moments import Moments
 from lapcast.models.selection import FeatureScorer, TrainingSet
-from lapcast.models.study import LINEAR, Leaderboard, Study, Variant, compare_targets
+from lapcast.models.study import LINEAR, Leaderboard, Study, Variant
+from lapcast.models.targets import compare_targets
 from lapcast.operators.features import FEATURES
 from lapcast.plans.backtest import replay_model_selection
 from lapcast.schemas import ENTRANT_KEY

@@ -1,4 +1,5 @@
 import random
+from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
@@ -51,6 +52,15 @@ def test_window_columns_equal_a_brute_force(spark, monkeypatch, limit, named, pa
     assert_rows(windowed, [expected_columns(row, rows) for row in rows])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_hot_groups_are_recognised_by_zoneless_times_and_by_null(spark):
+    day = datetime(2023, 3, 12, 2, 30)
+    rows = table(spark, "day timestamp_ntz, car string", [(day, None)] * 9 + [(day, "a"), (None, None), (None, None)])
+    groups = Groups.of_distinct(rows, ["day", "car"])
+    assert_rows(groups.oversized, [(day, None)])
+    assert_rows(groups.ordinary, [(day, "a"), (None, None)])
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_whole_table_is_numbered_without_a_single_partition(spark):
     numbered = Groups.few(spark.range(100)).row_number("place", [F.desc("id")]).rows()

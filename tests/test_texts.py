@@ -6,7 +6,7 @@ import pytest
 
 from lapcast.schemas import LAP_EXPORTS, SESSION_INFO
 from lapcast.sources import lap_exports
-from lapcast.sources.session_info import parse_session_info
+from lapcast.sources.session_info import parse_session_info, with_leaf_columns
 from tests.made_up import BODIES
 from tests.support import assert_rows, frame
 
@@ -85,3 +85,11 @@ def test_records_are_flattened_as_written(spark):
     records = parse_session_info(frame(spark, SESSION_INFO, payloads)).collect()
     assert len(records) == len(outcomes)
     assert {record.session: record.problem or record.leaves for record in records} == outcomes
+
+
+def test_common_leaves_become_columns_and_none_is_lost(spark):
+    texts = {"A": '{"Wet": true, "Air": {"C": 21}, "Session": "x", "?": 1}', "B": '{"Wet": null, "Rare": 2}', "C": "{}"}
+    records = parse_session_info(frame(spark, SESSION_INFO, [{"session": key, "payload": texts[key]} for key in texts]))
+    wide = with_leaf_columns(records, max_columns=2).drop("seasonyear", "eventname")
+    assert wide.columns == ["session", "airc", "wet", "other_leaves"]
+    assert_rows(wide, [("A", "21", "true", [("session", "x"), ("", "1")]), ("B", None, None, [("rare", "2")])])
