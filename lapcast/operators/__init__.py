@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. They read no table and write none of their own."""
+"""Transformations from DataFrames to DataFrames, which know nothing of where tables are stored.
+
+Most only build a plan. Those with a window measure its groups when called, and some checkpoint a shared step.
+"""

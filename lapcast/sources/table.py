@@ -2,8 +2,8 @@
 
 Sessions are small and numerous, so a folder per session would mean tiny files, and overwriting coarser partitions
 would rewrite a season to change one session. Overwriting is also unsafe: the old files go before the new ones are
-whole. Here every write is a new ``load=<number>-<mode>`` folder, which counts once Spark has put ``_SUCCESS`` in it.
-A write costs only its own rows, a failed one is never seen, and a reader keeps the state that it began with.
+whole. Here every write is a new folder ``load=<number>/mode=<mode>``, which counts once Spark has marked it with
+``_SUCCESS``. A write costs only its own rows, a failed one is never seen, and a reader keeps the state it began with.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from lapcast.functions.names import require_distinct
 from lapcast.operators.skew import lookup
 from lapcast.runtime import summary_table
-from lapcast.schemas import STRING, schema_of
+from lapcast.schemas import INT, STRING, schema_of
 from lapcast.sources.files import entries, escape_glob
 
 _APPEND, _UPSERT, _REPLACE = "append", "upsert", "replace"
@@ -63,24 +63,26 @@ class Table:
 
     def obsolete_folders(self) -> list[str]:
         """The folders from before the last ``replace``, which a retention job may delete once no reader needs them."""
-        oldest_live = min(self._live_loads(), default="")
+        oldest_live = min(self._live_loads(), default="").partition("/")[0]
         return [f"{self.path}/{load}" for load in entries(self.spark, self.path, "load=*") if load < oldest_live]
 
     def _live_loads(self) -> list[str]:
-        finished = [marker.partition("/")[0] for marker in entries(self.spark, self.path, "load=*/_SUCCESS")]
+        markers = entries(self.spark, self.path, "load=*/mode=*/_SUCCESS")
+        finished = [marker.removesuffix("/_SUCCESS") for marker in markers]
         start = max((index for index, load in enumerate(finished) if load.endswith(_REPLACE)), default=0)
         return finished[start:]
 
     def _scan(self, loads: Sequence[str], seasons: Sequence[int] | None) -> DataFrame:
         folders = [f"{escape_glob(self.path)}/{load}" for load in loads]
-        rows = self.spark.read.load(folders, self.file_format, schema_of(self.schema, load=STRING), basePath=self.path)
+        with_folders = schema_of(self.schema, load=INT, mode=STRING)
+        rows = self.spark.read.load(folders, self.file_format, with_folders, basePath=self.path)
         return rows if seasons is None else rows.where(F.col("seasonyear").isin(list(seasons)))
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         require_distinct(rows.columns)
         if unknown := sorted(set(rows.columns) - set(self.schema.names)):
             raise ValueError(f"The table at {self.path} has no columns {unknown}")
-        taken = [load.removeprefix("load=").partition("-")[0] for load in entries(self.spark, self.path, "load=*")]
-        number = max(map(int, taken), default=0) + 1
+        taken = [int(load.removeprefix("load=")) for load in entries(self.spark, self.path, "load=*")]
+        folder = f"{self.path}/load={max(taken, default=0) + 1:08d}/mode={mode}"
         writer = rows.to(self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(f"{self.path}/load={number:08d}-{mode}", self.file_format, partitionBy=list(self.partition_by))
+        writer.save(folder, self.file_format, partitionBy=list(self.partition_by))

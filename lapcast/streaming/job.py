@@ -47,6 +47,8 @@ def stored_at_same_times(batch: DataFrame, time_column: str, *tables: Table) ->
 
     Only the batch's seasons are listed, and Parquet skips the row groups outside its range of times.
     """
+    if not any(table.exists() for table in tables):
+        return tables[0].read()
     key = [*SESSION_KEY, time_column]
     moments = join_side(batch.select(*key).distinct())
     micros = F.unix_micros(time_column)

@@ -31,7 +31,7 @@ def test_an_update_equals_a_rebuild_and_writes_only_what_changed(messy, lake):
     for _ in range(2):
         update_features(lake.features, laps, results, schedule, AS_OF, since)
     assert_rows(lake.features.read(), tuples(run_sql(statement("build_features"), messy.folder)))
-    written = sorted(path.name for path in Path(lake.features.path).glob("*-upsert/seasonyear=*"))
+    written = sorted(path.name for path in Path(lake.features.path).glob("*/mode=upsert/seasonyear=*"))
     assert written == ["seasonyear=2023", "seasonyear=2024"]
 
 

@@ -98,7 +98,7 @@ def test_a_stopped_run_ends_in_the_same_lake(spark, ingest, tmp_path):
     ingest.catch_up(["session_info", "laps"])
     unfinished = ingest.landing.read("session_results").write.partitionBy("seasonyear")
     unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unfinished.parquet(f"{ingest.lake.results.path}/load=00000001-append")
+    unfinished.parquet(f"{ingest.lake.results.path}/load=00000001/mode=append")
     assert {row.session for row in ingest.catch_up().collect()} == {"Race"}
     for name in ("laps", "results", "session_info"):
         assert_rows(getattr(ingest.lake, name).read(), getattr(whole.lake, name).read())

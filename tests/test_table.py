@@ -55,7 +55,7 @@ def test_failed_and_unfinished_writes_are_never_seen(spark, stored):
         stored.replace(rows.repartition(2).withColumn("value", F.raise_error("name").cast("int")))
     unmarked = rows.withColumn("value", F.lit(5)).write
     unmarked.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(f"{stored.path}/load=00000007-upsert", partitionBy="seasonyear")
+    unmarked.parquet(f"{stored.path}/load=00000007/mode=upsert", partitionBy="seasonyear")
     assert_rows(stored.read(), rows)
 
     stored.append(rows)

@@ -16,7 +16,9 @@ def exports(spark):
     return frame(spark, LAP_EXPORTS, ({"export_id": n, "body": body} for n, body in enumerate(BODIES)), session="Race")
 
 
-def test_laps_are_found_by_column_name(exports):
+@pytest.mark.parametrize("long_from", [10**6, 80], ids=["all short", "some long"])
+def test_laps_are_found_by_column_name(exports, monkeypatch, long_from):
+    monkeypatch.setattr(lap_exports, "MAX_BYTES_PER_TASK", long_from)
     laps = lap_exports.read_lap_exports(exports)
     assert_rows(
         laps.select("export_id", "line_number", "driver", "lapnumber", "laptime", "speedst"),
