@@ -19,9 +19,8 @@ from lapcast.runtime import checkpoint
 from lapcast.schemas import ENTRANT_KEY
 
 ROWS_PER_TASK = 250_000
-# Fewer rows are still spread over a few tasks, as long as each gets enough to be worth starting.
+# Fewer rows are still spread over up to this many tasks, as long as each gets enough to be worth starting.
 SMALL_INPUT_TASKS = 8
-MIN_ROWS_PER_TASK = 1_000
 
 
 @dataclass(frozen=True)
@@ -51,13 +50,14 @@ class TreeEnsemble:
     estimator: type[Estimator]
     params: Mapping[str, Any]
     trial_shape: EnsembleShape
+    rows_worth_a_task: int = 10_000
 
     def fit(self, examples: DataFrame, features: Sequence[str]) -> TreeModel:
         count = examples.count()
         if not count:
             raise ValueError("There are no rows to fit trees on")
         # MLlib seeds its samples by partition and position. A layout set by the keys alone makes reruns agree.
-        tasks = max(math.ceil(count / ROWS_PER_TASK), min(count // MIN_ROWS_PER_TASK, SMALL_INPUT_TASKS))
+        tasks = max(math.ceil(count / ROWS_PER_TASK), min(count // self.rows_worth_a_task, SMALL_INPUT_TASKS))
         rows = examples.select(*ENTRANT_KEY, "target", array_to_vector(input_array(features)).alias("features"))
         rows = checkpoint(rows.repartition(tasks, *ENTRANT_KEY).sortWithinPartitions(*ENTRANT_KEY).drop(*ENTRANT_KEY))
         estimator = self.estimator(labelCol="target", predictionCol="predicted", **self.params)
@@ -71,6 +71,7 @@ RANDOM_FOREST = TreeEnsemble(
     RandomForestRegressor,
     {"numTrees": 100, "maxDepth": 8, "featureSubsetStrategy": "all", "maxBins": 64, "seed": SEED},
     EnsembleShape(depth=4, samples=5),
+    rows_worth_a_task=1_000,
 )
 GRADIENT_BOOSTING = TreeEnsemble(
     GBTRegressor,
