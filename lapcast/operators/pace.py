@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lapcast.functions.numbers import without_nan
 from lapcast.functions.times import seconds
-from lapcast.schemas import ENTRANT_KEY, PRACTICES, RACE, SESSION_KEY, SPEEDS
+from lapcast.schemas import ENTRANT_KEY, FIRST_PRACTICE, PRACTICES, RACE, SESSION_KEY, SPEEDS
 
 # Each metric as SQL, with a place for a FILTER clause. Lap times are summed as whole nanoseconds, which is exact
 # and so independent of row order. ``num_laps`` is the highest lap number, which missing laps don't lower.
@@ -45,17 +45,17 @@ def weekend_pace(laps: DataFrame, columns: Iterable[str] = (*PRACTICE_COLUMNS, *
 
     ``columns`` are metric names prefixed with ``p1_``, ``p2_``, ``p3_`` or ``race_``. A missed session gives nulls.
     """
-    first_practice = _SESSION_OF_PREFIX["p1"]
-    sessions, metrics = {first_practice}, []
+    sessions, metrics = {"p1": FIRST_PRACTICE}, []
     for name in columns:
         prefix, _, metric = name.partition("_")
-        sessions.add(_SESSION_OF_PREFIX[prefix])
-        only = f"FILTER (WHERE session = '{_SESSION_OF_PREFIX[prefix]}')"
-        metrics.append(F.expr(f"{_AGGREGATES[metric].format(only=only)} AS {name}"))
+        sessions[prefix] = _SESSION_OF_PREFIX[prefix]
+        aggregate = _AGGREGATES[metric].format(only=f"FILTER (WHERE in_{prefix})")
+        metrics.append(F.expr(f"{aggregate} AS {name}"))
     return (
-        _attributed(laps.where(F.col("session").isin(sorted(sessions))))
+        _attributed(laps.where(F.col("session").isin(*sessions.values())))
+        .selectExpr("*", *(f"session = '{session}' AS in_{prefix}" for prefix, session in sessions.items()))
         .groupBy(*ENTRANT_KEY)
-        .agg(F.bool_or(F.col("session") == first_practice).alias("practised"), *metrics)
+        .agg(F.bool_or("in_p1").alias("practised"), *metrics)
         .where("practised")
         .drop("practised")
     )

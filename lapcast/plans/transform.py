@@ -32,7 +32,7 @@ def update_features(
 
     Laps are aggregated again only for events that have new ones. A new result moves the places behind it and the
     form of later rounds, so those columns are derived again for its whole season, from the far smaller results.
-    Only rows that changed are written. After a change to the calendar, rebuild instead.
+    Only rows that changed are written. After a backfill, replaced sessions or a new calendar, rebuild instead.
     """
     arrived = F.col("landed_at") >= instant(since)
     events = join_side(laps.where(arrived).select(*EVENT_KEY).distinct())
