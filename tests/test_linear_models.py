@@ -105,6 +105,26 @@ def test_the_linear_search_equals_refitting_in_every_fold(study, dense):
     assert_rows(study.tune_k(ONLY_LINEAR, sizes), curve, tolerance=1e-7)
 
 
+def test_the_leaderboard_scores_the_holdout_and_explains_by_coefficients(study, dense):
+    rows, x, held_out = dense
+    y = rows[RACE_PACE].dropna()
+    fitted, holdout = y[~held_out], y[held_out]
+    sets = {"planted": ["team_t0", "qtime_s", "p1_speedst_max"], "base_feature": ["qtime_s"]}
+    scores, importances = [], []
+    for rank, (name, inputs) in enumerate(sets.items(), 1):
+        model = brute_force.least_squares(x.loc[fitted.index, inputs], fitted)
+        predicted, variant = model(x.loc[holdout.index, inputs]), f"Linear Regression (Raw) - {name}"
+        errors = (predicted - holdout).abs().mean(), brute_force.r_squared(holdout, predicted)
+        scores.append((variant, *errors, len(inputs), rank))
+        slopes = model(np.eye(len(inputs))) - model(np.zeros(len(inputs)))
+        importances += [(variant, feature, slopes[n], n + 1) for n, feature in enumerate(inputs)]
+
+    board = study.compare(ONLY_LINEAR, sets)
+    assert_rows(board.table(), scores)
+    assert_rows(board.top_features(), importances)
+    assert board.base_r2 == pytest.approx(scores[1][2])
+
+
 def test_targets_are_compared_each_on_its_own_folds(planted, dense):
     rows, x, _ = dense
     expected = [("points", 640, None, None), ("race_time_s", 0, None, None)]

@@ -120,8 +120,9 @@ def test_pace_ratings_ignore_how_long_a_track_is(spark):
     assert [factor for _, _, factor in short] == pytest.approx([factor for _, _, factor in long])
 
 
-def test_lap_time_quantiles_are_lap_times_of_about_the_right_rank(spark):
-    folder = data_folder("sf0.01")
+@pytest.mark.parametrize("data", ["messy", "sf0.1"])
+def test_lap_time_quantiles_are_lap_times_of_about_the_right_rank(spark, messy, data):
+    folder = messy.folder if data == "messy" else data_folder(data)
     sql = """SELECT seasonyear, eventname, session, list_sort(list(laptime / 1e9))
         FROM laps WHERE laptime > 0 GROUP BY ALL"""
     sessions = {row[:3]: row[3] for row in tuples(run_sql(sql, folder))}
