@@ -8,14 +8,16 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from lapcast.models.examples import RACE_PACE, TARGETS
-from lapcast.plans import corrections, predict, transform
+from lapcast.plans import corrections, maintenance, predict, transform
 from lapcast.plans.end_to_end import ingest_transform_predict
 from lapcast.plans.ingest import Ingest
 from lapcast.queries import features, forecasts, lake, standings, timing, training
 from lapcast.runtime import build_session
 from lapcast.sources.lake import Lake
 from lapcast.sources.landing import Landing
+from lapcast.sources.table import Table
 from lapcast.streaming.catalog import STREAMS, Streams
+from lapcast.streaming.tables import LiveTables
 
 Arguments = argparse.Namespace
 
@@ -41,6 +43,7 @@ _OPTIONS = {
     "--season": {"type": int, "help": "the year of --race"},
     "--baseline": {"action": "store_true", "help": "use the line on qualifying time instead of comparing models"},
     "--every": {"help": "keep running with a batch at this interval, such as '1 minute' (default: catch up and stop)"},
+    "--max-loads": {"type": int, "default": maintenance.MAX_LOADS, "help": "tables with no more loads are left alone"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
 }
 
@@ -109,7 +112,7 @@ def _runs(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on a landed table that is a folder of arriving files."""
-    streams = Streams(Landing(spark, args.landing), Lake(spark, args.lake), _as_of(args))
+    streams = Streams(Landing(spark, args.landing), Lake(spark, args.lake), args.as_of)
     job, progress = STREAMS[args.stream](streams), streams.progress_folder(args.stream)
     if args.every:
         job.start(progress, args.every).awaitTermination()
@@ -117,6 +120,14 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         job.catch_up(progress)
 
 
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the loads of tables that have many, and print the folders that are no longer read."""
+    layers = Lake(spark, args.lake), LiveTables(spark, args.lake)
+    tables = [table for layer in layers for table in vars(layer).values() if isinstance(table, Table)]
+    for folder in maintenance.compact(tables, args.max_loads):
+        print(folder)
+
+
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query."""
     return QUERIES[args.query](spark, args.landing)
@@ -133,6 +144,7 @@ _COMMANDS = {
     "run-all": (_run_all, [*_INGEST_OPTIONS, "--target"]),
     "runs": (_runs, ["--lake", "--output"]),
     "stream": (_stream, ["stream", "--landing", "--lake", "--as-of", "--every"]),
+    "compact": (_compact, ["--lake", "--max-loads"]),
     "query": (_query, ["query", "--landing", "--output"]),
 }
 

@@ -42,15 +42,15 @@ class Table:
         self._write(rows, _UPSERT)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. ``table.replace(table.read())`` compacts it."""
+        """Make ``rows`` the whole table."""
         self._write(rows, _REPLACE)
 
     def exists(self) -> bool:
-        return bool(self._live_loads())
+        return bool(self.live_loads())
 
     def read(self, seasons: Sequence[int] | None = None, required: bool = False) -> DataFrame:
         """The current rows of all or some ``seasons``. A table never written is empty, or an error if ``required``."""
-        loads = self._live_loads()
+        loads = self.live_loads()
         if not loads:
             if required:
                 raise FileNotFoundError(f"No table is stored at {self.path}")
@@ -63,10 +63,11 @@ class Table:
 
     def obsolete_folders(self) -> list[str]:
         """The folders from before the last ``replace``, which a retention job may delete once no reader needs them."""
-        oldest_live = min(self._live_loads(), default="").partition("/")[0]
+        oldest_live = min(self.live_loads(), default="").partition("/")[0]
         return [f"{self.path}/{load}" for load in entries(self.spark, self.path, "load=*") if load < oldest_live]
 
-    def _live_loads(self) -> list[str]:
+    def live_loads(self) -> list[str]:
+        """The finished loads from the last ``replace`` on, oldest first, relative to ``path``."""
         markers = entries(self.spark, self.path, "load=*/mode=*/_SUCCESS")
         finished = [marker.removesuffix("/_SUCCESS") for marker in markers]
         start = max((index for index, load in enumerate(finished) if load.endswith(_REPLACE)), default=0)

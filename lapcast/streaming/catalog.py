@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
@@ -16,11 +16,14 @@ from lapcast.streaming.tables import LiveTables
 
 @dataclass(frozen=True)
 class Streams:
-    """Jobs that follow the landed tables. Those that need a schedule use the one stored in the lake."""
+    """Jobs that follow the landed tables. Those that need a schedule use the one stored in the lake.
+
+    Without ``as_of`` there is no cut-off, so a stream that keeps running also counts the events that start meanwhile.
+    """
 
     landing: Landing
     lake: Lake
-    as_of: datetime
+    as_of: datetime | None = None
 
     @property
     def live(self) -> LiveTables:
@@ -45,15 +48,15 @@ class Streams:
         return pace.track_pace_windows(self.landing.stream("laps"), self.live)
 
     def standings(self) -> StreamJob:
-        started = started_events(self._schedule(), self.as_of)
+        started = started_events(self._schedule(), self.as_of or datetime.max)
         return results.track_driver_standings(self.landing.stream("session_results"), started, self.live)
 
     def paired_results(self) -> StreamJob:
         return results.pair_qualifying_with_race(self.landing.stream("session_results"), self.live)
 
     def forecasts(self) -> StreamJob:
-        """Scores the season of ``as_of``. If no model is stored yet, one is fitted on the lake's earlier seasons."""
-        season = self.as_of.year
+        """Scores the current season. If no model is stored yet, one is fitted on the lake's earlier seasons."""
+        season = (self.as_of or datetime.now(timezone.utc)).year
         if not self.live.pace_model.exists():
             results.train_pace_model(self.lake.laps.read(), self.lake.results.read(), season, self.live)
         return results.forecast_from_qualifying(self.landing.stream("session_results"), season, self.live)

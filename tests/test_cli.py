@@ -4,8 +4,11 @@ from pathlib import Path
 import pytest
 
 from lapcast.cli import main
+from lapcast.schemas import LANDED_TABLES, LAPS
+from lapcast.sources.landing import Landing
+from lapcast.streaming.catalog import STREAMS, Streams
 from lapcast.streaming.tables import LiveTables
-from tests.support import data_folder
+from tests.support import data_folder, frame
 
 
 def test_the_stages_run_one_after_another_from_the_command_line(spark, lake, tmp_path, capsys):
@@ -31,6 +34,24 @@ def test_a_stream_takes_up_only_new_files_when_run_again(spark, lake, tmp_path):
     assert len(list(Path(pairs.path).glob("load=*"))) == 1
 
 
+def test_compaction_keeps_the_rows_and_names_the_folders_it_has_merged(spark, lake, capsys):
+    laps = frame(spark, LAPS, [{"seasonyear": 2023, "driver": "AAA"}])
+    for table in (lake.laps, lake.laps, lake.quarantined_laps):
+        table.append(laps)
+    main(["compact", "--lake", lake.root, "--max-loads", "1"])
+
+    assert capsys.readouterr().out.splitlines() == [f"{lake.laps.path}/load=0000000{number}" for number in (1, 2)]
+    assert (len(lake.laps.live_loads()), lake.laps.read().count()) == (1, 2)
+
+
+def test_every_stream_can_be_set_up_on_a_lake_with_a_schedule(spark, messy, lake, tmp_path):
+    for name in LANDED_TABLES:
+        (tmp_path / f"{name}.parquet").mkdir()
+    messy.ingest(lake).refresh_schedule()
+    streams = Streams(Landing(spark, str(tmp_path)), lake)
+    assert all(job_for(streams).rows.isStreaming for job_for in STREAMS.values())
+
+
 @pytest.mark.usefixtures("spark")
 def test_queries_run_by_name(capsys):
     main(["query", "weekend_bounds", "--landing", data_folder("sf0.001")])
