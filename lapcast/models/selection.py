@@ -49,7 +49,8 @@ class FeatureScorer:
     """Scores the candidates on any number of training sets drawn from the same ``examples``.
 
     Sums are taken once per block and only added up differently for each set. The numeric inputs, whose number is
-    fixed, are scored from their ``moments``. The indicators grow with the data and stay a table.
+    fixed, are scored from their ``moments``. The indicators grow with the data and stay a table; what is broadcast
+    to it has only a row per set or block.
     """
 
     def __init__(self, examples: DataFrame, candidates: Candidates, targets: Sequence[str]):

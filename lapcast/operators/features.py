@@ -40,16 +40,15 @@ _FROM_RACE_RESULTS = schema_of(
     finalposition=INT,
     points=DOUBLE,
 )
+_FROM_SCHEDULE = schema_of(eventdate=LOCAL_TIME, sessiondateutc=INSTANT)
 FEATURES = schema_of(
     schema_of(ENTRANT, **dict.fromkeys(PRACTICE_COLUMNS, DOUBLE)),
     _FROM_QUALIFYING,
     _FROM_RACE_RESULTS,
-    **dict.fromkeys(RACE_PACE_COLUMNS, DOUBLE),
-    calc_race_avg_laptime=DOUBLE,
-    eventname_abbr=STRING,
-    eventdate=LOCAL_TIME,
-    sessiondateutc=INSTANT,
+    schema_of(**dict.fromkeys(RACE_PACE_COLUMNS, DOUBLE), calc_race_avg_laptime=DOUBLE, eventname_abbr=STRING),
+    _FROM_SCHEDULE,
 )
+ALL_COLUMNS = tuple(FEATURES.names)
 
 # The 43 numbers that are known before the race, in table order.
 NUMERIC_INPUTS = [*PRACTICE_COLUMNS, *_FROM_QUALIFYING.names, *_FORM]
@@ -71,40 +70,54 @@ ZERO_WHEN_MISSING = [
 
 
 def build_features(
-    laps: DataFrame, results: DataFrame, schedule: DataFrame, as_of: datetime, columns: Sequence[str] | None = None
+    laps: DataFrame, results: DataFrame, schedule: DataFrame, as_of: datetime, columns: Sequence[str] = ALL_COLUMNS
 ) -> DataFrame:
     """The feature rows of everyone who drove in a first practice.
 
-    Naming the ``columns`` needed skips the standings when none of them comes from a race result.
+    Naming the ``columns`` needed leaves out the sessions and joins that only the others come from.
     """
-    return assemble_features(weekend_pace(laps), results, schedule, as_of, columns)
+    needed = _needed_for(columns)
+    pace = weekend_pace(laps, [name for name in (*PRACTICE_COLUMNS, *RACE_PACE_COLUMNS) if name in needed])
+    return assemble_features(pace, results, schedule, as_of, columns)
 
 
 def assemble_features(
-    pace: DataFrame, results: DataFrame, schedule: DataFrame, as_of: datetime, columns: Sequence[str] | None = None
+    pace: DataFrame, results: DataFrame, schedule: DataFrame, as_of: datetime, columns: Sequence[str] = ALL_COLUMNS
 ) -> DataFrame:
     """Complete rows of ``weekend_pace`` to feature rows. ``results`` must cover the whole of their seasons."""
-    columns = columns or FEATURES.names
+    needed, rows = _needed_for(columns), pace
     classified = classify(results)
-    rows = pace.join(qualifying_results(classified), ENTRANT_KEY, "left")
-    if set(columns) & {*_FROM_RACE_RESULTS.names, "calc_race_avg_laptime"}:
-        outcomes = _form_and_outcomes(race_results(classified), started_events(schedule, as_of))
-        rows = rows.join(outcomes, ENTRANT_KEY, "left").withColumn("calc_race_avg_laptime", implied_lap_time())
+    if needed.intersection(_FROM_QUALIFYING.names):
+        rows = rows.join(qualifying_results(classified), ENTRANT_KEY, "left")
+    if needed.intersection(_FROM_RACE_RESULTS.names):
+        outcomes = _outcomes(race_results(classified), started_events(schedule, as_of))
+        rows = rows.join(_with_form(outcomes) if needed.intersection(_FORM) else outcomes, ENTRANT_KEY, "left")
+    if needed.intersection(_FROM_SCHEDULE.names):
+        rows = lookup(rows, race_dates(schedule), EVENT_KEY)
+
+    derived = {"calc_race_avg_laptime": implied_lap_time(), "eventname_abbr": short_event_name("eventname")}
     return (
-        lookup(rows, race_dates(schedule), EVENT_KEY)
-        .fillna(0, ZERO_WHEN_MISSING)
-        .withColumn("eventname_abbr", short_event_name("eventname"))
+        rows.withColumns({name: value for name, value in derived.items() if name in needed})
         .selectExpr(*columns)
+        .fillna(0, [name for name in ZERO_WHEN_MISSING if name in needed])
     )
 
 
-def _form_and_outcomes(race: DataFrame, started: DataFrame) -> DataFrame:
-    """Race results with the form before them.
+def _needed_for(columns: Sequence[str]) -> set[str]:
+    return {*columns, "race_time_s", "race_num_laps"} if "calc_race_avg_laptime" in columns else set(columns)
+
+
+def _outcomes(race: DataFrame, started: DataFrame) -> DataFrame:
+    """The race results that belong on a feature row, with their ``roundnumber``.
 
     A feature row takes its team from the standings, and its outcome must be for that team. An event outside the
     standings names no team, so of its results only those without one are attached.
     """
-    matched = checkpoint(lookup(race, started, EVENT_KEY).where("roundnumber IS NOT NULL OR teamid IS NULL"))
-    counted = matched.where("roundnumber IS NOT NULL")
-    with_form = standings.with_team_form(standings.with_driver_form(matched, counted), counted)
-    return with_form.withColumn("session", F.lit(RACE))
+    matched = lookup(race, started, EVENT_KEY).where("roundnumber IS NOT NULL OR teamid IS NULL")
+    return matched.withColumn("session", F.lit(RACE))
+
+
+def _with_form(outcomes: DataFrame) -> DataFrame:
+    outcomes = checkpoint(outcomes)
+    counted = outcomes.where(F.col("roundnumber").isNotNull())
+    return standings.with_team_form(standings.with_driver_form(outcomes, counted), counted)

@@ -115,9 +115,8 @@ def run_history(lake: Lake) -> DataFrame:
     """One row per stored run: its metadata, the winning model's top feature, its size and the driver ranked first."""
     top = lake.top_features.read().where(F.col("importance_rank") == 1)
     top = top.selectExpr(*RUN_KEY, "model_variant AS best_model", "feature AS top_feature", "importance")
-    sizes = lake.predictions.read().groupBy(*RUN_KEY).agg(
-        F.count("*").alias("prediction_rows"), F.min_by("driver", "predicted_rank").alias("first_driver")
-    )
+    runs = lake.predictions.read().groupBy(*RUN_KEY)
+    sizes = runs.agg(F.count("*").alias("prediction_rows"), F.min_by("driver", "predicted_rank").alias("first_driver"))
     return lake.run_metadata.read().join(top, [*RUN_KEY, "best_model"], "left").join(sizes, RUN_KEY, "left")
 
 

@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
-from lapcast.operators.features import build_features
+from lapcast.operators.features import ALL_COLUMNS, build_features
 from lapcast.operators.results import classify, race_results
 from lapcast.operators.schedule import scheduled_sessions, started_events, unpivot_calendar
 from lapcast.operators.standings import counted_results
@@ -40,11 +40,11 @@ class Snapshot(Landing):
     def counted_results(self) -> DataFrame:
         return counted_results(self.race_results(), self.started_events())
 
-    def feature_rows(self, columns: Sequence[str] | None = None) -> DataFrame:
+    def feature_rows(self, columns: Sequence[str] = ALL_COLUMNS) -> DataFrame:
         """The feature table as a plan, for queries that read it once."""
         return build_features(self.read("laps"), self.read("session_results"), self.schedule(), AS_OF, columns)
 
-    def features(self, columns: Sequence[str] | None = None) -> DataFrame:
+    def features(self, columns: Sequence[str] = ALL_COLUMNS) -> DataFrame:
         """The feature table computed once, for queries that read it several times."""
         return checkpoint(self.feature_rows(columns))
 

@@ -1,5 +1,7 @@
 """Training data, feature selection and model comparison. Unless stated, for the race pace of the latest race."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +14,14 @@ from lapcast.models.linear import LeastSquares
 from lapcast.models.selection import FeatureScorer, TrainingSet
 from lapcast.models.study import Study
 from lapcast.models.trees import GRADIENT_BOOSTING, RANDOM_FOREST
-from lapcast.operators.features import NUMERIC_INPUTS
+from lapcast.operators.features import ALL_COLUMNS, NUMERIC_INPUTS
 from lapcast.queries.snapshot import Snapshot
 from lapcast.schemas import ENTRANT_KEY
 
 K_BEST = 10
 
 
-def _latest(spark: SparkSession, folder: str, columns: list[str] | None = None) -> tuple[DataFrame, Race]:
+def _latest(spark: SparkSession, folder: str, columns: Sequence[str] = ALL_COLUMNS) -> tuple[DataFrame, Race]:
     features = Snapshot(spark, folder).features(columns)
     return features, find_race(features)
 

@@ -22,6 +22,12 @@ def test_the_declared_schema_is_that_of_the_built_table(messy):
     assert messy.feature_rows().schema.simpleString() == FEATURES.simpleString()
 
 
+@pytest.mark.parametrize("column", ["q2_s", "p3_num_laps", "calc_race_avg_laptime", "avg_points_at_qualifying"])
+def test_a_column_built_alone_is_as_in_the_whole_table(messy, column):
+    whole = run_sql(statement("build_features"), messy.folder)
+    assert_rows(messy.feature_rows([*ENTRANT_KEY, column]), tuples(whole.select([*ENTRANT_KEY, column])))
+
+
 def test_an_update_equals_a_rebuild_and_writes_only_what_changed(messy, lake):
     laps, results, schedule = messy.read("laps"), messy.read("session_results"), messy.schedule()
     since = datetime(2023, 6, 17)
