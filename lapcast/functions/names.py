@@ -44,7 +44,7 @@ def display_name(folder: Column | str) -> Column:
 
 def short_event_name(eventname: Column | str) -> Column:
     """A label for charts: ``São Vale Grand Prix`` gives ``são_vale``."""
-    return F.replace(F.translate(F.lower(eventname), " ", "_"), F.lit("_grand_prix"))
+    return F.replace(F.replace(F.lower(eventname), F.lit(" "), F.lit("_")), F.lit("_grand_prix"))
 
 
 def quoted(name: str) -> str:

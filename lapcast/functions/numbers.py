@@ -24,6 +24,7 @@ def rounded_ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.rint(F.try_divide(numerator, denominator) * 100) / 100
 
 
-def significant_digits(value: Column | str, digits: int) -> Column:
-    """A double rounded to a number of significant digits, whatever its magnitude."""
-    return F.format_string(f"%.{digits - 1}e", value).cast("double")
+def significant_digits(column: str, digits: int) -> Column:
+    """A non-negative double rounded to a number of significant digits, whatever its magnitude."""
+    unit = f"pow(10, floor(log10({column})) - {digits - 1})"
+    return F.expr(f"IF({column} BETWEEN 1e-290 AND 1e290, rint({column} / {unit}) * {unit}, {column})")

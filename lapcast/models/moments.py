@@ -97,7 +97,9 @@ def moments_by_target(examples: DataFrame, features: Mapping[str, Sequence[str]]
     """``block_moments`` for several targets in one pass, each with its own ``features``."""
     targets = list(features)
     columns = {target: ["target", *names] for target, names in features.items()}
-    vector = F.coalesce(*(F.when(F.col("target_column") == name, input_array(columns[name])) for name in targets))
+    first = columns[targets[0]]
+    differing = {target: input_array(names) for target, names in columns.items() if names != first}
+    vector = F.coalesce(*(F.when(F.col("target_column") == key, x) for key, x in differing.items()), input_array(first))
     block = F.col("block") if "block" in examples.columns else F.lit(0)
     key = block * len(targets) + F.array_position(F.lit(targets), F.col("target_column")) - 1
 
