@@ -38,6 +38,7 @@ KNOWN_AFTER_RACE = [*TARGETS, "status", "race_num_laps", "session"]
 RACE_PACE = "race_laptime_s_mean"
 BASELINE_INPUT = "qtime_s"
 
+# The seed of all random choices, the share of training rows that is held out, and the cross-validation folds.
 SEED = 42
 HOLDOUT_SHARE = 0.2
 FOLDS = 5

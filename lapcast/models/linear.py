@@ -76,7 +76,7 @@ class LinearModel:
 
 
 def _shortest_solution(scatter: np.ndarray, with_target: np.ndarray) -> np.ndarray:
-    # Rank is judged on correlations, so that a 0/1 indicator beside a speed isn't mistaken for noise.
+    # Rank is decided on correlations, so that a 0/1 indicator beside a speed isn't mistaken for noise.
     scale = np.sqrt(np.diag(scatter))
     variances, directions = np.linalg.eigh(scatter / np.outer(scale, scale))
     informative = variances > RANK_TOLERANCE * variances[-1]

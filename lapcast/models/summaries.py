@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from lapcast.operators.skew import MAX_PARTIAL_SUMMARIES
+
 Keyed = Iterable[tuple[int, np.ndarray]]
 
 _KEYED_ARRAYS = "key bigint, doubles binary"
@@ -36,7 +38,7 @@ def summarise(
     def after_shuffle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _encoded((key, finish(total)) for key, total in merged(_decoded(batches)))
 
-    partial = rows.mapInArrow(before_shuffle, _KEYED_ARRAYS)
+    partial = rows.coalesce(MAX_PARTIAL_SUMMARIES).mapInArrow(before_shuffle, _KEYED_ARRAYS)
     final = partial.repartition("key").mapInArrow(after_shuffle, _KEYED_ARRAYS)
     return {key: np.frombuffer(doubles) for key, doubles in sorted(final.collect())}
 

@@ -28,7 +28,7 @@ from lapcast.models.summaries import Keyed, matrix, summarise
 from lapcast.runtime import checkpoint
 
 BINS = 32
-# Candidate thresholds are quantiles of this many pseudo-random rows; every row counts in choosing among them.
+# Candidate thresholds are quantiles of about this many pseudo-random rows; every row counts in choosing among them.
 THRESHOLD_ROWS = 10_000
 # A task holds no more histograms than this at a time. A level with more takes several passes.
 HISTOGRAM_BYTES_PER_PASS = 256 * 2**20
@@ -125,8 +125,8 @@ def squared_errors(examples: DataFrame, trials: Sequence[Trial], shape: Ensemble
 
 
 def _thresholds(examples: DataFrame, features: Sequence[str]) -> dict[str, np.ndarray]:
-    drawn = examples.select(random_draw(-1).alias("draw"), input_array(features).alias("inputs"))
-    cells = drawn.orderBy("draw").limit(THRESHOLD_ROWS).select(F.posexplode("inputs"))
+    drawn = examples.where(random_draw(-1) < THRESHOLD_ROWS / examples.count())
+    cells = drawn.select(F.posexplode(input_array(features)))
     ascending = cells.groupBy("pos").agg(F.expr("sort_array(collect_list(col)) AS drawn"))
     every_step = f"transform(sequence(1, {BINS - 1}), step -> drawn[int(step * size(drawn) / {BINS})])"
     quantiles = ascending.selectExpr("pos", every_step).collect()

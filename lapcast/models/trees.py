@@ -67,6 +67,7 @@ class TreeEnsemble:
         return tree_trials.squared_errors(examples, trials, self.trial_shape)
 
 
+# A forest of 100 bootstrapped trees that try every input at each split, and 100 boosting stages of depth 3.
 RANDOM_FOREST = TreeEnsemble(
     RandomForestRegressor,
     {"numTrees": 100, "maxDepth": 8, "featureSubsetStrategy": "all", "maxBins": 64, "seed": SEED},

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapcast.functions.names import quoted
-from lapcast.operators.skew import Groups
+from lapcast.operators.skew import Groups, most_common
 from lapcast.runtime import summary_table
 from lapcast.schemas import INT, STRING, schema_of
 
@@ -60,8 +60,8 @@ def with_indicator_columns(features: DataFrame, max_columns: int = MAX_INDICATOR
     A schema can't grow without bound. With more than ``max_columns`` indicators, the most used get the columns and
     an array ``other_indicators`` names each row's remaining true ones, so no level is lost.
     """
-    most_used = indicator_usage(features).orderBy(F.desc("true_rows"), "indicator").take(max_columns + 1)
-    names = sorted(row.indicator for row in most_used[:max_columns])
+    most_used = most_common(indicator_usage(features), "indicator", "true_rows", max_columns + 1)
+    names = sorted(most_used[:max_columns])
     positions = summary_table(features.sparkSession, enumerate(names), schema_of(position=INT, indicator=STRING))
 
     # A row looks up its two column positions once, so that each of the many columns is one integer comparison.

@@ -27,7 +27,8 @@ METRICS = list(_AGGREGATES)
 PRACTICE_COLUMNS = [f"{prefix}_{metric}" for prefix in PRACTICES for metric in METRICS]
 RACE_PACE_COLUMNS = ["race_laptime_s_min", "race_num_laps", "race_laptime_s_mean"]
 
-QUANTILE_ACCURACY = 1000
+# A sketched quantile is off by at most one part in this many of the rows.
+QUANTILE_ACCURACY = 500
 
 
 def _attributed(laps: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def race_pace(laps: DataFrame, race: DataFrame) -> DataFrame:
 
 
 def lap_time_quantiles(laps: DataFrame, percents: Iterable[int] = (10, 50, 90)) -> DataFrame:
-    """Quantiles of each session's positive lap times, from mergeable sketches accurate to 0.1% in rank."""
+    """Quantiles of each session's positive lap times, from sketches that are merged before the shuffle."""
     percents = list(percents)
     sketched = F.percentile_approx("laptime", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     quantiles = [seconds(sketched[index]).alias(f"p{percent}_s") for index, percent in enumerate(percents)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lapcast.functions.names import quoted
 from lapcast.functions.times import SECONDS_PER_HOUR, seconds_between
 from lapcast.operators.pace import QUANTILE_ACCURACY
-from lapcast.operators.skew import lookup
+from lapcast.operators.skew import MAX_PARTIAL_SUMMARIES, lookup
 from lapcast.runtime import summary_table
 from lapcast.schemas import (
     BIGINT,
@@ -33,6 +33,7 @@ SECTOR_TOLERANCE_NANOS = 1_000_000
 LAPS_PER_BITMAP = 60
 # Theta sketches of 2^14 hashes are exact up to that many values and have a standard error of 0.8% beyond.
 SKETCH_BITS = 14
+SKETCH_LANES = 256
 
 _FLOATING = ("float", "double")
 _COLUMN_FILL = schema_of(column_name=STRING, total_rows=BIGINT, filled_rows=BIGINT, kept=BOOLEAN)
@@ -80,16 +81,24 @@ def lap_quality_audit(laps: DataFrame) -> DataFrame:
 
 
 def season_distinct_counts(laps: DataFrame) -> DataFrame:
-    """Estimated distinct events, drivers and laps per season and kind of session, without shuffling any lap."""
-    lap = F.when(F.col("driver").isNotNull(), F.xxhash64("eventname", "driver", "lapnumber"))
+    """Estimated distinct events, drivers and laps per season and kind of session, without shuffling any lap.
+
+    There are only some twenty groups, so the sketches of the scan's tasks are merged in lanes first.
+    """
+    has_driver = F.col("driver").isNotNull()
     counted = {
         "events": F.xxhash64("eventname"),
-        "drivers": F.when(F.col("driver").isNotNull(), F.xxhash64("driver")),
-        "distinct_laps": lap,
+        "drivers": F.when(has_driver, F.xxhash64("driver")),
+        "distinct_laps": F.when(has_driver, F.xxhash64("eventname", "driver", "lapnumber")),
     }
-    return laps.groupBy("seasonyear", "session").agg(
-        F.count("*").alias("lap_rows"),
-        *(F.theta_sketch_estimate(F.theta_sketch_agg(key, SKETCH_BITS)).alias(name) for name, key in counted.items()),
+    sketches = [F.theta_sketch_agg(key, SKETCH_BITS).alias(name) for name, key in counted.items()]
+    estimates = [F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_BITS)).alias(name) for name in counted]
+    return (
+        laps.select(*LAP_KEY, (F.spark_partition_id() % SKETCH_LANES).alias("lane"))
+        .groupBy("seasonyear", "session", "lane")
+        .agg(F.count("*").alias("lap_rows"), *sketches)
+        .groupBy("seasonyear", "session")
+        .agg(F.sum("lap_rows").alias("lap_rows"), *estimates)
     )
 
 
@@ -147,7 +156,8 @@ def feature_profile(features: DataFrame, columns: Sequence[str]) -> DataFrame:
             percentile_approx({value}, array(0.25, 0.5, 0.75), {QUANTILE_ACCURACY}) AS quartiles)"""
 
     return (
-        features.groupBy("seasonyear")
+        features.coalesce(MAX_PARTIAL_SUMMARIES)
+        .groupBy("seasonyear")
         .agg(F.expr(f"array({', '.join(map(profile, columns))}) AS profiles"))
         .select("seasonyear", F.inline("profiles"))
         .selectExpr("* EXCEPT (quartiles)", "quartiles[0] AS p25", "quartiles[1] AS p50", "quartiles[2] AS p75")

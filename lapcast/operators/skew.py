@@ -28,6 +28,10 @@ MAX_NAMED_GROUPS = 256
 # Session setting: the largest table that ``join_side`` sends to every executor.
 MAX_BROADCAST_BYTES = "spark.lapcast.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 32 * 2**20
+# Sketches and matrices of a few keys are merged by a few tasks, so no more than this many tasks should make them.
+MAX_PARTIAL_SUMMARIES = 4096
+# Each task of a top-n sends its own n rows to be collected.
+MAX_PARTIAL_TOP_LISTS = 256
 
 Order = Sequence[Column | str]
 
@@ -55,6 +59,12 @@ def join_side(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if size <= limit else table
 
 
+def most_common(counts: DataFrame, name: str, count: str, n: int) -> list:
+    """The ``n`` values of ``name`` with the highest ``count``, highest first; ties go to the smaller value."""
+    top = counts.select(name, count).coalesce(MAX_PARTIAL_TOP_LISTS).orderBy(F.desc(count), name).take(n)
+    return [row[name] for row in top]
+
+
 class Running(NamedTuple):
     """An aggregate of ``value`` whose results over two stretches of rows can be merged."""
 

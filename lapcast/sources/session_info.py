@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from lapcast.functions.names import stored_name
+from lapcast.operators.skew import most_common
 from lapcast.schemas import SESSION_KEY, STRING, schema_of
 
 MAX_LEAF_COLUMNS = 1000
@@ -100,7 +101,7 @@ def with_leaf_columns(records: DataFrame, max_columns: int = MAX_LEAF_COLUMNS) -
     """
     unusable = ["", *SESSION_KEY, "other_leaves"]
     counts = session_leaves(records).where(~F.col("column_name").isin(unusable)).groupBy("column_name").count()
-    names = sorted(row.column_name for row in counts.orderBy(F.desc("count"), "column_name").take(max_columns))
+    names = sorted(most_common(counts, "column_name", "count", max_columns))
     others = F.map_filter("leaves", lambda name, _: ~name.isin(names)).alias("other_leaves")
     return flat_records(records).select(*SESSION_KEY, *(F.col("leaves")[name].alias(name) for name in names), others)
 
