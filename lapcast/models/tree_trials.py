@@ -104,7 +104,7 @@ class _Layout(NamedTuple):
 
 
 def squared_errors(examples: DataFrame, trials: Sequence[Trial], shape: EnsembleShape) -> list[np.ndarray]:
-    """``Learner.squared_errors`` for regression trees, in a number of passes that doesn't depend on the trials."""
+    """``Learner.squared_errors`` for regression trees. All trials share each level's pass, memory permitting."""
     features = features_of(trials)
     draws = F.array(*(random_draw(sample + 1) for sample in range(shape.samples)))
     rows = checkpoint(examples.select("block", "target", input_array(features).alias("inputs"), draws.alias("draws")))
