@@ -48,12 +48,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def join_side(table: DataFrame) -> DataFrame:
-    """Checkpoint and measure a flat ``table`` that will be joined to laps, and have it broadcast if it is small.
+    """Checkpoint and measure a ``table`` that will be joined to a large one, and have it broadcast if it is small.
 
-    Left to itself, Spark would shuffle the laps before finding that out. A larger table takes the shuffled join.
+    Left to itself, Spark would shuffle the large one before finding that out. A larger table takes the shuffled join.
     """
     table = checkpoint(table)
-    widths = [f"8 + coalesce(octet_length({name}), 0)" if kind == "string" else "8" for name, kind in table.dtypes]
+    variable = ("string", "binary", "array", "struct", "map")
+    widths = [
+        f"8 + coalesce(octet_length(string({name})), 0)" if kind.startswith(variable) else "8"
+        for name, kind in table.dtypes
+    ]
     size = table.selectExpr(f"sum({' + '.join(widths)})").first()[0] or 0
     limit = int(table.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES)))
     return F.broadcast(table) if size <= limit else table
