@@ -4,7 +4,7 @@ Shouting, symbol noise, keyword lists and tables all show in one of two histogra
 and that of the language's most common words. Each is compared with a reference by Jensen-Shannon distance.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +21,12 @@ _SYMBOLS = r"#*$%&|<>"
 _NAMED_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", _PUNCTUATION, _EMPHASIS, _SYMBOLS)
 _RARER_CLASSES = (*_NAMED_CLASSES, r"^\s" + "".join(_NAMED_CLASSES))
 _LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
+_CLASS_COUNT = len(_RARER_CLASSES) + 2
 
+# Repetition is measured in windows of this many words.
+_WINDOW = 3
+# The bits that hold a position within a text.
+_POSITION_BITS = 31
 # Each document spreads this much weight over its words. Whole numbers add up to the same in any order.
 _DOCUMENT_WEIGHT = 2**26
 
@@ -52,38 +57,18 @@ class LanguageReferences:
 
 
 def fit_references(
-    docs: DataFrame, common_words: int = 24, min_words: int = 50, min_documents: int = 20
+    docs: DataFrame, rules: QualityRules = QualityRules(), common_words: int = 24, min_documents: int = 20
 ) -> LanguageReferences:
-    """Learn references from all documents of ``min_words`` or more, for each language with ``min_documents`` of them.
+    """Learn references from all documents long enough for a histogram, per language with ``min_documents`` of them.
 
     Class shares are medians and every document weighs the same among the words, so the corpus that is to be
     filtered can serve as its own reference, junk and all.
     """
     texts = docs.select("lang", or_empty("text").alias("text"))
-    counted = texts.where(word_count("text") >= max(min_words, 1)).select(
-        "lang", computed_once(size=F.length("text"), classes=_class_counts(F.col("text")))
-    )
-    # Rounding bounds the number of distinct values that an exact median has to hold.
-    medians = (F.median(F.round(F.col("classes")[i] / F.col("size"), 4)) for i in range(len(_RARER_CLASSES) + 2))
-    totals = [F.grouping("lang").alias("overall"), F.count("*").alias("documents")]
-    classes = materialize(counted.rollup("lang").agg(*totals, F.array(*medians).alias("class_shares")))
+    classes = materialize(_median_class_shares(texts.where(F.length("text") >= max(rules.min_histogram_chars, 1))))
     overall = classes.where("overall = 1").first()
-
-    split = texts.where("lang IS NOT NULL").select("lang", computed_once(words=words("text")))
-    weight = F.round(_DOCUMENT_WEIGHT / F.size("words")).cast("bigint").alias("weight")
-    weighted = split.where(F.size("words") >= max(min_words, 1)).select("lang", "words", weight)
-    uses = weighted.select("lang", "weight", F.explode("words").alias("word"))
-    vocabulary = uses.groupBy("lang", "word").agg(F.sum("weight").alias("weight"))
-    # Each task passes on only its own best few words per language.
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("weight"), "word"))
-    best = vocabulary.withColumn("place", place).where(F.col("place") <= common_words)
-    lists = best.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "word", "weight"))).alias("best"))
-
-    shares = F.transform("best.weight", lambda weight: weight / _DOCUMENT_WEIGHT / F.col("documents"))
-    known = classes.where(F.col("documents") >= min_documents).join(lists, "lang")
-    by_language = known.select(
-        "lang", "class_shares", F.col("best.word").alias("common_words"), _with_rest(shares, F.lit(1)).alias("word_shares")
-    )
+    lists = _word_lists(texts.where("lang IS NOT NULL"), max(rules.min_histogram_words, 1), common_words)
+    by_language = lists.where(F.col("documents") >= min_documents).join(classes, "lang").drop("documents", "overall")
     return LanguageReferences(join_side(materialize(by_language)), overall and overall.class_shares)
 
 
@@ -104,6 +89,7 @@ def judge_quality(docs: DataFrame, references: LanguageReferences, rules: Qualit
     text, text_words = F.col("text"), F.col("words")
     rows = docs.select(whole_row(), "lang", or_empty("text").alias("text")).join(references.by_language, "lang", "left")
     rows = rows.select("*", computed_once(words=words(text), classes=_class_counts(text), size=F.length(text)))
+    rows = rows.withColumn("windows", _hashed_windows(text_words))
 
     overall = F.lit(references.overall_class_shares).cast("array<double>")
     class_distance = jensen_shannon_distance(F.col("classes"), F.coalesce("class_shares", overall))
@@ -113,7 +99,7 @@ def judge_quality(docs: DataFrame, references: LanguageReferences, rules: Qualit
         "word_chars": F.col("size") - F.col("classes")[len(_RARER_CLASSES)],
         "n_symbols": F.col("classes")[_RARER_CLASSES.index(_SYMBOLS)],
         "n_dup_lines": _duplicate_lines(text),
-        "n_repeat_words": _repeated_words(text_words),
+        "n_repeat_words": _repeated_words(text_words, F.col("windows")),
     }
     measures = computed_once(
         **{name: count.cast("bigint") for name, count in counts.items()},
@@ -124,7 +110,7 @@ def judge_quality(docs: DataFrame, references: LanguageReferences, rules: Qualit
 
     n_words = F.col("n_words")
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
-    odd_classes = _too_far("class_distance", rules.max_class_distance, F.lit(len(_RARER_CLASSES) + 2), F.col("size"))
+    odd_classes = _too_far("class_distance", rules.max_class_distance, F.lit(_CLASS_COUNT), F.col("size"))
     odd_words = _too_far("word_distance", rules.max_word_distance, F.col("word_bins"), n_words)
     judged = measured.withColumns({"base_failed": base_failed, "kept": ~(base_failed | odd_classes | odd_words)})
     return unpack(judged, *COUNTS, "base_failed", "kept", "class_distance", "word_distance")
@@ -134,15 +120,44 @@ def jensen_shannon_distance(left: Column, right: Column) -> Column:
     """The square root of the divergence, in bits, of two histograms of any scale. Null if either is null or empty."""
 
     def shares(histogram: Column) -> Column:
-        return let(histogram, lambda bins: let(_sum(bins), lambda total: F.transform(bins, lambda n: F.try_divide(n, total))))
+        return let(_sum(histogram), lambda total: F.transform(histogram, lambda count: F.try_divide(count, total)))
 
     def surprise(share: Column, other: Column) -> Column:
         return F.when(share == 0, 0.0).otherwise(share * F.log2(2 * share / (share + other)))
 
-    terms = F.zip_with(shares(left), shares(right), lambda p, q: (surprise(p, q) + surprise(q, p)) / 2)
+    terms = F.zip_with(let(left, shares), let(right, shares), lambda p, q: (surprise(p, q) + surprise(q, p)) / 2)
     return F.sqrt(F.abs(_sum(terms)))
 
 
+def _median_class_shares(texts: DataFrame) -> DataFrame:
+    """A row per language, and one that is ``overall``."""
+    counted = texts.select("lang", computed_once(size=F.length("text"), classes=_class_counts(F.col("text"))))
+    # Rounding bounds the number of distinct values that an exact median has to hold.
+    medians = (F.median(F.rint(1e4 * F.col("classes")[i] / F.col("size")) / 1e4) for i in range(_CLASS_COUNT))
+    return counted.rollup("lang").agg(F.grouping("lang").alias("overall"), F.array(*medians).alias("class_shares"))
+
+
+def _word_lists(texts: DataFrame, min_words: int, common_words: int) -> DataFrame:
+    """Per language: its number of ``documents``, its ``common_words`` and their ``word_shares``."""
+    split = texts.select("lang", computed_once(words=words("text"))).where(F.size("words") >= min_words)
+    weighted = split.withColumn("weight", F.rint(_DOCUMENT_WEIGHT / F.size("words")).cast("bigint"))
+    uses = weighted.select("lang", "weight", F.explode("words").alias("word"))
+    vocabulary = materialize(uses.groupBy("lang", "word").agg(F.sum("weight").alias("weight")))
+    totals = vocabulary.groupBy("lang").agg(F.sum("weight").alias("total"))
+
+    # Each task passes on only its own best few words per language.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("weight"), "word"))
+    best = vocabulary.withColumn("place", place).where(F.col("place") <= common_words)
+    lists = best.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "word", "weight"))).alias("best"))
+    shares = F.transform("best.weight", lambda weight: weight / F.col("total"))
+    return lists.join(totals, "lang").select(
+        "lang",
+        F.rint(F.col("total") / _DOCUMENT_WEIGHT).alias("documents"),
+        F.col("best.word").alias("common_words"),
+        _with_rest(shares, F.lit(1)).alias("word_shares"),
+    )
+
+
 def _too_far(distance: str, limit: float, bins: Column, observations: Column) -> Column:
     # A fair sample of n observations diverges by about (bins - 1) / (8 n ln 2) bits. Twice that is forgiven.
     by_chance = F.try_divide(bins - 1, 4 * F.ln(F.lit(2.0)) * observations)
@@ -155,7 +170,8 @@ def _sum(values: Column) -> Column:
 
 def _with_rest(bins: Column, total: Column) -> Column:
     """``bins`` followed by one for what they leave of ``total``."""
-    return let(bins.cast("array<double>"), lambda some: F.array_append(some, F.greatest(total - _sum(some), F.lit(0.0))))
+    bins = bins.cast("array<double>")
+    return let(bins, lambda some: F.array_append(some, F.greatest(total - _sum(some), F.lit(0.0))))
 
 
 def _class_counts(text: Column) -> Column:
@@ -175,18 +191,15 @@ def _class_counts(text: Column) -> Column:
 def _common_word_counts(text_words: Column) -> Column:
     """How often each of the ``common_words`` occurs, and how many other words there are."""
 
-    def histogram(slots: Column) -> Column:
-        # Every slot was added once, so each is there to be found, and ends where the next begins.
-        def start(slot: Column) -> Column:
-            steps = F.array(*(F.lit(2**power) for power in range(30, -1, -1)))
-            reachable = F.filter(steps, lambda step: step <= F.size(slots))
-            return F.aggregate(reachable, F.lit(0), lambda at, step: at + F.when(F.get(slots, at + step - 1) < slot, step).otherwise(0))
+    def slots_up_to(longest: Column) -> Column:
+        short = F.filter(text_words, lambda word: F.octet_length(word) <= longest)
+        return F.array_remove(F.transform(short, lambda word: F.array_position("common_words", word)), 0)
 
-        starts = F.transform(F.sequence(F.lit(1), F.size("common_words") + 1), start)
-        return let(starts, lambda edges: F.transform("common_words", lambda _, i: edges[i + 1] - edges[i]))
+    def histogram(slots: Column) -> Column:
+        return F.transform("common_words", lambda _, i: F.size(slots) - F.size(F.array_remove(slots, i + 1)))
 
-    slots = F.array_remove(F.transform(text_words, lambda word: F.array_position("common_words", word)), 0)
-    return _with_rest(let(F.sort_array(slots), histogram), F.size(text_words))
+    slots = let(F.array_max(F.transform("common_words", F.octet_length)), slots_up_to)
+    return _with_rest(let(slots, histogram), F.size(text_words))
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -194,24 +207,35 @@ def _duplicate_lines(text: Column) -> Column:
     return let(with_words, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def _repeated_words(text_words: Column, width: int = 3) -> Column:
-    """Sorting a text's windows puts equal ones side by side, without a shuffle and in less than quadratic time."""
-    count = F.size(text_words) - width + 1
-    parts = [F.slice(text_words, place + 1, count).alias(f"word_{place}") for place in range(width)]
-    windows = F.sort_array(F.arrays_zip(*parts, F.sequence(F.lit(1), count).alias("start")))
+def _window_at(text_words: Column, start: Column) -> list[Column]:
+    return [text_words[start + place] for place in range(_WINDOW)]
+
+
+def _hashed_windows(text_words: Column) -> Column:
+    """Each window as one number, its hash above its position. Sorted, they put equal windows side by side."""
+
+    def number(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*_window_at(text_words, start)), _POSITION_BITS) + start
+
+    return F.sort_array(F.transform(F.array_repeat(F.lit(0), F.size(text_words) - _WINDOW + 1), number))
+
+
+def _repeated_words(text_words: Column, hashed_windows: Column) -> Column:
+    """The words in recurring windows. Windows that share their hash are confirmed by their words."""
 
-    def words_covered(ordered: Column) -> Column:
-        def recurs(window: Column, i: Column) -> Column:
-            return _same_words(window, F.get(ordered, i - 1), width) | _same_words(window, F.get(ordered, i + 1), width)
+    def spelled_out(number: Column) -> Column:
+        start = number.bitwiseAND(2**_POSITION_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *_window_at(text_words, start)).alias("words"), start.alias("start"))
 
-        places = F.transform(F.filter(ordered, recurs)["start"], lambda start: F.sequence(start, start + width - 1))
-        return F.size(F.array_distinct(F.flatten(places)))
+    suspects = _beside_an_equal(hashed_windows, lambda number: F.shiftright(number, _POSITION_BITS))
+    ordered = F.sort_array(F.transform(suspects, spelled_out))
+    recurring = let(ordered, lambda windows: _beside_an_equal(windows, lambda window: window["words"]))
+    places = F.transform(recurring, lambda window: F.sequence(window["start"], window["start"] + _WINDOW - 1))
+    return F.size(F.array_distinct(F.flatten(places)))
 
-    return F.when(count > 1, let(windows, words_covered)).otherwise(0)
 
+def _beside_an_equal(items: Column, key: Callable[[Column], Column]) -> Column:
+    def has_twin(item: Column, i: Column) -> Column:
+        return (key(item) == key(F.get(items, i - 1))) | (key(item) == key(F.get(items, i + 1)))
 
-def _same_words(window: Column, other: Column, width: int) -> Column:
-    same = F.lit(True)
-    for place in reversed(range(width)):
-        same &= window[f"word_{place}"] == other[f"word_{place}"]
-    return same
+    return F.filter(items, has_twin)
