@@ -5,9 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapcast.runtime import checkpoint
-
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+from lapcast.runtime import checkpoint, session_settings
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -15,14 +13,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     A job of several steps then needs the disk of its largest step rather than that of all of them.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
-        # A DataFrame reads the setting when it is made.
+    # A DataFrame reads this setting when it is made.
+    with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         releasing = rows.select("*")
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
     return checkpoint(releasing)
 
 
@@ -39,7 +32,8 @@ def whole_row() -> Column:
 def unpack(rows: DataFrame, *results: str) -> DataFrame:
     """The columns inside ``row`` and the named ``results``, which replace any of the same name."""
     merged = reduce(lambda row, name: row.withField(name, F.col(name)), results, F.col("row"))
-    return rows.select(merged.alias("row")).select("row.*")
+    # Selecting the fields instead would trip Spark 4.1, which misplaces them when it prunes through a generator.
+    return rows.select(F.inline(F.array(merged)))
 
 
 def document_key(*content: str) -> Column:
