@@ -72,8 +72,8 @@ class RepeatSearch:
         key = F.unhex(F.substring(F.sha2(utf8("text"), 256), 1, 32)).alias("key")
         first_doc = F.col("doc_id").cast("long").alias("first_doc")
         texts = docs.select(key, utf8("text").alias("data"), F.lit(1).cast("long").alias("copies"), first_doc)
-        spans = self._spans(texts, slack=2 * self.length // 3)
-        repeats = materialize(spans.groupBy("key").agg(F.collect_list(F.struct("start", "end", "first_doc")).alias("repeats")))
+        spans = self._spans(texts, slack=2 * self.length // 3).groupBy("key")
+        repeats = materialize(spans.agg(F.collect_list(F.struct("start", "end", "first_doc")).alias("repeats")))
         rows = docs.select(key, whole_row()).join(repeats, "key", "left")
         text = or_empty("row.text").alias("text")
         return rows.select("row", "row.doc_id", text, F.coalesce("repeats", F.array()).alias("repeats"))
@@ -151,12 +151,11 @@ def _fetch(variants: DataFrame, texts: DataFrame) -> DataFrame:
     carried = ["anchor", "copies", "first_doc", "crowded"]
     wanted = variants.groupBy("key").agg(F.collect_list(F.struct("digest", "offset", "size", *carried)).alias("wanted"))
 
-    def excerpt(data: Column, place: Column) -> Column:
-        piece = F.substring(data, place["offset"] + 1, place["size"])
-        return F.struct(place["digest"].alias("key"), piece.alias("data"), *(place[name].alias(name) for name in carried))
+    def excerpts(data: Column) -> Column:
+        return F.transform("wanted", lambda at: at.withField("data", F.substring(data, at["offset"] + 1, at["size"])))
 
     sources = texts.select("key", "data").dropDuplicates(["key"]).join(wanted, "key")
-    return sources.select(F.inline(let(F.col("data"), lambda data: F.transform("wanted", lambda at: excerpt(data, at)))))
+    return sources.select(F.inline(let(F.col("data"), excerpts))).selectExpr("digest AS key", "data", *carried)
 
 
 def _cut(
@@ -171,8 +170,8 @@ def _cut(
             continue
         text, first, last, anchor = _excerpt_ranges(units, length, slack, rolling_hash)
         start, end = units.byte_range(first, last)
-        values = memoryview(units.values)
-        digests = [xxhash.xxh3_128_digest(values[i : j + 1]) for i, j in zip(first.tolist(), last.tolist(), strict=True)]
+        values, ranges = memoryview(units.values), zip(first.tolist(), last.tolist(), strict=True)
+        digests = [xxhash.xxh3_128_digest(values[i : j + 1]) for i, j in ranges]
         columns = {name: block[name].take(text) for name in ("key", "copies", "first_doc")} | {
             "anchor": anchor.view(np.int64),
             "digest": pa.array(digests, pa.binary()),

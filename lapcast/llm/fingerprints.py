@@ -74,7 +74,8 @@ def _crowded_buckets(entries: DataFrame, max_bucket: int, radius: int) -> DataFr
     """The buckets that are too large, each with ``radius + 1`` masks of which near members agree in at least one."""
     varying = F.expr("bit_or(fingerprint) ^ bit_and(fingerprint)").alias("varying")
     sized = entries.groupBy(*_BUCKET).agg(F.count("*").alias("members"), varying)
-    bits = F.filter(bigint_array(bit_mask([bit]) for bit in range(BITS)), lambda bit: bit.bitwiseAND(F.col("varying")) != 0)
+    every_bit = bigint_array(bit_mask([bit]) for bit in range(BITS))
+    bits = F.filter(every_bit, lambda bit: bit.bitwiseAND(F.col("varying")) != 0)
 
     def with_block(block: Column) -> Column:
         dealt = F.filter(bits, lambda _, turn: turn % (radius + 1) == block)

@@ -146,10 +146,11 @@ def _examples(batches: Iterator[pa.RecordBatch], bucket_bits: int) -> Iterator[p
 def _bag_of_ngrams(text: str, bucket_bits: int) -> _Bag:
     """The n-grams within the lower-cased runs of letters, word edges included. Empty if there is no letter."""
     padded = f" {text.lower()}" + " " * _LONGEST_NGRAM
-    pieces = (padded[start : start + _CHUNK + _LONGEST_NGRAM - 1] for start in range(0, len(padded) - _LONGEST_NGRAM, _CHUNK))
     if len(padded) <= _CHUNK:
         buckets, counts = np.unique(_hash_ngrams(padded, bucket_bits), return_counts=True)
     else:
+        starts = range(0, len(padded) - _LONGEST_NGRAM, _CHUNK)
+        pieces = (padded[start : start + _CHUNK + _LONGEST_NGRAM - 1] for start in starts)
         totals = sum(np.bincount(_hash_ngrams(piece, bucket_bits), minlength=2**bucket_bits) for piece in pieces)
         buckets, counts = np.flatnonzero(totals), totals[totals > 0]
     return _Bag(buckets.astype(np.int32), counts.astype(np.float32))

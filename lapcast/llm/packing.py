@@ -80,7 +80,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
-    """A row per sequence of packed pieces: its ``ids`` padded to ``capacity``, ``n_tokens`` and where ``pieces`` lie."""
+    """A row per sequence: its ``ids`` padded to ``capacity``, its ``n_tokens``, and where its ``pieces`` lie."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "start", "ids")))
     sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), in_order.alias("pieces"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))

@@ -12,7 +12,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapcast.llm.arrays import RollingHash, binary_array, eight_bytes, flat_bytes, is_space, scramble, spread, word_bounds
+from lapcast.llm.arrays import (
+    RollingHash,
+    binary_array,
+    eight_bytes,
+    flat_bytes,
+    is_space,
+    scramble,
+    spread,
+    word_bounds,
+)
 from lapcast.llm.excerpts import SHARD_BYTES, RepeatSearch, Units, between_runs, covered, merge_spans, spans_table
 from lapcast.llm.frames import unpack
 from lapcast.llm.text import let, word_count

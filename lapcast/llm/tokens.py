@@ -47,7 +47,7 @@ def _require_word_boundaries(definition: dict) -> None:
         for token in definition["added_tokens"]
     )
     if not by_words or splitter["add_prefix_space"] or definition["normalizer"] or reaches_across:
-        raise ValueError("Only byte-level tokenizers that leave the text unchanged and split it by words are supported.")
+        raise ValueError("The tokenizer must be byte-level, leave the text unchanged and split it by words.")
 
 
 class _WordEncoder:

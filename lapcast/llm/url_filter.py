@@ -88,7 +88,9 @@ def _escape(text: Column, but: str = "") -> Column:
     return F.regexp_replace(text, rf"[\p{{Punct}}&&[^_{but}]]", r"\\$0")
 
 
-def _rules(table: DataFrame, name: Column, regex: Column, literal: Column, is_site: bool, strength: Column) -> DataFrame:
+def _rules(
+    table: DataFrame, name: Column, regex: Column, literal: Column, is_site: bool, strength: Column
+) -> DataFrame:
     """Rules that lack a part are left out. A token at the edge of ``literal`` or beside a wildcard may be partial."""
     whole_tokens = F.regexp_extract_all(literal, F.lit("(?<=[^a-z0-9*])[a-z0-9]+(?=[^a-z0-9*])"), 0)
     columns = {"name": name, "regex": regex, "tokens": whole_tokens, "is_site": F.lit(is_site), "strength": strength}

@@ -3,11 +3,12 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import settings
+from lapcast.runtime import session_settings
 
 
 @pytest.fixture(autouse=True)
 def few_partitions(spark: SparkSession) -> Iterator[None]:
     """Keep even the smallest table on several partitions, where mistakes at their edges show."""
-    with settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    three = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, three):
         yield

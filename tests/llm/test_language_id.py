@@ -29,7 +29,8 @@ def test_odd_rows(spark, model):
     docs = documents(spark, [*odd_rows(), (1, "12 + 34 = 46 😀")])
     found = identify_language(docs, model)
     assert passes_columns_through(found, docs)
-    expected = [(n, "und", False) for n in (1, 900, 901, 902)] + [(n, "north", True) for n in (903, None, None, *[906] * 3)]
+    expected = [(n, "und", False) for n in (1, 900, 901, 902)]
+    expected += [(n, "north", True) for n in (903, None, None, 906, 906, 906)]
     assert_rows(found.select("doc_id", "lang_pred", "accepted"), expected)
 
 

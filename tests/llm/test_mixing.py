@@ -17,7 +17,7 @@ def reshared_targets(sizes: dict, weights: dict, total: float, max_repeats: int)
     while True:
         rest = {source: weight for source, weight in weights.items() if source not in full}
         shares = {source: (total - sum(full.values())) * weight / sum(rest.values()) for source, weight in rest.items()}
-        over = {source: max_repeats * sizes[source] for source in shares if shares[source] > max_repeats * sizes[source]}
+        over = {name: max_repeats * sizes[name] for name in shares if shares[name] > max_repeats * sizes[name]}
         if not over:
             return full | shares
         full |= over
@@ -48,7 +48,8 @@ def test_rows_are_emitted_as_planned_whatever_the_partitioning(spark, as_if_larg
     mixed = mixture.apply(docs.repartition(5))
     assert mixed.columns == docs.columns
     assert Counter((row.doc_id, row.source) for row in mixed.collect()) == planned
-    assert {(source, copies) for (_, source), copies in planned.items() if source in ("Books", "code")} == {("Books", 4), ("code", 0)}
+    extremes = {(source, copies) for (_, source), copies in planned.items() if source in ("Books", "code")}
+    assert extremes == {("Books", 4), ("code", 0)}
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -27,7 +27,8 @@ def references(spark):
 
 def test_references_are_not_swayed_by_junk(references):
     found = {row.lang: row for row in references.by_language.collect()}
-    assert {lang: set(row.common_words) for lang, row in found.items()} == {k: set(SYLLABLES[k]) for k in ("north", "south")}
+    assert set(found) == {"north", "south"}
+    assert all(set(row.common_words) == set(SYLLABLES[lang]) for lang, row in found.items())
     assert found["north"].word_shares[-1] == pytest.approx(2 / 3, abs=0.07)
 
 
@@ -35,7 +36,7 @@ def test_junk_goes_and_clean_documents_stay(spark, references):
     unlabelled = [(200, text(200, 90), None), (201, text(201, 90, "east"), "east"), (202, JUNK[0][1], None)]
     judged = judge_quality(documents(spark, CLEAN + JUNK + unlabelled), references)
     rejected = judged.where("NOT kept").select("doc_id", "base_failed")
-    assert_rows(rejected, [(100, False), (101, False), (102, False), (103, False), (104, True), (105, True), (202, False)])
+    assert_rows(rejected, [(n, False) for n in (100, 101, 102, 103, 202)] + [(104, True), (105, True)])
     assert "Python" not in executed_plan(rejected)
 
 

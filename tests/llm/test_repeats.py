@@ -68,7 +68,8 @@ def test_repeated_passages_equal_brute_force(spark, length, shard_bytes):
     rows = patchwork(80, length) + odd_rows() + [(999, " ".join(prose(903, 70_000)[65_000:]))]
     docs = documents(spark, rows)
     cut = remove_repeated_passages(docs, length, shard_bytes)
-    sizes, expected = [len(brute_force.words(row[1])) for row in rows], brute_force.without_earlier_passages(rows, length)
+    sizes = [len(brute_force.words(row[1])) for row in rows]
+    expected = brute_force.without_earlier_passages(rows, length)
     assert passes_columns_through(cut, docs)
     assert_rows(
         cut.select("doc_id", "n_words", "n_removed", words("kept_text")),

@@ -53,7 +53,8 @@ def test_exceptions_and_patterns_without_a_whole_token(spark, as_if_large):
 
 
 def test_only_rules_filed_under_a_token_of_the_url_are_tried(spark):
-    rules = pattern_rules(table(spark, "action string, pattern string", [(BLOCK, f"/catalogue/p{n}/") for n in range(500)]))
+    patterns = [(BLOCK, f"/catalogue/p{n}/") for n in range(500)]
+    rules = pattern_rules(table(spark, "action string, pattern string", patterns))
     addresses = table(spark, "address string", [(f"a.net/catalogue/p{n}/",) for n in range(498, 600)])
     tried = candidate_rules(addresses, rules).select("address", "token")
     assert_rows(tried, [("a.net/catalogue/p498/", "p498"), ("a.net/catalogue/p499/", "p499")])
