@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapcast.llm.arrays import RollingHash, blocks, changes, flat_bytes, spread
-from lapcast.llm.frames import materialize, whole_row
-from lapcast.llm.text import let, or_empty, utf8
+from lapcast.llm.frames import carry, materialize, original
+from lapcast.llm.text import let, utf8
 from lapcast.operators.skew import lookup
 
 # About this much text is searched at a time, which keeps a shard's index in the processor's cache.
@@ -62,7 +62,7 @@ class RepeatSearch:
     shard_bytes: int = SHARD_BYTES
 
     def locate(self, docs: DataFrame) -> DataFrame:
-        """Each row of ``docs`` as ``row``, ``doc_id``, ``text`` and its ``repeats``.
+        """Each row of ``docs``, carried beside its ``doc_id``, its ``text`` and its ``repeats``.
 
         These are the spans of units, from ``start`` to before ``end``, that repeated windows cover, each with the
         smallest id of a document that has them.
@@ -74,9 +74,8 @@ class RepeatSearch:
         texts = docs.select(key, utf8("text").alias("data"), F.lit(1).cast("long").alias("copies"), first_doc)
         spans = self._spans(texts, slack=2 * self.length // 3).groupBy("key")
         repeats = materialize(spans.agg(F.collect_list(F.struct("start", "end", "first_doc")).alias("repeats")))
-        rows = docs.select(key, whole_row()).join(repeats, "key", "left")
-        text = or_empty("row.text").alias("text")
-        return rows.select("row", "row.doc_id", text, F.coalesce("repeats", F.array()).alias("repeats"))
+        rows = carry(docs, key).join(repeats, "key", "left").withColumn("repeats", F.coalesce("repeats", F.array()))
+        return rows.withColumns({name: original(rows, name) for name in ("doc_id", "text")})
 
     def _spans(self, texts: DataFrame, slack: int) -> DataFrame:
         """The repeated spans of ``texts``, found through anchors that are ``slack`` units shorter than a window."""

@@ -1,12 +1,13 @@
 """Steps that many operators share: keeping intermediate tables, and carrying the caller's columns along."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapcast.functions.names import quoted
 from lapcast.runtime import checkpoint, session_settings
 
+_CARRIED = "carried "
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` and have Spark release the shuffles behind them, which nothing can read again.
@@ -24,16 +25,29 @@ def computed_once(**columns: Column) -> Column:
     return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
 
 
-def whole_row() -> Column:
-    """All of the caller's columns as the struct ``row``, where their names can't clash with working columns."""
-    return F.struct("*").alias("row")
+def carry(docs: DataFrame, *working: Column | str) -> DataFrame:
+    """The ``working`` columns, beside all of the caller's own under names that can't clash with anything."""
+    both, own = docs.select("*", *working), docs.columns
+    return both.toDF(*(f"{_CARRIED}{place} {name}" for place, name in enumerate(own)), *both.columns[len(own) :])
+
+
+def carried(rows: DataFrame) -> list[str]:
+    return [quoted(name) for name in rows.columns if name.startswith(_CARRIED)]
+
+
+def original(rows: DataFrame, name: str) -> Column:
+    """One carried column. Taking it only after a shuffle saves moving it twice."""
+    return next(F.col(private) for private in carried(rows) if private.split(" ", 2)[2].lower() == f"{name}`")
 
 
 def unpack(rows: DataFrame, *results: str) -> DataFrame:
-    """The columns inside ``row`` and the named ``results``, which replace any of the same name."""
-    merged = reduce(lambda row, name: row.withField(name, F.col(name)), results, F.col("row"))
-    # Selecting the fields instead would trip Spark 4.1, which misplaces them when it prunes through a generator.
-    return rows.select(F.inline(F.array(merged)))
+    """The carried columns under their own names, and the ``results``, which replace any of the same name."""
+    own = [name.split(" ", 2)[2] for name in rows.columns if name.startswith(_CARRIED)]
+    columns = [
+        name.lower() if name.lower() in results else F.col(private).alias(name)
+        for name, private in zip(own, carried(rows), strict=True)
+    ]
+    return rows.select(*columns, *(name for name in results if name not in map(str.lower, own)))
 
 
 def document_key(*content: str) -> Column:
@@ -43,5 +57,5 @@ def document_key(*content: str) -> Column:
 
 
 def fetch_rows(plan: DataFrame, docs: DataFrame, key: Column) -> DataFrame:
-    """Give each line of a ``plan``, made without the texts, the ``row`` of ``docs`` that has its ``key``."""
-    return docs.select(key, whole_row()).dropDuplicates(["key"]).join(plan, "key")
+    """Give each line of a ``plan``, made without the texts, the carried row of ``docs`` that has its ``key``."""
+    return carry(docs, key).dropDuplicates(["key"]).join(plan, "key")

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapcast.llm.frames import unpack, whole_row
+from lapcast.llm.frames import carry, unpack
 from lapcast.operators.skew import join_side
 
 UNDETERMINED = "und"
@@ -109,7 +109,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         guesses = [model.predict(text.as_py()) for text in texts]
         return pa.array(guesses, pa.struct([("lang_pred", pa.string()), ("score", pa.float64())]))
 
-    guessed = docs.select(whole_row(), predict("text").alias("guess")).select("row", "guess.*")
+    guessed = carry(docs, predict("text").alias("guess")).select("*", "guess.*")
     return unpack(guessed.withColumn("accepted", F.col("score") >= model.min_score), "lang_pred", "score", "accepted")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lapcast.llm.frames import materialize, unpack, whole_row
+from lapcast.llm.frames import carry, materialize, unpack
 from lapcast.llm.tokens import ID_TYPE
 from lapcast.operators.skew import Groups
 from lapcast.runtime import summary_table
@@ -53,14 +53,14 @@ def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[Pat
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add a ``sequence_id`` and an ``offset`` to pieces with a ``doc_id``, a ``start`` and a ``length``.
+    """Add a ``sequence_id`` and an ``offset`` to pieces with a ``doc_id`` and a ``length``.
 
     Sequences are numbered from 0, hold at most ``capacity`` tokens and have no gaps. Pieces that tie on their length
-    are ranked by a hash of id and start, either of which may be null. Each of several repeated rows gets a place of
+    are ranked by a hash of their row, in which anything may be null. Each of several repeated rows gets a place of
     its own. Columns named like the results are replaced, and an empty table stays empty. A length that is null or
     outside 1 to ``capacity`` raises ``ValueError``; ``tokenize_into_pieces`` makes none.
     """
-    rows = materialize(pieces.select(whole_row(), "length"))
+    rows = materialize(carry(pieces, "length", "doc_id", F.xxhash64(F.to_json(F.struct("*"))).alias("draw")))
     usable = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(rows.groupBy(usable).count().collect())
     if None in histogram:
@@ -69,8 +69,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     # Each length adds at most three patterns, and a pattern has fewer than sqrt(2 * capacity) different lengths.
     places = _places(shortest_pack_first(histogram, capacity))
     places = F.broadcast(summary_table(pieces.sparkSession, places, StructType.fromDDL(_PLACES)))
-    order = [F.xxhash64("row.doc_id", "row.start"), F.xxhash64(F.to_json("row"))]
-    ranked = Groups.few(rows, ["length"]).row_number("rank", order).rows()
+    ranked = Groups.few(rows, ["length"]).row_number("rank", ["draw", "doc_id"]).rows()
     placed = ranked.join(places, "length").where("first_rank <= rank AND rank < end_rank")
     results = {
         "sequence_id": F.expr("first_sequence + (rank - first_rank) % sequences"),

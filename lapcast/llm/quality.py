@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapcast.llm.frames import computed_once, materialize, unpack, whole_row
+from lapcast.llm.frames import carried, carry, computed_once, materialize, unpack
 from lapcast.llm.text import let, or_empty, word_count, words
 from lapcast.operators.skew import join_side
 
@@ -87,7 +87,7 @@ def judge_quality(docs: DataFrame, references: LanguageReferences, rules: Qualit
     table stays empty.
     """
     text, text_words = F.col("text"), F.col("words")
-    rows = docs.select(whole_row(), "lang", or_empty("text").alias("text")).join(references.by_language, "lang", "left")
+    rows = carry(docs, "lang", or_empty("text").alias("text")).join(references.by_language, "lang", "left")
     rows = rows.select("*", computed_once(words=words(text), classes=_class_counts(text), size=F.length(text)))
     rows = rows.withColumn("windows", _hashed_windows(text_words))
 
@@ -106,7 +106,7 @@ def judge_quality(docs: DataFrame, references: LanguageReferences, rules: Qualit
         class_distance=F.when(F.col("size") >= rules.min_histogram_chars, class_distance),
         word_distance=F.when(F.size(text_words) >= rules.min_histogram_words, word_distance),
     )
-    measured = rows.select("row", "size", F.size("word_shares").alias("word_bins"), measures)
+    measured = rows.select(*carried(rows), "size", F.size("word_shares").alias("word_bins"), measures)
 
     n_words = F.col("n_words")
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)

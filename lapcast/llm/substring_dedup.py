@@ -53,9 +53,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, shard_bytes: int
     results = {
         "n_words": word_count("text"),
         "n_removed": covered(spans),
-        "kept_text": F.when(F.size(spans) > 0, shortened).otherwise(F.col("row.text")),
+        "kept_text": F.when(F.size(spans) > 0, shortened).otherwise(F.col("text")),
     }
-    merged = located.select("row", "text", merge_spans(seen_earlier).alias("removed_spans"))
+    merged = located.withColumn("removed_spans", merge_spans(seen_earlier))
     return unpack(merged.withColumns(results), "n_words", "n_removed", "removed_spans", "kept_text")
 
 

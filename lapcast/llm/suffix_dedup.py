@@ -32,11 +32,11 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, shard_bytes: int =
         return F.array_join(pieces.cast("array<string>"), "").cast("binary")
 
     results = {
-        "n_bytes": F.octet_length("text").cast("bigint"),
+        "n_bytes": F.length(utf8("text")).cast("bigint"),
         "n_removed": covered(spans),
         "kept_bytes": let(utf8("text"), remainder),
     }
-    merged = located.select("row", "text", merge_spans(F.col("repeats")).alias("removed_spans"))
+    merged = located.withColumn("removed_spans", merge_spans(F.col("repeats")))
     return unpack(merged.withColumns(results), "n_bytes", "n_removed", "removed_spans", "kept_bytes")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapcast.functions.numbers import or_zero
-from lapcast.llm.frames import materialize, unpack, whole_row
+from lapcast.llm.frames import carry, materialize, unpack
 from lapcast.llm.text import ascii_lower, or_empty
 from lapcast.operators.skew import join_side, lookup
 
@@ -58,7 +58,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Dat
     Columns named like the results are replaced, and an empty table stays empty.
     """
     host, path, rest = (F.regexp_extract(or_empty("url"), _URL, part) for part in (1, 2, 3))
-    parsed = pages.select(whole_row(), ascii_lower(host).alias("host"), path.alias("path"), rest.alias("rest"))
+    parsed = carry(pages, ascii_lower(host).alias("host"), path.alias("path"), rest.alias("rest"))
     parsed = parsed.withColumn("address", F.concat("host", "path", "rest"))
 
     fitting = candidate_rules(parsed.select("address"), rules).where(F.regexp_instr("address", F.col("regex")) > 0)
