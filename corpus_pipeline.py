@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapcast.llm import recipe
-from lapcast.llm.frames import unpack, whole_row
+from lapcast.llm.frames import carry, original, unpack
 from lapcast.llm.near_dedup import drop_near_duplicates
 from lapcast.llm.quality import fit_references, judge_quality
 from lapcast.llm.substring_dedup import remove_repeated_passages
@@ -17,7 +17,7 @@ from lapcast.runtime import scratch_folder
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, null and empty texts among it. Repeated rows stay or go together."""
-    judged = judge_quality(docs.select("text", "lang", whole_row()), fit_references(docs))
+    judged = judge_quality(carry(docs, "text", "lang"), fit_references(docs))
     return unpack(judged.where("kept"))
 
 
@@ -35,11 +35,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     ``n_chars``, if there is such a column, follows the new text. All other rows pass unchanged: also null and empty
     texts, rows without an id, and rows that share passages only under the same id.
     """
-    cut = remove_repeated_passages(docs.select("doc_id", "text", whole_row()), recipe.PASSAGE_WORDS)
+    cut = remove_repeated_passages(carry(docs, "doc_id", "text"), recipe.PASSAGE_WORDS)
     changed = {"text": F.col("kept_text")}
     if "n_chars" in docs.columns:
         length = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
-        changed["n_chars"] = F.when(F.col("n_removed") > 0, length).otherwise(F.col("row.n_chars"))
+        changed["n_chars"] = F.when(F.col("n_removed") > 0, length).otherwise(original(cut, "n_chars"))
     return unpack(cut.where("n_removed = 0 OR n_removed < n_words").withColumns(changed), *changed)
 
 
