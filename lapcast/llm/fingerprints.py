@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapcast.llm.frames import materialize
-from lapcast.llm.simhash import BITS, bit_distance, bit_mask, bigint_array, simhash
+from lapcast.llm.simhash import BITS, bigint_array, bit_distance, bit_mask, distinct_fingerprints, simhash
 from lapcast.operators.skew import join_side
 
 _BUCKET = ["mask", "bucket"]
@@ -46,7 +46,7 @@ def near_fingerprints(
         raise ValueError("Every block needs a bit, and a bucket needs room for 2 ** radius members.")
     blocks = [range(first, BITS, radius + key_blocks) for first in range(radius + key_blocks)]
     masks = bigint_array(bit_mask(chain(*chosen)) for chosen in combinations(blocks, key_blocks))
-    entries = _enter(materialize(fingerprints.select("fingerprint").dropna().distinct()), masks)
+    entries = _enter(distinct_fingerprints(fingerprints), masks)
 
     comparable = []
     while not (crowded := _crowded_buckets(entries, max_bucket, radius)).isEmpty():

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lapcast.llm.arrays import changes
 from lapcast.llm.components import component_roots
 from lapcast.llm.frames import document_key, fetch_rows, materialize, unpack
-from lapcast.llm.simhash import BITS, bit_mask, bigint_array, simhash
+from lapcast.llm.simhash import BITS, bigint_array, bit_mask, distinct_fingerprints, simhash
 from lapcast.operators.skew import join_side, lookup
 
 # The most variants that a task sorts at a time.
@@ -56,7 +56,7 @@ def ball_links(fingerprints: DataFrame, radius: int, max_cell_variants: int = MA
     if not 0 <= radius <= BITS:
         raise ValueError(f"The radius must lie between 0 and {BITS} bits.")
     half = (radius + 1) // 2
-    distinct = materialize(fingerprints.select("fingerprint").dropna().distinct())
+    distinct = distinct_fingerprints(fingerprints)
     # Cells start out at most a quarter full on average, so that only real crowds are divided.
     depth = min((4 * distinct.count() * _ball_size(BITS, half) // max_cell_variants).bit_length(), BITS)
     bundles = _divide(distinct.withColumn("variant", F.col("fingerprint")), range(depth), half)

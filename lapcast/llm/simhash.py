@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapcast.llm.frames import computed_once, document_key
+from lapcast.llm.frames import computed_once, document_key, materialize
 from lapcast.llm.text import ascii_lower, words
 
 BITS = 64
@@ -38,6 +38,13 @@ def simhash(docs: DataFrame, shingle: int, weight: Callable[[Column], Column]) -
     return tally.select(F.struct(*key).alias("key"), F.expr(winners).alias("fingerprint"))
 
 
+def distinct_fingerprints(fingerprints: DataFrame) -> DataFrame:
+    """Each non-null ``fingerprint`` once. They are about to be multiplied, so their small partitions stay apart."""
+    partitions = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = fingerprints.select("fingerprint").dropna().distinct()
+    return materialize(distinct.repartition(partitions, "fingerprint"))
+
+
 def bit_distance(left: Column, right: Column) -> Column:
     return F.bit_count(left.bitwiseXOR(right))
 
