@@ -4,11 +4,13 @@ Their number grows with the data, so the feature table holds none. Models work f
 that are true on a row; only ``with_indicator_columns`` spreads them into columns, for tools that want them so.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapcast.functions.names import quoted
-from lapcast.operators.skew import Groups, most_common
+from lapcast.operators.skew import Groups, column_names
 from lapcast.runtime import summary_table
 from lapcast.schemas import INT, STRING, schema_of
 
@@ -16,8 +18,6 @@ from lapcast.schemas import INT, STRING, schema_of
 PREFIXES = {"eventname": "event_", "teamid": "team_"}
 TRUE_INDICATORS = [f"{source}_indicator" for source in PREFIXES]
 
-MAX_INDICATOR_COLUMNS = 4096
-
 
 def with_true_indicators(features: DataFrame) -> DataFrame:
     """Add ``TRUE_INDICATORS``: the name of the row's event indicator and that of its team's, null without a team."""
@@ -54,14 +54,15 @@ def indicator_vocabulary(features: DataFrame) -> DataFrame:
     return numbered.select("indicator", "source_column", "ordinal", "true_rows")
 
 
-def with_indicator_columns(features: DataFrame, max_columns: int = MAX_INDICATOR_COLUMNS) -> DataFrame:
-    """Add one named boolean column per indicator, in name order. ``features`` is read twice.
+def with_indicator_columns(features: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+    """Add a boolean column for each of the indicators ``names``; by default for every one, in name order.
 
-    A schema can't grow without bound. With more than ``max_columns`` indicators, the most used get the columns and
-    an array ``other_indicators`` names each row's remaining true ones, so no level is lost.
+    The default reads ``features`` twice, and raises ``ValueError`` if there are more indicators than a schema can hold.
     """
-    most_used = most_common(indicator_usage(features), "indicator", "true_rows", max_columns + 1)
-    names = sorted(most_used[:max_columns])
+    if names is None:
+        names = column_names(indicator_usage(features).select("indicator"), instead="with_true_indicators")
+    if unknown := [name for name in names if not indicator_source(name)]:
+        raise ValueError(f"Not the names of indicators: {unknown}")
     positions = summary_table(features.sparkSession, enumerate(names), schema_of(position=INT, indicator=STRING))
 
     # A row looks up its two column positions once, so that each of the many columns is one integer comparison.
@@ -70,7 +71,4 @@ def with_indicator_columns(features: DataFrame, max_columns: int = MAX_INDICATOR
         own = positions.toDF(f"{source}_position", f"{source}_indicator")
         rows = rows.join(F.broadcast(own), f"{source}_indicator", "left")
     columns = {name: f"{indicator_source(name)}_position <=> {position}" for position, name in enumerate(names)}
-    if len(most_used) > max_columns:
-        unplaced = ", ".join(f"IF({source}_position IS NULL, {source}_indicator, NULL)" for source in PREFIXES)
-        columns["other_indicators"] = f"array_compact(array({unplaced}))"
     return rows.selectExpr(*map(quoted, features.columns), *columns.values()).toDF(*features.columns, *columns)

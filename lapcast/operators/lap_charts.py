@@ -58,7 +58,7 @@ def stint_pace(laps: DataFrame) -> DataFrame:
     race_laps = _race_laps(laps).select(*ENTRANT_KEY, "lapnumber", "laptime", "pitouttime", "pitintime")
     exits = F.col("pitouttime").isNotNull().cast("int")
     in_order = (
-        Groups.of_distinct(race_laps, ENTRANT_KEY)
+        Groups.bounded(race_laps.repartition(*ENTRANT_KEY).distinct(), ENTRANT_KEY)
         .preceding(
             ["lapnumber"],
             earlier_exits=Running.sum(exits),
@@ -104,7 +104,7 @@ def race_running_order(laps: DataFrame) -> DataFrame:
         .rows()
     )
     return (
-        Groups.of(ranked, ENTRANT_KEY, sized_by=crossings)
+        Groups.bounded(ranked, ENTRANT_KEY)
         .preceding(["lapnumber"], previous=_latest_lap("position"))
         .rows()
         .select(

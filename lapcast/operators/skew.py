@@ -30,8 +30,8 @@ MAX_BROADCAST_BYTES = "spark.lapcast.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 32 * 2**20
 # Sketches and matrices of a few keys are merged by a few tasks, so no more than this many tasks should make them.
 MAX_PARTIAL_SUMMARIES = 4096
-# Each task of a top-n sends its own n rows to be collected.
-MAX_PARTIAL_TOP_LISTS = 256
+# Spark can no longer plan a table with many more columns than this.
+MAX_COLUMNS = 50_000
 
 Order = Sequence[Column | str]
 
@@ -63,10 +63,15 @@ def join_side(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if size <= limit else table
 
 
-def most_common(counts: DataFrame, name: str, count: str, n: int) -> list:
-    """The ``n`` values of ``name`` with the highest ``count``, highest first; ties go to the smaller value."""
-    top = counts.select(name, count).coalesce(MAX_PARTIAL_TOP_LISTS).orderBy(F.desc(count), name).take(n)
-    return [row[name] for row in top]
+def column_names(names: DataFrame, instead: str) -> list[str]:
+    """All distinct values of a one-column table, sorted, to make columns of.
+
+    They are counted before they are collected. Too many for a schema are an error that points to ``instead``.
+    """
+    names = checkpoint(names.distinct())
+    if (count := names.count()) > MAX_COLUMNS:
+        raise ValueError(f"{count} columns are more than a table can have. Ask for fewer, or use {instead}.")
+    return sorted(name for (name,) in names.collect())
 
 
 class Running(NamedTuple):
@@ -116,6 +121,11 @@ class Groups:
         groups = cls(keys, *_split_by_size(rows, keys, rows))
         return groups._each(lambda part: part.repartition(*keys).distinct(), lambda part: checkpoint(part.distinct()))
 
+    @classmethod
+    def bounded(cls, rows: DataFrame, keys: Sequence[str]) -> "Groups":
+        """Groups that can't grow with the data, such as one driver's laps in one race, and so need no measuring."""
+        return cls(keys, rows, None)
+
     @classmethod
     def few(cls, rows: DataFrame, keys: Sequence[str] = ()) -> "Groups":
         """Groups that all grow with the data, such as seasons. Without ``keys``, the whole table is one group."""

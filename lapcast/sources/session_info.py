@@ -6,7 +6,7 @@ rewrite numbers and hide repeated keys, so each payload is walked in Python, in
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 
 import pyarrow as pa
@@ -15,11 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from lapcast.functions.names import stored_name
-from lapcast.operators.skew import most_common
+from lapcast.operators.skew import column_names
 from lapcast.schemas import SESSION_KEY, STRING, schema_of
 
-MAX_LEAF_COLUMNS = 1000
-
 _RECORD = schema_of(leaves=MapType(STRING, STRING), problem=STRING)
 _ARROW_RECORD = pa.struct([("leaves", pa.map_(pa.string(), pa.string())), ("problem", pa.string())])
 _LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
@@ -93,17 +91,16 @@ def session_leaves(records: DataFrame) -> DataFrame:
     return records.select(*SESSION_KEY, F.explode("leaves").alias("column_name", "leaf_value"))
 
 
-def with_leaf_columns(records: DataFrame, max_columns: int = MAX_LEAF_COLUMNS) -> DataFrame:
-    """One row per record that has leaves, with a column per leaf name. ``records`` is read twice.
+def with_leaf_columns(records: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+    """One row per record that has leaves, with a column for each of the leaves ``names``; by default for every one.
 
-    The ``max_columns`` most common names get a column. Any others, and names that can't be a further column of the
-    table, stay in the map ``other_leaves``.
+    A leaf without a name, or named like a key column, gets the prefix ``leaf:``. The default reads ``records`` twice,
+    and raises ``ValueError`` if there are more leaves than a schema can hold.
     """
-    unusable = ["", *SESSION_KEY, "other_leaves"]
-    counts = session_leaves(records).where(~F.col("column_name").isin(unusable)).groupBy("column_name").count()
-    names = sorted(most_common(counts, "column_name", "count", max_columns))
-    others = F.map_filter("leaves", lambda name, _: ~name.isin(names)).alias("other_leaves")
-    return flat_records(records).select(*SESSION_KEY, *(F.col("leaves")[name].alias(name) for name in names), others)
+    if names is None:
+        names = column_names(session_leaves(records).select("column_name"), instead="session_leaves")
+    leaves = (F.col("leaves")[name].alias(f"leaf:{name}" if name in ("", *SESSION_KEY) else name) for name in names)
+    return flat_records(records).select(*SESSION_KEY, *leaves)
 
 
 def rejected_payloads(records: DataFrame) -> DataFrame:

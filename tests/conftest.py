@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapcast.operators.skew import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from lapcast.queries.snapshot import Snapshot
-from lapcast.runtime import CHECKPOINT_DIR, build_session, checkpoint
+from lapcast.runtime import CHECKPOINT_DIR, build_session, checkpoint, session_settings
 from lapcast.sources.lake import Lake
 from tests.made_up import planted_features, write_messy_championship
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -35,7 +34,7 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
         "spark.sql.session.timeZone": "America/New_York",
     }
-    with settings(spark, large):
+    with session_settings(spark, large):
         yield
 
 

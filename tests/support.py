@@ -3,8 +3,8 @@
 import io
 import math
 import os
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -42,6 +42,8 @@ def executed_plan(rows: DataFrame) -> str:
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample data sets sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
@@ -85,15 +87,3 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
     found, wanted = actual.toArrow(), run_sql(sql, folder)
     assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in wanted.schema]
     assert_rows(found, tuples(wanted), tolerance=1e-8)
-
-
-@contextmanager
-def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in changed}
-    try:
-        for key, value in changed.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

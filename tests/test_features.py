@@ -65,11 +65,20 @@ def test_indicators_become_named_columns(spark):
     assert_rows(wide, [(*entry, *row) for entry, row in zip(ENTRIES, flags, strict=True)])
 
 
-def test_indicators_beyond_the_column_limit_are_kept_by_name(spark):
-    wide = with_indicator_columns(table(spark, "eventname string, teamid string", ENTRIES), max_columns=2)
-    assert wide.columns[2:] == ["event_st. vale `gp`", "team_red", "other_indicators"]
-    flags = [(True, True, [])] * 2 + [(True, False, []), (False, False, ["event_ring", "team_o'blue"])]
-    assert_rows(wide, [(*entry, *row) for entry, row in zip(ENTRIES, flags, strict=True)])
+def test_thousands_of_indicators_all_get_a_column(spark):
+    entries = table(spark, "eventname string, teamid string", [(f"e{n:04d}", None) for n in range(4200)])
+    wide = with_indicator_columns(entries)
+    assert wide.columns[2:] == [f"event_e{n:04d}" for n in range(4200)]
+    assert_rows(wide.where("event_e4199").select("eventname"), [("e4199",)])
+
+
+def test_too_many_indicators_are_an_error_unless_the_wanted_ones_are_named(spark, monkeypatch):
+    entries = table(spark, "eventname string, teamid string", ENTRIES)
+    monkeypatch.setattr("lapcast.operators.skew.MAX_COLUMNS", 3)
+    with pytest.raises(ValueError, match="4 columns"):
+        with_indicator_columns(entries)
+    wide = with_indicator_columns(entries, ["team_red", "team_green"]).drop("eventname", "teamid")
+    assert_rows(wide, [(True, False)] * 2 + [(False, False)] * 2)
 
 
 def test_a_column_exactly_at_the_threshold_is_kept(spark):
