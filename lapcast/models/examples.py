@@ -60,11 +60,21 @@ class Race:
 
     def is_known(self) -> Column:
         """Whether the row is dated on or before the race's day."""
-        return F.col("eventdate") <= F.lit(self.eventdate and self.eventdate.isoformat()).cast("timestamp_ntz")
+        return F.col("eventdate") <= self._day()
 
     def is_history(self) -> Column:
         return self.is_known() & ~self.is_predicted()
 
+    def _day(self) -> Column:
+        return F.lit(self.eventdate and self.eventdate.isoformat()).cast("timestamp_ntz")
+
+
+class RaceDay(Race):
+    """All races of one day, to be predicted together from the days before it."""
+
+    def is_predicted(self) -> Column:
+        return F.col("eventdate") == self._day()
+
 
 def find_race(features: DataFrame, name: str | None = None, season: int | None = None) -> Race:
     """The dated race of that name and season, which must exist; unless both are given, the latest race.

@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,26 @@ def variant_name(learner: str, feature_set: str, selected: bool = False) -> str:
     return f"{learner} ({'KBest' if selected else 'Raw'}) - {feature_set}"
 
 
+class Scores(NamedTuple):
+    rows: int = 0
+    mae: float | None = None
+    rmse: float | None = None
+    r2: float | None = None
+
+
+def score_models(models: Sequence[Model], examples: DataFrame) -> list[Scores]:
+    """How well each model predicts the ``examples`` whose outcome is known. All are scored in one pass."""
+    examples = examples.where(F.col("target").isNotNull())
+    for index, model in enumerate(models):
+        examples = model.predict(examples).withColumnRenamed("predicted", f"predicted_{index}")
+    each = F.posexplode(F.array(*(f"predicted_{index}" for index in range(len(models))))).alias("model", "predicted")
+    rmse = F.expr("sqrt(avg(pow(target - predicted, 2)))")
+    by_model = examples.select("target", each).groupBy("model")
+    scored = by_model.agg(F.count("*"), mean_absolute_error(), rmse, r_squared())
+    found = {index: Scores(*scores) for index, *scores in scored.collect()}
+    return [found.get(index, Scores()) for index in range(len(models))]
+
+
 @dataclass(frozen=True)
 class Variant:
     """One learner fitted on one feature set, with its holdout scores."""
@@ -95,9 +116,9 @@ class Leaderboard:
 
     def top_features(self, top_n: int = 10) -> DataFrame:
         """Each variant's ``top_n`` features by signed importance, so a large negative coefficient comes last."""
-        rows = []
-        for variant in self.variants:
-            importances = dict(zip(variant.model.features, variant.model.importances, strict=True))
+        rows, weights = [], concurrently(self.spark, lambda variant: variant.model.importances, self.variants)
+        for variant, values in zip(self.variants, weights, strict=True):
+            importances = dict(zip(variant.model.features, values, strict=True))
             ranked = best_first(importances)[:top_n]
             rows += [(variant.name, name, importances[name], rank) for rank, name in enumerate(ranked, 1)]
         schema = schema_of(model_variant=STRING, feature=STRING, importance=DOUBLE, importance_rank=INT)
@@ -141,16 +162,16 @@ class Study:
         sets = sets or feature_sets()
         choose = self._chooser([features for features in sets.values() if isinstance(features, KBest)])
 
-        def train(pair: tuple[str, str]) -> Variant:
-            name, feature_set = pair
-            learner, features = learners[name], sets[feature_set]
-            selected = isinstance(features, KBest)
-            model = self.fit(learner, choose(learner, features.sizes) if selected else features)
-            holdout = model.predict(self.examples.where(F.col("role") == "holdout"))
-            scores = holdout.agg(mean_absolute_error(), r_squared()).first()
-            return Variant(variant_name(name, feature_set, selected), feature_set, model, *scores)
+        def train(pair: tuple[str, str]) -> Model:
+            learner, features = learners[pair[0]], sets[pair[1]]
+            return self.fit(learner, choose(learner, features.sizes) if isinstance(features, KBest) else features)
 
-        variants = {variant.name: variant for variant in concurrently(self.spark, train, product(learners, sets))}
+        pairs, variants = list(product(learners, sets)), {}
+        models = concurrently(self.spark, train, pairs)
+        holdout = score_models(models, self.examples.where(F.col("role") == "holdout"))
+        for (learner, feature_set), model, scores in zip(pairs, models, holdout, strict=True):
+            name = variant_name(learner, feature_set, selected=isinstance(sets[feature_set], KBest))
+            variants[name] = Variant(name, feature_set, model, scores.mae, scores.r2)
         order = best_first({name: variant.r2 for name, variant in variants.items()})
         return Leaderboard(self.spark, [variants[name] for name in order])
 

@@ -22,14 +22,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapcast.functions.numbers import significant_digits
 from lapcast.models.examples import input_array, random_draw
 from lapcast.models.learner import Trial, features_of
 from lapcast.models.summaries import Keyed, matrix, summarise
 from lapcast.runtime import checkpoint
 
 BINS = 32
-# Candidate thresholds are quantiles of about this many pseudo-random rows; every row counts in choosing among them.
-THRESHOLD_ROWS = 10_000
+# Candidate thresholds are exact quantiles over all rows of values rounded to this many digits. Rounding bounds the
+# counts that are kept, and unlike a sketch they come out the same however the rows are laid out.
+THRESHOLD_DIGITS = 4
 # A task holds no more histograms than this at a time. A level with more takes several passes.
 HISTOGRAM_BYTES_PER_PASS = 256 * 2**20
 
@@ -108,7 +110,7 @@ def squared_errors(examples: DataFrame, trials: Sequence[Trial], shape: Ensemble
     features = features_of(trials)
     draws = F.array(*(random_draw(sample + 1) for sample in range(shape.samples)))
     rows = checkpoint(examples.select("block", "target", input_array(features).alias("inputs"), draws.alias("draws")))
-    layout = _Layout(trials, _thresholds(examples, features))
+    layout = _Layout(trials, _thresholds(rows, features))
 
     samples = range(shape.samples)
     chains = [_Chain(index, sample, tuple(trial.sizes)) for index, trial in enumerate(trials) for sample in samples]
@@ -124,12 +126,12 @@ def squared_errors(examples: DataFrame, trials: Sequence[Trial], shape: Ensemble
     return [errors[index].reshape(len(trial.sizes), -1) for index, trial in enumerate(trials)]
 
 
-def _thresholds(examples: DataFrame, features: Sequence[str]) -> dict[str, np.ndarray]:
-    drawn = examples.where(random_draw(-1) < THRESHOLD_ROWS / examples.count())
-    cells = drawn.select(F.posexplode(input_array(features)))
-    ascending = cells.groupBy("pos").agg(F.expr("sort_array(collect_list(col)) AS drawn"))
-    every_step = f"transform(sequence(1, {BINS - 1}), step -> drawn[int(step * size(drawn) / {BINS})])"
-    quantiles = ascending.selectExpr("pos", every_step).collect()
+def _thresholds(rows: DataFrame, features: Sequence[str]) -> dict[str, np.ndarray]:
+    cells = rows.select(F.posexplode("inputs")).withColumn("size", F.abs("col"))
+    rounded = F.signum("col") * significant_digits("size", THRESHOLD_DIGITS)
+    counts = cells.groupBy("pos", rounded.alias("value")).count()
+    steps = ", ".join(str(step / BINS) for step in range(1, BINS))
+    quantiles = counts.groupBy("pos").agg(F.expr(f"percentile(value, array({steps}), count)")).collect()
     return {features[position]: np.unique(cuts) for position, cuts in sorted(quantiles)}
 
 

@@ -3,19 +3,21 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 import numpy as np
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapcast.models import tree_trials
 from lapcast.models.examples import SEED, input_array
 from lapcast.models.learner import Trial
 from lapcast.models.tree_trials import EnsembleShape
-from lapcast.runtime import checkpoint
+from lapcast.runtime import checkpoint, scratch_folder
 from lapcast.schemas import ENTRANT_KEY
 
 ROWS_PER_TASK = 250_000
@@ -27,13 +29,35 @@ SMALL_INPUT_TASKS = 8
 class TreeModel:
     """A fitted ensemble with the names of its inputs."""
 
+    spark: SparkSession
     features: Sequence[str]
     ensemble: Transformer
 
-    @property
+    @cached_property
     def importances(self) -> Sequence[float]:
-        """Each feature's share of the reduction in squared error."""
-        return self.ensemble.featureImportances.toArray().tolist()
+        """Each feature's share of the reduction in squared error; all 0 if no tree splits."""
+        if len(self.features) == 1:
+            return self.ensemble.featureImportances.toArray().tolist()
+        reductions = self.error_reductions()
+        return (reductions / (reductions.sum() or 1)).tolist()
+
+    def error_reductions(self) -> np.ndarray:
+        """The squared error that the splits on each feature remove from the fitted rows, summed over all trees.
+
+        MLlib's own importances give every tree the same say, whatever it contributes. The nodes are read from the
+        saved model, which is a table, because asking for them one by one would take several calls each.
+        """
+        folder = scratch_folder(self.spark, "trees")
+        self.ensemble.write().save(folder)
+        nodes = self.spark.read.parquet(f"{folder}/data")
+        nodes = nodes.select("treeID", "nodeData.*") if "nodeData" in nodes.columns else nodes
+        removed = F.col("gain") * F.col("impurityStats")[0]
+        if isinstance(self.ensemble, GBTRegressionModel):
+            # A later tree h is fitted to twice the residual, so adding s * h removes (s - s²) times its own gain.
+            step = self.ensemble.getStepSize()
+            removed *= F.when(F.col("treeID") > 0, step * (1 - step)).otherwise(1)
+        totals = dict(nodes.where("leftChild >= 0").groupBy("split.featureIndex").agg(F.sum(removed)).collect())
+        return np.array([totals.get(index, 0.0) for index in range(len(self.features))])
 
     def predict(self, examples: DataFrame) -> DataFrame:
         assembled = examples.withColumn("features", array_to_vector(input_array(self.features)))
@@ -61,7 +85,7 @@ class TreeEnsemble:
         rows = examples.select(*ENTRANT_KEY, "target", array_to_vector(input_array(features)).alias("features"))
         rows = checkpoint(rows.repartition(tasks, *ENTRANT_KEY).sortWithinPartitions(*ENTRANT_KEY).drop(*ENTRANT_KEY))
         estimator = self.estimator(labelCol="target", predictionCol="predicted", **self.params)
-        return TreeModel(features, estimator.fit(rows))
+        return TreeModel(examples.sparkSession, features, estimator.fit(rows))
 
     def squared_errors(self, examples: DataFrame, trials: Sequence[Trial]) -> list[np.ndarray]:
         return tree_trials.squared_errors(examples, trials, self.trial_shape)
@@ -74,8 +98,9 @@ RANDOM_FOREST = TreeEnsemble(
     EnsembleShape(depth=4, samples=5),
     rows_worth_a_task=1_000,
 )
+# The learning rate is 0.1. MLlib fits each stage to twice the residual, the gradient of the loss, so its step is half.
 GRADIENT_BOOSTING = TreeEnsemble(
     GBTRegressor,
-    {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1, "lossType": "squared", "maxBins": 128, "seed": SEED},
+    {"maxIter": 100, "maxDepth": 3, "stepSize": 0.05, "lossType": "squared", "maxBins": 128, "seed": SEED},
     EnsembleShape(depth=3, stages=4),
 )
