@@ -40,9 +40,11 @@ def test_whatever_is_left_out_is_reported(exports):
         lap_exports.export_problems(exports).select("export_id", "line_number", "reason"),
         [
             (0, 5, "wrong_field_count"),
+            (1, 3, "blank_line"),
             (1, 4, "unreadable_lapnumber"),
             (3, None, "colliding_columns"),
             (4, None, "missing_required_column"),
+            (5, None, "no_laps"),
             (6, None, "no_header"),
             (7, None, "missing_required_column"),
             (8, None, "empty_body"),
@@ -89,9 +91,17 @@ def test_records_are_flattened_as_written(spark):
     assert {record.session: record.problem or record.leaves for record in records} == outcomes
 
 
-def test_common_leaves_become_columns_and_none_is_lost(spark):
+def test_every_leaf_becomes_a_column(spark):
     texts = {"A": '{"Wet": true, "Air": {"C": 21}, "Session": "x", "?": 1}', "B": '{"Wet": null, "Rare": 2}', "C": "{}"}
     records = parse_session_info(frame(spark, SESSION_INFO, [{"session": key, "payload": texts[key]} for key in texts]))
-    wide = with_leaf_columns(records, max_columns=2).drop("seasonyear", "eventname")
-    assert wide.columns == ["session", "airc", "wet", "other_leaves"]
-    assert_rows(wide, [("A", "21", "true", [("session", "x"), ("", "1")]), ("B", None, None, [("rare", "2")])])
+    wide = with_leaf_columns(records).drop("seasonyear", "eventname")
+    assert wide.columns == ["session", "leaf:", "airc", "rare", "leaf:session", "wet"]
+    assert_rows(wide, [("A", "1", "21", None, "x", "true"), ("B", None, None, "2", None, None)])
+    assert with_leaf_columns(records, ["wet"]).columns[3:] == ["wet"]
+
+
+def test_over_a_thousand_leaves_all_get_a_column(spark):
+    leaves = {f"k{n:04d}": n for n in range(1100)}
+    wide = with_leaf_columns(parse_session_info(frame(spark, SESSION_INFO, [{"payload": json.dumps(leaves)}])))
+    assert wide.columns[3:] == list(leaves)
+    assert_rows(wide.select("k1099"), [("1099",)])
