@@ -35,6 +35,21 @@ def schema_of(*parts: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType(fields + [T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def merged_schema(declared: T.StructType, *found: T.StructType) -> T.StructType:
+    """The ``declared`` columns, then all others that are ``found``, each in a type that holds all its values."""
+    further: dict[str, T.DataType] = {}
+    for field in (field for schema in found for field in schema.toNullable() if field.name not in declared.names):
+        further[field.name] = _wider(further.get(field.name, field.dataType), field.dataType)
+    return schema_of(declared, **further)
+
+
+def _wider(left: T.DataType, right: T.DataType) -> T.DataType:
+    if left == right:
+        return STRING if left == T.NullType() else left
+    families = ((T.IntegralType, BIGINT), (T.NumericType, DOUBLE), (T.TimestampType | T.TimestampNTZType, INSTANT))
+    return next((wide for family, wide in families if isinstance(left, family) and isinstance(right, family)), STRING)
+
+
 EVENT = schema_of(seasonyear=INT, eventname=STRING)
 SESSION = schema_of(EVENT, session=STRING)
 ENTRANT = schema_of(EVENT, driver=STRING)

@@ -1,61 +1,48 @@
-"""Folder trees on any file system that Hadoop can reach: listing them and reading what is readable."""
+"""Folder trees that other tools wrote: listing them, and reading whatever is readable as one table."""
 
-import re
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-
-from lapcast.functions.names import normalize_columns
-from lapcast.runtime import summary_table
-from lapcast.schemas import LAKE_FILES
-
-# What Spark reports when a root is absent, and when it holds no readable file.
+from py4j.protocol import Py4JJavaError
+
+from lapcast.functions.names import normalize_columns, quoted, stored_name
+from lapcast.runtime import checkpoint, concurrently, scratch_folder, summary_table
+from lapcast.schemas import LAKE_FILES, merged_schema
+from lapcast.sources.folder import Folder, escape_glob
+
+# A listing is handed over to the cluster whenever it has grown by this many files.
+_LISTED_AT_ONCE = 500_000
+# A task fetches a whole file to see its columns. Larger files are asked one by one for their footer alone.
+_MAX_FETCHED_BYTES = 64 * 2**20
+# What Spark reports when a path is absent, and when it holds no readable file.
 _NOTHING_TO_READ = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
-
-
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
-
-
-def entries(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths in ``folder`` that match a glob, relative to it. Meant for a few bookkeeping entries."""
-    file_system, glob = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
-    depth = pattern.count("/") + 1
-    matches = file_system.globStatus(glob) or []
-    return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
-
-
-def escape_glob(text: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", text)
-
-
-def _load_tree(reader: DataFrameReader, root: str, ending: str) -> DataFrame | None:
-    try:
-        return reader.load(escape_glob(root), recursiveFileLookup=True, pathGlobFilter="*" + escape_glob(ending))
-    except AnalysisException as error:
-        if error.getCondition() in _NOTHING_TO_READ:
-            return None
-        raise
+_INTEGERS = ("tinyint", "smallint", "int", "bigint")
 
 
 def list_files(spark: SparkSession, root: str, prefix: str = "", ending: str = "") -> DataFrame:
-    """A listing of the files under ``root/prefix`` whose name has the ``ending``, with paths relative to ``root``.
+    """Every file under ``root/prefix`` whose name has the ``ending``, with its path relative to ``root``.
 
-    No file is opened. Like every Spark scan, it leaves out empty files and names that start with ``_`` or ``.``.
+    Empty files and names that start with ``_`` or ``.`` are listed too. A missing folder has no files.
     """
-    files = _load_tree(spark.read.format("binaryFile"), f"{root}/{prefix}", ending)
-    if files is None:
-        return summary_table(spark, [], LAKE_FILES)
-    file_system, location = _resolve(spark, root)
-    qualified_root = file_system.makeQualified(location).toString().rstrip("/") + "/"
-    return files.select(
-        F.substr("path", F.lit(len(qualified_root) + 1)).alias("path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    )
+    parts, waiting = [summary_table(spark, [], LAKE_FILES)], []
+
+    def hand_over() -> None:
+        parts.append(checkpoint(spark.createDataFrame(pa.concat_tables(waiting), LAKE_FILES)))
+        waiting.clear()
+
+    for batch in Folder(spark, root).walk(prefix):
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= _LISTED_AT_ONCE:
+            hand_over()
+    if waiting:
+        hand_over()
+    return reduce(DataFrame.union, parts).where(F.col("path").endswith(ending))
 
 
 def read_parquet_tree(
@@ -65,36 +52,118 @@ def read_parquet_tree(
     schema: T.StructType,
     required: bool = False,
     row_index: str | None = None,
+    widened: str | None = None,
 ) -> DataFrame:
-    """All readable Parquet files under ``root`` whose name has the ``ending``, aligned by column name.
+    """All readable Parquet files under ``root`` whose name has the ``ending``, aligned by stored column name.
 
-    The columns of ``schema`` come first, null where no file has them; further columns follow. ``row_index`` names
-    a column to fill with each row's position in its file. Without any readable file the table is empty, or it is
-    an error if the input is ``required``.
+    The columns of ``schema`` come first, with their declared types and null where a file lacks them. Further columns
+    follow, each in a type that holds the values of all files. ``row_index`` names a column for each row's position
+    in its file, and ``widened`` one that lists the declared doubles which that file held as integers. Without any
+    readable file the table is empty, or it is an error if the input is ``required``.
 
-    Schemas are merged rather than imposed: files that disagree on a column's type then raise an error, where an
-    imposed schema would have them skipped as corrupt.
+    No schema is imposed on a file, because Spark would skip one whose types differ as if it were corrupt.
     """
-    reader = spark.read.format("parquet").options(mergeSchema=True, ignoreCorruptFiles=True, ignoreMissingFiles=True)
-    rows = _load_tree(reader, root, ending)
-    if rows is None:
+    groups = _read_alike(spark, dict(_readable_paths(spark, root, ending)))
+    if not groups:
         if required:
             raise FileNotFoundError(f"No readable file ending in {ending!r} under {root}")
-        return summary_table(spark, [], schema)
-    if row_index:
-        rows = rows.withColumn(row_index, F.col("_metadata.row_index"))
-    return conform(normalize_columns(rows), schema)
+        groups = [summary_table(spark, [], schema).withColumn("_metadata", F.expr("named_struct('row_index', 0L)"))]
+    doubles = {field.name for field in schema if isinstance(field.dataType, T.DoubleType)}
+
+    def described(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn(row_index, F.col("_metadata.row_index")) if row_index else rows
+        rows = normalize_columns(rows.drop("_metadata"))
+        narrow = [name for name, kind in rows.dtypes if name in doubles and kind in _INTEGERS]
+        return rows.withColumn(widened, F.lit(narrow).cast("array<string>")) if widened else rows
+
+    groups = [described(rows) for rows in groups]
+    whole = merged_schema(schema, *(rows.schema for rows in groups))
+    return reduce(DataFrame.union, [conform(rows, whole) for rows in groups])
 
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Put the columns of ``schema`` first with their declared types, null where absent, and keep the others."""
     found = {field.name: field.dataType for field in rows.schema}
 
-    def declared(field: T.StructField) -> Column:
-        value = F.col(field.name) if field.name in found else F.lit(None)
-        if isinstance(field.dataType, T.TimestampType) and isinstance(found.get(field.name), T.LongType):
+    def declared(field: T.StructField) -> Column | str:
+        name = quoted(field.name)
+        if found.get(field.name) == field.dataType:
+            return name
+        if isinstance(field.dataType, T.TimestampType | T.TimestampNTZType) and found.get(field.name) == T.LongType():
             # pandas writes nanosecond timestamps, which Spark can only read as bigint.
-            value = F.expr(f"timestamp_micros({field.name} DIV 1000)")
-        return value.cast(field.dataType).alias(field.name)
+            instant = f"timestamp_micros({name} DIV 1000)"
+            zoneless = f"timestampadd(MICROSECOND, {name} DIV 1000, TIMESTAMP_NTZ '1970-01-01')"
+            return F.expr(instant if field.dataType == T.TimestampType() else zoneless).alias(field.name)
+        return (F.col(name) if field.name in found else F.lit(None)).cast(field.dataType).alias(field.name)
+
+    return rows.select(*map(declared, schema), *(quoted(name) for name in found if name not in schema.names))
+
+
+def _readable_paths(spark: SparkSession, root: str, ending: str) -> Iterator[tuple[str, int]]:
+    """The files with their sizes. Spark opens no file whose own name starts with ``_`` or ``.``; those are copied."""
+    tree = Folder(spark, root)
+    for batch in tree.walk():
+        for path, size in zip(batch["path"].to_pylist(), batch["size_bytes"].to_pylist(), strict=True):
+            if not (size and path.endswith(ending)):
+                continue
+            if path.rpartition("/")[2].startswith(("_", ".")):
+                visible = Folder(spark, scratch_folder(spark, "unhidden"))
+                tree.copy(path, visible, "copy.parquet")
+                yield f"{visible.root}/copy.parquet", size
+            else:
+                yield f"{tree.root}/{path}", size
+
+
+def _read(spark: SparkSession, paths: Iterable[str], merge: bool = False) -> DataFrame | None:
+    reader = spark.read.options(mergeSchema=merge, ignoreCorruptFiles=True, ignoreMissingFiles=True)
+    try:
+        return reader.parquet(*map(escape_glob, paths), recursiveFileLookup=True)
+    except AnalysisException as error:
+        if error.getCondition() in _NOTHING_TO_READ:
+            return None
+        raise
+
+
+def _read_alike(spark: SparkSession, sizes: dict[str, int]) -> list[DataFrame]:
+    """The files as one scan if their columns agree in type and spelling, and otherwise as one scan per shape."""
+    try:
+        merged = _read(spark, sizes, merge=True) if sizes else None
+        if merged is None:
+            return []
+        if len(set(map(stored_name, merged.columns))) == len(merged.columns):
+            return [merged]
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+    groups = concurrently(spark, lambda paths: _read(spark, paths), _paths_by_shape(spark, sizes))
+    return [rows for rows in groups if rows is not None]
+
+
+def _paths_by_shape(spark: SparkSession, sizes: dict[str, int]) -> list[Sequence[str]]:
+    small = [escape_glob(path) for path, size in sizes.items() if size <= _MAX_FETCHED_BYTES]
+    large = [path for path, size in sizes.items() if size > _MAX_FETCHED_BYTES]
+    shapes = {}
+    if small:
+        # A Parquet file ends with its footer, the footer's length in four little-endian bytes, and a four-byte mark.
+        length = "bigint(conv(hex(concat(substr(content, -5, 1), substr(content, -6, 1), substr(content, -7, 1), "
+        length += "substr(content, -8, 1))), 16, 10))"
+        footer = F.expr(f"substr(content, -int(least({length} + 8, length(content))))")
+        files = spark.read.load(small, "binaryFile", ignoreMissingFiles=True, recursiveFileLookup=True)
+        described = files.select("path", F.arrow_udf(_shapes, "string")(footer).alias("shape"))
+        shapes = dict(described.groupBy("shape").agg(F.collect_list("path")).collect())
+        shapes.pop(None, None)
+    for path, rows in zip(large, concurrently(spark, lambda path: _read(spark, [path]), large), strict=True):
+        if rows is not None:
+            shapes.setdefault(rows.schema.json(), []).append(path)
+    return [shapes[shape] for shape in sorted(shapes)]
+
+
+def _shapes(footers: pa.Array) -> pa.Array:
+    def shape(footer: bytes) -> str | None:
+        try:
+            schema = pq.read_metadata(pa.BufferReader(footer)).schema
+        except (OSError, pa.ArrowException):
+            return None
+        return repr([(column.path, column.physical_type, str(column.logical_type)) for column in schema])
 
-    return rows.select(*map(declared, schema), *(name for name in found if name not in schema.names))
+    return pa.array(map(shape, footers.to_pylist()), pa.string())

@@ -4,8 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapcast.functions.names import normalize_columns, require_distinct, stored_name
-from lapcast.schemas import LANDED_TABLES, schema_of
+from lapcast.functions.names import normalize_columns
+from lapcast.schemas import LANDED_TABLES
+from lapcast.sources.files import conform
 
 
 @dataclass(frozen=True)
@@ -21,16 +22,13 @@ class Landing:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(LANDED_TABLES[name]).parquet(self.path(name))
 
-    def read_respelt(self, name: str) -> DataFrame:
-        """Like ``read`` for files that spell the column names their own way, such as ``Event.Name``.
+    def read_whole(self, name: str) -> DataFrame:
+        """Like ``read``, but with the undeclared columns too, and for files that spell names their own way.
 
-        Columns are matched by their stored names; two that have the same one are an error.
+        All columns get their stored names, so ``Event.Name`` is ``eventname``. Two with the same one are an error.
         """
-        spellings = self.spark.read.parquet(self.path(name)).columns
-        require_distinct(map(stored_name, spellings))
-        spelling_of = {stored_name(spelling): spelling for spelling in spellings}
-        declared = {spelling_of.get(field.name, field.name): field.dataType for field in LANDED_TABLES[name]}
-        return normalize_columns(self.spark.read.schema(schema_of(**declared)).parquet(self.path(name)))
+        as_written = self.spark.read.parquet(self.path(name), mergeSchema=True)
+        return conform(normalize_columns(as_written), LANDED_TABLES[name])
 
     def stream(self, name: str, max_batch_bytes: int = 2**36) -> DataFrame:
         """The files of a table's folder as they arrive, in batches of about ``max_batch_bytes`` at most."""

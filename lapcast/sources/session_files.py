@@ -7,9 +7,9 @@ from lapcast.schemas import LAPS, SESSION_RESULTS
 from lapcast.sources.files import read_parquet_tree
 
 
-def read_lap_files(spark: SparkSession, root: str, required: bool = False) -> DataFrame:
-    """The rows of every readable lap file under ``root``."""
-    return read_parquet_tree(spark, root, ENDINGS["laps"], LAPS, required)
+def read_lap_files(spark: SparkSession, root: str, required: bool = False, widened: str | None = None) -> DataFrame:
+    """The rows of every readable lap file under ``root``, as ``read_parquet_tree`` gives them."""
+    return read_parquet_tree(spark, root, ENDINGS["laps"], LAPS, required, widened=widened)
 
 
 def read_result_files(spark: SparkSession, root: str, required: bool = False) -> DataFrame:

@@ -7,10 +7,12 @@ import pytest
 from lapcast.operators.inventory import file_inventory
 from lapcast.operators.results import classify
 from lapcast.plans.corrections import import_lap_files, import_result_files, lap_file_summary
+from lapcast.runtime import session_settings
 from lapcast.schemas import LAPS
+from lapcast.sources import files
 from lapcast.sources.files import list_files
 from lapcast.sources.session_files import read_lap_files
-from tests.support import NAN, SECOND, assert_rows, settings
+from tests.support import NAN, SECOND, assert_rows
 
 SESSION = {"seasonyear": 2023, "eventname": "São Vale Grand Prix", "session": "Race"}
 # Made up for the tests: the start of a Parquet file and nothing more.
@@ -48,11 +50,16 @@ def test_no_readable_file_gives_an_empty_table_or_an_error(spark, tmp_path, root
         read_lap_files(spark, str(tmp_path / root), required=True)
 
 
-def test_conflicting_types_are_an_error_rather_than_lost_files(spark, tmp_path):
-    write(tmp_path / "one_laps.parquet", {"driver": [44]})
-    write(tmp_path / "two_laps.parquet", {"driver": ["AAA"]})
-    with pytest.raises(Exception, match="CANNOT_MERGE_SCHEMAS"):
-        read_lap_files(spark, str(tmp_path))
+@pytest.mark.parametrize("fetched", [2**20, 0], ids=["small files", "large files"])
+def test_drifting_types_are_widened_and_hidden_names_are_read(lake, tmp_path, monkeypatch, fetched):
+    monkeypatch.setattr(files, "_MAX_FETCHED_BYTES", fetched)
+    old = tmp_path / "old [100%]"
+    write(old / "_são vale/a_laps.parquet", {"driver": [44], "lapnumber": [1], "Tyre Life": [3]})
+    write(old / ".x/_b_laps.parquet", {"driver": ["AAA"], "LapNumber": [2.0], "tyre_life": [0.5]})
+    write(old / "broken_laps.parquet", CUT_OFF_FILE)
+    report = import_lap_files(lake, str(old))
+    assert_rows(lake.laps.read().select("driver", "lapnumber", "tyre_life"), [("44", 1.0, 3.0), ("AAA", 2.0, 0.5)])
+    assert_rows(report.select("lap_rows", "widened_columns", "lapnumber_mean"), [(2, 1, 1.5)])
 
 
 def test_pandas_durations_and_timestamps_are_imported(lake, tmp_path):
@@ -66,7 +73,7 @@ def test_pandas_durations_and_timestamps_are_imported(lake, tmp_path):
 def test_places_come_from_row_order_however_a_file_is_split(spark, lake, tmp_path):
     drivers = [f"D{n * 7919 % 500}" for n in range(500)]
     write(tmp_path / "old/race_results.parquet", {"abbreviation": drivers}, row_group_size=40)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "0"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "0"}):
         import_result_files(lake, str(tmp_path / "old"))
     assert len(list(Path(lake.results.path).rglob("*.parquet"))) > 1
     assert_rows(classify(lake.results.read()).select("place", "driver"), enumerate(drivers, 1))
@@ -82,3 +89,10 @@ def test_a_listing_of_real_files_feeds_the_inventory(spark, tmp_path):
     assert_rows(listing.select("path", "size_bytes"), [("raw/2023/são_vale/race/100% a+b_laps.parquet", 5)])
     assert_rows(file_inventory(listing).select("seasonyear", "eventname", "kind"), [(2023, "São Vale", "laps")])
     assert list_files(spark, str(root), "absent/").isEmpty()
+
+
+def test_empty_and_hidden_files_are_listed(spark, tmp_path):
+    sizes = {"_1_gp/a_laps.parquet": 0, "_1_gp/.a_laps.parquet.crc": 1, ".git/x/_SUCCESS": 0, "12:30, line\nbreak": 2}
+    for path, size in sizes.items():
+        write(tmp_path / path, b"x" * size)
+    assert_rows(list_files(spark, str(tmp_path)).select("path", "size_bytes"), sizes.items())
