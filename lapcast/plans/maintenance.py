@@ -4,17 +4,18 @@ from collections.abc import Iterable
 
 from lapcast.sources.table import Table
 
-MAX_LOADS = 50
+MAX_LOADS = 1
 
 
 def compact(tables: Iterable[Table], max_loads: int = MAX_LOADS) -> list[str]:
-    """Rewrite each table that has more than ``max_loads`` loads as one. No other job may be writing to it.
+    """Merge the seasons that are spread over more than ``max_loads`` loads. No other job may be writing to them.
 
-    Returns the folders that the tables no longer read. They are left in place for readers still at work.
+    Loads that this run wrote and no longer needs are deleted. Returns the obsolete folders of other runs, which are
+    left in place for readers still at work.
     """
     obsolete = []
     for table in tables:
-        if len(table.live_loads()) > max_loads:
-            table.replace(table.read())
+        table.compact(max_loads)
+        table.discard_own_obsolete_loads()
         obsolete += table.obsolete_folders()
     return obsolete

@@ -22,11 +22,12 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.schedule = Table(spark, f"{root}/raw/schedule", schemas.SCHEDULE, EVENT_KEY, partition_by=())
-        self.laps = Table(spark, f"{root}/raw/laps", schemas.STORED_LAPS, SESSION_KEY)
+        sessions = {"key": SESSION_KEY, "grows": True, "counted": True}
+        self.schedule = Table(spark, f"{root}/raw/schedule", schemas.SCHEDULE, EVENT_KEY, by_season=False)
+        self.laps = Table(spark, f"{root}/raw/laps", schemas.STORED_LAPS, **sessions)
         self.quarantined_laps = Table(spark, f"{root}/raw/quarantined_laps", schemas.STORED_LAPS, SESSION_KEY)
-        self.results = Table(spark, f"{root}/raw/results", schemas.SESSION_RESULTS, SESSION_KEY)
-        self.session_info = Table(spark, f"{root}/raw/session_info", schemas.SESSION_RECORDS, SESSION_KEY)
+        self.results = Table(spark, f"{root}/raw/results", schemas.SESSION_RESULTS, **sessions)
+        self.session_info = Table(spark, f"{root}/raw/session_info", schemas.SESSION_RECORDS, **sessions)
         self.features = Table(spark, f"{root}/transformed/features", FEATURES, ENTRANT_KEY)
         self.predictions = Table(spark, f"{root}/predictions/predictions", PREDICTIONS, RUN_KEY)
         self.top_features = Table(spark, f"{root}/predictions/top_features", TOP_FEATURES, RUN_KEY)

@@ -1,89 +1,281 @@
-"""A stored table that is only ever added to.
+"""A stored table that reads as a plain scan, however it was written.
 
-Sessions are small and numerous, so a folder per session would mean tiny files, and overwriting coarser partitions
-would rewrite a season to change one session. Overwriting is also unsafe: the old files go before the new ones are
-whole. Here every write is a new folder ``load=<number>/mode=<mode>``, which counts once Spark has marked it with
-``_SUCCESS``. A write costs only its own rows, a failed one is never seen, and a reader keeps the state it began with.
+Rows lie in *parts*: folders that are never changed, each for one season and one hash bucket of the key. A numbered
+*manifest* names the parts and the columns of each version, and a write counts once its manifest is there. So a
+failed write is never seen, and a reader keeps the version that it began with.
+
+New rows are stored as they come, in one bucket and without a shuffle. An upsert then rewrites just the parts that
+can hold its keys, and every write folds the small parts of a bucket that has gathered too many. What is rewritten
+is dealt into as many buckets as its season's size calls for, so later writes touch ever less of a growing table.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+import uuid
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lapcast.functions.names import require_distinct
+from lapcast.functions.names import quoted, require_distinct
 from lapcast.operators.skew import lookup
-from lapcast.runtime import summary_table
-from lapcast.schemas import INT, STRING, schema_of
-from lapcast.sources.files import entries, escape_glob
+from lapcast.runtime import session_settings, summary_table
+from lapcast.schemas import BIGINT, merged_schema, schema_of
+from lapcast.sources.files import conform
+from lapcast.sources.folder import Folder, escape_glob
+
+# Session setting: a season gets twice the buckets whenever they would exceed this size.
+BUCKET_BYTES = "spark.lapcast.bucketBytes"
+DEFAULT_BUCKET_BYTES = 256 * 2**20
+MAX_BUCKETS = 2**16
+MAX_PARTS_PER_BUCKET = 8
+
+# No stored column name has a hyphen, so these folder levels can't clash with one.
+_LOAD, _BUCKET = "load-id", "key-bucket"
+_SEASON, _NULL_SEASON = "seasonyear", "__HIVE_DEFAULT_PARTITION__"
+_ROW_COUNTS = "_row_counts"
+
+
+class Part(NamedTuple):
+    """One write's rows of a season whose key hashes to ``bucket`` modulo ``buckets``."""
 
-_APPEND, _UPSERT, _REPLACE = "append", "upsert", "replace"
+    load: str
+    folder: str
+    season: int | None
+    bucket: int
+    buckets: int
+    files: int
+    size: int
+
+
+class _Version(NamedTuple):
+    number: int
+    schema: StructType
+    parts: list[Part]
 
 
 @dataclass(frozen=True)
 class Table:
-    """The table at ``path``, for one writer at a time. ``key`` is the unit that ``upsert`` replaces."""
+    """The table at ``path``, for one writer at a time.
+
+    ``key`` is the unit that ``upsert`` replaces, and ``bucket_by`` the part of it, if not all, that is kept together.
+    A table that ``grows`` takes on undeclared columns. One that is ``counted`` stores its rows per key with each write.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str]
-    partition_by: Sequence[str] = ("seasonyear",)
+    bucket_by: Sequence[str] = ()
+    by_season: bool = True
     file_format: str = "parquet"
+    grows: bool = False
+    counted: bool = False
+    _own_loads: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to those stored."""
-        self._write(rows, _APPEND)
+        self._add(rows, self._latest(), replacing_keys=False)
 
     def upsert(self, rows: DataFrame) -> None:
         """For each key in ``rows``, put its rows in place of all that are stored under that key."""
-        self._write(rows, _UPSERT)
+        self._add(rows, self._latest(), replacing_keys=True)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, _REPLACE)
+        schema = self._schema_with(rows, self.schema)
+        self._publish(_Version(self._latest().number + 1, schema, self._write(rows, schema)))
+
+    def compact(self, max_loads: int = 0) -> None:
+        """Rewrite each season that is spread over more than ``max_loads`` loads into few files. No row changes."""
+        version, loads = self._latest(), defaultdict(set)
+        for part in version.parts:
+            loads[part.season].add(part.load)
+        if scattered := [part for part in version.parts if len(loads[part.season]) > max_loads]:
+            parts = self._rewritten(version, scattered, self._scan(scattered, version.schema), version.schema)
+            self._publish(_Version(version.number + 1, version.schema, parts))
 
     def exists(self) -> bool:
-        return bool(self.live_loads())
+        return self._folder.exists(_manifest(1))
 
     def read(self, seasons: Sequence[int] | None = None, required: bool = False) -> DataFrame:
         """The current rows of all or some ``seasons``. A table never written is empty, or an error if ``required``."""
-        loads = self.live_loads()
-        if not loads:
-            if required:
-                raise FileNotFoundError(f"No table is stored at {self.path}")
-            return summary_table(self.spark, [], self.schema)
-        rows = self._scan(loads, seasons)
-        if upserts := [load for load in loads[1:] if load.endswith(_UPSERT)]:
-            newest = self._scan(upserts, seasons).groupBy(*self.key).agg(F.max("load").alias("replaced_by"))
-            rows = lookup(rows, newest, self.key).where("replaced_by IS NULL OR load >= replaced_by")
-        return rows.selectExpr(*self.schema.names)
+        version = self._latest()
+        if required and not version.number:
+            raise FileNotFoundError(f"No table is stored at {self.path}")
+        return self._scan(_of_seasons(version.parts, seasons), version.schema)
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of just those parts that can hold the season and bucket columns of ``rows``."""
+        version = self._latest()
+        return self._scan(self._parts_around(rows, version.parts), version.schema)
+
+    def row_counts(self, seasons: Sequence[int] | None = None) -> DataFrame:
+        """``rows_stored`` per key of a ``counted`` table, without opening its data files."""
+        schema = schema_of(StructType([self.schema[name] for name in self.key]), rows_stored=BIGINT)
+        parts = _of_seasons(self.parts(), seasons)
+        if not parts:
+            return summary_table(self.spark, [], schema)
+        folders = [f"{escape_glob(self.path)}/{_ROW_COUNTS}/{part.load}/{part.folder}" for part in parts]
+        counts = self.spark.read.load(folders, self.file_format, schema, basePath=f"{self.path}/{_ROW_COUNTS}")
+        return counts.groupBy(*self.key).agg(F.sum("rows_stored").alias("rows_stored"))
+
+    def parts(self) -> list[Part]:
+        return self._latest().parts
+
+    def storage(self) -> DataFrame:
+        """Per season, the ``stored_rows`` and ``data_files`` on disk, including those that only older versions read."""
+        files = self._scan(self._parts_on_disk(""), schema_of(seasonyear=self.schema[_SEASON].dataType))
+        rows_per_file = files.withColumn("file", F.input_file_name()).groupBy(_SEASON, "file").count()
+        return rows_per_file.groupBy(_SEASON).agg(F.sum("count").alias("stored_rows"), F.count("*").alias("data_files"))
 
     def obsolete_folders(self) -> list[str]:
-        """The folders from before the last ``replace``, which a retention job may delete once no reader needs them."""
-        oldest_live = min(self.live_loads(), default="").partition("/")[0]
-        return [f"{self.path}/{load}" for load in entries(self.spark, self.path, "load=*") if load < oldest_live]
-
-    def live_loads(self) -> list[str]:
-        """The finished loads from the last ``replace`` on, oldest first, relative to ``path``."""
-        markers = entries(self.spark, self.path, "load=*/mode=*/_SUCCESS")
-        finished = [marker.removesuffix("/_SUCCESS") for marker in markers]
-        start = max((index for index, load in enumerate(finished) if load.endswith(_REPLACE)), default=0)
-        return finished[start:]
-
-    def _scan(self, loads: Sequence[str], seasons: Sequence[int] | None) -> DataFrame:
-        folders = [f"{escape_glob(self.path)}/{load}" for load in loads]
-        with_folders = schema_of(self.schema, load=INT, mode=STRING)
-        rows = self.spark.read.load(folders, self.file_format, with_folders, basePath=self.path)
-        return rows if seasons is None else rows.where(F.col("seasonyear").isin(list(seasons)))
-
-    def _write(self, rows: DataFrame, mode: str) -> None:
+        """The parts that the table no longer reads. A retention job may delete them when no other job is at work."""
+        live = {(part.load, part.folder) for part in self.parts()}
+        gone = [part for part in self._parts_on_disk("") if (part.load, part.folder) not in live]
+        roots = [self.path, f"{self.path}/{_ROW_COUNTS}"][: 1 + self.counted]
+        return [f"{root}/{part.load}/{part.folder}" for root in roots for part in gone]
+
+    def discard_own_obsolete_loads(self) -> None:
+        """Delete the obsolete loads that this very object wrote. DataFrames read from older versions stop working."""
+        for load in self._own_loads - {part.load for part in self.parts()}:
+            self._folder.discard(load)
+            self._folder.discard(f"{_ROW_COUNTS}/{load}")
+            self._own_loads.remove(load)
+
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
+
+    def _latest(self) -> _Version:
+        """Manifests are numbered without gaps, so a binary search finds the last without listing them."""
+        found, missing = 0, 1
+        while self._folder.exists(_manifest(missing)):
+            found, missing = missing, 2 * missing
+        while (middle := (found + missing) // 2) > found:
+            found, missing = (middle, missing) if self._folder.exists(_manifest(middle)) else (found, middle)
+        if not found:
+            return _Version(0, self.schema, [])
+        stored = json.loads(self._folder.read(_manifest(found)))
+        return _Version(found, StructType.fromJson(stored["schema"]), [Part(**part) for part in stored["parts"]])
+
+    def _publish(self, version: _Version) -> None:
+        content = {"schema": version.schema.jsonValue(), "parts": [part._asdict() for part in version.parts]}
+        staged = f"{_manifest(version.number)}.{uuid.uuid4().hex}"
+        self._folder.write(staged, json.dumps(content).encode())
+        if self._folder.exists(_manifest(version.number)):
+            raise RuntimeError(f"Another job wrote to {self.path} at the same time; this write is void.")
+        self._folder.publish(staged, _manifest(version.number))
+
+    def _add(self, rows: DataFrame, version: _Version, replacing_keys: bool) -> None:
+        schema = self._schema_with(rows, version.schema)
+        added = self._write(rows, schema)
+        if version.number and not added:
+            return
+        # A column whose type has widened is the rare case in which every part is rewritten.
+        stale = set(_crowded(version.parts) if set(version.schema) <= set(schema) else version.parts)
+        keys = self._scan(added, schema).select(*self.key).distinct() if replacing_keys and version.parts else None
+        if keys is not None:
+            nearby = _of_seasons(version.parts, {part.season for part in added})
+            stale.update(self._parts_around(keys, nearby) if any(part.buckets > 1 for part in nearby) else nearby)
+        parts = version.parts
+        if stale:
+            staying = self._scan(stale, version.schema)
+            staying = staying if keys is None else lookup(staying, keys, self.key, "left_anti")
+            parts = self._rewritten(version, stale, staying, schema)
+        self._publish(_Version(version.number + 1, schema, parts + added))
+
+    def _schema_with(self, rows: DataFrame, stored: StructType) -> StructType:
         require_distinct(rows.columns)
-        if unknown := sorted(set(rows.columns) - set(self.schema.names)):
+        if not self.grows and (unknown := sorted(set(rows.columns) - set(self.schema.names))):
             raise ValueError(f"The table at {self.path} has no columns {unknown}")
-        taken = [int(load.removeprefix("load=")) for load in entries(self.spark, self.path, "load=*")]
-        folder = f"{self.path}/load={max(taken, default=0) + 1:08d}/mode={mode}"
-        writer = rows.to(self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(folder, self.file_format, partitionBy=list(self.partition_by))
+        schema = merged_schema(self.schema, stored, rows.schema)
+        require_distinct(schema.names)
+        return schema
+
+    def _rewritten(self, version: _Version, stale: Collection[Part], rows: DataFrame, schema: StructType) -> list[Part]:
+        """The version's parts, with ``rows`` written in place of the ``stale`` ones."""
+        seasons, stale = {part.season for part in stale}, set(stale)
+        largest = max(sum(part.size for part in _of_seasons(version.parts, [season])) for season in seasons)
+        bucket_bytes = int(self.spark.conf.get(BUCKET_BYTES, str(DEFAULT_BUCKET_BYTES)))
+        buckets = min(2 ** (largest // bucket_bytes).bit_length(), MAX_BUCKETS)
+        return [part for part in version.parts if part not in stale] + self._write(rows, schema, buckets)
+
+    def _write(self, rows: DataFrame, schema: StructType, buckets: int | None = None) -> list[Part]:
+        """Store a new load: as the rows lie, or else dealt into ``buckets`` and merged into files of a good size."""
+        load, levels = f"{_LOAD}=x{uuid.uuid4().hex}", [_SEASON] * self.by_season + [_BUCKET]
+        rows = conform(rows, schema).withColumn(_BUCKET, self._bucket(buckets or 1))
+        rows = rows.hint("rebalance", *map(quoted, levels)) if buckets else rows
+        self._own_loads.add(load)
+        # Spark's default for instants is a legacy type to which no filter can be pushed down.
+        with session_settings(rows.sparkSession, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
+            rows.write.save(f"{self.path}/{load}", self.file_format, partitionBy=levels)
+
+        parts = [part._replace(buckets=buckets or 1) for part in self._parts_on_disk(load)]
+        if not parts:
+            self._folder.discard(load)
+        elif self.counted:
+            written = self._scan(parts, schema).groupBy(*self.key).agg(F.count("*").alias("rows_stored"))
+            counts = written.withColumn(_BUCKET, self._bucket(buckets or 1))
+            counts = counts.repartition(*map(quoted, levels)) if (buckets or 1) > 1 else counts
+            counts.write.save(f"{self.path}/{_ROW_COUNTS}/{load}", self.file_format, partitionBy=levels)
+        return parts
+
+    def _bucket(self, buckets: int) -> Column:
+        if buckets == 1 or not self.key:
+            return F.lit(0)
+        columns = (F.col(name).cast(self.schema[name].dataType) for name in self.bucket_by or self.key)
+        return F.pmod(F.xxhash64(*columns), F.lit(buckets))
+
+    def _parts_around(self, rows: DataFrame, parts: Sequence[Part]) -> list[Part]:
+        if not parts:
+            return []
+        season = F.col(_SEASON) if self.by_season else F.lit(None).cast("int")
+        # At most a row per season and bucket comes back.
+        finest = rows.select(season, self._bucket(max(part.buckets for part in parts))).distinct().collect()
+        touched = {(year, bucket % n, n) for n in {part.buckets for part in parts} for year, bucket in finest}
+        return [part for part in parts if (part.season, part.bucket, part.buckets) in touched]
+
+    def _parts_on_disk(self, prefix: str) -> list[Part]:
+        sizes = defaultdict(list)
+        for path, size in self._folder.data_files(prefix):
+            if path.startswith(_LOAD) and "/_temporary/" not in path:
+                sizes[path.rpartition("/")[0]].append(size)
+        parts = []
+        for path, files in sorted(sizes.items()):
+            values = dict(level.split("=") for level in path.split("/"))
+            season = None if values.get(_SEASON, _NULL_SEASON) == _NULL_SEASON else int(values[_SEASON])
+            parts.append(Part(*path.split("/", 1), season, int(values[_BUCKET]), 1, len(files), sum(files)))
+        return parts
+
+    def _scan(self, parts: Collection[Part], schema: StructType) -> DataFrame:
+        if not parts:
+            return summary_table(self.spark, [], schema)
+        folders = sorted(f"{escape_glob(self.path)}/{part.load}/{part.folder}" for part in parts)
+        rows = self.spark.read.load(folders, self.file_format, schema, basePath=self.path)
+        return rows.selectExpr(*map(quoted, schema.names))
+
+
+def _manifest(number: int) -> str:
+    return f"_versions/{number:010d}.manifest"
+
+
+def _of_seasons(parts: Sequence[Part], seasons: Collection[int | None] | None) -> list[Part]:
+    return [part for part in parts if seasons is None or part.season in seasons]
+
+
+def _crowded(parts: Sequence[Part]) -> list[Part]:
+    """The parts to fold in each full bucket. One that outweighs all smaller ones together is not worth rewriting."""
+    by_bucket, crowded = defaultdict(list), []
+    for part in sorted(parts, key=lambda part: part.size):
+        by_bucket[part.season, part.bucket, part.buckets].append(part)
+    for group in by_bucket.values():
+        if len(group) >= MAX_PARTS_PER_BUCKET:
+            while len(group) > 2 and 2 * group[-1].size > sum(part.size for part in group):
+                group.pop()
+            crowded += group
+    return crowded

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -5,8 +6,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lapcast.sources.table import Table
-from tests.support import assert_rows, table
+from lapcast.plans.maintenance import compact
+from lapcast.runtime import session_settings
+from lapcast.sources.table import BUCKET_BYTES, MAX_PARTS_PER_BUCKET, Part, Table, _crowded
+from tests.support import assert_rows, executed_plan, table
 
 COLUMNS = "seasonyear int, name string, value int"
 
@@ -24,44 +27,89 @@ def test_a_table_never_written_is_empty_or_an_error(stored):
         stored.read(required=True)
 
 
-def test_upsert_replaces_all_rows_of_its_keys_and_touches_no_file(spark, stored):
+@pytest.mark.usefixtures("as_if_large")
+def test_upsert_replaces_all_rows_of_its_keys_and_leaves_readers_a_plain_scan(spark, stored):
     stored.append(table(spark, COLUMNS, [(2023, "a", 1), (2023, "a", 1), (2023, None, 2), (2024, "a", 3)]))
     before = stored.read()
     files = {path: path.stat().st_mtime_ns for path in Path(stored.path).rglob("*.parquet")}
     for _ in range(2):
-        stored.upsert(table(spark, COLUMNS, [(2023, "a", 9), (2023, None, 8), (2023, "new", 7)]))
+        stored.upsert(table(spark, COLUMNS, [(2023, "a", 9), (2023, None, 8), (None, "new", 7)]))
     stored.append(table(spark, COLUMNS, [(2023, "a", 10)]))
     stored.upsert(table(spark, COLUMNS, []))
 
-    assert_rows(stored.read(), [(2023, "a", 9), (2023, "a", 10), (2023, None, 8), (2023, "new", 7), (2024, "a", 3)])
+    assert_rows(stored.read(), [(2023, "a", 9), (2023, "a", 10), (2023, None, 8), (None, "new", 7), (2024, "a", 3)])
     assert_rows(stored.read([2024]), [(2024, "a", 3)])
+    assert "Exchange" not in executed_plan(stored.read())
     assert before.count() == 4
     assert all(path.stat().st_mtime_ns == written for path, written in files.items())
 
 
-def test_replace_compacts_and_makes_earlier_loads_obsolete(spark, stored):
+def test_a_write_for_one_key_reads_and_rewrites_only_its_bucket(spark, stored):
+    stored = replace(stored, counted=True)
+    stored.append(table(spark, COLUMNS, [(2023, f"n{n}", n) for n in range(200)]).coalesce(1))
+    one = table(spark, COLUMNS, [(2023, "n7", -1), (2023, "n7", -2)])
+    with session_settings(spark, {BUCKET_BYTES: "500"}):
+        stored.compact()
+        before = set(stored.parts())
+        assert len(before) >= 4
+        assert len(stored.read_around(one).inputFiles()) == 1
+        stored.upsert(one)
+    assert len(before - set(stored.parts())) == 1
+    assert_rows(stored.row_counts(), [(2023, f"n{n}", 1 + (n == 7)) for n in range(200)])
+    assert_rows(stored.read().where("name = 'n7'"), one)
+
+
+def test_writes_fold_small_parts(spark, stored):
+    for n in range(MAX_PARTS_PER_BUCKET + 2):
+        stored.append(table(spark, COLUMNS, [(2023, "a", n)]))
+    assert len(stored.parts()) < MAX_PARTS_PER_BUCKET
+    assert_rows(stored.read().select("value"), [(n,) for n in range(MAX_PARTS_PER_BUCKET + 2)])
+
+
+def test_folding_bounds_the_parts_over_a_day_of_batches_and_spares_a_large_one():
+    bulk = Part("bulk", "", 2023, 0, 1, 1, 10**9)
+    parts = [bulk]
+    for batch in range(1440):
+        if folded := _crowded(parts):
+            merged = bulk._replace(load=f"fold {batch}", size=sum(part.size for part in folded))
+            parts = [part for part in parts if part not in folded] + [merged]
+        parts.append(bulk._replace(load=f"batch {batch}", size=1000))
+        assert len(parts) <= MAX_PARTS_PER_BUCKET
+    assert bulk in parts
+
+
+def test_compaction_deletes_only_the_loads_that_its_own_run_wrote(spark, stored):
     stored.append(table(spark, COLUMNS, [(2023, "a", 1), (2023, "b", 2)]))
-    stored.upsert(table(spark, "name string, seasonyear int", [("a", 2023)]))
-    assert stored.obsolete_folders() == []
-    stored.replace(stored.read().where("name = 'a'"))
-    assert_rows(stored.read(), [(2023, "a", None)])
-    assert len(stored.obsolete_folders()) == 2
+    [first], later_run = stored.parts(), replace(stored)
+    later_run.upsert(table(spark, "name string, seasonyear int", [("a", 2023)]))
+    assert compact([later_run]) == [f"{stored.path}/{first.load}/{first.folder}"]
+    assert_rows(stored.read(), [(2023, "a", None), (2023, "b", 2)])
+    assert_rows(stored.storage(), [(2023, 4, first.files + 1)])
 
 
-def test_failed_and_unfinished_writes_are_never_seen(spark, stored):
+def test_failed_and_unfinished_writes_are_never_seen(spark, stored, monkeypatch):
     rows = table(spark, COLUMNS, [(2023, "a", 1)])
     stored.append(rows)
     with pytest.raises(PySparkException):
         stored.replace(rows.repartition(2).withColumn("value", F.raise_error("name").cast("int")))
-    unmarked = rows.withColumn("value", F.lit(5)).write
-    unmarked.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(f"{stored.path}/load=00000007/mode=upsert", partitionBy="seasonyear")
+    with monkeypatch.context() as stopped_before_the_manifest:
+        stopped_before_the_manifest.setattr(Table, "_publish", lambda *_: None)
+        stored.upsert(rows.withColumn("value", F.lit(5)))
+        stored.compact()
     assert_rows(stored.read(), rows)
 
     stored.append(rows)
     assert stored.read().count() == 2
 
 
+def test_a_growing_table_takes_on_columns_and_widens_them(spark, stored):
+    stored = replace(stored, grows=True)
+    stored.append(table(spark, COLUMNS, [(2022, "a", 1)]))
+    stored.append(table(spark, "seasonyear int, wear bigint", [(2023, 4)]))
+    stored.append(table(spark, "seasonyear int, wear double", [(2024, 0.5)]))
+    assert_rows(stored.read(), [(2022, "a", 1, None), (2023, None, None, 4.0), (2024, None, None, 0.5)])
+
+
 def test_repeated_and_unknown_columns_are_rejected_before_writing(spark, stored):
     rows = table(spark, COLUMNS, [(2023, "a", 1)])
     with pytest.raises(ValueError, match="more than once"):
