@@ -83,7 +83,7 @@ class Ingest:
 
     def refresh_schedule(self) -> DataFrame:
         """Replace the stored schedule with that of the landed calendar, and return it."""
-        schedule = unpivot_calendar(self.landing.read_respelt("event_calendar"), self.seasons)
+        schedule = unpivot_calendar(self.landing.read_whole("event_calendar"), self.seasons)
         self.lake.schedule.replace(with_schedule_order(schedule))
         return self.lake.schedule.read()
 
@@ -101,19 +101,29 @@ class Ingest:
     def with_stored_rows(self, sessions: DataFrame) -> DataFrame:
         """Add each session's ``lap_rows`` and ``result_rows`` in the lake, and whether they make it ``complete``."""
         for name, table in (("lap_rows", self.lake.laps), ("result_rows", self.lake.results)):
-            sessions = _with_row_count(sessions, table).withColumnRenamed("rows_stored", name)
+            sessions = self._with_row_count(sessions, table).withColumnRenamed("rows_stored", name)
         return sessions.withColumn("complete", is_complete(F.col("lap_rows") > 0, F.col("result_rows") > 0))
 
     def store(self, sessions: DataFrame, kinds: Collection[str] = ALL_KINDS, refetch: bool = True) -> None:
-        """Store the landed ``kinds`` of ``sessions``. What the lake has of them is replaced only if ``refetch``."""
+        """Store the landed ``kinds`` of ``sessions``.
+
+        What the lake has of them is replaced only if ``refetch``, and only where more or fewer rows have landed.
+        """
         for kind in sorted(kinds, key=ALL_KINDS.index):
             table = self._table(kind)
-            wanted = join_side(_with_row_count(_due(kind, sessions), table))
-            # New sessions are appended, which keeps the set of replaced keys that readers must look up small.
+            wanted = join_side(self._with_row_count(_due(kind, sessions), table))
             known, new = wanted.where("rows_stored > 0"), wanted.where("rows_stored = 0")
             if refetch and table.exists() and not known.isEmpty():
-                table.upsert(self._landed(kind, known))
-            table.append(self._landed(kind, new))
+                landed = self._landed(kind, known).groupBy(*SESSION_KEY).agg(F.count("*").alias("rows_landed"))
+                outdated = join_side(landed.join(known, SESSION_KEY).where("rows_landed != rows_stored"))
+                if not outdated.isEmpty():
+                    table.upsert(self._landed(kind, outdated))
+            if not new.isEmpty():
+                table.append(self._landed(kind, new))
+
+    def _with_row_count(self, sessions: DataFrame, table: Table) -> DataFrame:
+        counted = sessions.join(table.row_counts(self.seasons), SESSION_KEY, "left")
+        return counted.withColumn("rows_stored", or_zero("rows_stored"))
 
     def _table(self, kind: str) -> Table:
         return {"session_info": self.lake.session_info, "laps": self.lake.laps, "results": self.lake.results}[kind]
@@ -121,14 +131,14 @@ class Ingest:
     def _landed(self, kind: str, sessions: DataFrame) -> DataFrame:
         if kind == "session_info":
             return flat_records(self._session_records(sessions))
-        landed = self.landing.read({"laps": "laps", "results": "session_results"}[kind])
-        return landed.join(sessions, SESSION_KEY, "left_semi")
+        landed = self.landing.read_whole({"laps": "laps", "results": "session_results"}[kind])
+        return landed.where(F.col("seasonyear").isin(list(self.seasons))).join(sessions, SESSION_KEY, "left_semi")
 
     def _session_records(self, sessions: DataFrame) -> DataFrame:
         return parse_session_info(self.landing.read("session_info").join(sessions, SESSION_KEY, "left_semi"))
 
     def _report(self, sessions: DataFrame) -> DataFrame:
-        counts = {kind: _with_row_count(_due(kind, sessions), self._table(kind)) for kind in ALL_KINDS}
+        counts = {kind: self._with_row_count(_due(kind, sessions), self._table(kind)) for kind in ALL_KINDS}
         unstored = self._session_records(counts["session_info"].where("rows_stored = 0"))
         counts["session_info"] = counts["session_info"].join(rejected_payloads(unstored), SESSION_KEY, "left")
 
@@ -141,8 +151,3 @@ class Ingest:
 def _due(kind: str, sessions: DataFrame) -> DataFrame:
     names = SESSIONS_OF_KIND[kind]
     return (sessions if names is None else sessions.where(F.col("session").isin(names))).select(*SESSION_KEY)
-
-
-def _with_row_count(sessions: DataFrame, table: Table) -> DataFrame:
-    counts = table.read().groupBy(*SESSION_KEY).agg(F.count("*").alias("rows_stored"))
-    return sessions.join(counts, SESSION_KEY, "left").withColumn("rows_stored", or_zero("rows_stored"))

@@ -10,7 +10,7 @@ from lapcast.operators.skew import Groups, join_side, lookup
 from lapcast.runtime import checkpoint
 from lapcast.schemas import LAP_KEY, SESSION_KEY
 from lapcast.sources.lake import Lake
-from lapcast.sources.lap_exports import export_versions, laps_of, newest_versions
+from lapcast.sources.lap_exports import export_versions, newest_versions, only, read_lap_exports
 from lapcast.streaming.job import StreamJob, stored_at_same_times
 from lapcast.streaming.tables import LiveTables
 
@@ -23,7 +23,7 @@ def ingest_laps(laps: DataFrame, schedule: DataFrame, lake: Lake) -> StreamJob:
         # A lap sent again keeps the time at which it first landed, so only laps of those times need checking.
         stored = stored_at_same_times(batch, "landed_at", lake.laps, lake.quarantined_laps)
         arrived = Groups.of_distinct(batch, [*SESSION_KEY, "driver"]).rows()
-        new = lookup(arrived, join_side(stored.select(*LAP_KEY)), LAP_KEY, "left_anti")
+        new = checkpoint(lookup(arrived, join_side(stored.select(*LAP_KEY)), LAP_KEY, "left_anti"))
         lake.laps.append(lookup(new, raced, SESSION_KEY, "left_semi"))
         lake.quarantined_laps.append(lookup(new, raced, SESSION_KEY, "left_anti"))
 
@@ -35,7 +35,7 @@ def lap_destinations(lake: Lake) -> DataFrame:
     accepted = lake.laps.read().withColumn("destination", F.lit("lake"))
     quarantined = lake.quarantined_laps.read().withColumn("destination", F.lit("quarantine"))
     return (
-        accepted.union(quarantined)
+        accepted.unionByName(quarantined, allowMissingColumns=True)
         .groupBy(*SESSION_KEY, "destination")
         .agg(
             F.count("*").alias("laps_stored"),
@@ -49,9 +49,11 @@ def keep_newest_exports(exports: DataFrame, live: LiveTables) -> StreamJob:
     """Keep ``exported_laps`` at each session's newest export that has laps, in whatever order exports arrive."""
 
     def store(batch: DataFrame) -> None:
-        live.export_versions.append(export_versions(batch))
-        rivals = live.export_versions.read().join(batch, SESSION_KEY, "left_semi")
-        live.exported_laps.upsert(laps_of(batch, newest_versions(rivals)))
+        arrived = checkpoint(export_versions(batch))
+        stored = live.export_versions.read_around(arrived).join(arrived, SESSION_KEY, "left_semi")
+        newest = join_side(newest_versions(arrived.unionByName(stored)))
+        live.exported_laps.upsert(read_lap_exports(only(batch, newest)))
+        live.export_versions.upsert(newest)
 
     return StreamJob(exports, store)
 

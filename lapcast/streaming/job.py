@@ -37,22 +37,17 @@ class StreamJob:
         return writer.foreachBatch(lambda batch, _: self.store(batch))
 
 
-def seasons_of(batch: DataFrame) -> list[int]:
-    """The seasons that a batch touches, and so the only partitions of a table that it can affect."""
-    return batch.agg(F.collect_set("seasonyear")).first()[0]
-
-
 def stored_at_same_times(batch: DataFrame, time_column: str, *tables: Table) -> DataFrame:
     """The rows of ``tables`` that share their session and ``time_column`` with a row of the batch.
 
-    Only the batch's seasons are listed, and Parquet skips the row groups outside its range of times.
+    Only the buckets of the batch's sessions are opened, and Parquet skips the row groups outside its range of times.
     """
     if not any(table.exists() for table in tables):
         return tables[0].read()
     key = [*SESSION_KEY, time_column]
     moments = join_side(batch.select(*key).distinct())
     micros = F.unix_micros(time_column)
-    seasons, first, last = moments.agg(F.collect_set("seasonyear"), F.min(micros), F.max(micros)).first()
+    first, last = moments.agg(F.min(micros), F.max(micros)).first()
     in_range = F.col(time_column).between(*(F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in (first, last)))
-    stored = reduce(DataFrame.union, [table.read(seasons) for table in tables])
+    stored = reduce(DataFrame.union, [table.read_around(moments).select(*table.schema.names) for table in tables])
     return stored.where(in_range).join(moments, key, "left_semi")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lapcast.functions.times import seconds
 from lapcast.operators.pace import speed_aggregates
 from lapcast.operators.quality import landed_late
+from lapcast.runtime import checkpoint
 from lapcast.schemas import LAP_KEY
 from lapcast.streaming.job import StreamJob, stored_at_same_times
 from lapcast.streaming.tables import WINDOW_KEY, LiveTables
@@ -27,8 +28,10 @@ def track_pace_windows(laps: DataFrame, live: LiveTables, length: str = "5 minut
     def store(batch: DataFrame) -> None:
         # The touched windows are derived afresh from their distinct laps, so repeats and reruns count once.
         earlier = stored_at_same_times(batch, "window_start", live.windowed_laps)
-        live.windowed_laps.append(batch)
-        windows = batch.unionByName(earlier).distinct().groupBy(*WINDOW_KEY)
+        both = batch.withColumn("new", F.lit(True)).unionByName(earlier.withColumn("new", F.lit(False)))
+        distinct = checkpoint(both.groupBy(*batch.columns).agg(F.bool_and("new").alias("new")))
+        live.windowed_laps.append(distinct.where("new").drop("new"))
+        windows = distinct.groupBy(*WINDOW_KEY)
         live.pace_windows.upsert(
             windows.agg(
                 F.count_if(~F.col("late")).alias("on_time_laps"),

@@ -13,7 +13,8 @@ from lapcast.operators.skew import Groups, lookup
 from lapcast.operators.standings import counted_results, with_driver_form
 from lapcast.runtime import checkpoint
 from lapcast.schemas import CLASSIFIED_SESSIONS, ENTRANT_KEY, EVENT_KEY, QUALIFYING, RACE
-from lapcast.streaming.job import StreamJob, seasons_of
+from lapcast.sources.table import Table
+from lapcast.streaming.job import StreamJob
 from lapcast.streaming.tables import DRIVER_STANDINGS, LiveTables
 
 MAX_PAIR_GAP_HOURS = 7 * 24
@@ -26,22 +27,23 @@ def _by_driver(results: DataFrame) -> DataFrame:
 def track_driver_standings(results: DataFrame, started: DataFrame, live: LiveTables) -> StreamJob:
     """Keep ``driver_standings`` current for the ``started_events``.
 
-    A batch has its races classified again, and then the seasons of those races' drivers summed up again.
+    A batch has its races classified again, and then the seasons of those races' drivers summed up again. The
+    places are stored both by race and by driver, so that either lookup opens only the buckets that it needs.
     """
     started = checkpoint(started)
     race_rows = _by_driver(results.where(F.col("session") == RACE)).select(
         *ENTRANT_KEY, "result_order", "teamid", has_finished().alias("finished"), "points"
     )
 
-    def stored_with(rows: DataFrame, keys: list[str], seasons: list[int]) -> DataFrame:
-        return lookup(live.race_places.read(seasons), rows.select(*keys).distinct(), keys, "left_semi")
+    def stored_with(rows: DataFrame, table: Table) -> DataFrame:
+        return lookup(table.read_around(rows), rows.select(*table.bucket_by).distinct(), table.bucket_by, "left_semi")
 
     def store(batch: DataFrame) -> None:
-        seasons = seasons_of(batch)
-        fields = checkpoint(stored_with(batch, EVENT_KEY, seasons).drop("finalposition").unionByName(batch).distinct())
-        places = Groups.of(fields, EVENT_KEY).row_number("finalposition", ["result_order", "driver"]).rows()
+        fields = checkpoint(stored_with(batch, live.race_places).drop("finalposition").unionByName(batch).distinct())
+        places = checkpoint(Groups.of(fields, EVENT_KEY).row_number("finalposition", ["result_order", "driver"]).rows())
         live.race_places.upsert(places)
-        affected = checkpoint(counted_results(stored_with(fields, ["seasonyear", "driver"], seasons), started))
+        live.driver_places.upsert(places)
+        affected = checkpoint(counted_results(stored_with(places, live.driver_places), started))
         live.driver_standings.upsert(with_driver_form(affected, affected).select(*DRIVER_STANDINGS.names))
 
     return StreamJob(race_rows, store)

@@ -51,14 +51,16 @@ class LiveTables:
         def table(name: str, schema: StructType, key: list[str], **options) -> Table:
             return Table(spark, f"{root}/live/{name}", schema, key, **options)
 
-        self.speed_aggregates = table("speed_aggregates", SPEED_AGGREGATES, [*SESSION_KEY, "driver"])
-        self.windowed_laps = table("windowed_laps", WINDOWED_LAPS, WINDOW_KEY)
-        self.pace_windows = table("pace_windows", PACE_WINDOWS, WINDOW_KEY)
+        by_session, drivers_season = {"bucket_by": SESSION_KEY}, ["seasonyear", "driver"]
+        self.speed_aggregates = table("speed_aggregates", SPEED_AGGREGATES, [*SESSION_KEY, "driver"], **by_session)
+        self.windowed_laps = table("windowed_laps", WINDOWED_LAPS, WINDOW_KEY, **by_session)
+        self.pace_windows = table("pace_windows", PACE_WINDOWS, WINDOW_KEY, **by_session)
         self.export_versions = table("export_versions", EXPORT_VERSIONS, SESSION_KEY)
         self.exported_laps = table("exported_laps", EXPORTED_LAPS, SESSION_KEY)
         self.completed_sessions = table("completed_sessions", COMPLETED_SESSIONS, SESSION_KEY)
-        self.race_places = table("race_places", RACE_PLACES, EVENT_KEY)
-        self.driver_standings = table("driver_standings", DRIVER_STANDINGS, ["seasonyear", "driver"])
-        self.paired_results = table("paired_results", PAIRED_RESULTS, ENTRANT_KEY)
-        self.pace_model = table("pace_model", LINEAR_MODEL, [], partition_by=(), file_format="json")
-        self.pace_forecasts = table("pace_forecasts", PACE_FORECASTS, ENTRANT_KEY)
+        self.race_places = table("race_places", RACE_PLACES, EVENT_KEY, bucket_by=EVENT_KEY)
+        self.driver_places = table("driver_places", RACE_PLACES, ENTRANT_KEY, bucket_by=drivers_season)
+        self.driver_standings = table("driver_standings", DRIVER_STANDINGS, drivers_season)
+        self.paired_results = table("paired_results", PAIRED_RESULTS, ENTRANT_KEY, bucket_by=EVENT_KEY)
+        self.pace_model = table("pace_model", LINEAR_MODEL, [], by_season=False, file_format="json")
+        self.pace_forecasts = table("pace_forecasts", PACE_FORECASTS, ENTRANT_KEY, bucket_by=EVENT_KEY)

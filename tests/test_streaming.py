@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from lapcast.operators.pace import speed_aggregates
 from lapcast.operators.standings import driver_standings
 from lapcast.queries.sql import standalone
+from lapcast.runtime import session_settings
 from lapcast.schemas import ENTRANT_KEY, LAPS
 from lapcast.sources.landing import Landing
 from lapcast.streaming import ingest, pace, results
 from lapcast.streaming.job import StreamJob
 from lapcast.streaming.tables import LiveTables
-from tests.support import assert_rows, run_sql, settings, tuples
+from tests.support import assert_rows, run_sql, tuples
 
 
 @pytest.fixture
@@ -38,7 +39,7 @@ def deliver(spark, messy, tmp_path):
             job.store(batch)
             raise RuntimeError("Stopped before the batch was committed")
 
-        with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
             pq.write_table(rows[: len(rows) // 2], inbox / "first.parquet")
             job.catch_up(progress)
             pq.write_table(rows[len(rows) // 2 :], inbox / "second.parquet")
