@@ -11,6 +11,7 @@ from lapcast.models.examples import RACE_PACE, TARGETS
 from lapcast.plans import corrections, maintenance, predict, transform
 from lapcast.plans.end_to_end import ingest_transform_predict
 from lapcast.plans.ingest import Ingest
+from lapcast.plans.store_ingest import ingest_into_store
 from lapcast.queries import features, forecasts, lake, standings, timing, training
 from lapcast.runtime import build_session
 from lapcast.sources.lake import Lake
@@ -38,12 +39,13 @@ _OPTIONS = {
     "--skip-listed": {"action": "store_true", "help": "count the files in the landed lake_files table as stored"},
     "--since": {"type": datetime.fromisoformat, "help": "only merge in rows landed from this time on"},
     "--root": {"required": True, "help": "folder tree with a Parquet file per session and kind"},
+    "--features": {"required": True, "help": "folder tree of plain Parquet feature files"},
     "--target": {"choices": TARGETS, "default": RACE_PACE, "help": "the outcome to predict (default: %(default)s)"},
     "--race": {"help": "event name; with --season, the race to predict (default: the latest)"},
     "--season": {"type": int, "help": "the year of --race"},
     "--baseline": {"action": "store_true", "help": "use the line on qualifying time instead of comparing models"},
     "--every": {"help": "keep running with a batch at this interval, such as '1 minute' (default: catch up and stop)"},
-    "--max-loads": {"type": int, "default": maintenance.MAX_LOADS, "help": "tables with no more loads are left alone"},
+    "--max-loads": {"type": int, "default": maintenance.MAX_LOADS, "help": "seasons with no more loads are left alone"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
 }
 
@@ -70,6 +72,11 @@ def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     return job.backfill()
 
 
+def _ingest_store(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write the missing sessions into a store with a file per session and kind, and audit the store."""
+    return ingest_into_store(Landing(spark, args.landing), args.root, args.seasons, _as_of(args))
+
+
 def _replace_sessions(spark: SparkSession, args: Arguments) -> DataFrame:
     """Let re-fetched lap exports replace their sessions."""
     return corrections.replace_sessions(Lake(spark, args.lake), Landing(spark, args.landing).read("lap_exports"))
@@ -78,9 +85,9 @@ def _replace_sessions(spark: SparkSession, args: Arguments) -> DataFrame:
 def _import_files(spark: SparkSession, args: Arguments) -> DataFrame:
     """Import the lap and results files of an older lake."""
     target = Lake(spark, args.lake)
-    corrections.import_lap_files(target, args.root)
+    imported = corrections.import_lap_files(target, args.root)
     corrections.import_result_files(target, args.root)
-    return corrections.lap_file_summary(target.laps.read())
+    return imported
 
 
 def _transform(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -100,6 +107,12 @@ def _predict(spark: SparkSession, args: Arguments) -> DataFrame:
     return job(Lake(spark, args.lake), args.target, args.race, args.season).orderBy("predicted_rank")
 
 
+def _predict_files(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Forecast a race from feature files that another tool wrote, and store the run."""
+    scored = predict.predict_from_files(Lake(spark, args.lake), args.features, args.target, args.race, args.season)
+    return scored.where("role = 'predict'").orderBy("predicted")
+
+
 def _run_all(spark: SparkSession, args: Arguments) -> DataFrame:
     """Ingest, transform and forecast the latest race with the baseline."""
     return ingest_transform_predict(_ingest_job(spark, args), args.target).orderBy("predicted_rank")
@@ -121,7 +134,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Merge the loads of tables that have many, and print the folders that are no longer read."""
+    """Merge the small files of every table, and print the folders that are no longer read."""
     layers = Lake(spark, args.lake), LiveTables(spark, args.lake)
     tables = [table for layer in layers for table in vars(layer).values() if isinstance(table, Table)]
     for folder in maintenance.compact(tables, args.max_loads):
@@ -137,10 +150,12 @@ _INGEST_OPTIONS = ["--landing", "--lake", "--seasons", "--as-of", "--output"]
 _COMMANDS = {
     "ingest": (_ingest, [*_INGEST_OPTIONS, "--skip-listed"]),
     "backfill": (_backfill, [*_INGEST_OPTIONS, "--skip-listed"]),
+    "ingest-store": (_ingest_store, ["--landing", "--root", "--seasons", "--as-of", "--output"]),
     "replace-sessions": (_replace_sessions, ["--landing", "--lake", "--output"]),
     "import-files": (_import_files, ["--root", "--lake", "--output"]),
     "transform": (_transform, ["--lake", "--as-of", "--since", "--output"]),
     "predict": (_predict, ["--lake", "--target", "--race", "--season", "--baseline", "--output"]),
+    "predict-files": (_predict_files, ["--features", "--lake", "--target", "--race", "--season", "--output"]),
     "run-all": (_run_all, [*_INGEST_OPTIONS, "--target"]),
     "runs": (_runs, ["--lake", "--output"]),
     "stream": (_stream, ["stream", "--landing", "--lake", "--as-of", "--every"]),

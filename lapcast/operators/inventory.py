@@ -39,6 +39,12 @@ def session_folder(prefix: str = RAW_PREFIX) -> Column:
     return F.concat(F.lit(prefix), F.concat_ws("/", "seasonyear", slug("eventname"), slug("session")), F.lit("/"))
 
 
+def session_file(kind: str, prefix: str = RAW_PREFIX) -> Column:
+    """The path of the row's session's file of that ``kind``."""
+    stem = F.concat_ws("_", "seasonyear", slug("eventname"), slug("session"))
+    return F.concat(session_folder(prefix), stem, F.lit(ENDINGS[kind]))
+
+
 def _kind(endings: Mapping[str, str]) -> Column:
     return F.coalesce(*(F.when(F.col("path").endswith(ending), kind) for kind, ending in endings.items()))
 
@@ -84,9 +90,7 @@ def _with_slugs(sessions: DataFrame) -> DataFrame:
 
 def storage_paths(sessions: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
     """Each session's lap file, and how many sessions would write to that same file."""
-    folder, stem = F.concat_ws("/", *_FOLDER_KEY), F.concat_ws("_", *_FOLDER_KEY)
-    lap_path = F.concat(F.lit(prefix), folder, F.lit("/"), stem, F.lit(ENDINGS["laps"]))
-    paths = _with_slugs(sessions).withColumn("lap_path", lap_path)
+    paths = _with_slugs(sessions).withColumn("lap_path", session_file("laps", prefix))
     return lookup(paths, paths.groupBy("lap_path").agg(F.count("*").alias("sessions_sharing")), ["lap_path"])
 
 

@@ -5,9 +5,10 @@ from datetime import datetime, timezone
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapcast.functions.numbers import without_nan
 from lapcast.functions.times import in_utc, run_stamp
 from lapcast.models.baseline import QUESTION_KEY, answer_questions, baseline_columns
 from lapcast.models.examples import (
@@ -32,9 +33,15 @@ from lapcast.models.study import (
     Variant,
     variant_name,
 )
+from lapcast.operators.features import FEATURES
+from lapcast.runtime import checkpoint
+from lapcast.schemas import DOUBLE, ENTRANT_KEY
+from lapcast.sources.files import read_parquet_tree
 from lapcast.sources.lake import PREDICTIONS, RUN_KEY, Lake
 
 BASELINE_VARIANT = variant_name(LINEAR, BASE_FEATURE)
+# How the names of plain feature files end.
+FEATURE_FILE_ENDING = "transformed_race_data.parquet"
 
 
 def predict_race(
@@ -57,6 +64,33 @@ def predict_race(
     return _store_forecast(lake, race, target, study.examples, study.compare(learners, sets), top_n, run_at)
 
 
+def predict_from_files(
+    lake: Lake,
+    folder: str,
+    target: str = RACE_PACE,
+    race_name: str | None = None,
+    race_season: int | None = None,
+    *,
+    learners: Mapping[str, Learner] = LEARNERS,
+    sets: FeatureSets | None = None,
+    top_n: int = 10,
+    run_at: datetime | None = None,
+) -> DataFrame:
+    """Like ``predict_race``, from the plain feature files that another tool left anywhere under ``folder``.
+
+    Unreadable files are skipped, and none that is readable is an error. The run is stored in the ``lake``. So that
+    the files can be judged too, the result has every row used, with its ``role``, ``actual`` and ``predicted``.
+    """
+    require_targets([target])
+    stored = read_parquet_tree(lake.spark, folder, FEATURE_FILE_ENDING, FEATURES, required=True).select(*FEATURES.names)
+    features = checkpoint(without_nan(stored, [field.name for field in FEATURES if field.dataType == DOUBLE]))
+    study = Study(features, _dated_race(features, race_name, race_season), target)
+    board = study.compare(learners, sets)
+    _store_forecast(lake, study.race, target, study.examples, board, top_n, run_at)
+    scored = board.best.model.predict(study.examples).selectExpr(*ENTRANT_KEY, "role", "target AS actual", "predicted")
+    return scored.withColumns(_winner_facts(board))
+
+
 def predict_race_with_baseline(
     lake: Lake,
     target: str = RACE_PACE,
@@ -123,10 +157,22 @@ def run_history(lake: Lake) -> DataFrame:
 def _features_and_race(lake: Lake, target: str, name: str | None, season: int | None) -> tuple[DataFrame, Race]:
     require_targets([target])
     features = lake.features.read(required=True)
+    return features, _dated_race(features, name, season)
+
+
+def _dated_race(features: DataFrame, name: str | None, season: int | None) -> Race:
     race = find_race(features, name, season)
     if race.eventdate is None:
         raise ValueError("The feature table has no dated race to predict")
-    return features, race
+    return race
+
+
+def _winner_facts(board: Leaderboard) -> dict[str, Column]:
+    return {
+        "best_model": F.lit(board.best.name),
+        "best_model_r2": F.lit(board.best.r2).cast("double"),
+        "base_model_r2": F.lit(board.base_r2).cast("double"),
+    }
 
 
 def _store_forecast(
@@ -134,14 +180,9 @@ def _store_forecast(
 ) -> DataFrame:
     stamp = in_utc(run_at or datetime.now(timezone.utc)).strftime("%Y%m%d_%H%M%S")
     run = race.seasonyear, race.eventname, target, stamp
-    facts = {
-        "best_model": F.lit(board.best.name),
-        "best_model_r2": F.lit(board.best.r2).cast("double"),
-        "base_model_r2": F.lit(board.base_r2).cast("double"),
-    }
     entrants = examples.where(race.is_predicted())
     predictions = with_predicted_rank(board.best.model.predict(entrants), sized_by=entrants)
-    metadata = examples.agg(F.count_if(race.is_history()).alias("training_rows")).withColumns(facts)
+    metadata = examples.agg(F.count_if(race.is_history()).alias("training_rows")).withColumns(_winner_facts(board))
     labels = {name: F.lit(value) for name, value in zip(RUN_KEY, run, strict=True)}
     store_runs(lake, *(part.withColumns(labels) for part in (predictions, board.top_features(top_n), metadata)))
     return find_run(lake, *run)

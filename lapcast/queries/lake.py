@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lapcast.operators import inventory
 from lapcast.operators.schedule import scheduled_sessions
-from lapcast.plans import corrections
+from lapcast.plans import corrections, history, maintenance
 from lapcast.plans.ingest import TIMING_KINDS
 from lapcast.queries.snapshot import AS_OF, Snapshot
 from lapcast.runtime import checkpoint
@@ -55,6 +55,24 @@ def replace_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return corrections.replace_sessions(lake, data.read("lap_exports"))
 
 
+def keep_source_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Let re-fetched exports bring undeclared columns into the stored laps; one row per session and new column."""
+    data = Snapshot(spark, folder)
+    lake = data.new_lake()
+    lake.laps.replace(data.read("laps"))
+    corrections.apply_exports(lake, data.read("lap_exports"))
+    return history.undeclared_column_profile(lake.laps)
+
+
+def compact_lap_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the laps and exports month by month and compact the table; per season, what is read and what is stored."""
+    data = Snapshot(spark, folder)
+    lake = data.new_lake()
+    history.load_by_month(lake, data.read("laps"), data.read("lap_exports"))
+    maintenance.compact([lake.laps], max_loads=0)
+    return history.season_totals(lake.laps)
+
+
 def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """The listed session files with the season, event, session and kind that their paths name."""
     return inventory.file_inventory(Snapshot(spark, folder).read("lake_files"))

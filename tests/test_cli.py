@@ -1,5 +1,4 @@
 import shutil
-from pathlib import Path
 
 import pytest
 
@@ -31,17 +30,19 @@ def test_a_stream_takes_up_only_new_files_when_run_again(spark, lake, tmp_path):
 
     pairs = LiveTables(spark, lake.root).paired_results
     assert pairs.read().count() > 0
-    assert len(list(Path(pairs.path).glob("load=*"))) == 1
+    assert len({part.load for part in pairs.parts()}) == 1
+    assert pairs.obsolete_folders() == []
 
 
 def test_compaction_keeps_the_rows_and_names_the_folders_it_has_merged(spark, lake, capsys):
     laps = frame(spark, LAPS, [{"seasonyear": 2023, "driver": "AAA"}])
     for table in (lake.laps, lake.laps, lake.quarantined_laps):
         table.append(laps)
+    merged = {f"{lake.laps.path}/{part.load}/{part.folder}" for part in lake.laps.parts()}
     main(["compact", "--lake", lake.root, "--max-loads", "1"])
 
-    assert capsys.readouterr().out.splitlines() == [f"{lake.laps.path}/load=0000000{number}" for number in (1, 2)]
-    assert (len(lake.laps.live_loads()), lake.laps.read().count()) == (1, 2)
+    assert {folder for folder in capsys.readouterr().out.splitlines() if "/_row_counts/" not in folder} == merged
+    assert (len(lake.laps.parts()), lake.laps.read().count()) == (1, 2)
 
 
 def test_every_stream_can_be_set_up_on_a_lake_with_a_schedule(spark, messy, lake, tmp_path):

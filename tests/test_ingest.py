@@ -2,12 +2,14 @@ from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from lapcast.operators.inventory import file_inventory
 from lapcast.plans.corrections import replace_sessions
 from lapcast.plans.ingest import Ingest
+from lapcast.plans.store_ingest import ingest_into_store
 from lapcast.schemas import LAKE_FILES, LANDED_TABLES, LAPS
 from lapcast.sources.lake import Lake
 from lapcast.sources.landing import Landing
@@ -80,6 +82,38 @@ def test_runs_work_through_the_open_sessions_and_leave_complete_ones_alone(inges
     assert_rows(ingest.open_sessions().select("eventname", "needs_results"), [("Old", False), ("Old", True)])
 
 
+def test_undeclared_columns_are_kept_and_a_rerun_opens_no_lap_file_and_adds_no_load(ingest):
+    landed = pq.read_table(ingest.landing.path("laps"))
+    pq.write_table(landed.append_column("Tyre Life", pa.array([4] * len(landed))), ingest.landing.path("laps"))
+    ingest.run()
+    assert_rows(ingest.lake.laps.read().select("tyre_life").distinct(), [(4,)])
+
+    files = set(Path(ingest.lake.laps.path).glob("load-id=*/*/*/*.parquet"))
+    for file in files:
+        # Deliberately corrupted, so that opening the file would fail.
+        file.write_bytes(b"not Parquet")
+    assert ("Vale.", "Race", "laps", 2, "stored") in report(ingest)
+    assert set(Path(ingest.lake.laps.path).glob("load-id=*/*/*/*.parquet")) == files != set()
+
+
+def test_a_store_gets_one_file_per_path_and_a_failed_one_stops_no_other(ingest, tmp_path):
+    root = tmp_path / "a store"
+    race, practice = (f"raw/2023/vale/{name}/2023_vale_{name}" for name in ("race", "practice_1"))
+    (root / f"{practice}_laps.parquet").mkdir(parents=True)
+    (root / race).parent.mkdir()
+    for name in (f"{race}_laps.parquet", "raw/.marker"):
+        (root / name).touch()
+
+    def run() -> set[tuple]:
+        return set(tuples(ingest_into_store(ingest.landing, str(root), [2023], AS_OF)))
+
+    files, marker = [f"{race}_laps.parquet", f"{race}_results.parquet"], ("raw/.marker", "kept", None, "stray")
+    assert run() == {(files[0], "replaced", 4, None), (files[1], "added", 1, None), marker}
+    (root / f"{practice}_laps.parquet").rmdir()
+    kept = {(file, "kept", None, None) for file in files}
+    assert run() == {*kept, marker, (f"{practice}_laps.parquet", "added", 2, None)}
+
+
 def test_a_complete_lake_gives_no_work(spark, ingest):
     folders = [f"raw/{event}/{session}" for event in ("2022/old", "2023/vale") for session in ("practice_1", "race")]
     paths = [{"path": f"{folder}/x_{kind}.parquet"} for folder in folders for kind in ("laps", "results")]
@@ -96,9 +130,8 @@ def test_a_stopped_run_ends_in_the_same_lake(spark, ingest, tmp_path):
 
     ingest.refresh_schedule()
     ingest.catch_up(["session_info", "laps"])
-    unfinished = ingest.landing.read("session_results").write.partitionBy("seasonyear")
-    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unfinished.parquet(f"{ingest.lake.results.path}/load=00000001/mode=append")
+    unfinished = ingest.landing.read("session_results").selectExpr("*", "0 AS `key-bucket`")
+    unfinished.write.parquet(f"{ingest.lake.results.path}/load-id=x0", partitionBy=["seasonyear", "key-bucket"])
     assert {row.session for row in ingest.catch_up().collect()} == {"Race"}
     for name in ("laps", "results", "session_info"):
         assert_rows(getattr(ingest.lake, name).read(), getattr(whole.lake, name).read())

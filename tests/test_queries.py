@@ -33,7 +33,7 @@ def test_the_wide_feature_table_melts_back_into_its_indicators(spark, messy, sta
 
 
 def test_wide_session_records_melt_back_into_their_leaves(spark, messy, stated):
-    wide = lake.session_info_wide(spark, messy.folder).drop("other_leaves").toArrow().to_pandas()
+    wide = lake.session_info_wide(spark, messy.folder).toArrow().to_pandas()
     expected = [leaf for leaf in tuples(stated("flatten_session_info")) if leaf[-1] is not None]
     assert sorted(wide.melt(SESSION_KEY).dropna().itertuples(index=False)) == sorted(expected)
 
@@ -79,3 +79,8 @@ def test_each_replayed_day_has_six_variants_and_the_best_on_the_holdout_wins(spa
     for eventdate, variants in days.items():
         assert variants.scored_rows.tolist() == [raced[eventdate]] * 6
         assert variants[variants.is_winner].holdout_r2.tolist() == [variants.holdout_r2.max()]
+
+
+def test_a_table_loaded_by_month_compacts_to_a_file_per_season_without_replaced_rows(spark, messy, stated):
+    expected = [(*row, 1) for row in tuples(stated("laps_loaded_by_month"))]
+    assert_rows(lake.compact_lap_table(spark, messy.folder), expected)
