@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lapcast.operators import skew
 from lapcast.operators.skew import Groups, Running, join_side, lookup
-from lapcast.runtime import CHECKPOINT_DIR, scratch_folder, shared_folder
-from tests.support import assert_rows, executed_plan, settings, table
+from lapcast.runtime import CHECKPOINT_DIR, scratch_folder, shared_folder, session_settings
+from tests.support import assert_rows, executed_plan, table
 
 COLUMNS = "team string, id int, score int"
 
@@ -37,7 +37,7 @@ def expected_columns(row: tuple, rows: list[tuple]) -> tuple:
 def test_window_columns_equal_a_brute_force(spark, monkeypatch, limit, named, parts):
     rows = lopsided_rows()
     monkeypatch.setattr(skew, "MAX_NAMED_GROUPS", named)
-    with settings(spark, {skew.MAX_GROUP_ROWS: str(limit)}):
+    with session_settings(spark, {skew.MAX_GROUP_ROWS: str(limit)}):
         groups = Groups.of_distinct(table(spark, COLUMNS, rows + rows[:9]), ["team"])
     assert (groups.ordinary is not None, groups.oversized is not None) == parts
 
@@ -76,7 +76,7 @@ def test_lookup_lets_a_hot_key_be_split(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
-    with settings(spark, thresholds):
+    with session_settings(spark, thresholds):
         assert "skew=true" in executed_plan(lookup(rows, rows.groupBy("key").count(), ["key"]))
 
 
@@ -89,7 +89,7 @@ def test_lookup_matches_null_with_null(spark):
 @pytest.mark.parametrize(("name_length", "broadcast"), [(10, True), (2000, False)])
 def test_a_join_side_is_broadcast_only_within_its_size_limit(spark, name_length, broadcast):
     names = table(spark, "id bigint, name string", [(1, "x" * name_length), (2, None)])
-    with settings(spark, {skew.MAX_BROADCAST_BYTES: "1000"}):
+    with session_settings(spark, {skew.MAX_BROADCAST_BYTES: "1000"}):
         assert ("BroadcastHashJoin" in executed_plan(spark.range(9).join(join_side(names), "id"))) == broadcast
 
 
