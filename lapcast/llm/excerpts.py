@@ -33,7 +33,8 @@ _CHUNK = 2**16
 # Each further cut makes a crowded anchor's excerpts hold this many times fewer windows.
 _REFINEMENT = 8
 
-_CUTS = "key binary, copies long, first_doc long, anchor long, digest binary, position int, offset int, size int"
+_CUTS = """key binary, copies long, first_doc long,
+    anchor long, anchor_recurs boolean, digest binary, position int, offset int, size int"""
 _SPANS = "key binary, start int, end int, first_doc long"
 
 
@@ -80,7 +81,7 @@ class RepeatSearch:
     def _spans(self, texts: DataFrame, slack: int) -> DataFrame:
         """The repeated spans of ``texts``, found through anchors that are ``slack`` units shorter than a window."""
         cuts = materialize(texts.mapInArrow(partial(_cut, split=self.split, length=self.length, slack=slack), _CUTS))
-        recurring = cuts.groupBy("anchor").agg(F.sum("copies").alias("total")).where("total > 1")
+        recurring = cuts.groupBy("anchor").agg(F.expr("sum(copies + int(anchor_recurs)) AS uses")).where("uses > 1")
         places = lookup(cuts, recurring, ["anchor"], "left_semi")
         places = materialize(places.groupBy("key", "position", "offset", "size", "anchor", "digest").agg(*_merged()))
 
@@ -160,19 +161,21 @@ def _fetch(variants: DataFrame, texts: DataFrame) -> DataFrame:
 def _cut(
     batches: Iterator[pa.RecordBatch], split: Callable[[np.ndarray, np.ndarray], Units], length: int, slack: int
 ) -> Iterator[pa.RecordBatch]:
-    """A row per excerpt: where it lies, its anchor and a 128-bit digest of its units."""
+    """A row per excerpt: where it lies, a 128-bit digest of its units, its anchor, and whether it has that twice."""
     rolling_hash = RollingHash(_CHUNK + length)
     for block in blocks(batches, "data", 2**20):
         data, offsets = flat_bytes(block["data"])
         units = split(data, offsets)
         if len(units.values) < length:
             continue
-        text, first, last, anchor = _excerpt_ranges(units, length, slack, rolling_hash)
+        run_starts, anchors, renewals = _anchor_runs(units.values, length, slack, rolling_hash)
+        text, first, last = _excerpt_ranges(run_starts, units.bounds, length, slack)
         start, end = units.byte_range(first, last)
         values, ranges = memoryview(units.values), zip(first.tolist(), last.tolist(), strict=True)
         digests = [xxhash.xxh3_128_digest(values[i : j + 1]) for i, j in ranges]
         columns = {name: block[name].take(text) for name in ("key", "copies", "first_doc")} | {
-            "anchor": anchor.view(np.int64),
+            "anchor": anchors[np.searchsorted(run_starts, first, "right") - 1].view(np.int64),
+            "anchor_recurs": np.searchsorted(renewals, first + 1) < np.searchsorted(renewals, last - length + 2),
             "digest": pa.array(digests, pa.binary()),
             "position": (first - units.bounds[text]).astype(np.int32),
             "offset": (start - offsets[text]).astype(np.int32),
@@ -181,33 +184,34 @@ def _cut(
         yield pa.record_batch(columns)
 
 
-def _excerpt_ranges(units: Units, length: int, slack: int, rolling_hash: RollingHash) -> tuple[np.ndarray, ...]:
-    """Each excerpt's text, first unit, last unit and anchor."""
-    run_starts, anchors = _anchor_runs(units.values, length, slack, rolling_hash)
+def _excerpt_ranges(run_starts: np.ndarray, bounds: np.ndarray, length: int, slack: int) -> tuple[np.ndarray, ...]:
+    """Each excerpt's text, first unit and last unit."""
     # Runs also end with a text's last window; those that would reach into the next text are left out.
-    windows_end = np.maximum(units.bounds[1:] - length + 1, units.bounds[:-1])
-    edges = np.sort(np.concatenate([run_starts, units.bounds, windows_end]))
+    windows_end = np.maximum(bounds[1:] - length + 1, bounds[:-1])
+    edges = np.sort(np.concatenate([run_starts, bounds, windows_end]))
     edges = edges[changes(edges)]
-    text = np.searchsorted(units.bounds, edges[:-1], "right") - 1
+    text = np.searchsorted(bounds, edges[:-1], "right") - 1
     windows = np.where(edges[:-1] < windows_end[text], np.diff(edges), 0)
-    # Only periodic text keeps one anchor for more than slack + 1 windows. Cutting it bounds an excerpt's size.
+    # Only repetitive text keeps one anchor for more than slack + 1 windows. Cutting it bounds an excerpt's size.
     run, part = spread(-(-windows // (slack + 1)))
     first = edges[run] + part * (slack + 1)
-    last = np.minimum(first + slack, edges[run + 1] - 1) + length - 1
-    return text[run], first, last, anchors[np.searchsorted(run_starts, first, "right") - 1]
+    return text[run], first, np.minimum(first + slack, edges[run + 1] - 1) + length - 1
 
 
 def _anchor_runs(values: np.ndarray, length: int, slack: int, rolling_hash: RollingHash) -> tuple[np.ndarray, ...]:
-    """The windows at which the anchor changes, and the anchor from there on."""
-    starts, anchors = [], []
+    """The windows at which the anchor changes, the anchor from there on, and the windows that meet it once more.
+
+    Where an anchor is met again the text may be periodic, and windows may recur within a single excerpt.
+    """
+    starts, anchors, renewals = [], [], []
     for begin in range(0, len(values) - length + 1, _CHUNK):
-        least = rolling_hash(values[begin : begin + _CHUNK + length - 1], length - slack)
+        least = hashes = rolling_hash(values[begin : begin + _CHUNK + length], length - slack)
         width = 1
         while step := min(width, slack + 1 - width):
             least, width = np.minimum(least[:-step], least[step:]), width + step
-        changed = np.flatnonzero(changes(least))
+        # Chunks overlap by one window, which the earlier of the two has dealt with.
+        changed = np.flatnonzero(changes(least))[bool(begin) :]
         starts.append(changed + begin)
         anchors.append(least[changed])
-    starts, anchors = np.concatenate(starts), np.concatenate(anchors)
-    across_chunks = changes(anchors)
-    return starts[across_chunks], anchors[across_chunks]
+        renewals.append(np.flatnonzero(hashes[slack + 1 :] == least[:-1]) + begin + 1)
+    return np.concatenate(starts), np.concatenate(anchors), np.concatenate(renewals)

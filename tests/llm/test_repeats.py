@@ -57,6 +57,15 @@ def test_repeated_bytes_equal_brute_force(spark, length, shard_bytes):
     )
 
 
+def test_periodic_stretches_that_occur_nowhere_else_repeat_within_themselves(spark):
+    stretches = [(f"<{period}>" + text(period, 70))[:period] * 200 for period in range(5, 300, 7)]
+    rows = [(n, f"{text(n, 400)}{stretch[: 400 + 5 + 7 * n + n % 3 - 1]}|") for n, stretch in enumerate(stretches)]
+    expected = brute_force.without_repeated_bytes([row[1] for row in rows], 400)
+    assert {removed > 0 for removed, _, _ in expected} == {True, False}
+    cut = remove_repeated_bytes(documents(spark, rows).coalesce(1))
+    assert_rows(cut.select("n_removed", F.size("removed_spans"), "kept_bytes"), expected)
+
+
 def test_repeats_need_the_full_length_and_do_not_cross_documents(spark):
     rows = [(1, "..abcd"), (2, "ef__"), (3, "-abcdef-"), (4, "=12345="), (5, "+12345+"), (6, "aaaaaa"), (7, "bbbbb")]
     cut = remove_repeated_bytes(documents(spark, rows), 5).where("n_removed > 0")
