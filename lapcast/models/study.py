@@ -6,8 +6,9 @@ therefore a little optimistic; ``lapcast.plans.backtest`` measures forecasts of
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import product
+from operator import call
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ from lapcast.models.linear import LeastSquares
 from lapcast.models.metrics import mean_absolute_error, r_squared
 from lapcast.models.search import SizeSearch, best_first
 from lapcast.models.selection import FeatureScorer, TrainingSet
-from lapcast.models.trees import GRADIENT_BOOSTING, RANDOM_FOREST
+from lapcast.models.trees import GRADIENT_BOOSTING, RANDOM_FOREST, laid_out
 from lapcast.runtime import concurrently, summary_table
 from lapcast.schemas import BOOLEAN, DOUBLE, INT, STRING, schema_of
 
@@ -160,11 +161,13 @@ class Study:
     def compare(self, learners: Mapping[str, Learner] = LEARNERS, sets: FeatureSets | None = None) -> Leaderboard:
         """Fit every learner on every feature set, side by side. A failed fit fails the comparison."""
         sets = sets or feature_sets()
-        choose = self._chooser([features for features in sets.values() if isinstance(features, KBest)])
+        k_best = [features for features in sets.values() if isinstance(features, KBest)]
+        preparations = partial(self._chooser, k_best), partial(laid_out, self.examples.where(F.col("role") == "fit"))
+        choose, fitted = concurrently(self.spark, call, preparations)
 
         def train(pair: tuple[str, str]) -> Model:
             learner, features = learners[pair[0]], sets[pair[1]]
-            return self.fit(learner, choose(learner, features.sizes) if isinstance(features, KBest) else features)
+            return learner.fit(fitted, choose(learner, features.sizes) if isinstance(features, KBest) else features)
 
         pairs, variants = list(product(learners, sets)), {}
         models = concurrently(self.spark, train, pairs)

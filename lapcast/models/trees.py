@@ -23,6 +23,24 @@ from lapcast.schemas import ENTRANT_KEY
 ROWS_PER_TASK = 250_000
 # Fewer rows are still spread over up to this many tasks, as long as each gets enough to be worth starting.
 SMALL_INPUT_TASKS = 8
+MIN_ROWS_PER_TASK = 1_000
+
+_LAID_OUT = "laid_out"
+
+
+def laid_out(examples: DataFrame) -> DataFrame:
+    """Checkpoint ``examples`` in a layout set by their keys alone. Several fits can share the result.
+
+    MLlib seeds its samples by partition and position, so this makes reruns agree.
+    """
+    if _LAID_OUT in examples.columns:
+        return examples
+    spread = examples.repartition(_tasks(examples.count(), MIN_ROWS_PER_TASK), *ENTRANT_KEY)
+    return checkpoint(spread.sortWithinPartitions(*ENTRANT_KEY).withColumn(_LAID_OUT, F.lit(True)))
+
+
+def _tasks(rows: int, rows_worth_a_task: int) -> int:
+    return max(math.ceil(rows / ROWS_PER_TASK), min(rows // rows_worth_a_task, SMALL_INPUT_TASKS), 1)
 
 
 @dataclass(frozen=True)
@@ -80,10 +98,8 @@ class TreeEnsemble:
         count = examples.count()
         if not count:
             raise ValueError("There are no rows to fit trees on")
-        # MLlib seeds its samples by partition and position. A layout set by the keys alone makes reruns agree.
-        tasks = max(math.ceil(count / ROWS_PER_TASK), min(count // self.rows_worth_a_task, SMALL_INPUT_TASKS))
-        rows = examples.select(*ENTRANT_KEY, "target", array_to_vector(input_array(features)).alias("features"))
-        rows = checkpoint(rows.repartition(tasks, *ENTRANT_KEY).sortWithinPartitions(*ENTRANT_KEY).drop(*ENTRANT_KEY))
+        rows = laid_out(examples).coalesce(_tasks(count, self.rows_worth_a_task))
+        rows = rows.select("target", array_to_vector(input_array(features)).alias("features"))
         estimator = self.estimator(labelCol="target", predictionCol="predicted", **self.params)
         return TreeModel(examples.sparkSession, features, estimator.fit(rows))
 
@@ -96,7 +112,7 @@ RANDOM_FOREST = TreeEnsemble(
     RandomForestRegressor,
     {"numTrees": 100, "maxDepth": 8, "featureSubsetStrategy": "all", "maxBins": 64, "seed": SEED},
     EnsembleShape(depth=4, samples=5),
-    rows_worth_a_task=1_000,
+    rows_worth_a_task=MIN_ROWS_PER_TASK,
 )
 # The learning rate is 0.1. MLlib fits each stage to twice the residual, the gradient of the loss, so its step is half.
 GRADIENT_BOOSTING = TreeEnsemble(

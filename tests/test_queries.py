@@ -1,13 +1,18 @@
 """The ready-made queries that SQL can't state, on the messy championship, against plain computations."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from lapcast.models.examples import RACE_PACE, TARGETS
+from lapcast.models.study import LEARNERS
+from lapcast.models.tree_trials import EnsembleShape
 from lapcast.queries import features, forecasts, lake, training
 from lapcast.queries.sql import statement
-from lapcast.schemas import ENTRANT_KEY, SESSION_KEY
+from lapcast.schemas import ENTRANT_KEY, LANDED_TABLES, SESSION_KEY
 from tests import brute_force
 from tests.support import assert_rows, run_sql, tuples
 
@@ -25,6 +30,14 @@ def history(messy) -> tuple[pd.DataFrame, pd.DataFrame]:
     return rows[earlier], x[earlier]
 
 
+@pytest.fixture
+def few_trees(monkeypatch) -> None:
+    """For tests of how many fits are put together. Full-sized ensembles are tested one at a time."""
+    for name, fewer in {"Random Forest": {"numTrees": 5}, "Gradient Boosting": {"maxIter": 4}}.items():
+        smaller = replace(LEARNERS[name], params={**LEARNERS[name].params, **fewer}, trial_shape=EnsembleShape(2))
+        monkeypatch.setitem(LEARNERS, name, smaller)
+
+
 def test_the_wide_feature_table_melts_back_into_its_indicators(spark, messy, stated):
     wide = features.one_hot_wide(spark, messy.folder).toArrow().to_pandas()
     melted = wide.melt(ENTRANT_KEY, wide.columns[61:], "indicator").query("value")
@@ -72,6 +85,7 @@ def test_each_model_has_a_curve_with_one_best_size(spark, messy, history):
     assert curves["Linear Regression"].mean_r2.tolist() == pytest.approx(expected, abs=1e-6)
 
 
+@pytest.mark.usefixtures("few_trees")
 def test_each_replayed_day_has_six_variants_and_the_best_on_the_holdout_wins(spark, messy, history):
     raced = history[0].query("seasonyear == 2024").groupby("eventdate")[RACE_PACE].count()
     days = dict(list(forecasts.backtest_model_selection(spark, messy.folder).toPandas().groupby("eventdate")))
@@ -81,6 +95,54 @@ def test_each_replayed_day_has_six_variants_and_the_best_on_the_holdout_wins(spa
         assert variants[variants.is_winner].holdout_r2.tolist() == [variants.holdout_r2.max()]
 
 
-def test_a_table_loaded_by_month_compacts_to_a_file_per_season_without_replaced_rows(spark, messy, stated):
-    expected = [(*row, 1) for row in tuples(stated("laps_loaded_by_month"))]
-    assert_rows(lake.compact_lap_table(spark, messy.folder), expected)
+def test_a_table_loaded_by_month_compacts_to_a_file_per_season_without_replaced_rows(spark, messy, tmp_path):
+    for name, varying in (("laps", "lapnumber"), ("lap_exports", "export_id")):
+        in_three_months = f"TIMESTAMPTZ '2024-01-31 23:00:00Z' + to_days(({varying} % 3 * 29)::INT)"
+        moved = f"SELECT * REPLACE ({in_three_months} AS landed_at) FROM {name}"
+        pq.write_table(run_sql(moved, messy.folder), tmp_path / f"{name}.parquet")
+    for name in set(LANDED_TABLES) - {"laps", "lap_exports"}:
+        (tmp_path / f"{name}.parquet").symlink_to(messy.path(name))
+    expected = [(*row, 1) for row in tuples(run_sql(statement("laps_loaded_by_month"), str(tmp_path)))]
+    assert_rows(lake.compact_lap_table(spark, str(tmp_path)), expected)
+
+
+@pytest.mark.usefixtures("few_trees")
+def test_top_features_lists_ten_for_each_selected_variant_and_one_for_each_baseline(spark, messy):
+    top = training.top_features(spark, messy.folder).toPandas()
+    assert len(top) == 33
+    for name, rows in top.sort_values("importance_rank").groupby("model_variant"):
+        assert rows.importance.is_monotonic_decreasing
+        assert len(rows) == 10 if "KBest" in name else rows.feature.tolist() == ["qtime_s"]
+        assert "Linear" in name or (rows.importance.min() >= 0 and 0.5 < rows.importance.sum() <= 1 + 1e-9)
+
+
+@pytest.mark.parametrize("query", [training.fit_random_forest, training.fit_gradient_boosting])
+def test_the_tree_fits_score_every_row_and_fit_their_own_better_than_the_holdout(spark, messy, stated, query):
+    rows = query(spark, messy.folder).toPandas()
+    errors = ((rows.actual - rows.predicted) ** 2).groupby(rows.role).mean()
+    assert len(rows) == len(stated("split_train_predict"))
+    assert np.isfinite(rows.predicted).all()
+    assert errors["fit"] < min(errors["holdout"], rows.actual.var() / 2)
+
+
+def test_finish_probabilities_average_to_the_finish_rate(spark, messy, history):
+    rows = training.classify_finish(spark, messy.folder).where("role != 'predict'").toPandas()
+    fitted = rows[rows.role == "fit"]
+    assert len(rows) == history[0].finished.count()
+    assert fitted.finish_probability.mean() == pytest.approx(fitted.actual.mean(), abs=0.01)
+
+
+def test_each_forward_step_reports_the_fit_of_the_features_so_far(spark, messy, history):
+    y = history[0][RACE_PACE].dropna()
+    steps = sorted(training.forward_feature_selection(spark, messy.folder).collect())
+    assert steps
+    for step in steps:
+        inputs = history[1].loc[y.index, [each.feature for each in steps[: step.step]]]
+        assert step.r2 == pytest.approx(brute_force.r_squared(y, brute_force.least_squares(inputs, y)(inputs)))
+
+
+def test_the_feature_profile_covers_every_row_of_every_season(spark, messy, stated):
+    times = stated("build_features").to_pandas().groupby("seasonyear").qtime_s
+    expected = [(year, int(own.isna().sum()), int(own.count()), own.mean()) for year, own in times if own.count()]
+    profile = features.feature_profile(spark, messy.folder).where("feature = 'qtime_s' AND filled_rows > 0")
+    assert_rows(profile.select("seasonyear", "missing_rows", "filled_rows", "mean_value"), expected)
