@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapcast.llm.frames import carried, carry, computed_once, materialize, unpack
+from lapcast.llm.frames import carried, carry, computed_once, materialize, original, unpack
 from lapcast.llm.text import let, or_empty, word_count, words
 from lapcast.operators.skew import join_side
 
@@ -20,7 +20,7 @@ _EMPHASIS = "!?¡¿！？"
 _SYMBOLS = r"#*$%&|<>"
 _NAMED_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", _PUNCTUATION, _EMPHASIS, _SYMBOLS)
 _RARER_CLASSES = (*_NAMED_CLASSES, r"^\s" + "".join(_NAMED_CLASSES))
-_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
+_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _CLASS_COUNT = len(_RARER_CLASSES) + 2
 
 # Repetition is measured in windows of this many words.
@@ -44,35 +44,40 @@ class QualityRules:
     # A histogram of fewer characters or words than this says too little to be compared.
     min_histogram_chars: int = 200
     min_histogram_words: int = 50
+    # A language's common words are its most frequent short ones, which makes them its function words.
+    common_words: int = 24
+    common_word_chars: int = 6
+    # A language with fewer documents than this has no reference of its own.
+    min_documents: int = 20
 
 
 @dataclass(frozen=True)
 class LanguageReferences:
     """What ordinary documents look like."""
 
-    # Per ``lang``: its ``class_shares``, its ``common_words``, and the ``word_shares`` of these and of all others.
-    by_language: DataFrame
+    # Per ``lang``: its ``common_words``.
+    word_lists: DataFrame
+    # Per ``lang``: its ``class_shares``, and the ``word_shares`` of each common word and of all others together.
+    shares: DataFrame
     # The class shares of all languages together, unless there was no document to learn them from.
     overall_class_shares: Sequence[float] | None
 
 
-def fit_references(
-    docs: DataFrame, rules: QualityRules = QualityRules(), common_words: int = 24, min_documents: int = 20
-) -> LanguageReferences:
-    """Learn references from all documents long enough for a histogram, per language with ``min_documents`` of them.
+def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> LanguageReferences:
+    """Learn references from all documents that are long enough for a histogram.
 
-    Class shares are medians and every document weighs the same among the words, so the corpus that is to be
-    filtered can serve as its own reference, junk and all.
+    Class shares are medians and every document weighs the same among the words, so a minority of junk does no harm.
     """
-    texts = docs.select("lang", or_empty("text").alias("text"))
-    classes = materialize(_median_class_shares(texts.where(F.length("text") >= max(rules.min_histogram_chars, 1))))
-    overall = classes.where("overall = 1").first()
-    lists = _word_lists(texts.where("lang IS NOT NULL"), max(rules.min_histogram_words, 1), common_words)
-    by_language = lists.where(F.col("documents") >= min_documents).join(classes, "lang").drop("documents", "overall")
-    return LanguageReferences(join_side(materialize(by_language)), overall and overall.class_shares)
+    word_lists = _word_lists(docs, rules)
+    return _references(_measure(docs.select("lang", "text"), word_lists), word_lists, rules)
 
 
-def judge_quality(docs: DataFrame, references: LanguageReferences, rules: QualityRules = QualityRules()) -> DataFrame:
+def judge_quality(
+    docs: DataFrame,
+    references: LanguageReferences | None = None,
+    rules: QualityRules = QualityRules(),
+    with_text: bool = True,
+) -> DataFrame:
     """Add counts, distances and a verdict to every row.
 
     - ``n_words``; ``word_chars``, the characters in them; ``n_symbols``, those of ``#*$%&|<>``; ``n_dup_lines``, the
@@ -81,38 +86,35 @@ def judge_quality(docs: DataFrame, references: LanguageReferences, rules: Qualit
     - ``class_distance`` and ``word_distance`` from the reference; null if the text is too short or there is none.
     - ``kept``: not ``base_failed``, and no distance above its limit by more than chance explains at that length.
 
+    Without ``references`` the corpus is its own, and the measured rows are checkpointed to learn them from. Unless
+    the result is wanted ``with_text``, that column is left out of both.
+
     Each row is judged whole and on its own, so null or repeated ids and repeated rows change nothing. Null and empty
     texts count 0 and fail. A null or unknown ``lang`` is held against the character classes of all languages, and
     against no word list. A value exactly at a limit passes. Columns named like the results are replaced, and an empty
     table stays empty.
     """
-    text, text_words = F.col("text"), F.col("words")
-    rows = carry(docs, "lang", or_empty("text").alias("text")).join(references.by_language, "lang", "left")
-    rows = rows.select("*", computed_once(words=words(text), classes=_class_counts(text), size=F.length(text)))
-    rows = rows.withColumn("windows", _hashed_windows(text_words))
-
-    overall = F.lit(references.overall_class_shares).cast("array<double>")
-    class_distance = jensen_shannon_distance(F.col("classes"), F.coalesce("class_shares", overall))
-    word_distance = jensen_shannon_distance(_common_word_counts(text_words), F.col("word_shares"))
-    counts = {
-        "n_words": F.size(text_words),
-        "word_chars": F.col("size") - F.col("classes")[len(_RARER_CLASSES)],
-        "n_symbols": F.col("classes")[_RARER_CLASSES.index(_SYMBOLS)],
-        "n_dup_lines": _duplicate_lines(text),
-        "n_repeat_words": _repeated_words(text_words, F.col("windows")),
-    }
-    measures = computed_once(
-        **{name: count.cast("bigint") for name, count in counts.items()},
-        class_distance=F.when(F.col("size") >= rules.min_histogram_chars, class_distance),
-        word_distance=F.when(F.size(text_words) >= rules.min_histogram_words, word_distance),
+    word_lists = references.word_lists if references else _word_lists(docs, rules)
+    measured = _measure(carry(docs, "lang", "text"), word_lists)
+    measured = measured if with_text else measured.drop(original(measured, "text"))
+    if references is None:
+        measured = materialize(measured)
+        references = _references(measured, word_lists, rules)
+
+    n_words, size = F.col("n_words"), F.col("size")
+    class_shares = F.coalesce("class_shares", F.lit(references.overall_class_shares).cast("array<double>"))
+    class_distance = jensen_shannon_distance(F.col("classes"), class_shares)
+    word_distance = jensen_shannon_distance(F.col("word_counts"), F.col("word_shares"))
+    distances = computed_once(
+        class_distance=F.when(size >= rules.min_histogram_chars, class_distance),
+        word_distance=F.when(n_words >= rules.min_histogram_words, word_distance),
     )
-    measured = rows.select(*carried(rows), "size", F.size("word_shares").alias("word_bins"), measures)
+    compared = measured.join(references.shares, "lang", "left").select("*", distances)
 
-    n_words = F.col("n_words")
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
-    odd_classes = _too_far("class_distance", rules.max_class_distance, F.lit(_CLASS_COUNT), F.col("size"))
-    odd_words = _too_far("word_distance", rules.max_word_distance, F.col("word_bins"), n_words)
-    judged = measured.withColumns({"base_failed": base_failed, "kept": ~(base_failed | odd_classes | odd_words)})
+    odd_classes = _too_far("class_distance", rules.max_class_distance, F.lit(_CLASS_COUNT), size)
+    odd_words = _too_far("word_distance", rules.max_word_distance, F.size("word_shares"), n_words)
+    judged = compared.withColumns({"base_failed": base_failed, "kept": ~(base_failed | odd_classes | odd_words)})
     return unpack(judged, *COUNTS, "base_failed", "kept", "class_distance", "word_distance")
 
 
@@ -129,33 +131,53 @@ def jensen_shannon_distance(left: Column, right: Column) -> Column:
     return F.sqrt(F.abs(_sum(terms)))
 
 
-def _median_class_shares(texts: DataFrame) -> DataFrame:
-    """A row per language, and one that is ``overall``."""
-    counted = texts.select("lang", computed_once(size=F.length("text"), classes=_class_counts(F.col("text"))))
-    # Rounding bounds the number of distinct values that an exact median has to hold.
-    medians = (F.median(F.rint(1e4 * F.col("classes")[i] / F.col("size")) / 1e4) for i in range(_CLASS_COUNT))
-    return counted.rollup("lang").agg(F.grouping("lang").alias("overall"), F.array(*medians).alias("class_shares"))
-
-
-def _word_lists(texts: DataFrame, min_words: int, common_words: int) -> DataFrame:
-    """Per language: its number of ``documents``, its ``common_words`` and their ``word_shares``."""
-    split = texts.select("lang", computed_once(words=words("text"))).where(F.size("words") >= min_words)
-    weighted = split.withColumn("weight", F.rint(_DOCUMENT_WEIGHT / F.size("words")).cast("bigint"))
+def _word_lists(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    split = docs.where("lang IS NOT NULL").select("lang", computed_once(words=words("text")))
+    weight = F.rint(_DOCUMENT_WEIGHT / F.size("words")).cast("bigint")
+    weighted = split.where(F.size("words") >= max(rules.min_histogram_words, 1)).withColumn("weight", weight)
     uses = weighted.select("lang", "weight", F.explode("words").alias("word"))
-    vocabulary = materialize(uses.groupBy("lang", "word").agg(F.sum("weight").alias("weight")))
-    totals = vocabulary.groupBy("lang").agg(F.sum("weight").alias("total"))
+    short = uses.where(F.length("word") <= rules.common_word_chars)
+    vocabulary = short.groupBy("lang", "word").agg(F.sum("weight").alias("weight"))
 
     # Each task passes on only its own best few words per language.
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("weight"), "word"))
-    best = vocabulary.withColumn("place", place).where(F.col("place") <= common_words)
-    lists = best.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "word", "weight"))).alias("best"))
-    shares = F.transform("best.weight", lambda weight: weight / F.col("total"))
-    return lists.join(totals, "lang").select(
-        "lang",
-        F.rint(F.col("total") / _DOCUMENT_WEIGHT).alias("documents"),
-        F.col("best.word").alias("common_words"),
-        _with_rest(shares, F.lit(1)).alias("word_shares"),
+    best = vocabulary.withColumn("place", place).where(F.col("place") <= rules.common_words)
+    return join_side(materialize(best.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("common_words"))))
+
+
+def _measure(rows: DataFrame, word_lists: DataFrame) -> DataFrame:
+    """In place of each ``text``: its counts, its ``size``, and the histograms ``classes`` and ``word_counts``."""
+    text, text_words, classes = or_empty("text"), F.col("words"), F.col("classes")
+    basics = computed_once(words=words(text), classes=_class_counts(text), size=F.length(text))
+    split = rows.join(word_lists, "lang", "left").select("*", basics).withColumn("windows", _hashed_windows(text_words))
+    counts = {
+        "n_words": F.size(text_words),
+        "word_chars": F.col("size") - classes[len(_RARER_CLASSES)],
+        "n_symbols": classes[_RARER_CLASSES.index(_SYMBOLS)],
+        "n_dup_lines": _duplicate_lines(text),
+        "n_repeat_words": _repeated_words(text_words, F.col("windows")),
+    }
+    as_bigints = (count.cast("bigint").alias(name) for name, count in counts.items())
+    word_counts = _common_word_counts(text_words).alias("word_counts")
+    return split.select(*carried(rows), "lang", "size", "classes", word_counts, *as_bigints)
+
+
+def _references(measured: DataFrame, word_lists: DataFrame, rules: QualityRules) -> LanguageReferences:
+    long_enough = measured.where(F.col("n_words") >= max(rules.min_histogram_words, 1))
+    # Rounding bounds the number of distinct values that an exact median has to hold.
+    medians = [f"median(rint(1e4 * classes[{i}] / size) / 1e4)" for i in range(_CLASS_COUNT)]
+    bins = range(rules.common_words + 1)
+    weights = [f"sum(bigint(rint({_DOCUMENT_WEIGHT} * get(word_counts, {i}) / n_words)))" for i in bins]
+    by_language = long_enough.rollup("lang").agg(
+        F.grouping("lang").alias("overall"),
+        F.count("*").alias("documents"),
+        F.array(*map(F.expr, medians)).alias("class_shares"),
+        F.array(*(F.expr(weight) / _DOCUMENT_WEIGHT / F.count("*") for weight in weights)).alias("word_shares"),
     )
+    by_language = materialize(by_language.withColumn("word_shares", F.array_compact("word_shares")))
+    overall = by_language.where("overall = 1").first()
+    shares = by_language.where(F.col("documents") >= rules.min_documents).dropna().drop("overall", "documents")
+    return LanguageReferences(word_lists, join_side(shares), overall and overall.class_shares)
 
 
 def _too_far(distance: str, limit: float, bins: Column, observations: Column) -> Column:
@@ -184,22 +206,28 @@ def _class_counts(text: Column) -> Column:
         spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
         return F.array(*map(among, _RARER_CLASSES), spaces + among(r"\s"))
 
-    # One pass takes out the bulk of the text, and the other classes are counted in the little that is left.
-    return _with_rest(let(F.regexp_replace(text, f"[ {_LETTERS}]+", ""), counts), F.length(text))
+    # One cheap pass takes out the bulk of most texts, and Unicode classes are tried only on the little that is left.
+    rest = F.regexp_replace(F.regexp_replace(text, "[a-z ]+", ""), f"[{_LETTERS}]+", "")
+    return _with_rest(let(rest, counts), F.length(text))
 
 
 def _common_word_counts(text_words: Column) -> Column:
     """How often each of the ``common_words`` occurs, and how many other words there are."""
 
-    def slots_up_to(longest: Column) -> Column:
+    def short_words(longest: Column) -> Column:
+        """Each between a tab and a space, so that a plain search finds whole words only."""
         short = F.filter(text_words, lambda word: F.octet_length(word) <= longest)
-        return F.array_remove(F.transform(short, lambda word: F.array_position("common_words", word)), 0)
+        return F.concat(F.lit("\t"), F.array_join(short, " \t"), F.lit(" "))
 
-    def histogram(slots: Column) -> Column:
-        return F.transform("common_words", lambda _, i: F.size(slots) - F.size(F.array_remove(slots, i + 1)))
+    def histogram(framed: Column) -> Column:
+        def uses(word: Column) -> Column:
+            without = F.replace(framed, F.concat(F.lit("\t"), word, F.lit(" ")))
+            return (F.octet_length(framed) - F.octet_length(without)) / (F.octet_length(word) + 2)
 
-    slots = let(F.array_max(F.transform("common_words", F.octet_length)), slots_up_to)
-    return _with_rest(let(slots, histogram), F.size(text_words))
+        return F.transform("common_words", uses)
+
+    framed = let(F.array_max(F.transform("common_words", F.octet_length)), short_words)
+    return _with_rest(let(framed, histogram), F.size(text_words))
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -214,10 +242,11 @@ def _window_at(text_words: Column, start: Column) -> list[Column]:
 def _hashed_windows(text_words: Column) -> Column:
     """Each window as one number, its hash above its position. Sorted, they put equal windows side by side."""
 
-    def number(_: Column, start: Column) -> Column:
-        return F.shiftleft(F.xxhash64(*_window_at(text_words, start)), _POSITION_BITS) + start
+    def numbered(bound: Column) -> Column:
+        starts = F.array_repeat(F.lit(0), F.size(bound) - _WINDOW + 1)
+        return F.transform(starts, lambda _, at: F.shiftleft(F.xxhash64(*_window_at(bound, at)), _POSITION_BITS) + at)
 
-    return F.sort_array(F.transform(F.array_repeat(F.lit(0), F.size(text_words) - _WINDOW + 1), number))
+    return F.sort_array(let(text_words, numbered))
 
 
 def _repeated_words(text_words: Column, hashed_windows: Column) -> Column:
@@ -228,14 +257,14 @@ def _repeated_words(text_words: Column, hashed_windows: Column) -> Column:
         return F.struct(F.concat_ws(" ", *_window_at(text_words, start)).alias("words"), start.alias("start"))
 
     suspects = _beside_an_equal(hashed_windows, lambda number: F.shiftright(number, _POSITION_BITS))
-    ordered = F.sort_array(F.transform(suspects, spelled_out))
+    ordered = F.sort_array(F.transform(F.array_distinct(suspects), spelled_out))
     recurring = let(ordered, lambda windows: _beside_an_equal(windows, lambda window: window["words"]))
-    places = F.transform(recurring, lambda window: F.sequence(window["start"], window["start"] + _WINDOW - 1))
+    places = F.transform(recurring["start"], lambda start: F.array(*(start + place for place in range(_WINDOW))))
     return F.size(F.array_distinct(F.flatten(places)))
 
 
 def _beside_an_equal(items: Column, key: Callable[[Column], Column]) -> Column:
-    def has_twin(item: Column, i: Column) -> Column:
-        return (key(item) == key(F.get(items, i - 1))) | (key(item) == key(F.get(items, i + 1)))
-
-    return F.filter(items, has_twin)
+    """The items that have the same ``key`` as a neighbour, some of them twice."""
+    following = F.slice(items, 2, F.size(items))
+    twins = F.zip_with(items, following, lambda item, other: F.when(key(item) == key(other), F.array(item, other)))
+    return F.flatten(F.array_compact(twins))

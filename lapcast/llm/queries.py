@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lapcast.llm import recipe
 from lapcast.llm.language_id import identify_language, train_language_model
 from lapcast.llm.near_dedup import near_duplicate_groups
-from lapcast.llm.quality import fit_references, judge_quality
+from lapcast.llm.quality import judge_quality
 from lapcast.llm.sharding import assign_shards
 from lapcast.llm.substring_dedup import remove_repeated_passages
 from lapcast.llm.suffix_dedup import remove_repeated_bytes
@@ -33,8 +33,7 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, its distances from the corpus's own language references, and whether it is kept."""
-    docs = _documents(spark, folder, "lang")
-    return judge_quality(docs, fit_references(docs)).drop("text", "lang")
+    return judge_quality(_documents(spark, folder, "lang"), with_text=False).drop("lang")
 
 
 def language_id(spark: SparkSession, folder: str) -> DataFrame:

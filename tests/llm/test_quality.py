@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from lapcast.llm.quality import COUNTS, fit_references, jensen_shannon_distance, judge_quality
+from lapcast.llm.quality import COUNTS, QualityRules, fit_references, jensen_shannon_distance, judge_quality
 from tests.llm import brute_force
 from tests.llm.corpus import SYLLABLES, documents, odd_rows, passes_columns_through, prose, text
 from tests.support import assert_rows, executed_plan, table
@@ -22,11 +22,11 @@ JUNK = [
 
 @pytest.fixture(scope="module")
 def references(spark):
-    return fit_references(documents(spark, CLEAN + JUNK + odd_rows(500)), common_words=8)
+    return fit_references(documents(spark, CLEAN + JUNK + odd_rows(500)), QualityRules(common_words=8))
 
 
 def test_references_are_not_swayed_by_junk(references):
-    found = {row.lang: row for row in references.by_language.collect()}
+    found = {row.lang: row for row in references.word_lists.join(references.shares, "lang").collect()}
     assert set(found) == {"north", "south"}
     assert all(set(row.common_words) == set(SYLLABLES[lang]) for lang, row in found.items())
     assert found["north"].word_shares[-1] == pytest.approx(2 / 3, abs=0.07)
@@ -55,9 +55,11 @@ def test_counts_equal_brute_force(spark, references):
 
 
 def test_word_distance_compares_the_common_words_and_short_texts_have_none(spark, references):
-    reference, spoken = references.by_language.where("lang = 'north'").first(), prose(7, 70)
+    reference = references.word_lists.join(references.shares, "lang").where("lang = 'north'").first()
+    spoken = prose(7, 70)
     histogram = [spoken.count(word) for word in reference.common_words]
-    shares = zip([n / 70 for n in [*histogram, 70 - sum(histogram)]], reference.word_shares, strict=True)
+    usual = [share / sum(reference.word_shares) for share in reference.word_shares]
+    shares = zip([n / 70 for n in [*histogram, 70 - sum(histogram)]], usual, strict=True)
     divergence = sum(x * math.log2(2 * x / (p + q)) / 2 for p, q in shares for x in (p, q) if x)
     judged = judge_quality(documents(spark, [(1, " ".join(spoken)), (2, "too short")]), references)
     distances = judged.select("doc_id", "word_distance", F.col("class_distance").isNull())
@@ -73,5 +75,5 @@ def test_jensen_shannon_distance(spark):
 
 def test_without_references_only_the_counts_decide(spark):
     nothing = fit_references(documents(spark, []))
-    assert judge_quality(documents(spark, []), nothing).collect() == []
+    assert judge_quality(documents(spark, [])).collect() == []
     assert_rows(judge_quality(documents(spark, JUNK[-3:]), nothing).select("kept"), [(True,), (False,), (False,)])
