@@ -4,20 +4,22 @@ Each stage takes ``(spark, docs, folder)`` and works on all that the stage befor
 the columns of ``docs``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapcast.llm import recipe
 from lapcast.llm.frames import carry, original, unpack
 from lapcast.llm.near_dedup import drop_near_duplicates
-from lapcast.llm.quality import fit_references, judge_quality
+from lapcast.llm.quality import judge_quality
 from lapcast.llm.substring_dedup import remove_repeated_passages
-from lapcast.runtime import scratch_folder
+from lapcast.runtime import build_session, scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, null and empty texts among it. Repeated rows stay or go together."""
-    judged = judge_quality(carry(docs, "text", "lang"), fit_references(docs))
+    judged = judge_quality(carry(docs, "text", "lang"))
     return unpack(judged.where("kept"))
 
 
@@ -70,3 +72,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
+    parser.add_argument("corpus", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new Parquet folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
