@@ -7,6 +7,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,9 +19,11 @@ from lapcast.llm.text import utf8
 # Token ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_BLOCK_BYTES = 2**22
-_MAX_REMEMBERED_WORDS = 2**20
-_WORDS_PER_CALL = 512
+_BLOCK_BYTES = 2**24
+# A space or newline, then Latin, Greek or Cyrillic letters. Such words keep their tokens when strung together.
+_PLAIN_WORD = r"\A[ \n][A-Za-zÀ-ÖØ-öø-ɏΆΈ-ΊΑ-ΡΣ-ώЀ-ҁ]{1,64}\z"
+# Byte-level vocabularies spell a printable byte as itself, and the others, in order, from U+0100 on.
+_UNPRINTABLE = dict(enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD], 0x100))
 
 
 def tokenize_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int) -> DataFrame:
@@ -33,13 +37,13 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_
     columns are ignored, and an empty table stays empty.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    _require_word_boundaries(json.loads(definition))
+    _require_plain_byte_pairs(json.loads(definition))
     texts = docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
     cut = partial(_cut, definition=definition, end_id=end_id, max_length=max_length)
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
-def _require_word_boundaries(definition: dict) -> None:
+def _require_plain_byte_pairs(definition: dict) -> None:
     splitter = definition["pre_tokenizer"] or {}
     by_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     reaches_across = any(
@@ -48,45 +52,48 @@ def _require_word_boundaries(definition: dict) -> None:
     )
     if not by_words or splitter["add_prefix_space"] or definition["normalizer"] or reaches_across:
         raise ValueError("The tokenizer must be byte-level, leave the text unchanged and split it by words.")
+    model = definition["model"]
+    merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    if merged != sorted(set(merged)):
+        raise ValueError("The tokenizer must number its tokens in the order of their merges.")
 
 
 class _WordEncoder:
-    """Gives the tokenizer's own ids, several times faster, by showing it each distinct word only once."""
+    """Gives the tokenizer's own ids about ten times faster, by encoding each distinct word of a block only once.
+
+    Plain words, which are nearly all, are merged in a single call of ``tiktoken`` over the same vocabulary.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        # A byte-level token is spelled with one character per byte.
-        self.token_bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
-        for token, token_id in self.tokenizer.get_vocab().items():
-            self.token_bytes[token_id] = len(token)
-        for token_id, added in self.tokenizer.get_added_tokens_decoder().items():
-            self.token_bytes[token_id] = len(added.content.encode())
-        self.remembered: dict[bytes, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        ranks = {token.translate(_UNPRINTABLE).encode("latin-1"): rank for token, rank in vocabulary.items()}
+        self.merger = tiktoken.Encoding("words", pat_str=r"\n| ?[^ \n]+", mergeable_ranks=ranks, special_tokens={})
+        self.token_bytes = np.bincount(list(ranks.values()), list(map(len, ranks))).astype(np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, and the offsets at which each begins and the last one ends."""
         data, offsets = flat_bytes(texts)
         cuts = _safe_cuts(data, offsets)
         numbered = binary_array(data, cuts).dictionary_encode()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
-        if len(self.remembered) > _MAX_REMEMBERED_WORDS:
-            self.remembered.clear()
-        unseen = [word for word in distinct if word not in self.remembered]
-        for start in range(0, len(unseen), _WORDS_PER_CALL):
-            self._learn(unseen[start : start + _WORDS_PER_CALL])
-        encoded = pa.array([self.remembered[word] for word in distinct], pa.large_binary())
-        ids, word_offsets = flat_bytes(encoded.take(numbered.indices))
+        distinct = numbered.dictionary.cast(pa.large_string())
+        is_plain = pc.match_substring_regex(distinct, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+
+        encoded = pa.concat_arrays([self._plain(distinct.filter(is_plain)), self._other(distinct.filter(~is_plain))])
+        place = np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain)) - 1
+        ids, word_offsets = flat_bytes(encoded.take(place[numbered.indices.to_numpy()]))
         return ids.view(ID_TYPE), word_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
-    def _learn(self, words: list[bytes]) -> None:
-        spelled = [word.decode() for word in words]
-        [encoding] = self.tokenizer.encode_batch_fast([spelled], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE)
-        last_tokens = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum([len(word) for word in words]))
-        packed, ends = ids.tobytes(), ((last_tokens + 1) * ID_TYPE.itemsize).tolist()
-        self.remembered.update((word, packed[i:j]) for word, i, j in zip(words, [0, *ends[:-1]], ends, strict=True))
+    def _plain(self, words: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(words)
+        ids = np.array(self.merger.encode_to_numpy(data.tobytes().decode()), ID_TYPE)
+        return binary_array(ids, np.searchsorted(np.cumsum(self.token_bytes[ids]), offsets, "right") * ID_TYPE.itemsize)
+
+    def _other(self, words: pa.Array) -> pa.Array:
+        encodings = (self.tokenizer.encode(word, add_special_tokens=False) for word in words.to_pylist())
+        return pa.array([np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings], pa.large_binary())
 
 
 def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

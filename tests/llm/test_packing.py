@@ -17,7 +17,7 @@ from tests.llm.corpus import documents, odd_rows, text
 from tests.support import table
 
 _PARTS = [" ", "  ", "\n", "\r\n", "\t", "\u00a0", "\u2003", "\x85", "\x1c", "a", "Word", "é", "ко", "字", "😀", "12"]
-_PARTS += [".", ",", "...", "'s", "'", "!", "<|endoftext|>", "\x00"]
+_PARTS += [".", ",", "...", "'s", "'", "!", "<|endoftext|>", "\x00", "×", "ß", "÷"]
 
 
 @pytest.fixture(scope="module")
