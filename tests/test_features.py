@@ -1,5 +1,4 @@
 from datetime import datetime
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -34,11 +33,13 @@ def test_an_update_equals_a_rebuild_and_writes_only_what_changed(messy, lake):
     known = F.col("landed_at") < instant(since)
     lake.features.replace(build_features(laps.where(known), results.where(known), schedule, AS_OF))
 
+    written = []
     for _ in range(2):
+        before = set(lake.features.parts())
         update_features(lake.features, laps, results, schedule, AS_OF, since)
+        written.append({part.season for part in set(lake.features.parts()) - before})
     assert_rows(lake.features.read(), tuples(run_sql(statement("build_features"), messy.folder)))
-    written = sorted(path.name for path in Path(lake.features.path).glob("*/mode=upsert/seasonyear=*"))
-    assert written == ["seasonyear=2023", "seasonyear=2024"]
+    assert written == [{2023, 2024}, set()]
 
 
 def test_the_update_report_tells_how_each_row_changed(spark, messy):

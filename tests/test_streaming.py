@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from lapcast.operators.pace import speed_aggregates
 from lapcast.operators.standings import driver_standings
 from lapcast.queries.sql import standalone
-from lapcast.runtime import session_settings
-from lapcast.schemas import ENTRANT_KEY, LAPS
+from lapcast.runtime import checkpoint, session_settings
+from lapcast.schemas import ENTRANT_KEY, LAPS, SESSION_KEY
 from lapcast.sources.landing import Landing
+from lapcast.sources.table import BUCKET_BYTES
 from lapcast.streaming import ingest, pace, results
-from lapcast.streaming.job import StreamJob
+from lapcast.streaming.job import StreamJob, stored_at_same_times
 from lapcast.streaming.tables import LiveTables
 from tests.support import assert_rows, run_sql, tuples
 
@@ -69,6 +70,20 @@ def test_every_lap_is_stored_once_in_the_lake_or_the_quarantine(deliver, expecte
     assert_rows(accepted.select("seasonyear", "eventname", "session"), expected(raced))
 
 
+def test_a_batch_for_one_session_opens_one_bucket_whose_times_can_be_pruned(spark, messy, lake):
+    laps = messy.read("laps").where("seasonyear = 2023")
+    lake.laps.append(laps)
+    with session_settings(spark, {BUCKET_BYTES: "4000"}):
+        lake.laps.compact()
+    batch = checkpoint(laps.limit(1))
+    earlier = stored_at_same_times(batch, "landed_at", lake.laps)
+
+    [opened] = earlier.inputFiles()
+    assert len(lake.laps.parts()) >= 4
+    assert pq.read_schema(opened.removeprefix("file://")).field("landed_at").type.unit == "us"
+    assert earlier.count() == laps.join(batch, [*SESSION_KEY, "landed_at"], "left_semi").count()
+
+
 def test_an_older_export_never_overwrites_a_newer_one(deliver, expected, live):
     deliver("lap_exports", lambda exports: ingest.keep_newest_exports(exports, live))
     columns = ", ".join(live.exported_laps.schema.names)
