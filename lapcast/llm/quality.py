@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapcast.llm.frames import carried, carry, computed_once, materialize, original, unpack
-from lapcast.llm.text import let, or_empty, word_count, words
+from lapcast.llm.text import let, or_empty, words
 from lapcast.operators.skew import join_side
 
 # Character classes beside lower-case or caseless letters and white space. They don't overlap and leave nothing out.
@@ -83,7 +83,8 @@ def judge_quality(
     - ``n_words``; ``word_chars``, the characters in them; ``n_symbols``, those of ``#*$%&|<>``; ``n_dup_lines``, the
       lines with a word that equal an earlier line; ``n_repeat_words``, the words in three-word windows that recur.
     - ``base_failed``: too few words, or too many of them repeated.
-    - ``class_distance`` and ``word_distance`` from the reference; null if the text is too short or there is none.
+    - ``class_distance`` and ``word_distance`` from its language's histograms; null if the text is too short
+      or the language has none.
     - ``kept``: not ``base_failed``, and no distance above its limit by more than chance explains at that length.
 
     Without ``references`` the corpus is its own, and the measured rows are checkpointed to learn them from. Unless
