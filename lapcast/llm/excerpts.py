@@ -95,7 +95,7 @@ class RepeatSearch:
         found = self._search(excerpts.where("NOT crowded"), shards=sizes.get(False, 0) // self.shard_bytes + 1)
         if True in sizes:
             again = excerpts.where("crowded").select(*texts.columns)
-            found = found.unionByName(self._spans(again, slack // _REFINEMENT))
+            found = found.unionByName(materialize(self._spans(again, slack // _REFINEMENT)))
 
         placed = places.select("digest", "key", "position").join(found.withColumnRenamed("key", "digest"), "digest")
         return placed.selectExpr("key", "position + start AS start", "position + end AS end", "first_doc")
