@@ -125,7 +125,10 @@ def _read(spark: SparkSession, paths: Iterable[str], merge: bool = False) -> Dat
 
 
 def _read_alike(spark: SparkSession, sizes: dict[str, int]) -> list[DataFrame]:
-    """The files as one scan if their columns agree in type and spelling, and otherwise as one scan per shape."""
+    """The files as one scan if their columns agree in type and spelling, and otherwise as one scan per shape.
+
+    Trying the single scan first spares a tree without drift a second read. Spark logs a failed attempt as an error.
+    """
     try:
         merged = _read(spark, sizes, merge=True) if sizes else None
         if merged is None:
