@@ -59,7 +59,7 @@ def _require_plain_byte_pairs(definition: dict) -> None:
 
 
 class _WordEncoder:
-    """Gives the tokenizer's own ids about ten times faster, by encoding each distinct word of a block only once.
+    """Gives the tokenizer's own ids several times faster, by encoding each distinct word of a block only once.
 
     Plain words, which are nearly all, are merged in a single call of ``tiktoken`` over the same vocabulary.
     """
