@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapcast.functions.numbers import or_zero
 from lapcast.llm.arrays import (
     RollingHash,
     binary_array,
@@ -46,8 +47,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, shard_bytes: int
     spans = F.col("removed_spans")
 
     def remainder(spaced_words: Column) -> Column:
-        kept = between_runs(spans, F.size(spaced_words), lambda start, count: F.slice(spaced_words, start, count))
-        return F.concat_ws("", F.regexp_extract("text", r"\A\s*", 0), F.flatten(kept))
+        stays = _outside(spans, F.size(spaced_words))
+        kept = let(stays, lambda marks: F.filter(spaced_words, lambda _, place: marks[place]))
+        return F.concat_ws("", F.regexp_extract("text", r"\A\s*", 0), kept)
 
     shortened = let(F.regexp_extract_all("text", F.lit(r"\S+\s*"), 0), remainder)
     results = {
@@ -59,6 +61,16 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, shard_bytes: int
     return unpack(merged.withColumns(results), "n_words", "n_removed", "removed_spans", "kept_text")
 
 
+def _outside(runs: Column, size: Column) -> Column:
+    """For each of ``size`` words, whether no run covers it. Slicing the words would copy all of them for each run."""
+
+    def followed_by_run(free: Column, run: Column) -> Column:
+        return F.concat(free, F.array_repeat(F.lit(False), or_zero(run["end"] - run["start"])))
+
+    free_stretches = between_runs(runs, size, lambda _, count: F.array_repeat(F.lit(True), count))
+    return F.flatten(F.zip_with(free_stretches, runs, followed_by_run))
+
+
 def _word_units(data: np.ndarray, offsets: np.ndarray) -> Units:
     """Words as 64-bit hashes. The first and last eight bytes cover nearly all words; longer ones are hashed singly."""
     starts, ends = word_bounds(data, offsets)
