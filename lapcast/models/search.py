@@ -25,38 +25,35 @@ def mean_score(scores: Iterable[float | None]) -> float | None:
 
 
 class SizeSearch:
-    """The search for one or more ``histories``, each given as its folds, with up to ``most`` features.
+    """The search over ``folds`` of the examples, with up to ``most`` features.
 
     Features are ranked afresh without each fold. A fold whose target is constant can't be scored and is skipped.
     """
 
-    def __init__(self, scorer: FeatureScorer, target: str, histories: Sequence[Sequence[Blocks]], most: int):
+    def __init__(self, scorer: FeatureScorer, target: str, folds: Sequence[Blocks], most: int):
         self._examples = scorer.examples
-        whole = [frozenset().union(*folds) for folds in histories]
+        whole = frozenset().union(*folds)
         self._folds = [
-            (history, whole[history] - fold, fold, moments)
-            for history, folds in enumerate(histories)
+            (whole - fold, fold, moments)
             for fold in folds
             if (moments := scorer.moments[target].over(fold)).varies("target")
         ]
-        training_sets = [*whole, *(others for _, others, _, _ in self._folds)]
-        rankings = scorer.rankings([TrainingSet(target, blocks) for blocks in training_sets], most)
-        self.rankings, self._fold_rankings = rankings[: len(whole)], rankings[len(whole) :]
+        training_sets = [TrainingSet(target, blocks) for blocks in (whole, *(others for others, _, _ in self._folds))]
+        self._ranking, *self._fold_rankings = scorer.rankings(training_sets, most)
 
-    def curves(self, learner: Learner, sizes: Sequence[int]) -> list[dict[int, float | None]]:
-        """For each history, the learner's mean R² over the folds by number of features."""
+    def curve(self, learner: Learner, sizes: Sequence[int]) -> dict[int, float | None]:
+        """The learner's mean R² over the folds by number of features."""
         trials = [
             Trial(ranking[: max(sizes)], sizes, others, [fold])
-            for (_, others, fold, _), ranking in zip(self._folds, self._fold_rankings, strict=True)
+            for (others, fold, _), ranking in zip(self._folds, self._fold_rankings, strict=True)
         ]
         errors = learner.squared_errors(self._examples, trials) if trials else []
-        scores = [{k: [] for k in sizes} for _ in self.rankings]
-        for (history, _, _, moments), by_size in zip(self._folds, errors, strict=True):
+        scores = {k: [] for k in sizes}
+        for (_, _, moments), by_size in zip(self._folds, errors, strict=True):
             for k, (squared_error,) in zip(sizes, by_size, strict=True):
-                scores[history][k].append(moments.r_squared(squared_error))
-        return [{k: mean_score(folds) for k, folds in by_size.items()} for by_size in scores]
+                scores[k].append(moments.r_squared(squared_error))
+        return {k: mean_score(folds) for k, folds in scores.items()}
 
-    def best_features(self, learner: Learner, sizes: Sequence[int]) -> list[list[str]]:
-        """For each history, its best features over all folds, as many as cross-validate best for the learner."""
-        curves = self.curves(learner, sizes)
-        return [ranking[: best_first(curve)[0]] for ranking, curve in zip(self.rankings, curves, strict=True)]
+    def best_features(self, learner: Learner, sizes: Sequence[int]) -> list[str]:
+        """The best features over all folds, as many as cross-validate best for the learner."""
+        return self._ranking[: best_first(self.curve(learner, sizes))[0]]

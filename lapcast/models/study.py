@@ -150,7 +150,7 @@ class Study:
     def tune_k(self, learners: Mapping[str, Learner] = LEARNERS, sizes: Sequence[int] = SEARCHED_SIZES) -> DataFrame:
         """Each learner's cross-validated R² for each number of features, and which number is its best."""
         search = self._search(max(sizes))
-        curves = concurrently(self.spark, lambda learner: search.curves(learner, sizes)[0], learners.values())
+        curves = concurrently(self.spark, lambda learner: search.curve(learner, sizes), learners.values())
         rows = [
             (name, k, scores[k], k == best_first(scores)[0])
             for name, scores in zip(learners, curves, strict=True)
@@ -182,11 +182,10 @@ class Study:
         """Rank the features once for all variants, and return how each then gets its own. One size needs no folds."""
         most = max((max(features.sizes) for features in k_best), default=0)
         if any(len(features.sizes) > 1 for features in k_best):
-            search = self._search(most)
-            return lambda learner, sizes: search.best_features(learner, sizes)[0]
+            return self._search(most).best_features
         ranking = self.best_features(most) if k_best else []
         return lambda _, sizes: ranking[: sizes[0]]
 
     def _search(self, most: int) -> SizeSearch:
         scorer = FeatureScorer(folded_examples(self.features, self.race, [self.target]), self.candidates, [self.target])
-        return SizeSearch(scorer, self.target, [FOLD_BLOCKS], most)
+        return SizeSearch(scorer, self.target, FOLD_BLOCKS, most)
