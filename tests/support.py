@@ -63,7 +63,7 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
 
 
 def _sort_key(row: Sequence) -> tuple:
-    exact = [repr(value) for value in row if value is not None and not isinstance(value, float)]
+    exact = ["" if value is None or isinstance(value, float) else repr(value) for value in row]
     return exact, [f"{value:.6e}" if isinstance(value, float) else "" for value in row]
 
 
