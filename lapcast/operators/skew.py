@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lapcast.functions.names import quoted
 from lapcast.functions.numbers import or_zero
 from lapcast.runtime import checkpoint
 
@@ -241,4 +242,4 @@ def _preceding_in_slices(rows: DataFrame, keys: Sequence[str], order: Order, col
 
     merged = {name: each.merge(F.col(f"_carried_{name}"), F.col(name)) for name, each in columns.items()}
     within_slice = _preceding(sliced, piece, order, columns)
-    return within_slice.join(carried, piece).withColumns(merged).select(*rows.columns, *columns)
+    return within_slice.join(carried, piece).withColumns(merged).select(*map(quoted, rows.columns), *columns)
