@@ -7,6 +7,8 @@ from lapcast.functions.names import quoted
 from lapcast.runtime import checkpoint, session_settings
 
 _CARRIED = "carried "
+# By default JSON keeps only the milliseconds of a time.
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -56,6 +58,22 @@ def document_key(*content: str) -> Column:
     return F.struct("doc_id", *hashes).alias("key")
 
 
+def row_key(*content: str) -> Column:
+    """The ``document_key`` with a hash of all other columns, so that only exact repeats of a row share it."""
+    rest = F.to_json(F.struct("*").dropFields(*content), _EXACT_TIMES)
+    return document_key(*content).withField("rest_hash", F.xxhash64(rest)).alias("key")
+
+
+def seeded_order(seed: int) -> list[Column]:
+    """A random order of rows by their ``row_key``. Other columns only break ties, so adding one reorders nothing."""
+    return [F.xxhash64(F.lit(seed), F.col("key").dropFields("rest_hash")), F.col("key")]
+
+
 def fetch_rows(plan: DataFrame, docs: DataFrame, key: Column) -> DataFrame:
-    """Give each line of a ``plan``, made without the texts, the carried row of ``docs`` that has its ``key``."""
-    return carry(docs, key).dropDuplicates(["key"]).join(plan, "key")
+    """Give each line of a ``plan``, made without the texts, the carried row of ``docs`` that has its ``key``.
+
+    If that row is gone, because ``docs`` reads differently the second time, the job fails rather than lose it.
+    """
+    rows = carry(docs, key).dropDuplicates(["key"]).withColumn("fetched", F.lit(True))
+    changed = "The documents changed between two reads. Store or checkpoint them first."
+    return plan.join(rows, "key", "left").where(F.assert_true("fetched", changed).isNull()).drop("fetched")

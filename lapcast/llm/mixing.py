@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapcast.functions.numbers import or_zero
-from lapcast.llm.frames import document_key, fetch_rows, materialize, unpack
+from lapcast.llm.frames import fetch_rows, materialize, row_key, seeded_order, unpack
 from lapcast.llm.text import word_count
 from lapcast.operators.skew import Groups, Running, join_side, lookup
 from lapcast.runtime import summary_table
@@ -65,25 +65,25 @@ class Mixture:
         stays empty.
         """
         taken = (F.col("copies") * F.col("size")).alias("taken")
-        return self._draw(docs).select("key.doc_id", "source", "size", "source_size", "target", "copies", taken)
+        drawn = self._draw(docs.select("doc_id", "text", "source"))
+        return drawn.select("key.doc_id", "source", "size", "source_size", "target", "copies", taken)
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` with all their columns, each as often as the ``plan`` says.
 
-        Rows that agree in id, text and source are taken for repeats, and one of them supplies all their copies.
+        Rows that agree in id, text and source are drawn one by one, each with its own further columns.
         """
         copies = self._draw(docs).select("key", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
-        return unpack(fetch_rows(materialize(copies.select("key")), docs, document_key("text", "source")))
+        return unpack(fetch_rows(materialize(copies.select("key")), docs, row_key("text", "source")))
 
     def _draw(self, docs: DataFrame) -> DataFrame:
-        sized = materialize(docs.select(document_key("text", "source"), "source", word_count("text").alias("size")))
+        sized = materialize(docs.select(row_key("text", "source"), "source", word_count("text").alias("size")))
         targets = self._targets(materialize(sized.groupBy("source").agg(F.sum("size").alias("source_size"))))
         expected = F.round(or_zero(F.try_divide("target", "source_size")) * _ONE_COPY).cast("bigint")
         rows = lookup(sized, join_side(targets.withColumn("expected", expected)), ["source"])
 
         lines = Groups.few(rows.withColumn("line", F.struct("source")), ["line"])
-        order = ["size", F.xxhash64(F.lit(self.seed), "key"), "key"]
-        laid_out = lines.preceding(order, before=Running.sum("expected")).rows()
+        laid_out = lines.preceding(["size", *seeded_order(self.seed)], before=Running.sum("expected")).rows()
         offset = F.pmod(F.xxhash64(F.lit(self.seed), "source"), F.lit(_ONE_COPY))
         crossed = F.expr(f"(start + expected) DIV {_ONE_COPY} - start DIV {_ONE_COPY}")
         return laid_out.withColumn("start", or_zero("before") + offset).withColumn("copies", crossed)

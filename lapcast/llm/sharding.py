@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapcast.llm.frames import document_key, fetch_rows, materialize, unpack
+from lapcast.llm.frames import fetch_rows, materialize, row_key, seeded_order, unpack
 from lapcast.operators.skew import Groups, join_side
 
 
@@ -14,18 +14,18 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     their source, which spreads every source evenly, and that order is cut into ``shards`` parts whose row counts are
     at most one apart. Every stretch of a shard has the mixture too. Only keys are ranked; the texts move once.
 
-    Ties on the fraction go by source, and null is a source like any other. Every row gets a slot of its own, whatever
-    its text or id; rows that agree in id, text and source are taken for repeats of one row. Columns named like the
+    Ties on the fraction go by source, and null is a source like any other. Every row gets a slot of its own and keeps
+    all its columns, also if it is repeated or its id or text is null, empty or very long. Columns named like the
     results are replaced, and an empty table stays empty.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    key = document_key("text", "source")
+    key = row_key("text", "source")
     keys = materialize(docs.select(key, F.struct("source").alias("stratum")))
     total = max(keys.count(), 1)
     strata = join_side(keys.groupBy("stratum").count())
 
-    ranked = Groups.few(keys, ["stratum"]).row_number("rank", [F.xxhash64(F.lit(seed), "key"), "key"]).rows()
+    ranked = Groups.few(keys, ["stratum"]).row_number("rank", seeded_order(seed)).rows()
     fraction = ((F.col("rank") - 0.5) / F.col("count")).alias("fraction")
     fractions = materialize(ranked.join(strata, "stratum").select("key", "stratum", fraction))
     interleaved = Groups.few(fractions).row_number("place", ["fraction", "stratum"]).rows()

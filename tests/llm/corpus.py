@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Iterable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,5 +50,19 @@ def odd_rows(long_words: int = 80_000) -> list[tuple]:
     ]
 
 
+def lookalikes(spark: SparkSession) -> DataFrame:
+    """One text without an id, in rows that differ in nothing, in where a null stands, or by a microsecond."""
+    noon = datetime(2024, 1, 1, 12)
+    further = [
+        ("north", None, [1, None], noon),
+        ("north", None, [1, None], noon),
+        (None, "north", [1, None], noon),
+        ("north", None, [None, 1], noon),
+        ("north", None, [1, None], noon.replace(microsecond=1)),
+    ]
+    schema = "doc_id long, text string, source string, lang string, key string, marks array<int>, seen timestamp_ntz"
+    return table(spark, schema, [(None, text(1, 10), "web", *row) for row in further])
+
+
 def passes_columns_through(result: DataFrame, docs: DataFrame) -> bool:
     return result.columns[: len(docs.columns)] == docs.columns and len(set(result.columns)) == len(result.columns)

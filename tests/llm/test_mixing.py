@@ -5,7 +5,8 @@ import pytest
 
 from lapcast.llm.mixing import Mixture, named_weights, rotating_weights
 from tests.llm import brute_force
-from tests.llm.corpus import documents, odd_rows, text
+from tests.llm.corpus import documents, lookalikes, odd_rows, text
+from tests.support import assert_rows
 
 SOURCES = ["web"] * 12 + ["Books"] * 2 + ["code"] * 5 + ["éditions", None]
 ROWS = [(n, text(n, 1 + n * 37 % 90), "north", SOURCES[n % len(SOURCES)]) for n in range(400)]
@@ -52,5 +53,10 @@ def test_rows_are_emitted_as_planned_whatever_the_partitioning(spark, as_if_larg
     assert extremes == {("Books", 4), ("code", 0)}
 
 
+def test_rows_that_differ_only_in_further_columns_supply_their_own_copies(spark):
+    docs = lookalikes(spark)
+    assert_rows(Mixture(rotating_weights([1]), scale=2).apply(docs), docs.union(docs))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert Mixture(rotating_weights([1])).apply(documents(spark, [])).collect() == []

@@ -1,9 +1,13 @@
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from lapcast.llm.sharding import assign_shards, write_shards
-from tests.llm.corpus import documents, odd_rows, passes_columns_through
+from tests.llm.corpus import documents, lookalikes, odd_rows, passes_columns_through
+from tests.support import assert_rows
 
 SOURCES = ["web"] * 10 + ["books"] * 4 + ["code", None]
 ROWS = [(n, f"text {n}", "north", SOURCES[n * len(SOURCES) // 500]) for n in range(500)] + odd_rows()
@@ -34,9 +38,21 @@ def test_the_order_follows_the_seed_and_not_the_partitioning(spark):
     docs = documents(spark, ROWS[::10])
     first = places(assign_shards(docs, 3))
     assert first == places(assign_shards(docs.repartition(4), 3))
+    assert first == places(assign_shards(docs.withColumn("licence", F.col("doc_id") % 2), 3))
     assert first != places(assign_shards(docs, 3, seed=1))
 
 
 def test_fewer_rows_than_shards_and_none(spark):
     assert [slot for _, slot in places(assign_shards(documents(spark, ROWS[:3]), 40))] == [0, 0, 0]
     assert assign_shards(documents(spark, []), 40).collect() == []
+
+
+def test_rows_that_differ_only_in_further_columns_all_stay(spark):
+    docs = lookalikes(spark)
+    assert_rows(assign_shards(docs, 2).drop("shard", "slot"), docs)
+
+
+def test_input_that_reads_differently_each_time_is_an_error(spark):
+    stamped = documents(spark, ROWS[:3]).withColumn("read_at", F.current_timestamp())
+    with pytest.raises(SparkRuntimeException, match="changed between two reads"):
+        assign_shards(stamped, 2).collect()
