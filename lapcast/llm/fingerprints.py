@@ -20,9 +20,10 @@ def fingerprint_documents(docs: DataFrame, shingle: int = 3) -> DataFrame:
     inverse document frequency, and a fingerprint depends on nothing but its own text, however long that is.
 
     Null and empty texts get 0. Repeated rows give one row; different texts under one id, or under a null id, get a
-    row each. Other columns are ignored, and an empty table stays empty.
+    row each. To join results to their rows whatever the ids, use ``key``, which is ``frames.document_key("text")``.
+    Other columns are ignored, and an empty table stays empty.
     """
-    return simhash(docs, shingle, F.octet_length).select("key.doc_id", "fingerprint")
+    return simhash(docs, shingle, F.octet_length).select("key.doc_id", "fingerprint", "key")
 
 
 def likeness(left: Column, right: Column) -> Column:

@@ -6,6 +6,7 @@ import pytest
 
 from lapcast.llm.components import component_roots
 from lapcast.llm.fingerprints import fingerprint_documents, near_fingerprints
+from lapcast.llm.frames import document_key
 from lapcast.llm.near_dedup import MAX_CELL_VARIANTS, ball_links, drop_near_duplicates, near_duplicate_groups
 from tests.llm import brute_force
 from tests.llm.corpus import documents, odd_rows, prose, text
@@ -33,7 +34,9 @@ def near_copies() -> list[tuple]:
 def test_weighted_fingerprints_equal_brute_force_and_stay_in_the_jvm(spark):
     rows = near_copies()
     fingerprints = fingerprint_documents(documents(spark, rows))
-    assert_rows(fingerprints, [(row[0], brute_force.simhash(row[1], 3, len)) for row in set(rows)])
+    assert_rows(fingerprints.drop("key"), [(row[0], brute_force.simhash(row[1], 3, len)) for row in set(rows)])
+    joined_back = documents(spark, rows).select(document_key("text"), "text").join(fingerprints, "key")
+    assert_rows(joined_back.select("text", "fingerprint"), [(r[1], brute_force.simhash(r[1], 3, len)) for r in rows])
     assert "Python" not in executed_plan(fingerprints)
 
 
