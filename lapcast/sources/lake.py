@@ -25,7 +25,9 @@ class Lake:
         sessions = {"key": SESSION_KEY, "grows": True, "counted": True}
         self.schedule = Table(spark, f"{root}/raw/schedule", schemas.SCHEDULE, EVENT_KEY, by_season=False)
         self.laps = Table(spark, f"{root}/raw/laps", schemas.STORED_LAPS, **sessions)
-        self.quarantined_laps = Table(spark, f"{root}/raw/quarantined_laps", schemas.STORED_LAPS, SESSION_KEY)
+        self.quarantined_laps = Table(
+            spark, f"{root}/raw/quarantined_laps", schemas.STORED_LAPS, SESSION_KEY, grows=True
+        )
         self.results = Table(spark, f"{root}/raw/results", schemas.SESSION_RESULTS, **sessions)
         self.session_info = Table(spark, f"{root}/raw/session_info", schemas.SESSION_RECORDS, **sessions)
         self.features = Table(spark, f"{root}/transformed/features", FEATURES, ENTRANT_KEY)

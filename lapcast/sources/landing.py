@@ -3,11 +3,14 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from lapcast.functions.names import normalize_columns
+from lapcast.functions.names import normalize_columns, stored_name
 from lapcast.schemas import LANDED_TABLES
 from lapcast.sources.files import conform
 
+MAX_BATCH_BYTES = 2**36
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -30,8 +33,24 @@ class Landing:
         as_written = self.spark.read.parquet(self.path(name), mergeSchema=True)
         return conform(normalize_columns(as_written), LANDED_TABLES[name])
 
-    def stream(self, name: str, max_batch_bytes: int = 2**36) -> DataFrame:
+    def stream(self, name: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
         """The files of a table's folder as they arrive, in batches of about ``max_batch_bytes`` at most."""
-        reader = self.spark.readStream.schema(LANDED_TABLES[name]).option("maxBytesPerTrigger", max_batch_bytes)
+        return self._arrivals(name, LANDED_TABLES[name], max_batch_bytes)
+
+    def stream_whole(self, name: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+        """Like ``stream``, with the columns that ``read_whole`` finds in the files that have landed so far.
+
+        A stream's columns are fixed while it runs, so one that the feed adds later is kept from the next start on.
+        """
+        declared = LANDED_TABLES[name]
+        if self.read(name).select().isEmpty():
+            return self.stream(name, max_batch_bytes)
+        as_written = self.spark.read.parquet(self.path(name), mergeSchema=True).schema
+        absent = [field for field in declared if field.name not in map(stored_name, as_written.names)]
+        arrivals = self._arrivals(name, StructType([*as_written, *absent]), max_batch_bytes)
+        return conform(normalize_columns(arrivals), declared)
+
+    def _arrivals(self, name: str, schema: StructType, max_batch_bytes: int) -> DataFrame:
+        reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
         # By default a file that carries a modification time a week behind the newest would be passed over.
         return reader.option("maxFileAge", "36500d").parquet(self.path(name))

@@ -33,7 +33,7 @@ class Streams:
         return f"{self.lake.root}/progress/{name}"
 
     def laps(self) -> StreamJob:
-        return ingest.ingest_laps(self.landing.stream("laps"), self._schedule(), self.lake)
+        return ingest.ingest_laps(self.landing.stream_whole("laps"), self._schedule(), self.lake)
 
     def exports(self) -> StreamJob:
         return ingest.keep_newest_exports(self.landing.stream("lap_exports"), self.live)

@@ -12,10 +12,11 @@ from lapcast.operators.pace import speed_aggregates
 from lapcast.operators.standings import driver_standings
 from lapcast.queries.sql import standalone
 from lapcast.runtime import checkpoint, session_settings
-from lapcast.schemas import ENTRANT_KEY, LAPS, SESSION_KEY
+from lapcast.schemas import ENTRANT_KEY, LAP_KEY, LAPS, SESSION_KEY
 from lapcast.sources.landing import Landing
 from lapcast.sources.table import BUCKET_BYTES
 from lapcast.streaming import ingest, pace, results
+from lapcast.streaming.catalog import Streams
 from lapcast.streaming.job import StreamJob, stored_at_same_times
 from lapcast.streaming.tables import LiveTables
 from tests.support import assert_rows, run_sql, tuples
@@ -70,6 +71,22 @@ def test_every_lap_is_stored_once_in_the_lake_or_the_quarantine(deliver, expecte
     assert_rows(accepted.select("seasonyear", "eventname", "session"), expected(raced))
 
 
+def test_a_column_that_the_feed_adds_is_stored_from_the_next_start_on(spark, messy, lake, tmp_path):
+    laps, inbox = messy.read("laps").distinct(), tmp_path / "laps.parquet"
+    earlier, later = laps.where("lapnumber = 1"), laps.where("lapnumber > 1")
+    lake.schedule.replace(messy.schedule())
+    streams = Streams(Landing(spark, str(tmp_path)), lake)
+    inbox.mkdir()
+    assert streams.laps().rows.columns == LAPS.names
+
+    for number, delivery in enumerate([earlier, later.selectExpr("*", "int(lapnumber) + 2 AS `Tyre Life`")]):
+        pq.write_table(delivery.toArrow(), inbox / f"{number}.parquet")
+        streams.laps().catch_up(streams.progress_folder("laps"))
+    stored = lake.laps.read().unionByName(lake.quarantined_laps.read())
+    expected = laps.selectExpr(*LAP_KEY, "if(lapnumber > 1, int(lapnumber) + 2, NULL)")
+    assert_rows(stored.select(*LAP_KEY, "tyre_life"), expected)
+
+
 def test_a_batch_for_one_session_opens_one_bucket_whose_times_can_be_pruned(spark, messy, lake):
     laps = messy.read("laps").where("seasonyear = 2023")
     lake.laps.append(laps)
