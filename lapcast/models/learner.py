@@ -1,13 +1,16 @@
 """What a kind of model must offer to take part in a search or a comparison."""
 
-from collections.abc import Sequence
-from typing import NamedTuple, Protocol
+from collections.abc import Callable, Sequence
+from threading import Lock
+from typing import NamedTuple, Protocol, TypeVar
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from lapcast.models.examples import Blocks
 
+Prepared = TypeVar("Prepared")
+
 
 class Trial(NamedTuple):
     """For each k in ``sizes``: fit on the first k ``features`` over some blocks, and score on other sets of blocks."""
@@ -18,6 +21,22 @@ class Trial(NamedTuple):
     scored_on: Sequence[Blocks]
 
 
+class TrialSet:
+    """``trials`` over the same ``examples``, which several learners may run side by side."""
+
+    def __init__(self, examples: DataFrame, trials: Sequence[Trial]):
+        self.examples, self.trials = examples, trials
+        self.features = sorted({name for trial in trials for name in trial.features})
+        self._prepared, self._lock = {}, Lock()
+
+    def shared(self, prepare: Callable[["TrialSet"], Prepared]) -> Prepared:
+        """``prepare(self)``, computed by the first learner that asks while the others wait for it."""
+        with self._lock:
+            if prepare not in self._prepared:
+                self._prepared[prepare] = prepare(self)
+            return self._prepared[prepare]
+
+
 class Model(Protocol):
     features: Sequence[str]
     importances: Sequence[float]
@@ -30,9 +49,5 @@ class Learner(Protocol):
     def fit(self, examples: DataFrame, features: Sequence[str]) -> Model:
         """A new model of ``target`` on ``features``."""
 
-    def squared_errors(self, examples: DataFrame, trials: Sequence[Trial]) -> list[np.ndarray]:
+    def squared_errors(self, trial_set: TrialSet) -> list[np.ndarray]:
         """For each trial its sums of squared errors, with a row per size and a column per scored set."""
-
-
-def features_of(trials: Sequence[Trial]) -> list[str]:
-    return sorted({name for trial in trials for name in trial.features})

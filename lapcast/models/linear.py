@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from lapcast.models.examples import input_value
-from lapcast.models.learner import Trial, features_of
+from lapcast.models.learner import Trial, TrialSet
 from lapcast.models.moments import BlockMoments, Moments, block_moments
 from lapcast.runtime import summary_table
 from lapcast.schemas import BIGINT, DOUBLE, STRING, schema_of
@@ -99,6 +99,6 @@ class LeastSquares:
     def fit(self, examples: DataFrame, features: Sequence[str]) -> LinearModel:
         return LinearModel.solve(block_moments(examples, features).over(), features)
 
-    def squared_errors(self, examples: DataFrame, trials: Sequence[Trial]) -> list[np.ndarray]:
-        moments = block_moments(examples, features_of(trials))
-        return [trial_errors(moments, trial) for trial in trials]
+    def squared_errors(self, trial_set: TrialSet) -> list[np.ndarray]:
+        moments = block_moments(trial_set.examples, trial_set.features)
+        return [trial_errors(moments, trial) for trial in trial_set.trials]

@@ -5,7 +5,7 @@ from statistics import fmean
 from typing import TypeVar
 
 from lapcast.models.examples import Blocks
-from lapcast.models.learner import Learner, Trial
+from lapcast.models.learner import Learner, Trial, TrialSet
 from lapcast.models.selection import FeatureScorer, TrainingSet
 
 Key = TypeVar("Key", bound=Hashable)
@@ -40,6 +40,7 @@ class SizeSearch:
         ]
         training_sets = [TrainingSet(target, blocks) for blocks in (whole, *(others for others, _, _ in self._folds))]
         self._ranking, *self._fold_rankings = scorer.rankings(training_sets, most)
+        self._trial_sets: dict[tuple[int, ...], TrialSet] = {}
 
     def curve(self, learner: Learner, sizes: Sequence[int]) -> dict[int, float | None]:
         """The learner's mean R² over the folds by number of features."""
@@ -47,7 +48,8 @@ class SizeSearch:
             Trial(ranking[: max(sizes)], sizes, others, [fold])
             for (others, fold, _), ranking in zip(self._folds, self._fold_rankings, strict=True)
         ]
-        errors = learner.squared_errors(self._examples, trials) if trials else []
+        trial_set = self._trial_sets.setdefault(tuple(sizes), TrialSet(self._examples, trials))
+        errors = learner.squared_errors(trial_set) if trials else []
         scores = {k: [] for k in sizes}
         for (_, _, moments), by_size in zip(self._folds, errors, strict=True):
             for k, (squared_error,) in zip(sizes, by_size, strict=True):

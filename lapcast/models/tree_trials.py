@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from lapcast.functions.numbers import significant_digits
 from lapcast.models.examples import input_array, random_draw
-from lapcast.models.learner import Trial, features_of
+from lapcast.models.learner import Trial, TrialSet
 from lapcast.models.summaries import Keyed, matrix, summarise
 from lapcast.runtime import checkpoint
+from lapcast.schemas import ENTRANT_KEY
 
 BINS = 32
 # Candidate thresholds are exact quantiles over all rows of values rounded to this many digits. Rounding bounds the
@@ -105,14 +106,12 @@ class _Layout(NamedTuple):
         return {name: np.searchsorted(cuts, values).astype(np.uint8) for (name, cuts), values in columns}
 
 
-def squared_errors(examples: DataFrame, trials: Sequence[Trial], shape: EnsembleShape) -> list[np.ndarray]:
+def squared_errors(trial_set: TrialSet, shape: EnsembleShape) -> list[np.ndarray]:
     """``Learner.squared_errors`` for regression trees. All trials share each level's pass, memory permitting."""
-    features = features_of(trials)
-    draws = F.array(*(random_draw(sample + 1) for sample in range(shape.samples)))
-    rows = checkpoint(examples.select("block", "target", input_array(features).alias("inputs"), draws.alias("draws")))
-    layout = _Layout(trials, _thresholds(rows, features))
+    rows, layout = trial_set.shared(_prepare)
+    trials, samples = trial_set.trials, range(shape.samples)
+    rows = rows.withColumn("draws", F.array(*(random_draw(sample + 1) for sample in samples))).drop(*ENTRANT_KEY)
 
-    samples = range(shape.samples)
     chains = [_Chain(index, sample, tuple(trial.sizes)) for index, trial in enumerate(trials) for sample in samples]
     widest = max(len(trial.features) for trial in trials)
     for stage in range(shape.stages):
@@ -126,6 +125,13 @@ def squared_errors(examples: DataFrame, trials: Sequence[Trial], shape: Ensemble
     return [errors[index].reshape(len(trial.sizes), -1) for index, trial in enumerate(trials)]
 
 
+def _prepare(trial_set: TrialSet) -> tuple[DataFrame, _Layout]:
+    """The inputs as a checkpointed matrix, and their thresholds. Neither depends on the shape of the ensemble."""
+    inputs = input_array(trial_set.features).alias("inputs")
+    rows = checkpoint(trial_set.examples.select(*ENTRANT_KEY, "block", "target", inputs))
+    return rows, _Layout(trial_set.trials, _thresholds(rows, trial_set.features))
+
+
 def _thresholds(rows: DataFrame, features: Sequence[str]) -> dict[str, np.ndarray]:
     cells = rows.select(F.posexplode("inputs")).withColumn("size", F.abs("col"))
     rounded = F.signum("col") * significant_digits("size", THRESHOLD_DIGITS)

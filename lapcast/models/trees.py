@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lapcast.models import tree_trials
 from lapcast.models.examples import SEED, input_array
-from lapcast.models.learner import Trial
+from lapcast.models.learner import TrialSet
 from lapcast.models.tree_trials import EnsembleShape
 from lapcast.runtime import checkpoint, scratch_folder
 from lapcast.schemas import ENTRANT_KEY
@@ -103,8 +103,8 @@ class TreeEnsemble:
         estimator = self.estimator(labelCol="target", predictionCol="predicted", **self.params)
         return TreeModel(examples.sparkSession, features, estimator.fit(rows))
 
-    def squared_errors(self, examples: DataFrame, trials: Sequence[Trial]) -> list[np.ndarray]:
-        return tree_trials.squared_errors(examples, trials, self.trial_shape)
+    def squared_errors(self, trial_set: TrialSet) -> list[np.ndarray]:
+        return tree_trials.squared_errors(trial_set, self.trial_shape)
 
 
 # A forest of 100 bootstrapped trees that try every input at each split, and 100 boosting stages of depth 3.
