@@ -9,11 +9,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lapcast.llm.frames import carry, unpack
 from lapcast.operators.skew import join_side
+from lapcast.runtime import summary_table
 
 UNDETERMINED = "und"
 
@@ -25,6 +27,9 @@ _SNIPPET_WORDS = (1, 2, 5, 16)
 # One document in this many is kept out of training, for calibration.
 _CALIBRATION_FOLDS = 5
 
+_STORED_MODEL = """languages array<string>, dimensions int, embeddings array<float>, weights array<float>,
+    sharpness double, doubt double, min_score double"""
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -57,6 +62,19 @@ class LanguageModel:
     doubt: float = 0.0
     min_score: float = 0.5
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new Parquet ``folder``, so that later jobs can use it without any labels."""
+        arrays = len(self.weights), self.embeddings.ravel(), self.weights.ravel()
+        row = list(self.languages), *arrays, self.sharpness, self.doubt, self.min_score
+        summary_table(spark, [row], StructType.fromDDL(_STORED_MODEL)).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        languages, dimensions, embeddings, weights, *calibration = spark.read.parquet(folder).first()
+        embeddings = np.array(embeddings, np.float32).reshape(-1, dimensions)
+        weights = np.array(weights, np.float32).reshape(dimensions, len(languages))
+        return cls(tuple(languages), embeddings, weights, *calibration)
+
     def predict(self, text: str | None) -> tuple[str, float]:
         """The most likely language and its calibrated probability."""
         bag = _bag_of_ngrams(text or "", len(self.embeddings).bit_length() - 1)

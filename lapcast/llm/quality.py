@@ -7,7 +7,7 @@ and that of the language's most common words. Each is compared with a reference
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapcast.llm.frames import carried, carry, computed_once, materialize, original, unpack
@@ -62,6 +62,18 @@ class LanguageReferences:
     # The class shares of all languages together, unless there was no document to learn them from.
     overall_class_shares: Sequence[float] | None
 
+    def save(self, folder: str) -> None:
+        """Write the references under a new ``folder``, so that later crawls are held to the same standard."""
+        self.word_lists.write.parquet(f"{folder}/word_lists")
+        self.shares.write.parquet(f"{folder}/shares")
+        overall = F.lit(self.overall_class_shares).cast("array<double>").alias("class_shares")
+        self.shares.sparkSession.range(1).select(overall).write.parquet(f"{folder}/overall")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageReferences":
+        word_lists, shares = (join_side(spark.read.parquet(f"{folder}/{name}")) for name in ("word_lists", "shares"))
+        return cls(word_lists, shares, spark.read.parquet(f"{folder}/overall").first().class_shares)
+
 
 def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> LanguageReferences:
     """Learn references from all documents that are long enough for a histogram.

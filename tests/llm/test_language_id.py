@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from lapcast.llm import language_id
-from lapcast.llm.language_id import TrainingSettings, identify_language, train_language_model
+from lapcast.llm.language_id import LanguageModel, TrainingSettings, identify_language, train_language_model
 from tests.llm.corpus import SYLLABLES, documents, odd_rows, passes_columns_through, text
 from tests.support import assert_rows
 
@@ -25,6 +25,11 @@ def test_an_unknown_script_is_rejected(model):
     assert model.predict("αυτό είναι ένα επινοημένο κείμενο")[1] < model.min_score
 
 
+def test_a_saved_model_comes_back_exactly(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model")
+    np.testing.assert_equal(vars(LanguageModel.load(spark, f"{tmp_path}/model")), vars(model))
+
+
 def test_odd_rows(spark, model):
     docs = documents(spark, [*odd_rows(), (1, "12 + 34 = 46 😀")])
     found = identify_language(docs, model)

@@ -3,7 +3,14 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from lapcast.llm.quality import COUNTS, QualityRules, fit_references, jensen_shannon_distance, judge_quality
+from lapcast.llm.quality import (
+    COUNTS,
+    LanguageReferences,
+    QualityRules,
+    fit_references,
+    jensen_shannon_distance,
+    judge_quality,
+)
 from tests.llm import brute_force
 from tests.llm.corpus import SYLLABLES, documents, odd_rows, passes_columns_through, prose, text
 from tests.support import assert_rows, executed_plan, table
@@ -32,6 +39,14 @@ def test_references_are_not_swayed_by_junk(references):
     assert found["north"].word_shares[-1] == pytest.approx(2 / 3, abs=0.07)
 
 
+def test_saved_references_come_back_exactly(spark, references, tmp_path):
+    references.save(str(tmp_path))
+    loaded = LanguageReferences.load(spark, str(tmp_path))
+    assert_rows(loaded.word_lists, references.word_lists)
+    assert_rows(loaded.shares, references.shares)
+    assert loaded.overall_class_shares == references.overall_class_shares
+
+
 def test_junk_goes_and_clean_documents_stay(spark, references):
     unlabelled = [(200, text(200, 90), None), (201, text(201, 90, "east"), "east"), (202, JUNK[0][1], None)]
     judged = judge_quality(documents(spark, CLEAN + JUNK + unlabelled), references)
