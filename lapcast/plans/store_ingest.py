@@ -9,18 +9,20 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapcast.functions.names import quoted
 from lapcast.operators import inventory
 from lapcast.operators.schedule import scheduled_sessions, unpivot_calendar
 from lapcast.operators.skew import join_side
 from lapcast.runtime import checkpoint, summary_table
 from lapcast.schemas import BIGINT, SESSION_KEY, STRING, schema_of
+from lapcast.sources import mounted
 from lapcast.sources.files import list_files
 from lapcast.sources.folder import Folder, escape_glob
 from lapcast.sources.landing import Landing
 
 _LANDED = {"laps": "laps", "results": "session_results"}
 # Staged files are told apart by a hash of their path. No stored column name has a hyphen.
-_FILE_ID = "file-id"
+_FILE_PATH, _FILE_ID = "file-path", "file-id"
 
 
 def ingest_into_store(landing: Landing, root: str, seasons: Sequence[int], as_of: datetime) -> DataFrame:
@@ -34,45 +36,61 @@ def ingest_into_store(landing: Landing, root: str, seasons: Sequence[int], as_of
     sessions = checkpoint(scheduled_sessions(unpivot_calendar(landing.read_whole("event_calendar"), seasons)))
     before = list_files(spark, root)
     pending = inventory.newest_season(inventory.open_sessions(inventory.session_completeness(sessions, before), as_of))
-    written = _write_files(store, landing, "laps", pending)
-    written += _write_files(store, landing, "results", pending.where(inventory.results_are_due()))
+    lap_files = _write_files(store, landing, "laps", pending)
+    result_files = _write_files(store, landing, "results", pending.where(inventory.results_are_due()))
 
     after = list_files(spark, root)
     problems = inventory.lake_file_audit(sessions, after).where("problem != 'superseded'")
     action = "CASE WHEN rows_stored IS NULL THEN 'kept' WHEN existed THEN 'replaced' ELSE 'added' END AS action"
     return (
         after.join(before.selectExpr("path", "true AS existed"), "path", "left")
-        .join(_row_counts(landing, store, written), "path", "left")
+        .join(lap_files.union(result_files), "path", "left")
         .join(problems, "path", "left")
         .selectExpr("path", action, "rows_stored", "problem")
     )
 
 
-def _write_files(store: Folder, landing: Landing, kind: str, sessions: DataFrame) -> list[str]:
-    """Stage all files of one kind in a single job, then move each into place. Returns the paths that got there."""
-    path = inventory.session_file(kind)
-    files = join_side(sessions.select(*SESSION_KEY, path.alias("path")))
-    file_ids = files.select(*SESSION_KEY, F.md5("path").alias(_FILE_ID))
-    rows = landing.read_whole(_LANDED[kind]).join(file_ids, SESSION_KEY)
-    staging, written = f"_staging-{uuid.uuid4().hex}", []
+def _write_files(store: Folder, landing: Landing, kind: str, sessions: DataFrame) -> DataFrame:
+    """Write all files of one kind in a single job. Returns the ``path`` and ``rows_stored`` of those put in place.
+
+    One file means one writer, so this is the one place where a mass-entry session isn't split. It is streamed.
+    """
+    files = join_side(sessions.select(*SESSION_KEY, inventory.session_file(kind).alias("path")))
+    landed = landing.read_whole(_LANDED[kind])
+    rows = landed.join(files.withColumnRenamed("path", _FILE_PATH), SESSION_KEY)
+    staging = f"_staging-{uuid.uuid4().hex}"
     try:
-        # One file means one writer, so this is the one place where a mass-entry session isn't split. It is streamed.
-        writer = rows.repartition(f"`{_FILE_ID}`").write.option("maxRecordsPerFile", 0)
-        writer.parquet(f"{store.root}/{staging}", partitionBy=_FILE_ID)
-        staged = {name.split("/")[1].partition("=")[2]: name for name, _ in store.data_files(staging)}
-        for file_id, path in files.select(F.md5("path"), "path").distinct().toLocalIterator():
-            if file_id not in staged:
-                continue
-            try:
-                store.publish(staged[file_id], path)
-                written.append(path)
-            except (OSError, Py4JJavaError) as error:
-                logging.getLogger(__name__).warning("Could not store %s: %s", path, error)
+        if not (mount := store.mount):
+            return _row_counts(landing, store, _write_through_hadoop(store, staging, rows, files))
+        outcomes = mounted.write_files(rows, _FILE_PATH, mount, staging, landed.count())
     finally:
         store.discard(staging)
+    for failed in outcomes.where("error IS NOT NULL").repartition(1).toLocalIterator():
+        _log_failure(failed.path, failed.error)
+    return outcomes.where("error IS NULL").drop("error")
+
+
+def _write_through_hadoop(store: Folder, staging: str, rows: DataFrame, files: DataFrame) -> list[str]:
+    """Stage the files with Spark's writer, then move each into place. Returns the paths that got there."""
+    rows = rows.withColumn(_FILE_ID, F.md5(quoted(_FILE_PATH))).drop(_FILE_PATH)
+    writer = rows.repartition(quoted(_FILE_ID)).write.option("maxRecordsPerFile", 0)
+    writer.parquet(f"{store.root}/{staging}", partitionBy=_FILE_ID)
+    staged, written = {name.split("/")[1].partition("=")[2]: name for name, _ in store.data_files(staging)}, []
+    for file_id, path in files.select(F.md5("path"), "path").distinct().toLocalIterator():
+        if file_id not in staged:
+            continue
+        try:
+            store.publish(staged[file_id], path)
+            written.append(path)
+        except (OSError, Py4JJavaError) as error:
+            _log_failure(path, error)
     return written
 
 
+def _log_failure(path: str, error: Exception | str) -> None:
+    logging.getLogger(__name__).warning("Could not store %s: %s", path, error)
+
+
 def _row_counts(landing: Landing, store: Folder, paths: Sequence[str]) -> DataFrame:
     if not paths:
         return summary_table(landing.spark, [], schema_of(path=STRING, rows_stored=BIGINT))

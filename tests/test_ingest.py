@@ -10,7 +10,9 @@ from lapcast.operators.inventory import file_inventory
 from lapcast.plans.corrections import replace_sessions
 from lapcast.plans.ingest import Ingest
 from lapcast.plans.store_ingest import ingest_into_store
+from lapcast.runtime import session_settings
 from lapcast.schemas import LAKE_FILES, LANDED_TABLES, LAPS
+from lapcast.sources.folder import Folder
 from lapcast.sources.lake import Lake
 from lapcast.sources.landing import Landing
 from lapcast.sources.session_info import session_leaves
@@ -114,6 +116,22 @@ def test_a_store_gets_one_file_per_path_and_a_failed_one_stops_no_other(ingest,
     assert run() == {*kept, marker, (f"{practice}_laps.parquet", "added", 2, None)}
 
 
+def test_tasks_fill_a_mounted_store_as_hadoops_client_fills_any_other(spark, ingest, tmp_path, monkeypatch):
+    with monkeypatch.context() as unmounted:
+        unmounted.setattr(Folder, "mount", None, raising=False)
+        expected = tuples(ingest_into_store(ingest.landing, str(tmp_path / "other"), [2023], AS_OF))
+    for one_by_one in ("walk", "publish"):
+        monkeypatch.delattr(Folder, one_by_one)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert_rows(ingest_into_store(ingest.landing, str(tmp_path / "mounted"), [2023], AS_OF), expected)
+
+    assert len(expected) == 3
+    for path, *_ in expected:
+        by_tasks, by_hadoop = (spark.read.parquet(str(tmp_path / store / path)) for store in ("mounted", "other"))
+        assert by_tasks.dtypes == by_hadoop.dtypes
+        assert_rows(by_tasks, by_hadoop)
+
+
 def test_a_complete_lake_gives_no_work(spark, ingest):
     folders = [f"raw/{event}/{session}" for event in ("2022/old", "2023/vale") for session in ("practice_1", "race")]
     paths = [{"path": f"{folder}/x_{kind}.parquet"} for folder in folders for kind in ("laps", "results")]

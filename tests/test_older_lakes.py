@@ -96,3 +96,11 @@ def test_empty_and_hidden_files_are_listed(spark, tmp_path):
     for path, size in sizes.items():
         write(tmp_path / path, b"x" * size)
     assert_rows(list_files(spark, str(tmp_path)).select("path", "size_bytes"), sizes.items())
+
+
+def test_a_tree_too_large_for_one_task_is_listed_whole_by_several(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(files.Folder, "walk")
+    paths = [f"{n % 7}/{n}" for n in range(21_000)]
+    for path in paths:
+        write(tmp_path / path, b"")
+    assert_rows(list_files(spark, str(tmp_path)).select("path"), [(path,) for path in paths])
