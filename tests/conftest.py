@@ -1,13 +1,14 @@
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from lapcast.operators.skew import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from lapcast.queries.snapshot import Snapshot
 from lapcast.runtime import CHECKPOINT_DIR, build_session, checkpoint, session_settings
 from lapcast.sources.lake import Lake
 from tests.made_up import planted_features, write_messy_championship
+from tests.support import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -53,3 +54,23 @@ def planted(spark: SparkSession) -> DataFrame:
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def lap_writes(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """For each write of whole laps into folders, whether its tasks have them ``sorted`` or just ``streamed``."""
+    seen = []
+
+    def recording(write):
+        def recorded(writer: DataFrameWriter, *args, **options):
+            rows = writer._df
+            if "sector1time" in rows.columns and options.get("partitionBy"):
+                open_files = int(rows.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+                seen.append("streamed" if open_files and "Sort" not in physical_plan(rows) else "sorted")
+            return write(writer, *args, **options)
+
+        return recorded
+
+    for name in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return seen

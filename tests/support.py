@@ -36,6 +36,10 @@ def table(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> DataFrame:
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan after running ``rows``, with the choices of adaptive execution."""
     rows.collect()
+    return physical_plan(rows)
+
+
+def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain()
     return printed.getvalue()

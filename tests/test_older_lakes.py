@@ -12,7 +12,7 @@ from lapcast.schemas import LAPS
 from lapcast.sources import files
 from lapcast.sources.files import list_files
 from lapcast.sources.session_files import read_lap_files
-from tests.support import NAN, SECOND, assert_rows
+from tests.support import NAN, SECOND, assert_rows, executed_plan
 
 SESSION = {"seasonyear": 2023, "eventname": "São Vale Grand Prix", "session": "Race"}
 # Made up for the tests: the start of a Parquet file and nothing more.
@@ -62,6 +62,15 @@ def test_drifting_types_are_widened_and_hidden_names_are_read(lake, tmp_path, mo
     assert_rows(report.select("lap_rows", "widened_columns", "lapnumber_mean"), [(2, 1, 1.5)])
 
 
+def test_an_import_and_its_report_never_sort_the_laps(lake, tmp_path, lap_writes):
+    write(tmp_path / "old/a_laps.parquet", {"lapnumber": [1], "speedi1": [300], "speedst": [0.5]})
+    write(tmp_path / "old/b_laps.parquet", {"lapnumber": [2], "speedi1": [0.5], "speedst": [310]})
+    report = import_lap_files(lake, str(tmp_path / "old"))
+    assert_rows(report.select("lap_rows", "widened_columns"), [(2, 3)])
+    assert lap_writes == ["streamed"]
+    assert "ObjectHashAggregate" not in executed_plan(report)
+
+
 def test_pandas_durations_and_timestamps_are_imported(lake, tmp_path):
     lap = {"laptime": pd.to_timedelta([90.5], unit="s"), "lapstartdate": pd.to_datetime(["2023-03-12 14:00:00.25"])}
     write(tmp_path / "old/x_laps.parquet", lap)
