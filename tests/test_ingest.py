@@ -8,6 +8,7 @@ import pytest
 
 from lapcast.operators.inventory import file_inventory
 from lapcast.plans.corrections import replace_sessions
+from lapcast.plans.history import load_by_month
 from lapcast.plans.ingest import Ingest
 from lapcast.plans.store_ingest import ingest_into_store
 from lapcast.runtime import session_settings
@@ -190,6 +191,16 @@ def test_applying_exports_twice_gives_the_same_table(messy, lake):
     assert lake.laps.read().exceptAll(once).isEmpty()
 
 
+def test_monthly_loads_replace_sessions_without_rewriting_earlier_loads(spark, lake):
+    session = {"seasonyear": 2023, "eventname": "Vale", "session": "Race"}
+    laps = [{"lapnumber": month, "landed_at": AS_OF.replace(month=month)} for month in (1, 2, 3)]
+    export = {"export_id": 1, "body": "Driver,LapNumber\nAAA,7", "landed_at": AS_OF.replace(month=2, day=1)}
+    exports = frame(spark, LANDED_TABLES["lap_exports"], [export], **session)
+    load_by_month(lake, frame(spark, LAPS, laps, **session), exports)
+    assert_rows(lake.laps.read().select("lapnumber"), [(7.0,), (3.0,)])
+    assert (len(lake.laps.parts()), lake.laps.obsolete_folders()) == (4, [])
+
+
 def test_the_inventory_takes_another_layout_and_can_be_strict(spark):
     listing = frame(spark, LAKE_FILES, [{"path": "v2.0/2023/vale/race/a.orc"}, {"path": "v2.0/23/vale/race/a.orc"}])
     layout = {"prefix": "v2.0/", "endings": {"laps": ".orc"}}

@@ -59,6 +59,27 @@ def test_a_write_for_one_key_reads_and_rewrites_only_its_bucket(spark, stored):
     assert_rows(stored.read().where("name = 'n7'"), one)
 
 
+@pytest.mark.parametrize("settled_by", ["compaction", "append", "upsert"])
+def test_deferred_writes_hide_replaced_rows_and_rewrite_nothing_until_settled(spark, stored, settled_by):
+    stored = replace(stored, counted=True)
+    stored.append(table(spark, COLUMNS, [(2023, "a", 1), (2023, None, 2), (2023, "b", 3), (2024, "a", 4)]))
+    stored.upsert(table(spark, COLUMNS, [(2023, "a", 5), (2023, None, 6), (None, "c", 7)]), defer=True)
+    stored.upsert(table(spark, COLUMNS, [(2023, "a", 8), (2023, "a", 8), (None, "c", 9)]), defer=True)
+    stored.append(table(spark, COLUMNS, [(2023, "a", 10)]), defer=True)
+    rows = [*[(2023, "a", 8)] * 2, (2023, "a", 10), (2023, None, 6), (2023, "b", 3), (2024, "a", 4), (None, "c", 9)]
+    assert stored.obsolete_folders() == []
+    assert_rows(stored.read(), rows)
+    assert_rows(stored.row_counts([2023]), [(2023, "a", 3), (2023, None, 1), (2023, "b", 1)])
+
+    if settled_by == "compaction":
+        stored.compact(max_loads=9)
+    else:
+        rows.append((2022, "d", 11))
+        getattr(stored, settled_by)(table(spark, COLUMNS, rows[-1:]))
+    assert_rows(stored.read(), rows)
+    assert "Join" not in executed_plan(stored.read())
+
+
 def test_writes_fold_small_parts(spark, stored):
     for n in range(MAX_PARTS_PER_BUCKET + 2):
         stored.append(table(spark, COLUMNS, [(2023, "a", n)]))
