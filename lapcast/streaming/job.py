@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lapcast.operators.skew import join_side
+from lapcast.operators.skew import join_side, possibly_among
 from lapcast.schemas import SESSION_KEY
 from lapcast.sources.table import Table
 
@@ -41,13 +41,14 @@ def stored_at_same_times(batch: DataFrame, time_column: str, *tables: Table) ->
     """The rows of ``tables`` that share their session and ``time_column`` with a row of the batch.
 
     Only the buckets of the batch's sessions are opened, and Parquet skips the row groups outside its range of times.
+    Late rows can widen that range to the whole history, so most other rows are dropped before they are shuffled.
     """
     if not any(table.exists() for table in tables):
         return tables[0].read()
     key = [*SESSION_KEY, time_column]
-    moments = join_side(batch.select(*key).distinct())
+    moments = join_side(batch.select(*(F.col(name).cast(tables[0].schema[name].dataType) for name in key)).distinct())
     micros = F.unix_micros(time_column)
     first, last = moments.agg(F.min(micros), F.max(micros)).first()
     in_range = F.col(time_column).between(*(F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in (first, last)))
     stored = reduce(DataFrame.union, [table.read_around(moments).select(*table.schema.names) for table in tables])
-    return stored.where(in_range).join(moments, key, "left_semi")
+    return possibly_among(stored.where(in_range), moments, key).join(moments, key, "left_semi")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lapcast.functions.times import seconds
 from lapcast.operators.pace import speed_aggregates
 from lapcast.operators.quality import landed_late
+from lapcast.operators.skew import Groups
 from lapcast.runtime import checkpoint
 from lapcast.schemas import LAP_KEY
 from lapcast.streaming.job import StreamJob, stored_at_same_times
@@ -25,11 +26,15 @@ def track_pace_windows(laps: DataFrame, live: LiveTables, length: str = "5 minut
     )
     counted_time = F.expr("IF(NOT late AND laptime > 0, laptime, NULL)")
 
+    def once(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*windowed.columns).agg(F.bool_and("new").alias("new"))
+
     def store(batch: DataFrame) -> None:
         # The touched windows are derived afresh from their distinct laps, so repeats and reruns count once.
-        earlier = stored_at_same_times(batch, "window_start", live.windowed_laps)
+        earlier = checkpoint(stored_at_same_times(batch, "window_start", live.windowed_laps))
         both = batch.withColumn("new", F.lit(True)).unionByName(earlier.withColumn("new", F.lit(False)))
-        distinct = checkpoint(both.groupBy(*batch.columns).agg(F.bool_and("new").alias("new")))
+        # With a window's laps in one task, they are stored compactly and leave it as a single row of totals.
+        distinct = checkpoint(Groups.of_distinct(both, WINDOW_KEY, once).rows())
         live.windowed_laps.append(distinct.where("new").drop("new"))
         windows = distinct.groupBy(*WINDOW_KEY)
         live.pace_windows.upsert(

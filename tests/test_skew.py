@@ -93,6 +93,12 @@ def test_a_join_side_is_broadcast_only_within_its_size_limit(spark, name_length,
         assert ("BroadcastHashJoin" in executed_plan(spark.range(9).join(join_side(names), "id"))) == broadcast
 
 
+def test_thinning_keeps_every_match_and_few_other_rows(spark):
+    kept = skew.possibly_among(spark.range(100_000), spark.range(0, 100_000, 10), ["id"])
+    assert kept.where("id % 10 = 0").count() == 10_000
+    assert kept.count() < 10_100
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     assert spark.conf.get(CHECKPOINT_DIR) in scratch_folder(spark, "trial") != scratch_folder(spark, "trial")
 

@@ -19,7 +19,7 @@ from lapcast.streaming import ingest, pace, results
 from lapcast.streaming.catalog import Streams
 from lapcast.streaming.job import StreamJob, stored_at_same_times
 from lapcast.streaming.tables import LiveTables
-from tests.support import assert_rows, run_sql, tuples
+from tests.support import assert_rows, executed_plan, run_sql, tuples
 
 
 @pytest.fixture
@@ -101,6 +101,16 @@ def test_a_batch_for_one_session_opens_one_bucket_whose_times_can_be_pruned(spar
     assert earlier.count() == laps.join(batch, [*SESSION_KEY, "landed_at"], "left_semi").count()
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_batch_thins_out_the_history_before_shuffling_it(messy, lake):
+    laps, key = messy.read("laps"), [*SESSION_KEY, "lapstartdate"]
+    lake.laps.append(laps)
+    batch = laps.where("lapnumber = 2")
+    earlier = stored_at_same_times(batch, "lapstartdate", lake.laps).select(*LAP_KEY)
+    assert_rows(earlier, laps.join(batch, key, "left_semi").select(*LAP_KEY))
+    assert "BroadcastHashJoin" in executed_plan(earlier).partition("Exchange hashpartitioning")[2]
+
+
 def test_an_older_export_never_overwrites_a_newer_one(deliver, expected, live):
     deliver("lap_exports", lambda exports: ingest.keep_newest_exports(exports, live))
     columns = ", ".join(live.exported_laps.schema.names)
