@@ -182,6 +182,13 @@ def test_laps_are_stored_whole(messy, lake):
     assert stored.exceptAll(landed).isEmpty()
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_laps_stream_into_an_empty_lake_when_the_work_list_is_too_large_to_broadcast(ingest, lap_writes):
+    ingest.refresh_schedule()
+    ingest.catch_up(["laps"])
+    assert lap_writes == ["streamed"]
+
+
 def test_applying_exports_twice_gives_the_same_table(messy, lake):
     lake.laps.replace(messy.read("laps"))
     replace_sessions(lake, messy.read("lap_exports"))
