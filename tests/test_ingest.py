@@ -189,6 +189,17 @@ def test_laps_stream_into_an_empty_lake_when_the_work_list_is_too_large_to_broad
     assert lap_writes == ["streamed"]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_resumed_ingest_streams_the_remaining_laps(ingest, lap_writes):
+    ingest.refresh_schedule()
+    sessions = ingest.open_sessions()
+    ingest.store(sessions.where("session = 'Race'"), ["laps"])
+    ingest.catch_up(["laps"])
+    assert lap_writes == ["streamed", "streamed"]
+    due = ingest.landing.read("laps").join(sessions, ["seasonyear", "eventname", "session"], "left_semi")
+    assert_rows(ingest.lake.laps.read().select(*due.columns), due)
+
+
 def test_applying_exports_twice_gives_the_same_table(messy, lake):
     lake.laps.replace(messy.read("laps"))
     replace_sessions(lake, messy.read("lap_exports"))
