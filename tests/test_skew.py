@@ -93,6 +93,16 @@ def test_a_join_side_is_broadcast_only_within_its_size_limit(spark, name_length,
         assert ("BroadcastHashJoin" in executed_plan(spark.range(9).join(join_side(names), "id"))) == broadcast
 
 
+@pytest.mark.parametrize("count", [20_000, 60_000])
+def test_a_tasks_share_of_distinct_rows_does_not_grow_with_the_table(spark, count):
+    rows = spark.range(count).selectExpr("id DIV 10 AS team", "id DIV 2 AS id")
+    with session_settings(spark, {skew.TASK_ROWS: "1000", skew.MAX_GROUP_ROWS: "5000"}):
+        shares = Groups.of_distinct(rows, ["team"]).rows().groupBy(F.spark_partition_id()).count()
+        total, largest = shares.agg(F.sum("count"), F.max("count")).first()
+    assert total == count // 2
+    assert largest < 1000
+
+
 def test_thinning_keeps_every_match_and_few_other_rows(spark):
     kept = skew.possibly_among(spark.range(100_000), spark.range(0, 100_000, 10), ["id"])
     assert kept.where("id % 10 = 0").count() == 10_000
