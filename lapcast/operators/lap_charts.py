@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapcast.functions.numbers import or_zero
 from lapcast.functions.times import MICROS_PER_SECOND, seconds
-from lapcast.operators.skew import Groups, Running
+from lapcast.operators.skew import Groups, Running, spread
 from lapcast.schemas import ENTRANT_KEY, EVENT_KEY, RACE, SECTOR_TIMES, SESSION_KEY
 
 MIN_LAPS_FOR_TREND = 3
@@ -58,7 +58,7 @@ def stint_pace(laps: DataFrame) -> DataFrame:
     race_laps = _race_laps(laps).select(*ENTRANT_KEY, "lapnumber", "laptime", "pitouttime", "pitintime")
     exits = F.col("pitouttime").isNotNull().cast("int")
     in_order = (
-        Groups.bounded(race_laps.repartition(*ENTRANT_KEY).distinct(), ENTRANT_KEY)
+        Groups.bounded(spread(race_laps, ENTRANT_KEY, race_laps.count()).distinct(), ENTRANT_KEY)
         .preceding(
             ["lapnumber"],
             earlier_exits=Running.sum(exits),

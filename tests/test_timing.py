@@ -2,11 +2,15 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lapcast.operators import comparisons, lap_charts, pace, quality, standings
 from lapcast.operators.results import classify, qualifying_results, race_results
+from lapcast.operators.skew import MAX_GROUP_ROWS, TASK_ROWS
 from lapcast.queries import timing
+from lapcast.runtime import checkpoint, session_settings
 from lapcast.schemas import LAPS, SESSION_RESULTS
+from lapcast.sources.files import conform
 from lapcast.sources.landing import Landing
 from tests.support import NAN, SECOND, assert_rows, data_folder, executed_plan, frame, run_sql, table, tuples
 
@@ -147,3 +151,19 @@ def test_distinct_counts_are_close_and_unmoved_by_repeats(spark):
 
     unattributed = frame(spark, LAPS, [{"lapnumber": 1}], **EVENT, session="Race")
     assert_rows(quality.season_distinct_counts(unattributed), [(2023, "Race", 1, 1, 0, 0)])
+
+
+def total_and_largest_share(spark, chart, drivers: int) -> tuple[int, int]:
+    """The rows of a ``chart`` of one-lap races of ten cars, and the most that one task gave, at 1,000 laps a task."""
+    race = ["2023 AS seasonyear", "id DIV 10 AS eventname", "'Race' AS session", "id AS driver", "1 AS lapnumber"]
+    laps = spark.range(drivers).selectExpr(*race, "id + 1 AS laptime", "timestamp_seconds(id) AS lapstartdate")
+    with session_settings(spark, {TASK_ROWS: "1000", MAX_GROUP_ROWS: "5000"}):
+        shares = checkpoint(chart(checkpoint(conform(laps, LAPS)))).groupBy(F.spark_partition_id()).count()
+        return tuple(shares.agg(F.sum("count"), F.max("count")).first())
+
+
+@pytest.mark.parametrize("drivers", [15_000, 45_000])
+def test_more_laps_are_cut_into_stints_by_more_tasks(spark, drivers):
+    total, largest = total_and_largest_share(spark, lap_charts.stint_pace, drivers)
+    assert total == drivers
+    assert largest < 1500
