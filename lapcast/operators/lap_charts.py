@@ -101,10 +101,9 @@ def race_running_order(laps: DataFrame) -> DataFrame:
         Groups.of_distinct(crossings.selectExpr("*", "string(lapnumber) AS lap"), [*EVENT_KEY, "lap"])
         .rank("position", ["ended"])
         .overall(leader_ended=F.min("ended"))
-        .rows()
     )
     return (
-        Groups.bounded(ranked, ENTRANT_KEY)
+        Groups.bounded(spread(ranked.rows(), ENTRANT_KEY, ranked.size), ENTRANT_KEY)
         .preceding(["lapnumber"], previous=_latest_lap("position"))
         .rows()
         .select(

@@ -167,3 +167,10 @@ def test_more_laps_are_cut_into_stints_by_more_tasks(spark, drivers):
     total, largest = total_and_largest_share(spark, lap_charts.stint_pace, drivers)
     assert total == drivers
     assert largest < 1500
+
+
+@pytest.mark.parametrize("drivers", [15_000, 45_000])
+def test_more_laps_are_put_in_running_order_by_more_tasks(spark, drivers):
+    total, largest = total_and_largest_share(spark, lap_charts.race_running_order, drivers)
+    assert total == drivers
+    assert largest < 1500
