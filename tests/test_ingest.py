@@ -7,17 +7,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from lapcast.operators.inventory import file_inventory
+from lapcast.operators.skew import MAX_BROADCAST_BYTES
 from lapcast.plans.corrections import replace_sessions
 from lapcast.plans.history import load_by_month
 from lapcast.plans.ingest import Ingest
 from lapcast.plans.store_ingest import ingest_into_store
 from lapcast.runtime import session_settings
-from lapcast.schemas import LAKE_FILES, LANDED_TABLES, LAPS
+from lapcast.schemas import LAKE_FILES, LANDED_TABLES, LAPS, SESSION
 from lapcast.sources.folder import Folder
 from lapcast.sources.lake import Lake
 from lapcast.sources.landing import Landing
 from lapcast.sources.session_info import session_leaves
-from tests.support import arrow_table, assert_rows, frame, tuples
+from lapcast.sources.table import Table
+from tests.support import arrow_table, assert_rows, frame, physical_plan, tuples
 
 AS_OF = datetime(2024, 6, 1)
 
@@ -189,6 +191,20 @@ def test_laps_stream_into_an_empty_lake_when_the_work_list_is_too_large_to_broad
     assert lap_writes == ["streamed"]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_laps_are_not_shuffled_when_a_long_work_list_leaves_out_few_sessions(spark, lake, tmp_path, monkeypatch):
+    races = [{"seasonyear": 2023, "eventname": f"Vale {number}", "session": "Race"} for number in range(40)]
+    landed = [*races, *races[:5], races[0] | {"session": None}]
+    pq.write_table(arrow_table(LAPS, landed), tmp_path / "laps.parquet")
+    appended = []
+    monkeypatch.setattr(Table, "append", lambda _, rows: appended.append(rows))
+    with session_settings(spark, {MAX_BROADCAST_BYTES: "500"}):
+        Ingest(Landing(spark, str(tmp_path)), lake, [2023], AS_OF).store(frame(spark, SESSION, races[2:]), ["laps"])
+    (laps,) = appended
+    assert "Exchange hashpartitioning" not in physical_plan(laps)
+    assert_rows(laps.select(*SESSION.names), frame(spark, SESSION, races[2:] + races[2:5]))
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_resumed_ingest_streams_the_remaining_laps(ingest, lap_writes):
     ingest.refresh_schedule()
