@@ -216,6 +216,18 @@ def test_a_resumed_ingest_streams_the_remaining_laps(ingest, lap_writes):
     assert_rows(ingest.lake.laps.read().select(*due.columns), due)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_resumed_ingest_adds_tasks_rather_than_sort_laps_for_a_very_long_work_list(ingest, lap_writes, monkeypatch):
+    ingest.refresh_schedule()
+    sessions = ingest.open_sessions()
+    ingest.store(sessions.where("session = 'Race'"), ["laps"])
+    monkeypatch.setattr("lapcast.operators.skew.MAX_HASHED_BYTES", 20)
+    ingest.catch_up(["laps"])
+    assert lap_writes == ["streamed", "streamed"]
+    due = ingest.landing.read("laps").join(sessions, SESSION.names, "left_semi")
+    assert_rows(ingest.lake.laps.read().select(*due.columns), due)
+
+
 def test_applying_exports_twice_gives_the_same_table(messy, lake):
     lake.laps.replace(messy.read("laps"))
     replace_sessions(lake, messy.read("lap_exports"))
