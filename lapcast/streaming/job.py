@@ -6,9 +6,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from lapcast.operators.skew import join_side, possibly_among
+from lapcast.runtime import STATE_ON_DISK, session_settings
 from lapcast.schemas import SESSION_KEY
 from lapcast.sources.table import Table
 
@@ -19,6 +20,9 @@ class StreamJob:
 
     After a stop Spark runs the unfinished batch again, so ``store`` leaves the same tables when it is repeated.
     ``progress`` is the job's own folder on shared storage, from which it resumes.
+
+    Spark's default store holds every key of an aggregation on the executors' heap. Unless the session names a store,
+    a new job therefore keeps its state on disk. A resumed job stays with the store that it began with.
     """
 
     rows: DataFrame
@@ -26,15 +30,17 @@ class StreamJob:
 
     def start(self, progress: str, interval: str = "1 minute") -> StreamingQuery:
         """Run until stopped, with a batch every ``interval``."""
-        return self._writer(progress).trigger(processingTime=interval).start()
+        return self._start(progress, processingTime=interval)
 
     def catch_up(self, progress: str) -> None:
         """Work off what has arrived since the last run, then stop."""
-        self._writer(progress).trigger(availableNow=True).start().awaitTermination()
+        self._start(progress, availableNow=True).awaitTermination()
 
-    def _writer(self, progress: str) -> DataStreamWriter:
+    def _start(self, progress: str, **trigger: str | bool) -> StreamingQuery:
+        spark = self.rows.sparkSession
         writer = self.rows.writeStream.outputMode("update").option("checkpointLocation", progress)
-        return writer.foreachBatch(lambda batch, _: self.store(batch))
+        with session_settings(spark, {key: spark.conf.get(key, value) for key, value in STATE_ON_DISK.items()}):
+            return writer.foreachBatch(lambda batch, _: self.store(batch)).trigger(**trigger).start()
 
 
 def stored_at_same_times(batch: DataFrame, time_column: str, *tables: Table) -> DataFrame:

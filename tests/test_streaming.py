@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from lapcast.operators.pace import speed_aggregates
 from lapcast.operators.standings import driver_standings
 from lapcast.queries.sql import standalone
-from lapcast.runtime import checkpoint, session_settings
+from lapcast.runtime import STATE_STORE, checkpoint, session_settings
 from lapcast.schemas import ENTRANT_KEY, LAP_KEY, LAPS, SESSION_KEY
 from lapcast.sources.landing import Landing
 from lapcast.sources.table import BUCKET_BYTES
@@ -147,6 +147,28 @@ def test_pace_windows_count_each_lap_once_and_late_laps_apart(deliver, expected,
     assert_rows(live.pace_windows.read(), expected(windows))
 
 
+@pytest.mark.parametrize("heap_chosen", [False, True])
+def test_state_is_kept_on_disk_unless_the_job_began_with_another_store(spark, messy, live, tmp_path, heap_chosen):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.shuffle.partitions", "2")
+    plain.conf.unset(STATE_STORE)
+    on_heap = {STATE_STORE: "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"}
+    rows, inbox, progress = pq.read_table(messy.path("laps")), tmp_path / "laps.parquet", tmp_path / "progress"
+    inbox.mkdir()
+    job = pace.track_speed_aggregates(Landing(plain, str(tmp_path)).stream("laps"), live)
+
+    pq.write_table(rows[: len(rows) // 2], inbox / "first.parquet")
+    with session_settings(plain, on_heap if heap_chosen else {}):
+        job.catch_up(str(progress))
+    pq.write_table(rows[len(rows) // 2 :], inbox / "second.parquet")
+    job.catch_up(str(progress))
+
+    # Only the store on the heap writes delta files.
+    assert any(progress.rglob("2.delta")) == heap_chosen
+    assert plain.conf.get(STATE_STORE, None) is None
+    assert_rows(live.speed_aggregates.read(), speed_aggregates(messy.read("laps")))
+
+
 def test_late_results_revise_places_and_later_form(deliver, messy, live):
     deliver("session_results", lambda rows: results.track_driver_standings(rows, messy.started_events(), live))
     counted, stored = messy.counted_results(), live.driver_standings.read()
