@@ -12,6 +12,7 @@ from lapcast.plans.transform import update_features
 from lapcast.queries import features as queries
 from lapcast.queries.snapshot import AS_OF
 from lapcast.queries.sql import statement
+from lapcast.runtime import checkpoint
 from lapcast.schemas import ENTRANT_KEY
 from tests.support import NAN, assert_rows, run_sql, table, tuples
 
@@ -76,12 +77,27 @@ def test_thousands_of_indicators_all_get_a_column(spark):
 def test_too_many_indicators_are_an_error_unless_the_wanted_ones_are_named(spark, monkeypatch):
     entries = table(spark, "eventname string, teamid string", ENTRIES)
     monkeypatch.setattr("lapcast.operators.skew.MAX_COLUMNS", 3)
+    assert with_indicator_columns(entries).columns[2:] == [
+        "event_ring",
+        "event_st. vale `gp`",
+        "team_o'blue",
+        "team_red",
+    ]
     with pytest.raises(ValueError, match="4 columns"):
-        with_indicator_columns(entries)
+        with_indicator_columns(entries, max_columns=3)
     wide = with_indicator_columns(entries, ["team_red", "team_green"]).drop("eventname", "teamid")
     assert_rows(wide, [(True, False)] * 2 + [(False, False)] * 2)
 
 
+def test_a_wide_export_gets_more_tasks_as_its_cells_grow(spark, monkeypatch):
+    entries = checkpoint(table(spark, "eventname string, teamid string", ENTRIES * 10).coalesce(1))
+    expected = tuples(with_indicator_columns(entries))
+    monkeypatch.setattr("lapcast.operators.indicators.CELLS_PER_TASK", 8)
+    wide = with_indicator_columns(entries)
+    assert wide.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 2
+    assert_rows(wide, expected)
+
+
 def test_a_column_exactly_at_the_threshold_is_kept(spark):
     rows = table(spark, "`one.value` string, none double, full int", [("", NAN, 0)] + [(None, None, 0)] * 9)
     assert quality.drop_sparse_columns(rows).table.columns == ["one.value", "full"]
