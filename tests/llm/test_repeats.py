@@ -72,6 +72,14 @@ def test_repeats_need_the_full_length_and_do_not_cross_documents(spark):
     assert_rows(cut.select("doc_id", "kept_bytes"), [(4, b"=="), (5, b"++"), (6, b"")])
 
 
+def test_a_shared_passage_goes_by_its_bytes_however_many_words_it_has(spark):
+    # Made up for the test: 60 words in 239 bytes, and 30 words in 449 bytes.
+    short, long = " ".join(f"w{n:02}" for n in range(60)), " ".join(f"longerwordno{n:02}" for n in range(30))
+    rows = [(1, f"<{short}>"), (2, f"[{short}]"), (3, f"<{long}>"), (4, f"[{long}]")]
+    cut = remove_repeated_bytes(documents(spark, rows))
+    assert_rows(cut.select("doc_id", "n_bytes", "n_removed"), [(1, 241, 0), (2, 241, 0), (3, 451, 449), (4, 451, 449)])
+
+
 @pytest.mark.parametrize(("length", "shard_bytes"), [(50, 2**19), (14, 400)], ids=["roomy", "crowded"])
 def test_repeated_passages_equal_brute_force(spark, length, shard_bytes):
     rows = patchwork(80, length) + odd_rows() + [(999, " ".join(prose(903, 70_000)[65_000:]))]
